@@ -1,0 +1,61 @@
+"""ZIP archives held in a binary column, unpacked in memory on the executors."""
+
+import io
+import lzma
+import zipfile
+import zlib
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+_MEMBERS = "file_no bigint, member_no int, content binary"
+_MEMBERS_ARROW = pa.schema({"file_no": pa.int64(), "member_no": pa.int32(), "content": pa.binary()})
+
+# What the standard library raises for damaged, encrypted or unsupported archives.
+_UNREADABLE = (
+    zipfile.BadZipFile,
+    zlib.error,
+    lzma.LZMAError,
+    EOFError,
+    OSError,
+    RuntimeError,
+    ValueError,
+)
+
+_BYTES_PER_BATCH = 16 * 1024 * 1024
+
+
+def csv_members(archives: DataFrame) -> DataFrame:
+    """``file_no``, ``member_no`` in archive order, and ``content`` of every ``.csv`` member.
+
+    An archive that cannot be read gives a single row without a member. Archives are spread over
+    the cluster first, because they take far more work than their stored size suggests.
+    """
+
+    def members(file_no: int, content: bytes) -> list[dict]:
+        try:
+            with zipfile.ZipFile(io.BytesIO(content)) as archive:
+                return [
+                    {"file_no": file_no, "member_no": number, "content": archive.read(member)}
+                    for number, member in enumerate(archive.infolist(), start=1)
+                    if member.filename.lower().endswith(".csv")
+                ]
+        except _UNREADABLE:
+            return [{"file_no": file_no, "member_no": None, "content": b""}]
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pending, size = [], 0
+        for batch in batches:
+            for file_no, content in zip(batch["file_no"], batch["content"]):
+                for member in members(file_no.as_py(), content.as_py()):
+                    pending.append(member)
+                    size += len(member["content"])
+                    if size >= _BYTES_PER_BATCH:
+                        yield pa.RecordBatch.from_pylist(pending, _MEMBERS_ARROW)
+                        pending, size = [], 0
+        yield pa.RecordBatch.from_pylist(pending, _MEMBERS_ARROW)
+
+    tasks = int(archives.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = archives.select("file_no", "content").repartition(tasks, "file_no")
+    return spread.mapInArrow(unpack, _MEMBERS)

@@ -1,0 +1,153 @@
+"""Large landed CSV files, read in parallel, matched by column name and numbered in file order.
+
+Spark aligns several CSV files by position, cannot split a file whose fields hold line breaks,
+and does not number rows. One pass over the lines gathers what is needed to do better: each
+file's header, and where quoted text runs across the end of a line.
+"""
+
+import csv
+from collections import defaultdict
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from itertools import groupby
+from urllib.parse import unquote
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
+
+from erario.functions.numbers import required_whole_number, whole_number
+from erario.operators.reshape import compute_once, union_all
+
+# Doubled quotes escape a quote, and a backslash is ordinary text.
+_DIALECT = {"quote": '"', "escape": '"', "encoding": "UTF-8"}
+
+# ``monotonically_increasing_id`` counts the rows of a task in its low bits.
+_ROWS_PER_TASK = 1 << 33
+
+
+@dataclass(frozen=True)
+class _File:
+    """A file, the ``line_no`` its rows start from, and one row per block that Spark splits off."""
+
+    path: str
+    columns: tuple[str, ...]
+    base: int
+    blocks: Sequence[Row]
+
+    @property
+    def has_line_breaks(self) -> bool:
+        return any(block.open_lines for block in self.blocks)
+
+
+def read_csv_files(
+    spark: SparkSession,
+    location: str,
+    schema: StructType | Callable[[list[str]], StructType],
+    separator: str = ",",
+) -> DataFrame:
+    """The UTF-8 ``.csv`` files under ``location`` as one table of the given schema.
+
+    ``schema`` may be a function of the column names found. Names are matched in lower case, a
+    column that a file lacks is null, and ``line_no`` grows through the files in path order.
+    """
+    files = _survey_files(spark, location, separator)
+    if callable(schema):
+        schema = schema(sorted({name for file in files for name in file.columns}))
+    if not files:
+        return spark.createDataFrame([], schema)
+
+    alike = defaultdict(list)
+    for file in files:
+        needs_stitching = file.has_line_breaks and len(file.blocks) > 1
+        alike[file.columns, file.has_line_breaks, needs_stitching].append(file)
+    return union_all(
+        conform((_read_stitched if stitched else _read_natively)(spark, group, separator), schema)
+        for (_, _, stitched), group in alike.items()
+    )
+
+
+def conform(text: DataFrame, schema: StructType) -> DataFrame:
+    """Impose a schema of text and integer columns on an all-text table, by name.
+
+    An unreadable integer becomes null, or fails the job if its field is not nullable.
+    """
+    found = dict(text.dtypes)
+
+    def typed(field: StructField) -> Column:
+        dtype = field.dataType.simpleString()
+        if field.name not in found:
+            if not field.nullable:
+                raise ValueError(f"The required column {field.name} is missing")
+            return F.lit(None).cast(dtype)
+        if found[field.name] == dtype:
+            return F.col(field.name)
+        return (whole_number if field.nullable else required_whole_number)(field.name, dtype)
+
+    return text.select(*(typed(field).alias(field.name) for field in schema))
+
+
+def _position() -> list[Column]:
+    """A scanned row's file, the byte offset of its block, and its number within its task."""
+    return [
+        F.col("_metadata.file_path").alias("_path"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        (F.monotonically_increasing_id() % _ROWS_PER_TASK).alias("_row"),
+    ]
+
+
+def _has_odd_quotes(line: Column) -> Column:
+    return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
+
+
+def _survey_files(spark: SparkSession, location: str, separator: str) -> list[_File]:
+    """Describe the files. This collects one row per block, like Spark's own list of tasks."""
+    lines = spark.read.text(
+        location, lineSep="\n", recursiveFileLookup=True, pathGlobFilter="*.[cC][sS][vV]"
+    )
+    blocks = (
+        lines.select("value", F.col("_metadata.file_size").alias("size"), *_position())
+        .groupBy(F.col("_path").alias("path"), "size", F.col("_block").alias("start"))
+        .agg(
+            F.count_if(_has_odd_quotes(F.col("value"))).alias("open_lines"),
+            F.min_by("value", F.when(F.col("_block") == 0, F.col("_row"))).alias("header"),
+        )
+    )
+    files, base = [], 0
+    for path, rows in groupby(sorted(blocks.collect()), key=lambda block: block.path):
+        rows = list(rows)
+        header = rows[0].header.removeprefix("\N{BYTE ORDER MARK}").lower().replace("ñ", "n")
+        files.append(_File(path, tuple(next(csv.reader([header], delimiter=separator))), base, rows))
+        base += rows[0].size + _ROWS_PER_TASK
+    return files
+
+
+def _text_schema(columns: Sequence[str]) -> StructType:
+    """All text. Of two columns with one name the first keeps it."""
+    first = {name: index for index, name in reversed(list(enumerate(columns)))}
+    names = [name if first[name] == index else f"_{index}" for index, name in enumerate(columns)]
+    return StructType([StructField(name, StringType()) for name in names])
+
+
+def _line_no(files: Sequence[_File], within_file: Column) -> Column:
+    bases = F.create_map(*(F.lit(value) for file in files for value in (file.path, file.base)))
+    return (bases[F.col("_path")] + within_file + 1).alias("line_no")
+
+
+def _read_natively(spark: SparkSession, files: Sequence[_File], separator: str) -> DataFrame:
+    """Files of one layout that have no quoted line breaks, or that fit one task anyway."""
+    schema = _text_schema(files[0].columns)
+    rows = spark.read.options(**_DIALECT).csv(
+        [unquote(file.path) for file in files],
+        schema=schema,
+        sep=separator,
+        header=True,
+        multiLine=files[0].has_line_breaks,
+    )
+    return rows.select("*", *_position()).select(
+        "*", _line_no(files, F.col("_block") + F.col("_row"))
+    )
+
+
+def _read_stitched(spark: SparkSession, files: Sequence[_File], separator: str) -> DataFrame:
+    return _read_natively(spark, files, separator)

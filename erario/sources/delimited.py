@@ -1,0 +1,109 @@
+"""CSV files held in a binary column, parsed with built-in functions only.
+
+Every file brings its own header, so columns are matched by name per file, which Spark's CSV
+reader cannot do. Fields may be double-quoted and then hold separators, line breaks and doubled
+quotes; a backslash is ordinary text. Records end with LF or CRLF, and blank lines are skipped.
+"""
+
+import re
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from erario.operators.constraints import REJECTED_FOR
+from erario.operators.reshape import compute_once
+
+# The records of one file are dealt out to tasks in runs of this length.
+_RECORDS_PER_RUN = 4096
+
+_QUOTED_TEXT = '(?:[^"]++|"")*+'
+
+
+def field_pattern(separator: str) -> str:
+    """A regular expression for one field. It never backtracks, so long fields are safe."""
+    return rf'(?:"{_QUOTED_TEXT}")?+(?:[^{re.escape(separator)}\r\n]++|\r(?!\n))*+'
+
+
+def split_fields(record: Column, separator: str) -> Column:
+    """The fields of one record, without their quoting."""
+
+    def unquote(field: Column) -> Column:
+        quoted = f'(?s)^"({_QUOTED_TEXT})"(.*)'
+        text = F.replace(F.regexp_extract(field, quoted, 1), F.lit('""'), F.lit('"'))
+        is_quoted = field.startswith('"') & field.rlike(quoted)
+        return F.when(is_quoted, F.concat(text, F.regexp_extract(field, quoted, 2))).otherwise(field)
+
+    terminated_field = F.lit(f"({field_pattern(separator)}){re.escape(separator)}")
+    fields = F.regexp_extract_all(F.concat(record, F.lit(separator)), terminated_field)
+    plain = F.split(record, re.escape(separator))
+    return F.when(record.contains('"'), F.transform(fields, unquote)).otherwise(plain)
+
+
+def header_names(header: Column, separator: str) -> Column:
+    """The column names in a header record: lower case, and with ``Año`` read as ``ano``."""
+    return split_fields(F.translate(F.lower(header), "ñ", "n"), separator)
+
+
+def distinct_columns(files: DataFrame, separator: str, prefix: str) -> list[str]:
+    """The sorted column names starting with ``prefix`` that occur in the header of any file."""
+    header = F.regexp_extract(_text(F.col("content")), _record_pattern(separator), 1)
+    headers = files.select(header.alias("header")).distinct()
+    names = headers.select(F.explode(header_names(F.col("header"), separator)).alias("name"))
+    found = names.where(F.col("name").startswith(prefix)).distinct()
+    return sorted(row.name for row in found.collect())
+
+
+def parse_files(
+    files: DataFrame, file_key: Sequence[str], columns: Sequence[str], separator: str = ","
+) -> DataFrame:
+    """The data records of UTF-8 files in ``content``, as a screened table of text ``columns``.
+
+    Each row has its ``file_key`` and its ``record_no`` within the file. An empty field, or a
+    column that the file lacks, is null. A record whose field count differs from its header's is
+    rejected, with the record in ``rejected_text``. A file that is not valid UTF-8 gives no rows.
+    """
+    records = F.regexp_extract_all(_text(F.col("content")), F.lit(_record_pattern(separator)))
+    split = compute_once(files, {"records": F.array_remove(records, "")})
+    headed = compute_once(split, {"header": header_names(F.get("records", 0), separator)})
+    wanted = F.split(F.lit(",".join(columns)), ",")
+    layouts = headed.select(
+        *file_key,
+        "records",
+        F.size("header").alias("width"),
+        F.transform(wanted, lambda name: F.array_position("header", name).cast("int")).alias("at"),
+    )
+    body = F.slice("records", 2, F.size("records"))
+    dealt = layouts.select(
+        *file_key, "width", "at", F.posexplode(body).alias("index", "record")
+    ).repartition(*file_key, F.floor(F.col("index") / _RECORDS_PER_RUN))
+
+    parsed = compute_once(dealt, {"fields": split_fields(F.col("record"), separator)})
+    values = F.transform("at", lambda at: F.nullif(F.get("fields", at - 1), F.lit("")))
+    misshapen = F.size("fields") != F.col("width")
+    return (
+        compute_once(parsed, {"values": values})
+        .withColumns(
+            {
+                REJECTED_FOR: F.when(misshapen, "field_count"),
+                "rejected_text": F.when(misshapen, F.col("record")),
+            }
+        )
+        .selectExpr(
+            *file_key,
+            "index + 1 AS record_no",
+            *(f"values[{index}] AS `{name}`" for index, name in enumerate(columns)),
+            REJECTED_FOR,
+            "rejected_text",
+        )
+    )
+
+
+def _text(content: Column) -> Column:
+    text = F.try_validate_utf8(content.cast("string"))
+    return F.when(text.startswith("\N{BYTE ORDER MARK}"), F.substr(text, F.lit(2))).otherwise(text)
+
+
+def _record_pattern(separator: str) -> str:
+    field = field_pattern(separator)
+    return rf"({field}(?:{re.escape(separator)}{field})*+)(?:\r?\n|\z)"

@@ -1,0 +1,81 @@
+"""Re-issued ledger extracts and corrected survey returns, turned from files into rows."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from erario.columns import INSTRUMENT_QUESTIONS
+from erario.operators.constraints import accepted_rows
+from erario.operators.reshape import union_labelled
+from erario.sources import schemas
+from erario.sources.archives import csv_members
+from erario.sources.delimited import parse_files
+from erario.sources.raw import SURVEY_SEPARATOR, RawFolder
+from erario.sources.store import TableStore
+
+# Each instrument question has four follow-ups, and the first ten have a fifth.
+QUESTIONNAIRE_INSTRUMENTS = tuple(
+    f"{question}{follow_up}"
+    for number, question in enumerate(INSTRUMENT_QUESTIONS, start=1)
+    for follow_up in ("", "_1", "_2", "_3", "_4", "_5")
+    if number <= 10 or follow_up != "_5"
+)
+
+
+def parse_revenue_extracts(files: DataFrame) -> DataFrame:
+    """The records of ledger extracts as a screened table: ``file_no`` and the ledger's columns."""
+    return parse_files(files, ["file_no"], schemas.REVENUE_LINES.names).drop("record_no")
+
+
+def parse_survey_archives(
+    archives: DataFrame, instruments: Sequence[str] = QUESTIONNAIRE_INSTRUMENTS
+) -> DataFrame:
+    """The records inside survey archives as a screened table, narrowed to the columns in use.
+
+    ``file_no``, ``member_no`` and ``record_no`` give the order in which they were issued.
+    """
+    answers = [name for name in schemas.survey_returns(instruments).names if name != "line_no"]
+    return parse_files(csv_members(archives), ["file_no", "member_no"], answers, SURVEY_SEPARATOR)
+
+
+def rows_per_file(files: DataFrame, accepted: DataFrame, rejected: DataFrame) -> DataFrame:
+    """For every file, also one that gave nothing: its ``rows_read`` and ``rows_rejected``."""
+    seen = union_labelled(
+        {
+            "file": files.select("file_no", "file_name"),
+            "rows_read": accepted.select("file_no"),
+            "rows_rejected": rejected.select("file_no"),
+        },
+        "kind",
+    )
+    return seen.groupBy("file_no").agg(
+        F.max("file_name").alias("file_name"),
+        *(F.count_if(F.col("kind") == kind).alias(kind) for kind in ("rows_read", "rows_rejected")),
+    )
+
+
+def read_revenue_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Turn landed ledger extracts of differing layouts into one all-text table.
+
+    Stores the table as ``reissued_lines``, quarantines the records whose field count differs
+    from their header's, and stores the rows read per file as ``reissued_lines_per_file``.
+    """
+    files = RawFolder(spark, data_dir).revenue_files()
+    store = TableStore(spark, output_dir)
+    lines, quarantine = store.stage_screened("reissued_lines", parse_revenue_extracts(files))
+    per_file = rows_per_file(files, store.rows(lines), store.rows(quarantine))
+    store.overwrite("reissued_lines_per_file", per_file)
+    store.publish(quarantine)
+    store.publish(lines)
+    return store.rows(lines)
+
+
+def unpack_survey_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn landed survey archives into one all-text table of the columns in use.
+
+    Notes, content that is no archive, and records of the wrong length give no rows.
+    """
+    return accepted_rows(parse_survey_archives(RawFolder(spark, data_dir).survey_archives()))
