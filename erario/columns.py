@@ -2,8 +2,16 @@
 
 from collections.abc import Iterable
 
+# Initial budget, modified budget and collected revenue.
 REVENUE_AMOUNTS = ("monto_pia", "monto_pim", "monto_recaudado")
+REVENUE_WITHOUT_DEBT = "monto_total_sin_deuda"
+LEVEL = "nivel_gobierno_nombre"
 
+PREFIX = "prefijo_ubigeo"
+TERRITORY = ("macro_region", "nombre_departamento")
+
+# Billed, exempt and tax base; then the year's collection, arrears collected and balances owed,
+# each as ordinary and enforced.
 TAX_AMOUNTS = (
     "mon_emisionpredial_afecto",
     "mon_emisionpredial_exon",
@@ -15,12 +23,14 @@ TAX_AMOUNTS = (
     "mon_saldopredial_ord",
     "mon_saldopredial_coac",
 )
+TAX_COUNTS = ("num_contripredio", "num_prediototal")
 TAX_NAMES = ("departamento_nombre", "provincia_nombre", "distrito_nombre", "municipalidad_nombre")
 
 BILLED = "mon_emisionpredial_afecto"
 COLLECTED_PARTS = ("mon_recaudactual_ordin", "mon_recaudactual_coac")
 COLLECTED = "mon_recaudactual_total"
 COMPLIANCE = "cumplimiento_meta_predial"
+POTENTIAL = "potencial_no_aprovechado"
 
 ENTITY_YEAR = ("sec_ejec", "ano_estadistica")
 PLACE_YEAR = ("ubigeo", "ano")
@@ -29,13 +39,17 @@ FORM_KEY = (*REPORTING_ROUND, "formulario_id")
 
 SURVEY_PLACE = ("ubigeo", "departamento", "provincia", "distrito", "tipomuni")
 
-# All staff, then staff by contract and sex, then staff by job.
-STAFF_COUNTS = (
-    "p19d_t",
-    *(f"p19d_{group}" for group in ("nm", "nh", "cm", "ch", "lm", "lh", "vm", "vh")),
-    *(f"p19_{job}_t" for job in range(1, 7)),
-)
-TAX_STAFF_COUNTS = ("p32_1_t", "p32_1_m", "p32_1_h")
+# Each total of staff with the counts that break it down.
+_BY_CONTRACT = tuple(f"p19d_{group}" for group in ("nm", "nh", "cm", "ch", "lm", "lh", "vm", "vh"))
+_BY_JOB = tuple(f"p19_{job}_t" for job in range(1, 7))
+_TAX_STAFF_BY_SEX = ("p32_1_m", "p32_1_h")
+STAFF_BREAKDOWNS = {
+    "by_contract": ("p19d_t", _BY_CONTRACT),
+    "by_job": ("p19d_t", _BY_JOB),
+    "tax_staff_by_sex": ("p32_1_t", _TAX_STAFF_BY_SEX),
+}
+STAFF_COUNTS = ("p19d_t", *_BY_CONTRACT, *_BY_JOB)
+TAX_STAFF_COUNTS = ("p32_1_t", *_TAX_STAFF_BY_SEX)
 SURVEY_COUNTS = (*STAFF_COUNTS, *TAX_STAFF_COUNTS)
 
 # Every column about management instruments has this prefix; sixteen are yes/no questions.

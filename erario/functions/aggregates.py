@@ -7,15 +7,12 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from erario.functions.numbers import MONEY_TOTAL, as_column, ratio
+from erario.functions.numbers import MONEY, MONEY_TOTAL, as_column, ratio
 
 
 def total(name: str, dtype: str = MONEY_TOTAL) -> Column:
-    """The exact sum of a column over a group.
-
-    Updating a wide decimal is costly and most amounts are zero or null, so those are skipped.
-    """
-    return F.expr(f"cast(coalesce(sum(`{name}`) FILTER (WHERE `{name}` != 0), 0) AS {dtype})")
+    """The exact sum of a column over a group."""
+    return F.expr(f"cast(coalesce(sum(`{name}`), 0) AS {dtype})")
 
 
 def total_if(condition: Column, value: Column | str, dtype: str = MONEY_TOTAL) -> Column:
@@ -23,6 +20,11 @@ def total_if(condition: Column, value: Column | str, dtype: str = MONEY_TOTAL) -
     return F.coalesce(F.sum(F.when(condition, as_column(value))), F.lit(0)).cast(dtype)
 
 
+def cents_total(name: str) -> Column:
+    """The sum of a column of cents over a group, as money under the same name."""
+    return F.expr(f"cast(coalesce(sum(`{name}`), 0) * 0.01BD AS {MONEY}) AS `{name}`")
+
+
 def ratio_of_sums(numerator: str, denominator: str, where: Column | None = None) -> Column:
     """Summed numerator over summed denominator, which weighs each row by its size."""
     if where is None:
@@ -30,6 +32,11 @@ def ratio_of_sums(numerator: str, denominator: str, where: Column | None = None)
     return ratio(total_if(where, numerator), total_if(where, denominator))
 
 
+def share_of_rows(condition: Column) -> Column:
+    """The fraction of a group's rows that meet ``condition``; a null does not meet it."""
+    return ratio(F.count_if(condition), F.count("*"))
+
+
 def row_sum(values: Iterable[Column | str]) -> Column:
     """Several columns of one row added up; null if any of them is."""
     return reduce(operator.add, map(as_column, values))

@@ -3,6 +3,7 @@
 A place code (``ubigeo``) is text: two characters each for department, province and district.
 """
 
+import re
 from collections.abc import Mapping, Sequence
 from itertools import chain
 
@@ -35,13 +36,9 @@ def has_wrong_format(code: Column | str = "ubigeo") -> Column:
 
 def classify_by_prefix(code: Column | str, prefixes: Mapping[str, Sequence[str]]) -> Column:
     """The first label one of whose prefixes starts ``code``; null if there is none."""
-    code = as_column(code)
+    patterns = {label: "|".join(map(re.escape, starts)) for label, starts in prefixes.items()}
     return F.coalesce(
-        *(
-            F.when(code.startswith(prefix), label)
-            for label, starts in prefixes.items()
-            for prefix in starts
-        )
+        *(F.when(as_column(code).rlike(f"^({start})"), label) for label, start in patterns.items())
     )
 
 

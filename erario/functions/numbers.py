@@ -31,13 +31,27 @@ def money(name: str) -> Column:
     )
 
 
+def cents(name: str) -> Column:
+    """A money column as a whole number of cents, which adds up faster than a wide decimal."""
+    return F.expr(f"IF(`{name}` = 0, 0, cast(`{name}` * 100 AS bigint))")
+
+
+def from_cents(value: Column | str) -> Column:
+    """A whole number of cents as money."""
+    return (as_column(value) * F.expr("0.01BD")).cast(MONEY)
+
+
+def round_to_money(value: Column) -> Column:
+    """A double as money. Rounding to six decimals first keeps float noise from moving a cent."""
+    return value.cast("decimal(28,6)").cast(MONEY)
+
+
 def whole_number(name: str, dtype: str = "int") -> Column:
     """A text column as an integer, so ``3.0`` is 3; null if it is not whole or does not fit."""
     exact = f"try_cast(`{name}` AS decimal(38,19))"
     return F.expr(
         rf"""CASE WHEN `{name}` RLIKE r'^[0-9]{{1,9}}\z' THEN cast(`{name}` AS {dtype})
                   WHEN `{name}` RLIKE r'{_NUMBER}' AND {exact} % 1 = 0
-                       AND try_cast(`{name}` AS double) % 1 = 0
                   THEN try_cast({exact} AS {dtype}) END"""
     )
 
@@ -56,8 +70,3 @@ def ratio(numerator: Column | str, denominator: Column | str) -> Column:
 def finite(value: Column | str) -> Column:
     """A double with NaN and the infinities turned into null."""
     return F.when(F.abs(value) < float("inf"), as_column(value))
-
-
-def to_cents(value: Column) -> Column:
-    """A double as money. Rounding to six decimals first keeps float noise from moving a cent."""
-    return value.cast("decimal(28,6)").cast(MONEY)

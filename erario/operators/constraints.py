@@ -38,16 +38,19 @@ class Constraints:
         }
 
 
+def mark_broken(rows: DataFrame, tests: Mapping[str, str]) -> DataFrame:
+    """Add ``rejected_for``, which lists the names of all SQL ``tests`` that hold for a row."""
+    broken = ", ".join(f"IF({test}, '{rule}', NULL)" for rule, test in tests.items())
+    return rows.withColumn(REJECTED_FOR, F.expr(f"nullif(concat_ws(',', {broken}), '')"))
+
+
 def screen(rows: DataFrame, constraints: Constraints) -> DataFrame:
     """Add ``rejected_for``, which lists every ``rule:column`` that a row breaks."""
     tests = constraints.row_rules()
     if constraints.seniority:
         rows = mark_repeats(rows, constraints.key, constraints.seniority, "_repeat")
         tests[f"key:{constraints.key[0]}"] = "_repeat"
-    broken = F.concat_ws(
-        ",", *(F.expr(f"IF({test}, '{rule}', NULL)") for rule, test in tests.items())
-    )
-    return rows.withColumn(REJECTED_FOR, F.nullif(broken, F.lit(""))).drop("_repeat")
+    return mark_broken(rows, tests).drop("_repeat")
 
 
 def accepted_rows(screened: DataFrame) -> DataFrame:
@@ -61,18 +64,16 @@ def rejected_rows(screened: DataFrame) -> DataFrame:
     return screened.where(F.col(REJECTED_FOR).isNotNull())
 
 
-def count_violations(rows: DataFrame, constraints: Constraints) -> DataFrame:
-    """``rule``, ``column_name`` and the number ``n`` of rows, for each rule that is broken."""
-    broken = screen(rows, constraints).select(F.explode(F.split(REJECTED_FOR, ",")).alias("broken"))
-    return (
-        broken.groupBy("broken")
-        .count()
-        .select(
-            F.substring_index("broken", ":", 1).alias("rule"),
-            F.substring_index("broken", ":", -1).alias("column_name"),
-            F.col("count").alias("n"),
-        )
-    )
+def count_violations(screened: DataFrame, weight: str | None = None) -> DataFrame:
+    """``rule``, ``column_name`` and the number ``n`` of rows, for each rule that is broken.
+
+    ``weight`` names a column with the number of rows that each row stands for.
+    """
+    broken = rejected_rows(screened).withColumn("broken", F.explode(F.split(REJECTED_FOR, ",")))
+    return broken.groupBy(
+        F.substring_index("broken", ":", 1).alias("rule"),
+        F.substring_index("broken", ":", -1).alias("column_name"),
+    ).agg(F.sum(weight or F.lit(1)).alias("n"))
 
 
 def enforce(rows: DataFrame, constraints: Constraints, table: str) -> int:

@@ -15,15 +15,17 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
 
     Columns are picked one by one, so those that nothing reads are pruned from the plan.
     """
-    others = [name for name in rows.columns if name not in key]
-    return rows.groupBy(*key).agg(*(F.min_by(name, order).alias(name) for name in others))
+    picks = (f"min_by(`{name}`, `{order}`) AS `{name}`" for name in rows.columns if name not in key)
+    return rows.groupBy(*key).agg(*map(F.expr, picks))
 
 
-def last_per_key(rows: DataFrame, key: Sequence[str], order: Column | str) -> DataFrame:
-    """Per key, the whole row with the highest non-null ``order``."""
-    others = [name for name in rows.columns if name not in key]
-    latest = rows.groupBy(*key).agg(F.max_by(F.struct(*others), order).alias("_row"))
-    return latest.select(*key, "_row.*")
+def last_per_key(
+    rows: DataFrame, key: Sequence[str], order: Column | str, also: Sequence[Column] = ()
+) -> DataFrame:
+    """Per key, the whole row with the highest non-null ``order``, after any aggregates in ``also``."""
+    others = ", ".join(f"`{name}`" for name in rows.columns if name not in key)
+    last = F.max_by(F.expr(f"struct({others})"), order).alias("_row")
+    return rows.groupBy(*key).agg(*also, last).selectExpr("* EXCEPT (_row)", "_row.*")
 
 
 def count_copies(rows: DataFrame) -> DataFrame:

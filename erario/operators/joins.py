@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from erario.functions.flags import flag
 from erario.operators.dedup import first_per_key
-from erario.scratch import materialize
+from erario.scratch import materialize_and_measure
 
 BROADCAST_LIMIT_SETTING = "spark.erario.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
@@ -20,15 +20,15 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     a hot key only when both sides come straight from a shuffle, which an aggregate does not.
     """
     limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    table = materialize(table)
-    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    return F.broadcast(table) if size <= limit else table
+    size = F.expr("coalesce(sum(octet_length(to_json(struct(*)))), 0)")
+    table, measured = materialize_and_measure(table, size=size)
+    return F.broadcast(table) if measured["size"] <= limit else table
 
 
-def null_safe_lookup(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Left-join ``table``, which has one row per key, letting a null match a null."""
+def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Append the columns of ``table``, which has one row per key. A null matches a null."""
     renamed = {name: f"_lookup_{name}" for name in key}
-    matches = [F.col(name).eqNullSafe(F.col(alias)) for name, alias in renamed.items()]
+    matches = F.expr(" AND ".join(f"`{name}` <=> `{alias}`" for name, alias in renamed.items()))
     return rows.join(table.withColumnsRenamed(renamed), matches, "left").drop(*renamed.values())
 
 
@@ -52,7 +52,10 @@ def asof_forward_join(
 
 
 def mark_repeats(rows: DataFrame, key: Sequence[str], order: str, name: str) -> DataFrame:
-    """Add the flag ``name``: a row of lower ``order`` has the same key, with no null in it."""
+    """Add the flag ``name``: a row of lower ``order`` has the same key, with no null in it.
+
+    Only the repeated keys are joined back, so the rows themselves are seldom shuffled.
+    """
     repeated = (
         rows.dropna(subset=list(key))
         .groupBy(*key)
@@ -60,5 +63,5 @@ def mark_repeats(rows: DataFrame, key: Sequence[str], order: str, name: str) ->
         .where(F.col("_rows") > 1)
         .drop("_rows")
     )
-    joined = rows.join(broadcast_if_small(repeated), list(key), "left")
-    return joined.select(*rows.columns, flag(F.col(order) > F.col("_first")).alias(name))
+    joined = lookup(rows, broadcast_if_small(repeated), key)
+    return joined.withColumn(name, flag(F.col(order) > F.col("_first"))).drop("_first")

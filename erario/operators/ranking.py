@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from erario.operators.joins import broadcast_if_small
+from erario.scratch import materialize_as_table
 
 
 def top_k(
@@ -20,21 +21,18 @@ def top_k(
     return rows.withColumn("position", position).where(F.col("position") <= k)
 
 
-def with_dense_ids(table: DataFrame, name: str) -> DataFrame:
-    """Number the rows of an unfiltered Parquet table from 1, in a leading column ``name``.
+def with_dense_ids(rows: DataFrame, name: str) -> DataFrame:
+    """Number the rows from 1 without gaps, in a leading column ``name``. No row is shuffled.
 
-    A row's id is its position in its file plus the rows of the files before it. No row is
-    shuffled, and a task that is run again hands out the same ids.
+    Each task numbers its own rows consecutively, and those runs are then laid end to end. The
+    rows are written out first, so a task that is run again hands out the same ids.
     """
-    located = table.select(
-        "*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row")
+    numbered = materialize_as_table(
+        rows.withColumns({"_run": F.spark_partition_id(), "_row": F.monotonically_increasing_id()})
     )
-    rows_so_far = F.sum("count").over(Window.orderBy("_file"))
-    offsets = (
-        located.groupBy("_file")
-        .count()
-        .select("_file", (rows_so_far - F.col("count")).alias("_offset"))
-    )
-    return located.join(broadcast_if_small(offsets), "_file").select(
-        (F.col("_offset") + F.col("_row") + 1).alias(name), *table.columns
+    runs = numbered.groupBy("_run").agg(F.count("*").alias("size"), F.max("_row").alias("last"))
+    rows_so_far = F.sum("size").over(Window.orderBy("_run"))
+    shifts = runs.select("_run", (rows_so_far - F.col("last")).alias("_shift"))
+    return numbered.join(broadcast_if_small(shifts), "_run").select(
+        (F.col("_row") + F.col("_shift")).alias(name), *rows.columns
     )

@@ -1,14 +1,23 @@
-"""Changing the shape of a table without aggregating it."""
+"""Changing the shape of a table."""
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from erario.functions.labels import ALL
 
 
+def literal_table(spark: SparkSession, records: Iterable[Sequence], schema: str) -> DataFrame:
+    """A few rows of rules or parameters as a table whose size the planner knows."""
+    fields = StructType.fromDDL(schema)
+    columns = list(zip(*records)) or [()] * len(fields)
+    return spark.createDataFrame(pa.table(dict(zip(fields.names, columns))), fields)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, aligned by column name; a missing column is null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
@@ -33,6 +42,20 @@ def fan_out(
     return rows.select(*keep, F.inline(F.array(*records)))
 
 
+def summarise_columns(
+    rows: DataFrame, by: Sequence[str], columns: Sequence[str], label: str, **aggregates: str
+) -> DataFrame:
+    """The same SQL ``aggregates`` for many columns, as one row per group and column.
+
+    ``{0}`` in an aggregate stands for the column, whose name goes to ``label``. The rows are
+    read once and aggregated before they are unpivoted.
+    """
+    fields = ", ".join(f"{sql} AS {name}" for name, sql in aggregates.items())
+    summaries = (F.expr(f"struct({fields.format(f'`{name}`')}) AS `{name}`") for name in columns)
+    long = rows.groupBy(*by).agg(*summaries).unpivot(list(by), None, label, "summary")
+    return long.select(*by, label, "summary.*")
+
+
 def compute_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """Add costly columns so that later filters reuse their values.
 

@@ -11,30 +11,29 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-Rank = Sequence[Column | str]
 
+def strongest_claim(name: str, rank: Sequence[str], condition: str) -> Column:
+    """Aggregate: the struct of ``rank`` and ``value`` from the best row that meets a SQL condition.
 
-def strongest_claim(name: str, rank: Rank, counts: Column) -> Column:
-    """Aggregate: the struct of ``rank`` and ``value`` from the best-ranked row that ``counts``.
-
-    Ranks compare field by field, with nulls lowest.
+    Ranks compare column by column, with nulls lowest. The result keeps the column's name.
     """
-    return F.max(F.when(counts, F.struct(*rank, F.col(name).alias("value")))).alias(name)
+    claim = f"struct({', '.join(rank)}, `{name}` AS value)"
+    return F.expr(f"max(IF({condition}, {claim}, NULL)) AS `{name}`")
 
 
-def latest_non_null(name: str, rank: Rank) -> Column:
+def latest_non_null(name: str, rank: Sequence[str]) -> Column:
     """Aggregate: the strongest claim among the rows that have a value."""
-    return strongest_claim(name, rank, F.col(name).isNotNull())
+    return strongest_claim(name, rank, f"`{name}` IS NOT NULL")
 
 
-def latest_non_zero(name: str, rank: Rank) -> Column:
+def latest_non_zero(name: str, rank: Sequence[str]) -> Column:
     """Aggregate: the strongest claim among non-zero values, where 0 means "not on this form"."""
-    return strongest_claim(name, rank, F.col(name) != 0)
+    return strongest_claim(name, rank, f"`{name}` != 0")
 
 
-def claimed_amount(claim: Column) -> Column:
-    """The amount of a claim, or 0 where nothing was claimed."""
-    return F.coalesce(claim["value"], F.lit(0))
+def claimed_amount(name: str) -> Column:
+    """The amount in a column of claims, or 0 where nothing was claimed."""
+    return F.expr(f"coalesce(`{name}`.value, 0)")
 
 
 def merge_claims(stored: DataFrame, arrived: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -47,14 +46,10 @@ def merge_claims(stored: DataFrame, arrived: DataFrame, key: Sequence[str]) -> D
     both = stored.select(*key, F.struct(*names).alias("old")).join(
         arrived.select(*key, F.struct(*names).alias("new")), list(key), "full"
     )
-    merged = {name: F.greatest(f"old.{name}", f"new.{name}") for name in names}
-    before = F.struct(*(F.col(f"old.{name}.value").alias(name) for name in names))
-    after = F.struct(*(claim["value"].alias(name) for name, claim in merged.items()))
-    outcome = (
-        F.when(F.col("old").isNull(), "inserted")
-        .when(before.eqNullSafe(after), "unchanged")
-        .otherwise("updated")
-    )
-    return both.select(
-        *key, *(claim.alias(name) for name, claim in merged.items()), outcome.alias("outcome")
+    merged = {name: f"greatest(old.`{name}`, new.`{name}`)" for name in names}
+    same = " AND ".join(f"old.`{name}`.value <=> {claim}.value" for name, claim in merged.items())
+    return both.selectExpr(
+        *key,
+        *(f"{claim} AS `{name}`" for name, claim in merged.items()),
+        f"IF(old IS NULL, 'inserted', IF({same}, 'unchanged', 'updated')) AS outcome",
     )

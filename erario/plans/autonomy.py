@@ -4,12 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from erario import rules
-from erario.columns import PLACE_YEAR
-from erario.functions.aggregates import row_sum, total
+from erario.columns import PLACE_YEAR, PREFIX, REVENUE_WITHOUT_DEBT
+from erario.functions.aggregates import cents_total, row_sum
 from erario.functions.codes import province_prefix
 from erario.functions.flags import flag
 from erario.functions.numbers import MONEY, ratio
-from erario.plans.dimensions import PREFIX
 from erario.plans.ledger import CATEGORY_AMOUNTS, is_local, lines_left_out
 
 
@@ -18,19 +17,19 @@ def municipal_lines(ledger: DataFrame) -> DataFrame:
     return ledger.where(is_local() & F.col("ubigeo").isNotNull() & F.col("known_source"))
 
 
-def category_totals(dtype: str = MONEY) -> list[Column]:
+def category_totals() -> list[Column]:
     """Aggregates: collected revenue per funding category."""
-    return [total(name, dtype).alias(name) for name in CATEGORY_AMOUNTS.values()]
+    return [cents_total(name) for name in CATEGORY_AMOUNTS.values()]
 
 
-def own_revenue(dtype: str = MONEY) -> Column:
+def own_revenue() -> Column:
     """The numerator of autonomy, from ``category_totals``."""
-    return row_sum(CATEGORY_AMOUNTS[name] for name in rules.AUTONOMY_NUMERATOR).cast(dtype)
+    return row_sum(CATEGORY_AMOUNTS[name] for name in rules.AUTONOMY_NUMERATOR).cast(MONEY)
 
 
-def revenue_without_debt(dtype: str = MONEY) -> Column:
+def revenue_without_debt() -> Column:
     """The denominator of autonomy, from ``category_totals``."""
-    return row_sum(CATEGORY_AMOUNTS[name] for name in rules.AUTONOMY_DENOMINATOR).cast(dtype)
+    return row_sum(CATEGORY_AMOUNTS[name] for name in rules.AUTONOMY_DENOMINATOR).cast(MONEY)
 
 
 def measure_autonomy(ledger: DataFrame) -> DataFrame:
@@ -38,14 +37,15 @@ def measure_autonomy(ledger: DataFrame) -> DataFrame:
 
     Reversals can make a yearly total negative. The ratio is then kept and the row flagged.
     """
-    sums = municipal_lines(ledger).groupBy(*PLACE_YEAR).agg(*category_totals())
-    return sums.select(
+    totals = municipal_lines(ledger).groupBy(*PLACE_YEAR).agg(*category_totals())
+    denominator = revenue_without_debt()
+    return totals.select(
         *PLACE_YEAR,
         province_prefix().alias(PREFIX),
         *CATEGORY_AMOUNTS.values(),
-        revenue_without_debt().alias("monto_total_sin_deuda"),
-        ratio(own_revenue(), revenue_without_debt()).alias("ratio_autonomia"),
-        flag(revenue_without_debt() < 0).alias("flag_denominador_negativo"),
+        denominator.alias(REVENUE_WITHOUT_DEBT),
+        ratio(own_revenue(), denominator).alias("ratio_autonomia"),
+        flag(denominator < 0).alias("flag_denominador_negativo"),
     )
 
 
@@ -59,4 +59,4 @@ def left_out_of_autonomy(ledger: DataFrame) -> DataFrame:
 
 def canon_share() -> Column:
     """Resource transfers as a share of revenue without debt; null unless that is positive."""
-    return F.when(F.col("monto_total_sin_deuda") > 0, ratio("monto_canon", "monto_total_sin_deuda"))
+    return F.when(F.col(REVENUE_WITHOUT_DEBT) > 0, ratio("monto_canon", REVENUE_WITHOUT_DEBT))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from erario import rules
-from erario.columns import BILLED, COLLECTED, COLLECTED_PARTS, COMPLIANCE, PLACE_YEAR
+from erario.columns import BILLED, COLLECTED, COLLECTED_PARTS, COMPLIANCE, PLACE_YEAR, PREFIX
 from erario.functions.aggregates import row_sum
 from erario.functions.codes import province_prefix
 from erario.functions.flags import exceeds, is_uncollected
@@ -13,7 +13,6 @@ from erario.functions.numbers import MONEY
 from erario.operators.constraints import Constraints
 from erario.operators.dedup import first_per_key
 from erario.operators.quantiles import decimal_median_over
-from erario.plans.dimensions import PREFIX
 
 # The resolved tax rows that can stand for a place: of entities sharing one, the smallest code.
 ONE_ENTITY_PER_PLACE = Constraints(

@@ -2,11 +2,18 @@
 
 from collections.abc import Iterable
 
-from erario.columns import ENTITY_YEAR, PLACE_YEAR, REVENUE_AMOUNTS, instrument_columns
+from erario.columns import (
+    BILLED,
+    ENTITY_YEAR,
+    LEVEL,
+    PLACE_YEAR,
+    PREFIX,
+    REVENUE_AMOUNTS,
+    REVENUE_WITHOUT_DEBT,
+    TERRITORY,
+    instrument_columns,
+)
 from erario.operators.constraints import Constraints
-from erario.plans.dimensions import PREFIX
-from erario.plans.distribution import TERRITORY
-from erario.plans.ledger import LEVEL
 
 _KEYS = {
     "silver_revenue": (),
@@ -22,6 +29,18 @@ _KEYS = {
     "municipal_structure": PLACE_YEAR,
 }
 
+# The column whose sum shows that a table arrived somewhere complete.
+CONTROL_COLUMNS = {
+    "silver_revenue": "monto_recaudado",
+    "silver_property_tax": BILLED,
+    "silver_survey": "p19d_t",
+    "fiscal_autonomy": REVENUE_WITHOUT_DEBT,
+    "territorial_distribution": "monto_recaudado",
+    "government_level_distribution": "monto_recaudado",
+    "tax_compliance": BILLED,
+    "municipal_structure": "personal_total",
+}
+
 # Widths of the warehouse's text columns, in characters.
 _REVENUE_WIDTHS = {
     "ubigeo": 6,

@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erario import rules
+from erario.columns import PREFIX
 from erario.functions.codes import classify_by_prefix, funding_source, province_prefix
 from erario.functions.labels import or_none
-from erario.operators.reshape import fan_out
+from erario.operators.constraints import mark_broken
+from erario.operators.reshape import literal_table
 
-PREFIX = "prefijo_ubigeo"
-_NAMES = ("nombre_departamento", "nombre_provincia")
+NAMES = ("nombre_departamento", "nombre_provincia")
 
 
 def provinces_seen(ledger: DataFrame) -> DataFrame:
@@ -19,17 +20,17 @@ def provinces_seen(ledger: DataFrame) -> DataFrame:
     where no rule matches.
     """
     spellings = (
-        ledger.dropna(subset=["ubigeo", *_NAMES])
-        .groupBy(province_prefix().alias(PREFIX), *_NAMES)
+        ledger.dropna(subset=["ubigeo", *NAMES])
+        .groupBy(province_prefix().alias(PREFIX), *NAMES)
         .agg(F.sum("n_lines").alias("n_lines"))
     )
     provinces = spellings.groupBy(PREFIX).agg(
-        F.min(F.struct(-F.col("n_lines"), *_NAMES)).alias("commonest"),
+        F.min(F.struct(-F.col("n_lines"), *NAMES)).alias("commonest"),
         F.count("*").alias("n_spellings"),
     )
     return provinces.select(
         PREFIX,
-        *(f"commonest.{name}" for name in _NAMES),
+        *(f"commonest.{name}" for name in NAMES),
         classify_by_prefix(PREFIX, rules.MACRO_REGIONS).alias("macro_region"),
         "n_spellings",
     )
@@ -40,9 +41,10 @@ def geography(provinces: DataFrame) -> DataFrame:
     return provinces.where(F.col("macro_region").isNotNull()).drop("n_spellings")
 
 
-def geography_conflicts(provinces: DataFrame) -> DataFrame:
-    """The provinces that match no macro-region rule or are spelled in several ways."""
-    return provinces.where(F.col("macro_region").isNull() | (F.col("n_spellings") > 1))
+def screen_provinces(provinces: DataFrame) -> DataFrame:
+    """Mark the provinces that match no macro-region rule or are spelled in several ways."""
+    tests = {"not_null:macro_region": "macro_region IS NULL", f"key:{PREFIX}": "n_spellings > 1"}
+    return mark_broken(provinces, tests)
 
 
 def with_macro_region(facts: DataFrame, dim_geography: DataFrame) -> DataFrame:
@@ -53,16 +55,13 @@ def with_macro_region(facts: DataFrame, dim_geography: DataFrame) -> DataFrame:
 
 def funding_sources(spark: SparkSession) -> DataFrame:
     """The autonomy formula as a table: each source, its category and where it counts."""
-    sources = (
-        {
-            "rubro_nombre": name,
-            "categoria": category,
-            "es_numerador_autonomia": category in rules.AUTONOMY_NUMERATOR,
-            "entra_en_denominador": category in rules.AUTONOMY_DENOMINATOR,
-        }
-        for name, category in rules.FUNDING_SOURCES.items()
-    )
-    return fan_out(spark.range(1, numPartitions=1), [], sources)
+    sources = [
+        (name, kind, kind in rules.AUTONOMY_NUMERATOR, kind in rules.AUTONOMY_DENOMINATOR)
+        for name, kind in rules.FUNDING_SOURCES.items()
+    ]
+    schema = """rubro_nombre string, categoria string,
+                es_numerador_autonomia boolean, entra_en_denominador boolean"""
+    return literal_table(spark, sources, schema)
 
 
 def with_line_counts(dim_funding_source: DataFrame, silver_revenue: DataFrame) -> DataFrame:

@@ -3,14 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from erario.columns import REVENUE_AMOUNTS
-from erario.functions.aggregates import total
+from erario.columns import LEVEL, PREFIX, REVENUE_AMOUNTS, TERRITORY
+from erario.functions.aggregates import cents_total
 from erario.functions.codes import province_prefix
-from erario.functions.numbers import MONEY, money
-from erario.plans.dimensions import PREFIX
-from erario.plans.ledger import LEVEL, lines_left_out
+from erario.functions.numbers import cents, money
+from erario.plans.ledger import lines_left_out, sums
 
-TERRITORY = ("macro_region", "nombre_departamento")
 LEVEL_AMOUNTS = ("monto_pim", "monto_recaudado")
 
 
@@ -20,7 +18,7 @@ def distribute_by_territory(ledger: DataFrame, dim_geography: DataFrame) -> Data
         _by_province(ledger, dim_geography)
         .dropna(subset=["macro_region", LEVEL])
         .groupBy(*TERRITORY, LEVEL, "ano")
-        .agg(*(total(name, MONEY).alias(name) for name in REVENUE_AMOUNTS))
+        .agg(*map(cents_total, REVENUE_AMOUNTS))
     )
 
 
@@ -38,11 +36,11 @@ def raw_totals_by_level(raw: DataFrame) -> DataFrame:
     This reads the raw ledger, because cleaning drops the national level. An unreadable amount
     adds nothing, while the other amount of its line still counts.
     """
-    typed = raw.select(
-        LEVEL, F.col("ano_doc").alias("ano"), *(money(name).alias(name) for name in LEVEL_AMOUNTS)
-    )
-    return typed.groupBy(LEVEL, "ano").agg(
-        *(total(name, MONEY).alias(name) for name in LEVEL_AMOUNTS), F.count("*").alias("n_lines")
+    typed = raw.withColumns({name: money(name) for name in LEVEL_AMOUNTS})
+    return (
+        typed.withColumns({name: cents(name) for name in LEVEL_AMOUNTS})
+        .groupBy(LEVEL, F.col("ano_doc").alias("ano"))
+        .agg(*map(cents_total, LEVEL_AMOUNTS), F.count("*").alias("n_lines"))
     )
 
 
@@ -53,7 +51,5 @@ def distribute_by_level(raw_totals: DataFrame) -> DataFrame:
 
 def _by_province(ledger: DataFrame, dim_geography: DataFrame) -> DataFrame:
     """Sum before joining, so the capital's many lines reach the join as a few rows."""
-    sums = ledger.groupBy(province_prefix().alias(PREFIX), LEVEL, "ano").agg(
-        F.sum("n_lines").alias("n_lines"), *(total(name).alias(name) for name in REVENUE_AMOUNTS)
-    )
-    return sums.join(dim_geography, PREFIX, "left")
+    provinces = ledger.groupBy(province_prefix().alias(PREFIX), LEVEL, "ano")
+    return provinces.agg(*sums(*REVENUE_AMOUNTS)).join(dim_geography, PREFIX, "left")

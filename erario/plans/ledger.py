@@ -1,18 +1,18 @@
-"""The cleaned ledger in additive form, from which all revenue aggregates are built.
+"""The cleaned ledger in additive form, from which the revenue aggregates are built.
 
-Every measure here can be summed, so the aggregates work alike on single lines and on the
-condensed ledger. A job that needs several of them condenses once and never rescans the lines.
+Every measure here is a whole number of lines or cents, so the aggregates work alike on single
+lines and on the condensed ledger. A job that needs several of them condenses once and never
+rescans the lines.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from erario import rules
-from erario.columns import REVENUE_AMOUNTS
+from erario.columns import LEVEL, REVENUE_AMOUNTS
 from erario.functions.aggregates import total
 from erario.functions.codes import funding_category
-
-LEVEL = "nivel_gobierno_nombre"
+from erario.functions.numbers import cents, from_cents
 
 # The column that holds the collected revenue of each funding category.
 CATEGORY_AMOUNTS = {
@@ -26,32 +26,35 @@ _GRAIN = ("ubigeo", "ano", LEVEL, "nombre_departamento", "nombre_provincia", "kn
 
 
 def additive_ledger(silver_revenue: DataFrame) -> DataFrame:
-    """One row per cleaned line, with its collected amount also under its funding category."""
-    category = F.col("_category")
-    return silver_revenue.withColumn("_category", funding_category()).select(
+    """One row per cleaned line, with its collected cents also under its funding category."""
+    in_cents = {name: cents(name) for name in REVENUE_AMOUNTS}
+    return silver_revenue.withColumns({**in_cents, "categoria": funding_category()}).selectExpr(
         "ubigeo",
-        F.col("ano_doc").alias("ano"),
-        F.col("mes_doc").alias("mes"),
+        "ano_doc AS ano",
+        "mes_doc AS mes",
         LEVEL,
-        F.col("departamento_ejecutora_nombre").alias("nombre_departamento"),
-        F.col("provincia_ejecutora_nombre").alias("nombre_provincia"),
+        "departamento_ejecutora_nombre AS nombre_departamento",
+        "provincia_ejecutora_nombre AS nombre_provincia",
         "rubro_nombre",
-        category.isNotNull().alias("known_source"),
-        F.lit(1).alias("n_lines"),
+        "categoria",
+        "categoria IS NOT NULL AS known_source",
+        "1L AS n_lines",
         *REVENUE_AMOUNTS,
         *(
-            F.when(category == name, F.col("monto_recaudado")).alias(column)
-            for name, column in CATEGORY_AMOUNTS.items()
+            f"IF(categoria = '{category}', monto_recaudado, 0) AS {name}"
+            for category, name in CATEGORY_AMOUNTS.items()
         ),
     )
 
 
+def sums(*measures: str) -> list[Column]:
+    """Aggregates: the number of lines and the given measures, still in additive form."""
+    return [F.expr(f"sum({name}) AS {name}") for name in ("n_lines", *measures)]
+
+
 def condense(ledger: DataFrame) -> DataFrame:
     """Sum away months and funding sources, leaving about one row per place, level and year."""
-    amounts = (*REVENUE_AMOUNTS, *CATEGORY_AMOUNTS.values())
-    return ledger.groupBy(*_GRAIN).agg(
-        F.sum("n_lines").alias("n_lines"), *(total(name).alias(name) for name in amounts)
-    )
+    return ledger.groupBy(*_GRAIN).agg(*sums(*REVENUE_AMOUNTS, *CATEGORY_AMOUNTS.values()))
 
 
 def is_local() -> Column:
@@ -62,8 +65,8 @@ def is_local() -> Column:
 def lines_left_out(ledger: DataFrame, reason: Column) -> DataFrame:
     """Lines and collected revenue per non-null ``reason`` and year."""
     return (
-        ledger.withColumn("reason", reason)
+        ledger.withColumns({"reason": reason, "collected": from_cents("monto_recaudado")})
         .where(F.col("reason").isNotNull())
         .groupBy("reason", "ano")
-        .agg(F.sum("n_lines").alias("n_lines"), total("monto_recaudado").alias("collected"))
+        .agg(*sums(), total("collected").alias("collected"))
     )

@@ -6,15 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from erario import rules
-from erario.columns import BILLED, COLLECTED, COMPLIANCE, PLACE_YEAR
-from erario.functions.numbers import to_cents
+from erario.columns import BILLED, COLLECTED, COMPLIANCE, PLACE_YEAR, POTENTIAL, PREFIX
+from erario.functions.numbers import round_to_money
 from erario.operators.joins import broadcast_if_small
 from erario.operators.quantiles import exact_quantiles
 from erario.plans.compliance import has_credible_compliance
-from erario.plans.dimensions import PREFIX
 
 PEER_GROUP = ("clasificacion", "ano")
-POTENTIAL = "potencial_no_aprovechado"
 
 # Flags that make a potential too doubtful to add to a total.
 DOUBTS = ("flag_grupo_sin_referencia", "flag_cumplimiento_atipico", "flag_emision_atipica_alta")
@@ -35,7 +33,7 @@ def peer_benchmarks(tax_compliance: DataFrame, quantiles: Mapping[str, float]) -
 def gap_to(benchmark: Column) -> Column:
     """What collecting ``benchmark`` of the billed tax would add; null where nothing is billed."""
     billed = F.col(BILLED)
-    return F.when(billed != 0, to_cents(benchmark * billed - F.col(COLLECTED)))
+    return F.when(billed != 0, round_to_money(benchmark * billed - F.col(COLLECTED)))
 
 
 def estimate_potential(

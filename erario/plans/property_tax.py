@@ -6,11 +6,9 @@ latest figure. Fee forms share the tax forms' columns but are sometimes the only
 figure, so their title breaks ties and never excludes a filing.
 """
 
-import operator
 from collections.abc import Sequence
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from erario import rules
@@ -25,27 +23,29 @@ from erario.columns import (
     TAX_NAMES,
 )
 from erario.functions.aggregates import row_sum
-from erario.functions.flags import exceeds, flag, is_token_amount, mentions
+from erario.functions.flags import exceeds, is_token_amount, mentions
 from erario.functions.numbers import money, ratio
 from erario.operators.dedup import first_per_key
-from erario.operators.joins import asof_forward_join, null_safe_lookup
+from erario.operators.joins import asof_forward_join, lookup
 from erario.operators.restatement import claimed_amount, latest_non_null, latest_non_zero
 
 IDENTITY = ("ubigeo", *TAX_NAMES)
 
+# The tests that a filing must pass to describe a year, in order.
+SCOPE_STEPS = {
+    "annual_total": f"mes_estadistica = {rules.ANNUAL_TOTAL_MONTH}",
+    "year_in_scope": f"ano_estadistica BETWEEN {min(rules.YEARS)} AND {max(rules.YEARS)}",
+    "has_entity": "sec_ejec IS NOT NULL",
+}
 
-def scope_steps() -> dict[str, Column]:
-    """The tests that a filing must pass to describe a year, in order."""
-    return {
-        "annual_total": F.col("mes_estadistica") == rules.ANNUAL_TOTAL_MONTH,
-        "year_in_scope": F.col("ano_estadistica").isin(*rules.YEARS),
-        "has_entity": F.col("sec_ejec").isNotNull(),
-    }
+# Which filing prevails: the later reporting round, for amounts then a tax form, then the later line.
+IDENTITY_RANK = (*REPORTING_ROUND, "line_no")
+AMOUNT_RANK = (*REPORTING_ROUND, "is_tax_form", "line_no")
 
 
 def form_titles(forms: DataFrame) -> DataFrame:
     """One title per reporting round and form: the first in the catalogue."""
-    return first_per_key(forms, FORM_KEY, "line_no").select(*FORM_KEY, "titulo")
+    return forms.groupBy(*FORM_KEY).agg(F.min_by("titulo", "line_no").alias("titulo"))
 
 
 def with_typed_amounts(filings: DataFrame) -> DataFrame:
@@ -54,38 +54,37 @@ def with_typed_amounts(filings: DataFrame) -> DataFrame:
 
 
 def annual_filings(filings: DataFrame, forms: DataFrame) -> DataFrame:
-    """The typed annual totals in scope, with ``is_fee`` from the catalogue. Also for a stream."""
-    kinds = form_titles(forms).select(
-        *FORM_KEY, mentions("titulo", rules.FEE_KEYWORD).alias("is_fee")
-    )
-    in_scope = filings.where(reduce(operator.and_, scope_steps().values()))
-    marked = null_safe_lookup(in_scope, kinds, FORM_KEY).withColumn("is_fee", flag(F.col("is_fee")))
-    return with_typed_amounts(marked)
-
+    """The typed annual totals in scope. Also works on a stream of filings.
 
-def amount_rank() -> list[Column | str]:
-    """Which filing supplies an amount: the later round, then a tax form, then the later line."""
-    return [*REPORTING_ROUND, (~F.col("is_fee")).alias("is_tax"), "line_no"]
+    ``is_tax_form`` holds unless the catalogue gives the filing's form the title of a fee.
+    """
+    in_scope = filings.where(" AND ".join(SCOPE_STEPS.values()))
+    kinds = form_titles(forms).select(*FORM_KEY, mentions("titulo", rules.FEE_KEYWORD).alias("fee"))
+    marked = lookup(in_scope, kinds, FORM_KEY).withColumn("is_tax_form", F.expr("fee IS NOT TRUE"))
+    return with_typed_amounts(marked.drop("fee"))
 
 
 def winning_claims(annual: DataFrame, identity: Sequence[str] = IDENTITY) -> DataFrame:
     """Per entity and year, the strongest claim on each identity column and on each amount."""
-    rank = amount_rank()
     return annual.groupBy(*ENTITY_YEAR).agg(
-        *(latest_non_null(name, [*REPORTING_ROUND, "line_no"]) for name in identity),
-        *(latest_non_zero(name, rank) for name in TAX_AMOUNTS),
+        *(latest_non_null(name, IDENTITY_RANK) for name in identity),
+        *(latest_non_zero(name, AMOUNT_RANK) for name in TAX_AMOUNTS),
     )
 
 
 def settle(claims: DataFrame) -> DataFrame:
-    """Replace claims by their values, and add compliance with its two flags."""
-    identity = {name: F.col(name)["value"] for name in IDENTITY if name in claims.columns}
-    amounts = {name: claimed_amount(F.col(name)) for name in TAX_AMOUNTS}
-    compliance = ratio(row_sum(COLLECTED_PARTS), BILLED)
-    return claims.withColumns({**identity, **amounts}).withColumns(
+    """Replace claims by their values, and add compliance."""
+    identity = {name: F.col(f"{name}.value") for name in IDENTITY if name in claims.columns}
+    amounts = {name: claimed_amount(name) for name in TAX_AMOUNTS}
+    values = claims.withColumns({**identity, **amounts})
+    return values.withColumn(COMPLIANCE, ratio(row_sum(COLLECTED_PARTS), BILLED))
+
+
+def with_plausibility_flags(settled: DataFrame) -> DataFrame:
+    """Mark a compliance too high, and a billing too low, to be believed."""
+    return settled.withColumns(
         {
-            COMPLIANCE: compliance,
-            "flag_cumplimiento_atipico": exceeds(compliance, rules.MAX_PLAUSIBLE_COMPLIANCE),
+            "flag_cumplimiento_atipico": exceeds(COMPLIANCE, rules.MAX_PLAUSIBLE_COMPLIANCE),
             "flag_emision_sospechosa": is_token_amount(BILLED, rules.MIN_PLAUSIBLE_BILLING),
         }
     )
@@ -93,26 +92,24 @@ def settle(claims: DataFrame) -> DataFrame:
 
 def yearly_classes(classes: DataFrame) -> DataFrame:
     """The class of each entity and year. Only the year's first row counts, even if it has none."""
-    key = ["sec_ejec", "ano_aplicacion"]
-    first = first_per_key(classes.dropna(subset=key), key, "line_no")
-    return first.where(F.col("clasificacion").isNotNull()).select(
-        "sec_ejec", "clasificacion", "tipo_meta", F.col("ano_aplicacion").alias("ano_clasificacion")
+    keyed = classes.where("sec_ejec IS NOT NULL AND ano_aplicacion IS NOT NULL")
+    first = first_per_key(keyed, ["sec_ejec", "ano_aplicacion"], "line_no")
+    return first.where("clasificacion IS NOT NULL").selectExpr(
+        "sec_ejec", "clasificacion", "tipo_meta", "ano_aplicacion AS ano_clasificacion"
     )
 
 
-def resolve_property_tax(filings: DataFrame, forms: DataFrame, classes: DataFrame) -> DataFrame:
-    """One resolved, flagged and classified row per entity and year."""
-    resolved = settle(winning_claims(annual_filings(filings, forms)))
+def resolve_property_tax(annual: DataFrame, classes: DataFrame) -> DataFrame:
+    """One resolved, flagged and classified row per entity and year, from ``annual_filings``."""
     useful_years = F.col("ano_aplicacion").between(
         min(rules.YEARS), max(rules.YEARS) + rules.CLASS_LOOKAHEAD_YEARS
     )
     classified = asof_forward_join(
-        resolved,
+        with_plausibility_flags(settle(winning_claims(annual))),
         yearly_classes(classes.where(useful_years)),
         by=["sec_ejec"],
         period="ano_estadistica",
         history_period="ano_clasificacion",
         tolerance=rules.CLASS_LOOKAHEAD_YEARS,
     )
-    others = [name for name in classified.columns if name not in ENTITY_YEAR]
-    return classified.select("ano_estadistica", "sec_ejec", *others)
+    return classified.selectExpr("ano_estadistica", "* EXCEPT (ano_estadistica)")

@@ -1,16 +1,13 @@
 """``silver_revenue``: the typed ledger of regional and local revenue lines. No shuffle."""
 
-import operator
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from erario import rules
-from erario.columns import REVENUE_AMOUNTS
+from erario.columns import LEVEL, REVENUE_AMOUNTS
 from erario.functions.codes import place_code
 from erario.functions.numbers import money
-from erario.operators.constraints import REJECTED_FOR, accepted_rows
+from erario.operators.constraints import REJECTED_FOR
 from erario.operators.reshape import compute_once
 
 COLUMNS = (
@@ -20,48 +17,53 @@ COLUMNS = (
     "departamento_ejecutora_nombre",
     "provincia_ejecutora_nombre",
     "distrito_ejecutora_nombre",
-    "nivel_gobierno_nombre",
+    LEVEL,
     "rubro_nombre",
     *REVENUE_AMOUNTS,
 )
 
-# The tests that a raw line must pass, in order.
-CLEANING_STEPS = ("not_national", "readable_amounts", "not_all_zero")
+# The tests that a typed line must pass, in order.
+CLEANING_STEPS = {
+    "not_national": f"{LEVEL} IS NULL OR {LEVEL} != '{rules.NATIONAL_LEVEL}'",
+    "readable_amounts": "is_readable",
+    "not_all_zero": " OR ".join(f"NOT {name} <=> 0" for name in REVENUE_AMOUNTS),
+}
 
 
-def inspect_lines(raw: DataFrame) -> DataFrame:
-    """Every raw line, typed, with one boolean column per cleaning step.
+def type_lines(raw: DataFrame) -> DataFrame:
+    """Every raw line with its place code and its amounts as money.
 
-    ``rejected_text`` keeps the amounts of an unreadable line as they were written.
+    A line with an amount that is neither null nor a number lacks ``is_readable``, and keeps its
+    amounts as they were written in ``rejected_text``.
     """
-    text = {name: F.col(name) for name in REVENUE_AMOUNTS}
-    value = {name: F.col(f"_{name}") for name in REVENUE_AMOUNTS}
-    readable = reduce(operator.and_, (text[name].isNull() | value[name].isNotNull() for name in text))
-    all_zero = reduce(operator.and_, (amount.eqNullSafe(0) for amount in value.values()))
+    parsed = compute_once(raw, {f"_{name}": money(name) for name in REVENUE_AMOUNTS})
+    readable = F.expr(
+        " AND ".join(f"({name} IS NULL OR _{name} IS NOT NULL)" for name in REVENUE_AMOUNTS)
+    )
     derived = {
-        **value,
+        **{name: F.col(f"_{name}") for name in REVENUE_AMOUNTS},
         "ubigeo": place_code("departamento_ejecutora", "provincia_ejecutora", "distrito_ejecutora"),
-        "not_national": ~F.col("nivel_gobierno_nombre").eqNullSafe(rules.NATIONAL_LEVEL),
-        "readable_amounts": readable,
-        "not_all_zero": ~all_zero,
+        "is_readable": readable,
         "rejected_text": F.when(~readable, F.struct("sec_ejec", *REVENUE_AMOUNTS)),
     }
-    parsed = compute_once(raw, {f"_{name}": money(name) for name in REVENUE_AMOUNTS})
-    return parsed.withColumns(derived).select(*COLUMNS, *CLEANING_STEPS, "rejected_text")
+    return parsed.withColumns(derived).drop(*(f"_{name}" for name in REVENUE_AMOUNTS))
 
 
-def screen_lines(inspected: DataFrame) -> DataFrame:
-    """Drop national and all-zero lines, and mark those with an unreadable amount as rejected.
+def passing(typed: DataFrame, *steps: str) -> DataFrame:
+    """The typed lines that pass the named cleaning steps."""
+    return typed.where(" AND ".join(f"({CLEANING_STEPS[step]})" for step in steps))
 
-    Repeated lines all stay: the ledger has no key, and identical lines are real money.
-    """
-    return inspected.where(F.col("not_national") & F.col("not_all_zero")).select(
-        *COLUMNS,
-        F.when(~F.col("readable_amounts"), "unreadable_amount").alias(REJECTED_FOR),
-        "rejected_text",
+
+def screen_lines(typed: DataFrame) -> DataFrame:
+    """Drop national and all-zero lines, and mark those with an unreadable amount as rejected."""
+    return passing(typed, "not_national", "not_all_zero").selectExpr(
+        *COLUMNS, f"IF(is_readable, NULL, 'unreadable_amount') AS {REJECTED_FOR}", "rejected_text"
     )
 
 
 def clean_revenue(raw: DataFrame) -> DataFrame:
-    """The lines that pass all cleaning steps."""
-    return accepted_rows(screen_lines(inspect_lines(raw)))
+    """The lines that pass all cleaning steps.
+
+    Repeated lines all stay: the ledger has no key, and identical lines are real money.
+    """
+    return passing(type_lines(raw), *CLEANING_STEPS).selectExpr(*COLUMNS)

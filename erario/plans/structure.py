@@ -4,15 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from erario import rules
-from erario.columns import COMPLIANCE, INSTRUMENT_QUESTIONS, PLACE_YEAR
-from erario.functions.aggregates import row_sum
+from erario.columns import COMPLIANCE, INSTRUMENT_QUESTIONS, PLACE_YEAR, PREFIX
 from erario.functions.codes import province_prefix
 from erario.functions.flags import exceeds, flag
 from erario.functions.numbers import ratio
 from erario.operators.constraints import Constraints
 from erario.operators.dedup import first_per_key
 from erario.plans.autonomy import canon_share
-from erario.plans.dimensions import PREFIX
 
 # The survey rows that can stand for a place: of several returns for one year, the first.
 ONE_RETURN_PER_PLACE = Constraints(key=PLACE_YEAR, not_null=("ubigeo",), seniority="line_no")
@@ -20,12 +18,18 @@ ONE_RETURN_PER_PLACE = Constraints(key=PLACE_YEAR, not_null=("ubigeo",), seniori
 
 def instruments_held() -> Column:
     """How many of the fifteen instruments that every municipality is asked about it has."""
+    answers = (
+        f"trim({question})" if question == rules.PADDED_INSTRUMENT else f"rtrim({question})"
+        for question in INSTRUMENT_QUESTIONS
+        if question != rules.PROVINCIAL_INSTRUMENT
+    )
+    return F.expr(" + ".join(f"int({answer} <=> '{rules.YES}')" for answer in answers))
 
-    def held(question: str) -> Column:
-        unpad = F.trim if question == rules.PADDED_INSTRUMENT else F.rtrim
-        return unpad(question).eqNullSafe(rules.YES).cast("int")
 
-    return row_sum(held(q) for q in INSTRUMENT_QUESTIONS if q != rules.PROVINCIAL_INSTRUMENT)
+def has_tax_office() -> Column:
+    """The tax-office answer as a boolean; null for anything but an exact yes or no."""
+    answer = F.col("tiene_area_tributaria")
+    return F.when(answer.isin(rules.YES, rules.NO), answer == rules.YES)
 
 
 def describe_structure(

@@ -1,6 +1,8 @@
 """The eleven tables by name, wherever they come from."""
 
-from functools import cached_property
+from collections.abc import Callable
+from functools import partial
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +15,7 @@ from erario.plans.revenue import clean_revenue
 from erario.plans.structure import describe_structure
 from erario.plans.survey import clean_survey
 from erario.scratch import materialize
+from erario.session import run_together
 from erario.sources.raw import RawFolder
 from erario.sources.store import TableStore
 
@@ -33,16 +36,20 @@ FACTS = (
 )
 GOLD = (*DIMENSIONS, *FACTS)
 
+# The facts per municipality and year that each source leads to.
+PLACE_FACTS = ("fiscal_autonomy", "tax_compliance", "municipal_structure")
 
-def _stored_or_derived(derive):
-    """A lazy property: the stored table of the method's name, or else the method's plan."""
 
-    def table(self: "Tables") -> DataFrame:
-        name = derive.__name__
-        return self.store.read(name) if name in self.store else derive(self)
+def partition_columns(table: str) -> list[str]:
+    """The year for a table that grows with the number of municipalities, otherwise nothing."""
+    if table in SILVER:
+        return [SILVER[table]]
+    return ["ano"] if table in (*PLACE_FACTS, "revenue_potential") else []
+
 
-    table.__doc__ = derive.__doc__
-    return cached_property(table)
+def _table(derive: Callable[["Tables"], DataFrame]) -> property:
+    """A lazy property: the stored table of the method's name, or else the method's plan."""
+    return property(lambda self: self._resolve(derive.__name__, derive), doc=derive.__doc__)
 
 
 class Tables:
@@ -58,88 +65,122 @@ class Tables:
         self.raw = RawFolder(spark, data_dir)
         self.store = store or TableStore(spark, data_dir)
         self._kept: set[str] = set()
+        self._resolved: dict[str, DataFrame] = {}
+        self._locks: dict[str, Lock] = {}
+
+    @classmethod
+    def building(cls, spark: SparkSession, data_dir: str, output_dir: str | None) -> "Tables":
+        """The tables of a job that stores into ``output_dir``, or into a scratch folder."""
+        return cls(spark, data_dir, TableStore(spark, output_dir))
 
     def __getitem__(self, name: str) -> DataFrame:
         return getattr(self, name)
 
     def keep(self, *names: str) -> "Tables":
-        """Compute derived tables once, now, because several parts of a result read them.
+        """Materialize these tables if they have to be derived, as they are read several times.
 
         Keeping ``ledger`` condenses it, so all revenue aggregates share one scan of the lines.
         """
-        for name in names:
-            if name not in self._kept and name not in self.store:
-                rows = ledger.condense(self.ledger) if name == "ledger" else self[name]
-                setattr(self, name, materialize(rows))
-                self._kept.add(name)
+        self._kept.update(names)
+        return self
+
+    def fetch(self, *names: str) -> dict[str, DataFrame]:
+        """Several tables by name, with the work that they need right away done side by side."""
+        return dict(zip(names, run_together(self.spark, [partial(getattr, self, n) for n in names])))
+
+    def store_missing(self, *names: str) -> "Tables":
+        """Store those of the named tables that the store lacks, side by side, without reports."""
+        pending = [name for name in names if name not in self.store]
+        run_together(self.spark, [partial(self._store, name) for name in pending])
         return self
 
-    @_stored_or_derived
+    def store_missing_gold(self) -> "Tables":
+        """Store the analytical tables that the store lacks, each after those that it reads."""
+        self.keep("ledger").store_missing("dim_geography", "fiscal_autonomy", "tax_compliance")
+        return self.store_missing(*GOLD)
+
+    def by_region(self, name: str) -> DataFrame:
+        """A place-year table with each row's ``macro_region``, ``(none)`` where it is unknown."""
+        return dimensions.with_macro_region(*self.fetch(name, "dim_geography").values())
+
+    def _resolve(self, name: str, derive: Callable[["Tables"], DataFrame]) -> DataFrame:
+        with self._locks.setdefault(name, Lock()):
+            if name in self._resolved:
+                return self._resolved[name]
+            if name in self.store:
+                rows = self.store.read(name)
+            else:
+                rows = materialize(derive(self)) if name in self._kept else derive(self)
+            return self._resolved.setdefault(name, rows)
+
+    def _store(self, name: str) -> None:
+        self._resolved[name] = self.store.overwrite(name, self[name], partition_columns(name))
+
+    @_table
     def silver_revenue(self) -> DataFrame:
         """Typed regional and local revenue lines."""
         return clean_revenue(self.raw.revenue_lines())
 
-    @_stored_or_derived
+    @_table
     def silver_property_tax(self) -> DataFrame:
         """Resolved property-tax figures per entity and year."""
-        return property_tax.resolve_property_tax(
-            self.raw.tax_filings(), self.raw.tax_forms(), self.raw.entity_classes()
-        )
+        return property_tax.resolve_property_tax(self.annual_filings, self.raw.entity_classes())
 
-    @_stored_or_derived
+    @_table
     def silver_survey(self) -> DataFrame:
         """Typed survey returns."""
         return clean_survey(self.raw.survey_returns())
 
-    @cached_property
+    @_table
     def annual_filings(self) -> DataFrame:
         """The raw filings that ``silver_property_tax`` is resolved from."""
         return property_tax.annual_filings(self.raw.tax_filings(), self.raw.tax_forms())
 
-    @cached_property
+    @_table
     def ledger(self) -> DataFrame:
-        """``silver_revenue`` in additive form."""
-        return ledger.additive_ledger(self.silver_revenue)
+        """``silver_revenue`` in additive form, for sums over whole places, levels and years."""
+        lines = ledger.additive_ledger(self.silver_revenue)
+        return ledger.condense(lines) if "ledger" in self._kept else lines
 
-    @_stored_or_derived
+    @_table
     def dim_geography(self) -> DataFrame:
         """Provinces with their names and macro-region."""
         return broadcast_if_small(dimensions.geography(dimensions.provinces_seen(self.ledger)))
 
-    @_stored_or_derived
+    @_table
     def dim_funding_source(self) -> DataFrame:
         """Funding sources and their part in the autonomy formula."""
         return dimensions.funding_sources(self.spark)
 
-    @_stored_or_derived
+    @_table
     def fiscal_autonomy(self) -> DataFrame:
         """Revenue mix and autonomy per municipality and year."""
         return measure_autonomy(self.ledger)
 
-    @_stored_or_derived
+    @_table
     def territorial_distribution(self) -> DataFrame:
         """Budget and revenue per macro-region, department, level and year."""
         self.keep("ledger")
         return distribution.distribute_by_territory(self.ledger, self.dim_geography)
 
-    @_stored_or_derived
+    @_table
     def government_level_distribution(self) -> DataFrame:
         """Budget and revenue per level and year, the national level included."""
         totals = distribution.raw_totals_by_level(self.raw.revenue_lines())
         return distribution.distribute_by_level(totals)
 
-    @_stored_or_derived
+    @_table
     def tax_compliance(self) -> DataFrame:
         """Billed and collected property tax per municipality and year."""
         return measure_compliance(self.silver_property_tax)
 
-    @_stored_or_derived
+    @_table
     def revenue_potential(self) -> DataFrame:
         """Peer benchmark and untapped tax per municipality and year."""
         self.keep("tax_compliance")
         return estimate_potential(self.tax_compliance)
 
-    @_stored_or_derived
+    @_table
     def municipal_structure(self) -> DataFrame:
         """Staffing and instruments beside compliance, per municipality and year."""
         return describe_structure(self.silver_survey, self.tax_compliance, self.fiscal_autonomy)

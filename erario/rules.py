@@ -45,6 +45,9 @@ ANNUAL_TOTAL_MONTH = 13
 # A form whose title has this word is about a municipal fee, not about property tax.
 FEE_KEYWORD = "ARBITRIO"
 
+# The classes that municipalities are assigned to, roughly from large and urban to small and rural.
+CLASSES = tuple("ABCDEFG")
+
 # A year without a class borrows the first one assigned within this many later years.
 CLASS_LOOKAHEAD_YEARS = 2
 

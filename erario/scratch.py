@@ -5,15 +5,11 @@ Nothing here lives on an executor's own disk, so a lost executor costs only its
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from erario.session import runs_in_one_process
-from erario.sources.files import locate
-
-_open_scopes: list[list[str]] = []
+from erario.sources import files
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -28,36 +24,29 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession) -> str:
-    """The path of a folder under the checkpoint folder that nothing has used yet."""
+    """Make an empty folder under the checkpoint folder, which lasts until the application ends."""
     folder = f"{checkpoint_root(spark)}/erario-{uuid.uuid4().hex}"
-    if _open_scopes:
-        _open_scopes[-1].append(folder)
+    filesystem, path = files.locate(spark, folder)
+    filesystem.mkdirs(path)
+    filesystem.deleteOnExit(path)
     return folder
 
 
-@contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """On leaving the block, remove the folders that ``new_folder`` made inside it.
-
-    DataFrames returned inside the block may read those folders, so consume them there.
-    """
-    _open_scopes.append([])
-    try:
-        yield
-    finally:
-        for folder in _open_scopes.pop():
-            filesystem, path = locate(spark, folder)
-            filesystem.delete(path, True)
-
-
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and cut their lineage, for a result that is read several times."""
     checkpoint_root(rows.sparkSession)
     return rows.checkpoint()
 
 
+def materialize_and_measure(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:
+    """Like ``materialize``, with the values of some aggregates taken in the same pass."""
+    observation = Observation()
+    named = (metric.alias(name) for name, metric in metrics.items())
+    return materialize(rows.observe(observation, *named)), observation.get
+
+
 def materialize_as_table(rows: DataFrame) -> DataFrame:
-    """Like ``materialize`` but as Parquet: compact, prunable, and of a size the planner knows."""
-    folder = new_folder(rows.sparkSession)
+    """Like ``materialize`` but as Parquet, which is compact and can be read column by column."""
+    folder = f"{new_folder(rows.sparkSession)}/rows"
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -11,9 +11,15 @@ T = TypeVar("T")
 
 SETTINGS = {
     "spark.ui.enabled": "false",
+    # A sum that overflows must fail the job instead of wrapping around.
+    "spark.sql.ansi.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Tables are partitioned by a handful of years, which a task can write without sorting.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
+    # Medians are taken over a few hundred groups, more than Spark hashes by default.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column dominates planning on wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -39,7 +45,6 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
 
     Returns their results in order. If one fails, its error is raised after the others end.
     """
-    in_job_group = inheritable_thread_target(spark)
     with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(in_job_group(action)) for action in actions]
+        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]

@@ -2,22 +2,28 @@
 
 Spark aligns several CSV files by position, cannot split a file whose fields hold line breaks,
 and does not number rows. One pass over the lines gathers what is needed to do better: each
-file's header, and where quoted text runs across the end of a line.
+file's header, and whether quoted text in it runs across the end of a line.
 """
 
 import csv
+import re
 from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from itertools import groupby
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from erario.functions.numbers import required_whole_number, whole_number
-from erario.operators.reshape import compute_once, union_all
+from erario.operators.joins import broadcast_if_small
+from erario.operators.reshape import compute_once, literal_table, union_all
+from erario.scratch import materialize_as_table
+from erario.sources.records import column_names
+
+# A file with quoted line breaks is left to a single task only up to this size.
+MAX_UNSPLIT_BYTES = 128 * 1024 * 1024
 
 # Doubled quotes escape a quote, and a backslash is ordinary text.
 _DIALECT = {"quote": '"', "escape": '"', "encoding": "UTF-8"}
@@ -28,16 +34,18 @@ _ROWS_PER_TASK = 1 << 33
 
 @dataclass(frozen=True)
 class _File:
-    """A file, the ``line_no`` its rows start from, and one row per block that Spark splits off."""
+    """A file and the ``line_no`` that its rows start from."""
 
-    path: str
+    uri: str
+    size: int
     columns: tuple[str, ...]
+    has_line_breaks: bool
     base: int
-    blocks: Sequence[Row]
 
     @property
-    def has_line_breaks(self) -> bool:
-        return any(block.open_lines for block in self.blocks)
+    def pattern(self) -> str:
+        """The path as readers take it, which is a glob."""
+        return re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(self.uri))
 
 
 def read_csv_files(
@@ -45,13 +53,14 @@ def read_csv_files(
     location: str,
     schema: StructType | Callable[[list[str]], StructType],
     separator: str = ",",
+    max_unsplit_bytes: int = MAX_UNSPLIT_BYTES,
 ) -> DataFrame:
     """The UTF-8 ``.csv`` files under ``location`` as one table of the given schema.
 
     ``schema`` may be a function of the column names found. Names are matched in lower case, a
     column that a file lacks is null, and ``line_no`` grows through the files in path order.
     """
-    files = _survey_files(spark, location, separator)
+    files = _describe_files(spark, location, separator)
     if callable(schema):
         schema = schema(sorted({name for file in files for name in file.columns}))
     if not files:
@@ -59,12 +68,15 @@ def read_csv_files(
 
     alike = defaultdict(list)
     for file in files:
-        needs_stitching = file.has_line_breaks and len(file.blocks) > 1
-        alike[file.columns, file.has_line_breaks, needs_stitching].append(file)
-    return union_all(
-        conform((_read_stitched if stitched else _read_natively)(spark, group, separator), schema)
-        for (_, _, stitched), group in alike.items()
-    )
+        too_large = file.has_line_breaks and file.size > max_unsplit_bytes
+        read = _read_stitched if too_large else _read_natively
+        alike[read, file.columns, file.has_line_breaks].append(file)
+
+    parts = []
+    for (read, *_), group in alike.items():
+        rows = read(spark, group, separator)
+        parts.append(conform(_numbered(rows, group) if "line_no" in schema.names else rows, schema))
+    return union_all(parts)
 
 
 def conform(text: DataFrame, schema: StructType) -> DataFrame:
@@ -74,51 +86,68 @@ def conform(text: DataFrame, schema: StructType) -> DataFrame:
     """
     found = dict(text.dtypes)
 
-    def typed(field: StructField) -> Column:
+    def typed(field: StructField) -> Column | str:
         dtype = field.dataType.simpleString()
-        if field.name not in found:
-            if not field.nullable:
-                raise ValueError(f"The required column {field.name} is missing")
-            return F.lit(None).cast(dtype)
-        if found[field.name] == dtype:
-            return F.col(field.name)
-        return (whole_number if field.nullable else required_whole_number)(field.name, dtype)
-
-    return text.select(*(typed(field).alias(field.name) for field in schema))
+        if found.get(field.name) == dtype:
+            return f"`{field.name}`"
+        if field.name in found:
+            parse = whole_number if field.nullable else required_whole_number
+            return parse(field.name, dtype).alias(field.name)
+        if not field.nullable:
+            raise ValueError(f"The required column {field.name} is missing")
+        return F.lit(None).cast(dtype).alias(field.name)
+
+    return text.select(*map(typed, schema))
+
+
+def _located(scan: DataFrame) -> DataFrame:
+    """Add each row's file, the byte offset of its block, and a position that grows in the file."""
+    return scan.withColumns(
+        {
+            "_uri": F.col("_metadata.file_path"),
+            "_size": F.col("_metadata.file_size"),
+            "_block": F.col("_metadata.file_block_start"),
+            "_position": F.col("_metadata.file_block_start")
+            + F.monotonically_increasing_id() % _ROWS_PER_TASK,
+        }
+    )
 
 
-def _position() -> list[Column]:
-    """A scanned row's file, the byte offset of its block, and its number within its task."""
-    return [
-        F.col("_metadata.file_path").alias("_path"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        (F.monotonically_increasing_id() % _ROWS_PER_TASK).alias("_row"),
-    ]
+def _numbered(rows: DataFrame, files: Sequence[_File]) -> DataFrame:
+    bases = [(file.uri, file.base) for file in files]
+    based = rows.join(literal_table(rows.sparkSession, bases, "_uri string, _base bigint"), "_uri")
+    return based.withColumn("line_no", F.col("_base") + F.col("_position") + 1)
 
 
 def _has_odd_quotes(line: Column) -> Column:
     return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
 
 
-def _survey_files(spark: SparkSession, location: str, separator: str) -> list[_File]:
-    """Describe the files. This collects one row per block, like Spark's own list of tasks."""
+def _leaves_a_field_open(line: Column, separator: str) -> Column:
+    quoted, stop = '"(?:[^"]++|"")*+', re.escape(separator)
+    closed_field = f'(?>{quoted}"|(?!"))[^{stop}]*+{stop}'
+    return line.contains('"') & line.rlike(rf"^(?:{closed_field})*+{quoted}\z")
+
+
+def _describe_files(spark: SparkSession, location: str, separator: str) -> list[_File]:
+    """This collects one row per file, like the listing that Spark itself keeps."""
     lines = spark.read.text(
         location, lineSep="\n", recursiveFileLookup=True, pathGlobFilter="*.[cC][sS][vV]"
     )
-    blocks = (
-        lines.select("value", F.col("_metadata.file_size").alias("size"), *_position())
-        .groupBy(F.col("_path").alias("path"), "size", F.col("_block").alias("start"))
+    first_block = F.when(F.col("_block") == 0, F.col("_position"))
+    summaries = (
+        _located(lines)
+        .groupBy("_uri", "_size")
         .agg(
-            F.count_if(_has_odd_quotes(F.col("value"))).alias("open_lines"),
-            F.min_by("value", F.when(F.col("_block") == 0, F.col("_row"))).alias("header"),
+            F.min_by("value", first_block),
+            F.bool_or(_leaves_a_field_open(F.col("value"), separator)),
         )
     )
     files, base = [], 0
-    for path, rows in groupby(sorted(blocks.collect()), key=lambda block: block.path):
-        rows = list(rows)
-        header = rows[0].header.removeprefix("\N{BYTE ORDER MARK}").lower().replace("ñ", "n")
-        files.append(_File(path, tuple(next(csv.reader([header], delimiter=separator))), base, rows))
-        base += rows[0].size + _ROWS_PER_TASK
+    for uri, size, header, has_line_breaks in sorted(summaries.collect()):
+        fields = next(csv.reader([header.removeprefix("﻿")], delimiter=separator))
+        files.append(_File(uri, size, tuple(column_names(fields)), has_line_breaks, base))
+        base += size + _ROWS_PER_TASK
     return files
 
 
@@ -129,25 +158,60 @@ def _text_schema(columns: Sequence[str]) -> StructType:
     return StructType([StructField(name, StringType()) for name in names])
 
 
-def _line_no(files: Sequence[_File], within_file: Column) -> Column:
-    bases = F.create_map(*(F.lit(value) for file in files for value in (file.path, file.base)))
-    return (bases[F.col("_path")] + within_file + 1).alias("line_no")
-
-
 def _read_natively(spark: SparkSession, files: Sequence[_File], separator: str) -> DataFrame:
     """Files of one layout that have no quoted line breaks, or that fit one task anyway."""
-    schema = _text_schema(files[0].columns)
     rows = spark.read.options(**_DIALECT).csv(
-        [unquote(file.path) for file in files],
-        schema=schema,
+        [file.pattern for file in files],
+        schema=_text_schema(files[0].columns),
         sep=separator,
         header=True,
         multiLine=files[0].has_line_breaks,
     )
-    return rows.select("*", *_position()).select(
-        "*", _line_no(files, F.col("_block") + F.col("_row"))
-    )
+    return _located(rows)
 
 
 def _read_stitched(spark: SparkSession, files: Sequence[_File], separator: str) -> DataFrame:
-    return _read_natively(spark, files, separator)
+    """Large files of one layout with quoted line breaks, read as lines by many tasks.
+
+    A record that spans lines starts and ends on a line with an odd number of quotes, so counting
+    those lines numbers the broken records, and their pieces can be put together again.
+    """
+    lines = _count_odd_lines(_located(spark.read.text([f.pattern for f in files], lineSep="\n")))
+    is_piece = F.col("_odd") | (F.col("_odd_lines") % 2 == 1)
+    broken = (
+        lines.where(is_piece)
+        .groupBy("_uri", F.expr("(_odd_lines + 1) DIV 2"))
+        .agg(F.sort_array(F.collect_list(F.struct("_position", "value"))).alias("pieces"))
+    )
+    first = F.col("pieces")[0]
+    stitched = broken.select(
+        "_uri",
+        first["_position"].alias("_position"),
+        F.when(_leaves_a_field_open(first["value"], separator), F.array_join("pieces.value", "\n"))
+        .otherwise(F.raise_error(F.format_string("Stray quote in %s: %s", "_uri", first["value"])))
+        .alias("value"),
+    )
+    records = lines.where(~is_piece).select(*stitched.columns).union(stitched)
+    text = F.regexp_replace("value", r"\r\z", "")
+    layout = _text_schema(files[0].columns).toDDL()
+    parsed = compute_once(
+        records.where((F.col("_position") > 0) & ~F.col("value").isin("", "\r")),
+        {"record": F.from_csv(text, layout, {**_DIALECT, "sep": separator})},
+    )
+    return parsed.select("record.*", "_uri", "_position")
+
+
+def _count_odd_lines(lines: DataFrame) -> DataFrame:
+    """Add ``_odd`` for an odd number of quotes, and the file's ``_odd_lines`` up to this one.
+
+    Blocks are counted side by side, and each is then shifted by the blocks before it. The counts
+    are written out in between, because another scan might cut the blocks elsewhere.
+    """
+    in_block = Window.partitionBy("_uri", "_block").orderBy("_position")
+    marked = lines.withColumn("_odd", _has_odd_quotes(F.col("value")))
+    counted = materialize_as_table(marked.withColumn("_so_far", F.count_if("_odd").over(in_block)))
+    blocks = counted.groupBy("_uri", "_block").agg(F.max("_so_far").alias("n"))
+    before = F.sum("n").over(Window.partitionBy("_uri").orderBy("_block")) - F.col("n")
+    shifts = broadcast_if_small(blocks.select("_uri", "_block", before.alias("_before")))
+    shifted = counted.join(shifts, ["_uri", "_block"])
+    return shifted.withColumn("_odd_lines", F.col("_before") + F.col("_so_far"))

@@ -12,6 +12,12 @@ def locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def qualify(spark: SparkSession, location: str) -> str:
+    """The location with its file system and absolute path spelled out."""
+    filesystem, path = locate(spark, location)
+    return filesystem.makeQualified(path).toString()
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether there is a file or folder at the location."""
     filesystem, path = locate(spark, location)

@@ -4,15 +4,15 @@ Each source in a raw folder is either a Parquet table ``<name>.parquet`` or a fo
 of files as they were published. Both give the same columns.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from erario.columns import INSTRUMENT_PREFIX
 from erario.operators.constraints import accepted_rows
-from erario.operators.joins import broadcast_if_small
-from erario.sources import delimited, files, schemas
-from erario.sources.archives import csv_members
+from erario.sources import files, landed, schemas
 from erario.sources.csv_files import conform, read_csv_files
 
 SURVEY_SEPARATOR = ";"
@@ -47,7 +47,7 @@ class RawFolder:
         if files.exists(self.spark, f"{location}.parquet"):
             return self.spark.read.parquet(f"{location}.parquet")
         if any(name.lower().endswith(".zip") for name in files.list_names(self.spark, location)):
-            return read_zipped_survey(read_landed_files(self.spark, location))
+            return read_zipped_survey(landed.read_landed_files(self.spark, location))
         return read_csv_files(self.spark, location, schemas.survey_returns, SURVEY_SEPARATOR)
 
     def revenue_files(self) -> DataFrame:
@@ -68,30 +68,33 @@ class RawFolder:
         location = f"{self.root}/{name}"
         if files.exists(self.spark, f"{location}.parquet"):
             return self.spark.read.schema(schemas.LANDED_FILES).parquet(f"{location}.parquet")
-        return read_landed_files(self.spark, location)
+        return landed.read_landed_files(self.spark, location)
+
+
+def parse_revenue_extracts(extracts: DataFrame) -> DataFrame:
+    """The records of ledger extracts as a screened table: ``file_no`` and the ledger's columns."""
+    return landed.parse_files(extracts, schemas.REVENUE_LINES.names).drop("record_no")
 
 
-def read_landed_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per file under a landing folder, numbered by time of arrival and then by path.
+def parse_survey_archives(archives: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """The records inside survey archives as a screened table, narrowed to the columns in use.
 
-    Only the listing is sorted; the contents stay on the executors that read them.
+    The instrument columns are those among ``columns``, or else those that any archive has.
     """
-    landed = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    arrival = F.row_number().over(Window.orderBy("modificationTime", "path"))
-    numbers = landed.select("path", arrival.cast("bigint").alias("file_no"))
-    return landed.join(broadcast_if_small(numbers), "path").select(
-        "file_no", F.substring_index("path", "/", -1).alias("file_name"), "content"
-    )
+    found = _instrument_columns_in(archives) if columns is None else columns
+    answers = [name for name in schemas.survey_returns(found).names if name != "line_no"]
+    return landed.parse_files(archives, answers, SURVEY_SEPARATOR, zipped=True)
 
 
 def read_zipped_survey(archives: DataFrame) -> DataFrame:
-    """The survey from its yearly archives, with ``line_no`` in archive, member and record order."""
-    members = csv_members(archives)
-    schema = schemas.survey_returns(
-        delimited.distinct_columns(members, SURVEY_SEPARATOR, INSTRUMENT_PREFIX)
-    )
-    answers = [name for name in schema.names if name != "line_no"]
-    records = delimited.parse_files(members, ["file_no", "member_no"], answers, SURVEY_SEPARATOR)
-    member = F.shiftleft("file_no", 16) + F.col("member_no")
-    line_no = F.shiftleft(member, 28) + F.col("record_no")
-    return conform(accepted_rows(records).withColumn("line_no", line_no), schema)
+    """The survey from its yearly archives, with ``line_no`` in archive and record order."""
+    returns = accepted_rows(parse_survey_archives(archives))
+    numbered = returns.withColumn("line_no", F.shiftleft("file_no", 32) + F.col("record_no"))
+    return conform(numbered, schemas.survey_returns(returns.columns))
+
+
+def _instrument_columns_in(archives: DataFrame) -> list[str]:
+    headers = landed.parse_headers(archives, SURVEY_SEPARATOR, zipped=True)
+    names = headers.select(F.explode("header").alias("name"))
+    found = names.where(F.col("name").startswith(INSTRUMENT_PREFIX)).distinct()
+    return [row.name for row in found.collect()]

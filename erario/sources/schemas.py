@@ -37,7 +37,7 @@ TAX_FILINGS = StructType(
         *_text("sec_ejec", "ubigeo", *columns.TAX_NAMES),
         *_FORM,
         *_integers("ano_estadistica", "mes_estadistica"),
-        *_text(*columns.TAX_AMOUNTS),
+        *_text(*columns.TAX_AMOUNTS, *columns.TAX_COUNTS),
     ]
 )
 

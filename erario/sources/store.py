@@ -11,6 +11,7 @@ Nothing is overwritten or deleted. Each table has one writer at a time.
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
@@ -24,6 +25,8 @@ from erario.operators.dedup import last_per_key
 from erario.scratch import new_folder
 from erario.sources import files
 
+log = logging.getLogger(__name__)
+
 # Upserts are merged when the table is read, and rewritten as one part after this many.
 MAX_UPSERT_PARTS = 16
 
@@ -45,6 +48,11 @@ class Version:
     batch: int | None = None
     counts: Mapping[str, int] = field(default_factory=dict)
 
+    def without(self, column: str) -> "Version":
+        """The same rows with a column hidden, for one that describes a run and not the data."""
+        fields = [entry for entry in self.schema["fields"] if entry["name"] != column]
+        return replace(self, schema={**self.schema, "fields": fields})
+
 
 def quarantine_of(table: str) -> str:
     """The name of the table that holds the rows rejected from ``table``."""
@@ -56,7 +64,7 @@ class TableStore:
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
-        self.root = (root or new_folder(spark)).rstrip("/")
+        self.root = files.qualify(spark, root) if root else new_folder(spark)
 
     def __contains__(self, table: str) -> bool:
         return files.exists(self.spark, self._commit_file(table, 1))
@@ -78,17 +86,20 @@ class TableStore:
     def rows(self, version: Version) -> DataFrame:
         """The rows of a version, published or only staged."""
         schema = StructType.fromJson(version.schema)
-        base = f"{self.root}/{version.home}/parts"
         reader = self.spark.read.schema(StructType(list(schema)).add("part", "string"))
-        rows = reader.option("basePath", base).parquet(*(f"{base}/{p}" for p in version.parts))
+        rows = reader.option("basePath", self._parts(version.home)).parquet(*self.folders(version))
         if version.key and len(version.parts) > 1:
             rows = last_per_key(rows, version.key, "part")
         return rows.selectExpr(*(f"`{name}`" for name in schema.names))
 
+    def folders(self, version: Version) -> list[str]:
+        """The Parquet folders of a version."""
+        return [f"{self._parts(version.home)}/{part}" for part in version.parts]
+
     def stage(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> Version:
         """Write rows where no reader of the table sees them until they are published."""
         part = f"part={self._last_commit(table) + 1:010d}-{uuid.uuid4().hex}"
-        rows.write.partitionBy(*partition_by).parquet(f"{self.root}/{table}/parts/{part}")
+        rows.write.partitionBy(*partition_by).parquet(f"{self._parts(table)}/{part}")
         return Version(table, table, [part], rows.schema.jsonValue())
 
     def stage_screened(
@@ -103,7 +114,7 @@ class TableStore:
 
         def side(name: str, verdict: str, schema: StructType) -> Version:
             part = f"{both.parts[0]}/verdict={verdict}"
-            files.create_folder(self.spark, f"{self.root}/{table}/parts/{part}")
+            files.create_folder(self.spark, f"{self._parts(table)}/{part}")
             return Version(name, table, [part], schema.jsonValue())
 
         good = accepted_rows(rows).schema
@@ -114,6 +125,7 @@ class TableStore:
         commit = json.dumps(asdict(replace(version, counts=dict(counts or {}))))
         number = self._last_commit(version.table) + 1
         files.create_text(self.spark, self._commit_file(version.table, number), commit)
+        log.info("Published %s, version %d %s", version.table, number, counts or "")
 
     def overwrite(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace a table, even by rows derived from it, and return the rows as stored."""
@@ -150,12 +162,15 @@ class TableStore:
             for part in version.parts
         }
         return [
-            f"{self.root}/{table}/parts/{part}"
+            f"{self._parts(table)}/{part}"
             for table in tables
-            for part in files.list_names(self.spark, f"{self.root}/{table}/parts")
+            for part in files.list_names(self.spark, self._parts(table))
             if (table, part) not in in_use
         ]
 
+    def _parts(self, table: str) -> str:
+        return f"{self.root}/{table}/parts"
+
     def _commit_file(self, table: str, number: int) -> str:
         return f"{self.root}/{table}/commits/{number:010d}.json"
 
