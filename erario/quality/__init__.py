@@ -1 +1 @@
-"""Validations and audits. They report on the data and never change a row."""
+"""Validations and audits. They report what they find and never repair it."""

@@ -1 +1 @@
-"""Analyses of the tables. Each takes a session and a folder of raw or of built tables."""
+"""Analyses of the analytical tables. Each takes a session and a folder of raw or built tables."""
