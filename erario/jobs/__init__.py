@@ -1 +1,5 @@
-"""Batch jobs that write: layer builds, loads, merges and extracts."""
+"""Jobs that store tables.
+
+Each takes a session, the raw ``data_dir`` and an ``output_dir``. Without the last it is a trial
+run into a scratch folder, whose result can be read until the application ends.
+"""

@@ -1 +1 @@
-"""Statistical models of compliance and of peer groups."""
+"""Statistical models. Spark reduces the rows to summaries of a fixed size, which are then fitted."""

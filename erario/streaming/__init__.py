@@ -1 +1,5 @@
-"""Structured Streaming jobs that keep stored tables current as files arrive."""
+"""Keeping tables current as files land, with Structured Streaming.
+
+Nothing has a watermark: a line or filing about any year may arrive at any time and must count.
+State therefore grows with the number of municipality-years, not with the rows that have passed.
+"""
