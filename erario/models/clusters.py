@@ -57,11 +57,14 @@ def fit_centres(points: DataFrame, k: int) -> Centres:
     reach = _GRID_REACH * _CELLS_PER_UNIT
     cell = [_clipped(F.round(F.col(name) * _CELLS_PER_UNIT), -reach, reach) for name in FEATURES]
     grid = points.groupBy(F.array(*(at / _CELLS_PER_UNIT for at in cell)).alias("cell")).count()
-    ordered = grid.repartition(1).sortWithinPartitions("cell")
-    weighted = materialize(ordered.select(array_to_vector("cell").alias("features"), "count"))
-    model = KMeans(k=k, seed=0, weightCol="count").fit(weighted)
-
-    previous, centres = None, [centre.tolist() for centre in model.clusterCenters()]
+    cells = materialize(grid.repartition(1).sortWithinPartitions("cell"))
+    centres = [row.cell for row in cells.take(k + 1)]
+    if len(centres) > k:
+        weighted = cells.withColumn("features", array_to_vector("cell"))
+        model = KMeans(k=k, seed=0, weightCol="count").fit(weighted)
+        centres = [centre.tolist() for centre in model.clusterCenters()]
+
+    previous = None
     for _ in range(_MAX_PASSES):
         moved = F.col("cluster") != nearest(previous) if previous else F.lit(True)
         clusters = (

@@ -1,8 +1,10 @@
 """Comparing results with their SQL definitions, and building small raw folders."""
 
+import io
 import math
 import os
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -77,6 +79,13 @@ def assert_table(actual: DataFrame, expected: pa.Table) -> None:
     assert_rows(tuples(found, *expected.column_names), tuples(expected))
 
 
+def physical_plan(rows: DataFrame) -> str:
+    """The formatted plan that Spark starts from."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def write_raw(folder: Path, **tables: Sequence[Mapping]) -> str:
     """A raw folder of the given rows. Other tables are empty, and ``line_no`` is the position."""
     folder.mkdir(parents=True, exist_ok=True)
