@@ -8,7 +8,7 @@ which a full rebuild shares one scan of the ledger among several tables.
 from pyspark.sql import DataFrame, SparkSession
 
 from erario.columns import PREFIX
-from erario.jobs.publishing import publish_checked, replace_checked, stage
+from erario.jobs.publishing import Build
 from erario.operators.constraints import rejected_rows, screen
 from erario.plans import autonomy, compliance, dimensions, distribution, structure
 from erario.plans.potential import estimate_potential
@@ -26,12 +26,9 @@ def build_dim_geography(tables: Tables) -> DataFrame:
     """Also stores the provinces without a macro-region or with several spellings."""
     provinces = materialize(dimensions.provinces_seen(tables.ledger))
     conflicts = rejected_rows(dimensions.screen_provinces(provinces))
-    return replace_checked(
-        tables.store,
-        "dim_geography",
-        dimensions.geography(provinces),
-        reports={"dim_geography_conflicts": lambda: conflicts},
-    )
+    with Build(tables.store, "dim_geography") as build:
+        build.report("dim_geography_conflicts", lambda: conflicts)
+        return build.write(dimensions.geography(provinces))
 
 
 def dim_funding_source(
@@ -44,8 +41,8 @@ def dim_funding_source(
 
 def build_dim_funding_source(tables: Tables) -> DataFrame:
     """Stores the rules alone."""
-    sources = dimensions.funding_sources(tables.spark).coalesce(1)
-    return replace_checked(tables.store, "dim_funding_source", sources)
+    with Build(tables.store, "dim_funding_source") as build:
+        return build.write(dimensions.funding_sources(tables.spark).coalesce(1))
 
 
 def fiscal_autonomy(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -56,12 +53,9 @@ def fiscal_autonomy(spark: SparkSession, data_dir: str, output_dir: str | None =
 def build_fiscal_autonomy(tables: Tables) -> DataFrame:
     """Also stores how many local lines were left out for a null place or an unknown source."""
     ledger = tables.keep("ledger").ledger
-    return replace_checked(
-        tables.store,
-        "fiscal_autonomy",
-        autonomy.measure_autonomy(ledger),
-        reports={"fiscal_autonomy_left_out": lambda: autonomy.left_out_of_autonomy(ledger)},
-    )
+    with Build(tables.store, "fiscal_autonomy") as build:
+        build.report("fiscal_autonomy_left_out", lambda: autonomy.left_out_of_autonomy(ledger))
+        return build.write(autonomy.measure_autonomy(ledger))
 
 
 def territorial_distribution(
@@ -73,15 +67,11 @@ def territorial_distribution(
 
 def build_territorial_distribution(tables: Tables) -> DataFrame:
     """Also stores how many lines were left out for a null level or an unknown place."""
-    inputs = tables.keep("ledger").ledger, tables.dim_geography
-    return replace_checked(
-        tables.store,
-        "territorial_distribution",
-        distribution.distribute_by_territory(*inputs),
-        reports={
-            "territorial_distribution_left_out": lambda: distribution.left_out_of_territory(*inputs)
-        },
-    )
+    ledger, geography = tables.keep("ledger").ledger, tables.dim_geography
+    left_out = distribution.left_out_of_territory(ledger, geography)
+    with Build(tables.store, "territorial_distribution") as build:
+        build.report("territorial_distribution_left_out", lambda: left_out)
+        return build.write(distribution.distribute_by_territory(ledger, geography))
 
 
 def government_level_distribution(
@@ -94,12 +84,9 @@ def government_level_distribution(
 def build_government_level_distribution(tables: Tables) -> DataFrame:
     """Also stores the lines read for each level that was found, a null level included."""
     totals = materialize(distribution.raw_totals_by_level(tables.raw.revenue_lines()))
-    return replace_checked(
-        tables.store,
-        "government_level_distribution",
-        distribution.distribute_by_level(totals),
-        reports={"government_levels_found": lambda: totals.drop(*distribution.LEVEL_AMOUNTS)},
-    )
+    with Build(tables.store, "government_level_distribution") as build:
+        build.report("government_levels_found", lambda: totals.drop(*distribution.LEVEL_AMOUNTS))
+        return build.write(distribution.distribute_by_level(totals))
 
 
 def tax_compliance(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -109,18 +96,21 @@ def tax_compliance(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def build_tax_compliance(tables: Tables) -> DataFrame:
     """Quarantines entities without a place of their own, and counts rows in unknown provinces."""
-    store, resolved = tables.store, tables.keep("silver_property_tax").silver_property_tax
-    version = stage(store, "tax_compliance", compliance.measure_compliance(resolved))
+    tables.keep("silver_property_tax")
 
     def displaced() -> DataFrame:
-        return rejected_rows(screen(resolved, compliance.ONE_ENTITY_PER_PLACE))
+        return rejected_rows(screen(tables.silver_property_tax, compliance.ONE_ENTITY_PER_PLACE))
 
     def orphans() -> DataFrame:
-        provinces = store.rows(version).groupBy(PREFIX).count().withColumnRenamed("count", "n_rows")
-        return provinces.join(tables.dim_geography, PREFIX, "left_anti")
+        geography = tables.dim_geography
+        rows = compliance.measure_compliance(tables.silver_property_tax)
+        provinces = rows.groupBy(PREFIX).count().withColumnRenamed("count", "n_rows")
+        return provinces.join(geography, PREFIX, "left_anti")
 
-    reports = {quarantine_of("tax_compliance"): displaced, "tax_compliance_orphans": orphans}
-    return publish_checked(store, version, reports)
+    with Build(tables.store, "tax_compliance") as build:
+        build.report("tax_compliance_orphans", orphans)
+        build.report(quarantine_of("tax_compliance"), displaced)
+        return build.write(compliance.measure_compliance(tables.silver_property_tax))
 
 
 def revenue_potential(
@@ -132,8 +122,8 @@ def revenue_potential(
 
 def build_revenue_potential(tables: Tables) -> DataFrame:
     """Stores one row for each row of ``tax_compliance``."""
-    potential = estimate_potential(tables.keep("tax_compliance").tax_compliance)
-    return replace_checked(tables.store, "revenue_potential", potential)
+    with Build(tables.store, "revenue_potential") as build:
+        return build.write(estimate_potential(tables.keep("tax_compliance").tax_compliance))
 
 
 def municipal_structure(
@@ -145,14 +135,12 @@ def municipal_structure(
 
 def build_municipal_structure(tables: Tables) -> DataFrame:
     """Quarantines the returns without a place, and all but the first for a place and year."""
-    returns = tables.silver_survey
 
     def surplus() -> DataFrame:
-        return rejected_rows(screen(returns, structure.ONE_RETURN_PER_PLACE))
-
-    return replace_checked(
-        tables.store,
-        "municipal_structure",
-        structure.describe_structure(returns, tables.tax_compliance, tables.fiscal_autonomy),
-        reports={quarantine_of("municipal_structure"): surplus},
-    )
+        answers = structure.structure_answers(tables.silver_survey)
+        return rejected_rows(screen(answers, structure.ONE_RETURN_PER_PLACE))
+
+    with Build(tables.store, "municipal_structure") as build:
+        build.report(quarantine_of("municipal_structure"), surplus)
+        inputs = tables.fetch("silver_survey", "tax_compliance", "fiscal_autonomy")
+        return build.write(structure.describe_structure(**inputs))

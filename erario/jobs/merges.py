@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erario.columns import ENTITY_YEAR, PLACE_YEAR
-from erario.functions.aggregates import total
+from erario.functions.aggregates import total_if
 from erario.functions.labels import or_none
 from erario.functions.numbers import money, whole_number
 from erario.operators.constraints import REJECTED_FOR
@@ -63,41 +63,43 @@ def merge_revenue_reissues(
 ) -> DataFrame:
     """Apply re-issued monthly extracts to the ledger, and show each entity-month before and after.
 
-    Ledger lines have no key, so the latest file replaces an entity's month as a whole. The result
-    is stored line by line as ``merged_ledger``, and the raw ledger stays as it is.
+    Ledger lines have no key, so the latest file replaces an entity's month as a whole. One pass
+    stores the result line by line as ``merged_ledger`` and the replaced lines as its quarantine.
+    The raw ledger stays as it is.
     """
     raw, store = RawFolder(spark, data_dir), TableStore(spark, output_dir)
-    records = _with_key(parse_revenue_extracts(raw.revenue_files()), "sec_ejec", "ano_doc", "mes_doc")
-    ledger, reissued = raw.revenue_lines(), _set_aside_rejects(store, MERGED_LEDGER, records)
-    merged = store.overwrite(MERGED_LEDGER, replace_months(ledger, reissued), ["ano_doc"])
-    return compare_months(ledger, merged)
+    records = _with_key(parse_revenue_extracts(raw.revenue_files()), *ENTITY_MONTH)
+    reissued = _set_aside_rejects(store, "ledger_reissues", records)
+    versions = store.stage_screened(
+        MERGED_LEDGER, replace_months(raw.revenue_lines(), reissued), ["ano_doc"]
+    )
+    for version in reversed(versions):
+        store.publish(version)
+    return compare_months(*map(store.rows, versions))
 
 
 def replace_months(ledger: DataFrame, reissued: DataFrame) -> DataFrame:
-    """The ledger with each re-issued entity-month taken from its highest ``file_no``."""
+    """A screened ledger in which each re-issued entity-month comes from its highest ``file_no``."""
     latest = reissued.groupBy(*ENTITY_MONTH).agg(F.max("file_no").alias("file_no"))
     latest = broadcast_if_small(latest)
-    kept = ledger.join(latest, ENTITY_MONTH, "left_anti")
-    return union_all([kept, reissued.join(latest, [*ENTITY_MONTH, "file_no"], "left_semi")])
+    originals = ledger.join(latest, ENTITY_MONTH, "left").withColumn(
+        REJECTED_FOR, F.when(F.col("file_no").isNotNull(), "replaced")
+    )
+    return union_all([originals, reissued.join(latest, [*ENTITY_MONTH, "file_no"], "left_semi")])
 
 
-def compare_months(ledger: DataFrame, merged: DataFrame) -> DataFrame:
+def compare_months(merged: DataFrame, replaced: DataFrame) -> DataFrame:
     """Per entity-month of a merged ledger: what became of it, and its revenue now and before."""
-    amount = money("monto_recaudado")
-    both = union_all(
-        [
-            merged.select(*ENTITY_MONTH, "file_no", F.lit(1).alias("line"), amount.alias("now")),
-            ledger.select(*ENTITY_MONTH, amount.alias("before")),
-        ]
-    )
-    was_there = F.count("*") > F.count("line")
-    outcome = F.when(F.count("file_no") == 0, "kept").when(was_there, "replaced").otherwise("added")
-    months = both.groupBy(*ENTITY_MONTH).agg(
+    lines = union_all([merged, replaced]).withColumn("amount", money("monto_recaudado"))
+    is_current, untouched = F.col(REJECTED_FOR).isNull(), F.max("file_no").isNull()
+    now, formerly = total_if(is_current, "amount"), total_if(~is_current, "amount")
+    outcome = F.when(untouched, "kept").when(F.bool_and(is_current), "added").otherwise("replaced")
+    months = lines.groupBy(*ENTITY_MONTH).agg(
         outcome.alias("outcome"),
         F.max("file_no").alias("file_no"),
-        F.count("line").alias("n_lines"),
-        total("now").alias("collected"),
-        total("before").alias("collected_before"),
+        F.count_if(is_current).alias("n_lines"),
+        now.alias("collected"),
+        F.when(untouched, now).otherwise(formerly).alias("collected_before"),
     )
     return months.withColumn("sec_ejec", or_none("sec_ejec"))
 
@@ -114,7 +116,7 @@ def merge_survey_reissues(
     store = tables.store
     stored = store.read(MERGED_SURVEY) if MERGED_SURVEY in store else tables.silver_survey
     records = parse_survey_archives(tables.raw.survey_archives(), stored.columns)
-    corrections = _set_aside_rejects(store, MERGED_SURVEY, _with_key(records, "ubigeo", "ano"))
+    corrections = _set_aside_rejects(store, "survey_reissues", _with_key(records, "ubigeo", "ano"))
 
     merged = latest_returns(stored.where("ubigeo IS NOT NULL"), with_typed_counts(corrections))
     version = store.stage(MERGED_SURVEY, merged, ["ano"])

@@ -1,49 +1,63 @@
 """The steps that all table builds share: write aside, check, report, and only then publish."""
 
 from collections.abc import Callable, Mapping
-from functools import partial
+from concurrent.futures import Future
+from types import TracebackType
 
 from pyspark.sql import DataFrame
 
 from erario.operators.constraints import enforce
 from erario.plans.constraints import stored_constraints
 from erario.plans.tables import partition_columns
-from erario.session import run_together
+from erario.session import Background
 from erario.sources.store import TableStore, Version
 
-# Side tables by name, each as a function so that its work overlaps with the others'.
-Reports = Mapping[str, Callable[[], DataFrame]]
 
+class Build:
+    """One build of one of the eleven tables, as a ``with`` block.
 
-def stage(store: TableStore, table: str, rows: DataFrame) -> Version:
-    """Write one of the eleven tables, partitioned as usual, where no reader sees it yet."""
-    return store.stage(table, rows, partition_columns(table))
-
-
-def publish_checked(
-    store: TableStore,
-    version: Version,
-    reports: Reports | None = None,
-    counts: Mapping[str, int] | None = None,
-) -> DataFrame:
-    """Check a staged table's key and required columns, store its reports, then publish it.
-
-    If a check fails, readers keep the previous version. ``counts`` and the rows written are
-    logged and recorded with the new version. Returns the rows as stored.
+    Inside the block, ``write`` puts the table's rows where no reader sees them, while side tables
+    from ``report`` are computed in the background. On leaving it, the table's key and required
+    columns are checked, and only then is anything published. After any error, readers keep the
+    previous versions. ``counts`` and the rows written are logged and kept with the new version.
     """
-    rows = store.rows(version)
-
-    def report(name: str) -> None:
-        store.overwrite(name, reports[name]())
-
-    check = partial(enforce, rows, stored_constraints(version.table, rows.columns), version.table)
-    written, *_ = run_together(store.spark, [check, *(partial(report, n) for n in reports or ())])
-    store.publish(version, {**(counts or {}), "rows_written": written})
-    return rows
-
 
-def replace_checked(
-    store: TableStore, table: str, rows: DataFrame, reports: Reports | None = None
-) -> DataFrame:
-    """Stage ``rows`` and hand them to ``publish_checked``."""
-    return publish_checked(store, stage(store, table, rows), reports)
+    def __init__(self, store: TableStore, table: str):
+        self.counts: dict[str, int] = {}
+        self._store, self._table = store, table
+        self._background = Background(store.spark)
+        self._reports: list[Future[Version]] = []
+        self._staged: list[Version] = []
+
+    def __enter__(self) -> "Build":
+        return self
+
+    def write(self, rows: DataFrame) -> DataFrame:
+        """Write the table's new rows, and return them as stored."""
+        self._staged = [self._store.stage(self._table, rows, partition_columns(self._table))]
+        return self._store.rows(self._staged[0])
+
+    def write_screened(self, rows: DataFrame) -> DataFrame:
+        """Like ``write``, with the rejected rows going to the table's quarantine."""
+        self._staged = [*self._store.stage_screened(self._table, rows, partition_columns(self._table))]
+        return self._store.rows(self._staged[0])
+
+    def report(self, name: str, plan: Callable[[], DataFrame]) -> None:
+        """Start on a side table that is to be published with this one."""
+        self._reports.append(self._background.start(lambda: self._store.stage(name, plan())))
+
+    def __exit__(self, kind: type | None, error: object, traceback: TracebackType | None) -> None:
+        with self._background:
+            if kind is None:
+                self._publish(self._checked_counts())
+
+    def _checked_counts(self) -> dict[str, int]:
+        rows = self._store.rows(self._staged[0])
+        written = enforce(rows, stored_constraints(self._table, rows.columns), self._table)
+        return {**self.counts, "rows_written": written}
+
+    def _publish(self, counts: Mapping[str, int]) -> None:
+        table, *quarantine = self._staged
+        for side_table in (*quarantine, *(report.result() for report in self._reports)):
+            self._store.publish(side_table)
+        self._store.publish(table, counts)

@@ -1,5 +1,6 @@
 """Rebuilding every table from the raw data."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,19 +15,6 @@ from erario.plans.tables import GOLD, SILVER, Tables
 from erario.session import run_together
 from erario.sources.store import TableStore
 
-_SILVER_JOBS = (silver.silver_revenue, silver.silver_property_tax, silver.silver_survey)
-
-# The tables of a stage need only the cleaned tables and those of the stages before it.
-_GOLD_STAGES = (
-    (gold.build_dim_geography, gold.build_dim_funding_source, gold.build_fiscal_autonomy),
-    (
-        gold.build_territorial_distribution,
-        gold.build_government_level_distribution,
-        gold.build_tax_compliance,
-    ),
-    (gold.build_revenue_potential, gold.build_municipal_structure),
-)
-
 
 def rebuild_all_layers(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -37,11 +25,22 @@ def rebuild_all_layers(
     leaves only whole tables and is simply started again. Returns each table's rows and control
     total as read back from the store.
     """
-    tables = Tables.building(spark, data_dir, output_dir)
-    run_together(spark, [partial(job, spark, data_dir, tables.store.root) for job in _SILVER_JOBS])
-    tables.keep("ledger")
-    for builds in _GOLD_STAGES:
-        run_together(spark, [partial(build, tables) for build in builds])
+    tables = Tables.building(spark, data_dir, output_dir).keep("ledger")
+    cleaning = (silver.silver_revenue, silver.silver_property_tax, silver.silver_survey)
+
+    def builds(*functions: Callable[[Tables], DataFrame]) -> list[Callable[[], DataFrame]]:
+        return [partial(function, tables) for function in functions]
+
+    # The tables of a stage are built side by side, from those of the stages before it.
+    stages = (
+        [partial(job, spark, data_dir, tables.store.root) for job in cleaning]
+        + builds(gold.build_dim_funding_source, gold.build_government_level_distribution),
+        builds(gold.build_dim_geography, gold.build_fiscal_autonomy),
+        builds(gold.build_territorial_distribution, gold.build_tax_compliance),
+        builds(gold.build_revenue_potential, gold.build_municipal_structure),
+    )
+    for stage in stages:
+        run_together(spark, stage)
     return control_totals(tables.store)
 
 

@@ -1,4 +1,4 @@
-"""Data-quality checks that count what they find and change nothing. Each reads its rows once."""
+"""Data-quality checks that count what they find and change nothing."""
 
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
@@ -10,8 +10,8 @@ from pyspark.sql.types import NumericType
 
 from erario.functions.aggregates import total_if
 from erario.functions.numbers import ratio
-from erario.operators.dedup import count_copies
-from erario.operators.reshape import literal_table, summarise_columns
+from erario.operators.dedup import count_copies, repeated_groups
+from erario.operators.reshape import summarise_columns, union_all
 from erario.scratch import materialize_and_measure
 
 Check = tuple[str, str]
@@ -30,46 +30,42 @@ def tally_checks(
     them. ``breakdowns`` count the rows per value of a column, with the ``expected`` ones listed
     even when absent. ``distinct_key`` names a column whose ``distinct_keys`` are counted.
     """
-    checks = {**checks, ("duplicate_rows", "all"): F.col("copies") > 1}
     findings = [
         *(f"'{name}', '{subject}', _hits_{index}" for index, (name, subject) in enumerate(checks)),
         *(f"'{name}', cast(`{column}` AS string), _rows" for name, column in breakdowns.items()),
         "'all_rows', NULL, _rows",
     ]
     counts = [
-        F.sum("copies").alias("_rows"),
-        *(
-            F.sum(F.when(test, F.col("copies"))).alias(f"_hits_{index}")
-            for index, test in enumerate(checks.values())
-        ),
+        F.count("*").alias("_rows"),
+        *(F.count_if(test).alias(f"_hits_{index}") for index, test in enumerate(checks.values())),
     ]
-    columns, listed = list(breakdowns.values()), [*checks, *expected]
+    columns, listed = list(breakdowns.values()), [*checks, *expected, ("duplicate_rows", "all")]
     if distinct_key:
-        sets = count_copies(rows).groupingSets([columns, [distinct_key]], *columns, distinct_key)
+        sets = rows.groupingSets([columns, [distinct_key]], *columns, distinct_key)
         groups = sets.agg(*counts, (F.grouping(distinct_key) == 0).alias("_per_key"))
         findings.append(f"'distinct_keys', '{distinct_key}', nvl2(`{distinct_key}`, 1L, 0L)")
         listed.append(("distinct_keys", distinct_key))
     else:
-        groups = count_copies(rows).groupBy(*columns).agg(*counts, F.lit(False).alias("_per_key"))
+        groups = rows.groupBy(*columns).agg(*counts, F.lit(False).alias("_per_key"))
 
-    stacked = f"stack({len(findings)}, {', '.join(findings)}) AS (check_name, subject, n)"
-    found = groups.selectExpr("_per_key", stacked).where("_per_key = (check_name = 'distinct_keys')")
-    return _with_shares(found.drop("_per_key"), listed)
-
-
-def _with_shares(found: DataFrame, listed: Sequence[Check]) -> DataFrame:
-    zeros = literal_table(
-        found.sparkSession,
-        [(*check, 0) for check in listed],
-        "check_name string, subject string, n bigint",
+    found = groups.selectExpr("_per_key", _stack(findings))
+    tallies = [
+        found.where("_per_key = (check_name = 'distinct_keys')").drop("_per_key"),
+        repeated_groups(rows, rows.columns).selectExpr(_stack(["'duplicate_rows', 'all', copies"])),
+        rows.sparkSession.sql(f"SELECT {_stack([f'{a!r}, {b!r}, 0L' for a, b in listed])}"),
+    ]
+    report, measured = materialize_and_measure(
+        union_all(tallies).groupBy("check_name", "subject").agg(F.sum("n").alias("n")),
+        all_rows=total_if(F.col("check_name") == "all_rows", "n", "bigint"),
     )
-    report = found.union(zeros).groupBy("check_name", "subject").agg(F.sum("n").alias("n"))
-    all_rows = total_if(F.col("check_name") == "all_rows", "n", "bigint")
-    report, measured = materialize_and_measure(report, all_rows=all_rows)
     shares = report.dropna().withColumn("share", ratio("n", F.lit(measured["all_rows"])))
     return shares.orderBy("check_name", "subject")
 
 
+def _stack(findings: Sequence[str]) -> str:
+    return f"stack({len(findings)}, {', '.join(findings)}) AS (check_name, subject, n)"
+
+
 def survivor_counts(steps: Mapping[str, str]) -> list[Column]:
     """Aggregates: ``rows_read``, then under each step's name the rows left after its SQL test."""
     passed = accumulate((f"({test})" for test in steps.values()), "{} AND {}".format)

@@ -31,3 +31,25 @@ def last_per_key(
 def count_copies(rows: DataFrame) -> DataFrame:
     """Each distinct row once, with its number of ``copies``; nulls equal each other."""
     return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+
+
+def fingerprint(columns: Sequence[str]) -> list[Column]:
+    """Two grouping keys that stand in for wide, mostly distinct rows: a 128-bit hash of them.
+
+    Among a trillion rows, the chance that any two different ones share it is about 1e-15. Spark's
+    hash skips nulls, so their positions are hashed as well.
+    """
+    values = ", ".join(f"`{name}`" for name in columns)
+    nulls = ", ".join(f"`{name}` IS NULL" for name in columns)
+    return [F.expr(f"xxhash64({seed}, {values}, {nulls}) AS _hash_{seed}") for seed in (1, 2)]
+
+
+def repeated_groups(
+    rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = (), also: Sequence[Column] = ()
+) -> DataFrame:
+    """One row per set of rows that are equal in ``columns``, with its two or more ``copies``.
+
+    Only a fingerprint crosses the shuffle, with those of the columns that are named in ``keep``.
+    """
+    groups = rows.groupBy(*fingerprint(columns), *keep).agg(F.count("*").alias("copies"), *also)
+    return groups.where(F.col("copies") > 1).drop("_hash_1", "_hash_2")

@@ -25,11 +25,11 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if measured["size"] <= limit else table
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Append the columns of ``table``, which has one row per key. A null matches a null."""
+def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
+    """Join ``table`` on a key in which a null matches a null, keeping the order of the columns."""
     renamed = {name: f"_lookup_{name}" for name in key}
     matches = F.expr(" AND ".join(f"`{name}` <=> `{alias}`" for name, alias in renamed.items()))
-    return rows.join(table.withColumnsRenamed(renamed), matches, "left").drop(*renamed.values())
+    return rows.join(table.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
 def asof_forward_join(

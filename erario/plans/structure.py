@@ -32,14 +32,9 @@ def has_tax_office() -> Column:
     return F.when(answer.isin(rules.YES, rules.NO), answer == rules.YES)
 
 
-def describe_structure(
-    silver_survey: DataFrame, tax_compliance: DataFrame, fiscal_autonomy: DataFrame
-) -> DataFrame:
-    """One row per surveyed place and year, with tax and revenue figures of that same year.
-
-    The tax-office and cadastre answers keep their codes.
-    """
-    returns = silver_survey.where(F.col("ubigeo").isNotNull()).select(
+def structure_answers(silver_survey: DataFrame) -> DataFrame:
+    """Every return, reduced to what describes a municipality. Yes/no answers keep their codes."""
+    return silver_survey.select(
         *PLACE_YEAR,
         "line_no",
         "tipomuni",
@@ -50,6 +45,13 @@ def describe_structure(
         F.col("p17_8").alias("tiene_catastro_digital"),
         instruments_held().alias("cantidad_instrumentos_gestion"),
     )
+
+
+def describe_structure(
+    silver_survey: DataFrame, tax_compliance: DataFrame, fiscal_autonomy: DataFrame
+) -> DataFrame:
+    """One row per surveyed place and year, with tax and revenue figures of that same year."""
+    returns = structure_answers(silver_survey).where(F.col("ubigeo").isNotNull())
     tax = tax_compliance.select(
         *PLACE_YEAR,
         "clasificacion",

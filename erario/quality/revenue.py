@@ -1,6 +1,6 @@
 """Audits of the revenue ledger: sources that drop out, reversals and look-alike lines."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erario import rules
@@ -10,6 +10,7 @@ from erario.functions.codes import funding_category, funding_source
 from erario.functions.labels import or_none
 from erario.functions.numbers import from_cents
 from erario.operators.checks import survivor_counts
+from erario.operators.dedup import repeated_groups
 from erario.operators.joins import broadcast_if_small
 from erario.plans import revenue
 from erario.plans.autonomy import municipal_lines
@@ -57,16 +58,18 @@ def audit_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     typed = revenue.type_lines(RawFolder(spark, data_dir).revenue_lines())
     lines = revenue.passing(typed, *revenue.CLEANING_STEPS)
 
-    def varies(name: str):
-        return F.min(F.array(name)) != F.max(F.array(name))
+    def varies(name: str) -> Column:
+        return F.min(F.xxhash64(name)) != F.max(F.xxhash64(name))
 
     cause = F.when(varies("sec_ejec"), "other_entity").when(varies("especifica"), "other_concept")
-    groups = lines.groupBy(*revenue.COLUMNS).agg(
-        F.count("*").alias("copies"), cause.otherwise("resent").alias("cause")
+    groups = repeated_groups(
+        lines,
+        revenue.COLUMNS,
+        keep=["ano_doc", "monto_recaudado"],
+        also=[cause.otherwise("resent").alias("cause")],
     )
     return (
-        groups.where(F.col("copies") > 1)
-        .withColumn("surplus", F.col("monto_recaudado") * (F.col("copies") - 1))
+        groups.withColumn("surplus", F.col("monto_recaudado") * (F.col("copies") - 1))
         .groupBy(F.col("ano_doc").alias("ano"), "cause")
         .agg(
             F.count("*").alias("n_groups"),

@@ -1,7 +1,7 @@
 """Session settings that the jobs are tuned for, and a way to overlap independent actions."""
 
 from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -21,6 +21,10 @@ SETTINGS = {
     # Medians are taken over a few hundred groups, more than Spark hashes by default.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The jobs share most of their stages. With these three, each is compiled once per process.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site for every column dominates planning on wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -40,11 +44,20 @@ def runs_in_one_process(spark: SparkSession) -> bool:
     return master == "local" or master.startswith("local[")
 
 
-def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
-    """Submit independent Spark actions at once, so that small ones don't leave executors idle.
+class Background(ThreadPoolExecutor):
+    """Threads that submit Spark actions, so that small ones don't leave executors idle."""
+
+    def __init__(self, spark: SparkSession):
+        super().__init__()
+        self._spark = spark
+
+    def start(self, action: Callable[[], T]) -> Future[T]:
+        """Run an action with the calling thread's job group and tags."""
+        return self.submit(inheritable_thread_target(self._spark)(action))
 
-    Returns their results in order. If one fails, its error is raised after the others end.
-    """
-    with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+
+def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
+    """The results of independent actions, in order. An error is raised after all have ended."""
+    with Background(spark) as background:
+        futures = [background.start(action) for action in actions]
     return [future.result() for future in futures]

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from erario import rules
 from erario.jobs import dashboards, export, gold, silver, warehouse
 from erario.jobs.diagnosis import gold_quality_diagnosis
-from erario.jobs.publishing import replace_checked
+from erario.jobs.publishing import Build
 from erario.jobs.rebuild import rebuild_all_layers
 from erario.operators.constraints import ConstraintError
 from erario.plans.tables import GOLD, SILVER, Tables
@@ -128,11 +128,16 @@ def test_strict_modes_fail_and_leave_the_table_as_it_was(spark, flawed, store):
 
 def test_a_repeated_or_null_key_is_never_published(store):
     before, rows = store.current("fiscal_autonomy"), store.read("fiscal_autonomy")
-    with pytest.raises(ConstraintError, match="key:ubigeo"):
-        replace_checked(store, "fiscal_autonomy", rows.union(rows))
-    with pytest.raises(ConstraintError, match="not_null:ubigeo"):
-        replace_checked(store, "fiscal_autonomy", rows.withColumn("ubigeo", F.expr("string(NULL)")))
+    faults = {
+        "key:ubigeo": rows.union(rows),
+        "not_null:ubigeo": rows.withColumn("ubigeo", F.expr("string(NULL)")),
+    }
+    for rule, faulty in faults.items():
+        with pytest.raises(ConstraintError, match=rule), Build(store, "fiscal_autonomy") as build:
+            build.report("side_table", lambda: rows)
+            build.write(faulty)
     assert store.current("fiscal_autonomy") == before
+    assert "side_table" not in store
 
 
 def test_an_analytical_table_is_rebuilt_from_the_stored_cleaned_ones(spark, flawed, empty, store):
