@@ -76,7 +76,7 @@ def _add_parameter(parser: argparse.ArgumentParser, name: str, default: object)
     elif name == "feed":
         parser.add_argument("landing_dir", help="folder in which Parquet files arrive")
         parser.add_argument("--files-per-batch", type=int, default=Feed.files_per_batch)
-        parser.add_argument("--poll-interval", help="such as '1 minute'; without it, catch up and end")
+        parser.add_argument("--poll-interval", help="such as '1 minute'; default: catch up and end")
     elif name == "forms":
         parser.add_argument("forms", help="raw folder that holds tax_forms")
     elif isinstance(default, bool):

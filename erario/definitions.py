@@ -24,5 +24,6 @@ def standalone_sql(name: str) -> str:
 
 def _with_inputs(name: str) -> list[str]:
     sources = re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", definitions()[name])
-    inputs = [step for source in sources if source in definitions() for step in _with_inputs(source)]
+    derived = (source for source in sources if source in definitions())
+    inputs = [step for source in derived for step in _with_inputs(source)]
     return list(dict.fromkeys([*inputs, name]))

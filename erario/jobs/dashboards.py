@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erario.columns import LEVEL, TERRITORY
+from erario.jobs.publishing import build_missing
 from erario.operators.reshape import union_all
-from erario.plans.tables import Tables
+from erario.plans.tables import GOLD, Tables
 from erario.reports import autonomy, compliance, distribution, hypotheses, overview, potential
 from erario.session import run_together
 
@@ -53,7 +54,7 @@ def dashboard_extracts(
     are missing are built first. Each is stored as ``dashboard_<report>``. Returns every figure on
     the pages as a row of ``page``, ``extract``, ``label``, ``figure`` and ``value``.
     """
-    store = Tables.building(spark, data_dir, output_dir).store_missing_gold().store
+    store = build_missing(Tables.building(spark, data_dir, output_dir), *GOLD)
 
     def refresh(page: str, report: Report, labels: Sequence[str]) -> DataFrame:
         extract = store.overwrite(f"dashboard_{report.__name__}", report(spark, store.root))

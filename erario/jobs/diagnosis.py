@@ -4,8 +4,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from erario.jobs.publishing import build_missing
 from erario.operators.reshape import union_labelled
-from erario.plans.tables import Tables
+from erario.plans.tables import GOLD, Tables
 from erario.quality import facts, reconciliation
 from erario.session import run_together
 
@@ -31,7 +32,7 @@ def gold_quality_diagnosis(
     missing. Each audit's full result is stored under its own name, replacing the last run's.
     """
     tables = Tables.building(spark, data_dir, output_dir)
-    store = tables.store_missing("silver_revenue", "silver_property_tax").store_missing_gold().store
+    store = build_missing(tables, "silver_revenue", "silver_property_tax", *GOLD)
 
     def run(audit, findings: str) -> DataFrame:
         result = store.overwrite(audit.__name__, audit(spark, store.root))

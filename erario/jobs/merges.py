@@ -13,7 +13,7 @@ from erario.functions.labels import or_none
 from erario.functions.numbers import money, whole_number
 from erario.operators.constraints import REJECTED_FOR
 from erario.operators.dedup import last_per_key
-from erario.operators.joins import broadcast_if_small
+from erario.operators.joins import skewed_lookup
 from erario.operators.reshape import union_all
 from erario.operators.restatement import merge_claims
 from erario.plans.property_tax import annual_filings, settle, winning_claims
@@ -81,11 +81,10 @@ def merge_revenue_reissues(
 def replace_months(ledger: DataFrame, reissued: DataFrame) -> DataFrame:
     """A screened ledger in which each re-issued entity-month comes from its highest ``file_no``."""
     latest = reissued.groupBy(*ENTITY_MONTH).agg(F.max("file_no").alias("file_no"))
-    latest = broadcast_if_small(latest)
-    originals = ledger.join(latest, ENTITY_MONTH, "left").withColumn(
+    originals = skewed_lookup(ledger, latest, ENTITY_MONTH).withColumn(
         REJECTED_FOR, F.when(F.col("file_no").isNotNull(), "replaced")
     )
-    return union_all([originals, reissued.join(latest, [*ENTITY_MONTH, "file_no"], "left_semi")])
+    return union_all([originals, skewed_lookup(reissued, latest, latest.columns, "left_semi")])
 
 
 def compare_months(merged: DataFrame, replaced: DataFrame) -> DataFrame:
@@ -94,14 +93,13 @@ def compare_months(merged: DataFrame, replaced: DataFrame) -> DataFrame:
     is_current, untouched = F.col(REJECTED_FOR).isNull(), F.max("file_no").isNull()
     now, formerly = total_if(is_current, "amount"), total_if(~is_current, "amount")
     outcome = F.when(untouched, "kept").when(F.bool_and(is_current), "added").otherwise("replaced")
-    months = lines.groupBy(*ENTITY_MONTH).agg(
+    return lines.groupBy(or_none("sec_ejec"), "ano_doc", "mes_doc").agg(
         outcome.alias("outcome"),
         F.max("file_no").alias("file_no"),
         F.count_if(is_current).alias("n_lines"),
         now.alias("collected"),
         F.when(untouched, now).otherwise(formerly).alias("collected_before"),
     )
-    return months.withColumn("sec_ejec", or_none("sec_ejec"))
 
 
 def merge_survey_reissues(

@@ -2,16 +2,23 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import Future
+from functools import partial
 from types import TracebackType
 
 from pyspark.sql import DataFrame
 
 from erario.operators.constraints import enforce
 from erario.plans.constraints import stored_constraints
-from erario.plans.tables import partition_columns
-from erario.session import Background
+from erario.plans.tables import GOLD, PLACE_FACTS, SILVER, Tables
+from erario.session import Background, run_together
 from erario.sources.store import TableStore, Version
 
+# The tables that grow with the number of municipalities are partitioned by their year.
+_PARTITIONED = {**SILVER, **dict.fromkeys((*PLACE_FACTS, "revenue_potential"), "ano")}
+
+# The tables in a stage read only those in the stages before it.
+_STAGES = (SILVER, ("dim_geography", "fiscal_autonomy", "tax_compliance"), GOLD)
+
 
 class Build:
     """One build of one of the eleven tables, as a ``with`` block.
@@ -25,6 +32,7 @@ class Build:
     def __init__(self, store: TableStore, table: str):
         self.counts: dict[str, int] = {}
         self._store, self._table = store, table
+        self._partition_by = [_PARTITIONED[table]] if table in _PARTITIONED else []
         self._background = Background(store.spark)
         self._reports: list[Future[Version]] = []
         self._staged: list[Version] = []
@@ -34,12 +42,12 @@ class Build:
 
     def write(self, rows: DataFrame) -> DataFrame:
         """Write the table's new rows, and return them as stored."""
-        self._staged = [self._store.stage(self._table, rows, partition_columns(self._table))]
+        self._staged = [self._store.stage(self._table, rows, self._partition_by)]
         return self._store.rows(self._staged[0])
 
     def write_screened(self, rows: DataFrame) -> DataFrame:
         """Like ``write``, with the rejected rows going to the table's quarantine."""
-        self._staged = [*self._store.stage_screened(self._table, rows, partition_columns(self._table))]
+        self._staged = [*self._store.stage_screened(self._table, rows, self._partition_by)]
         return self._store.rows(self._staged[0])
 
     def report(self, name: str, plan: Callable[[], DataFrame]) -> None:
@@ -61,3 +69,18 @@ class Build:
         for side_table in (*quarantine, *(report.result() for report in self._reports)):
             self._store.publish(side_table)
         self._store.publish(table, counts)
+
+
+def build_missing(tables: Tables, *names: str) -> TableStore:
+    """Build those of the named tables that the store lacks: checked, but without side tables."""
+
+    def build(name: str) -> None:
+        with Build(tables.store, name) as table:
+            table.write(tables[name])
+        tables.forget(name)
+
+    tables.keep("ledger")
+    for stage in _STAGES:
+        missing = [name for name in stage if name in names and name not in tables.store]
+        run_together(tables.spark, [partial(build, name) for name in missing])
+    return tables.store

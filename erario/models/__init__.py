@@ -1 +1 @@
-"""Statistical models. Spark reduces the rows to summaries of a fixed size, which are then fitted."""
+"""Statistical models. Spark first reduces the rows to summaries of a bounded size."""

@@ -90,7 +90,7 @@ def nearest(centres: Centres) -> Column:
         " + ".join(f"pow({name} - {at!r}D, 2)" for name, at in zip(FEATURES, centre))
         for centre in centres
     )
-    candidates = ", ".join(f"struct({distance}, {at} AS at)" for at, distance in enumerate(distances))
+    candidates = ", ".join(f"struct({far}, {at} AS at)" for at, far in enumerate(distances))
     return F.expr(f"array_min(array({candidates})).at")
 
 

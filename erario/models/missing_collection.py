@@ -54,7 +54,9 @@ def prediction_cases(
     answers = municipal_structure.select(
         *PLACE_YEAR, "tiene_area_tributaria", "cantidad_instrumentos_gestion"
     )
-    revenue = fiscal_autonomy.selectExpr("ubigeo", "ano + 1 AS ano", "ratio_autonomia AS last_autonomy")
+    revenue = fiscal_autonomy.selectExpr(
+        "ubigeo", "ano + 1L AS ano", "ratio_autonomia AS last_autonomy"
+    )
     signals = ", ".join(f"({test}) IS TRUE" for test in SIGNALS.values())
     return (
         taxed.where(F.col(BILLED) > 0)
@@ -82,8 +84,10 @@ def fit_weights(cases: DataFrame) -> dict[str, float]:
         F.col("label").cast("double"),
         "count",
     )
-    model = LogisticRegression(weightCol="count", regParam=_RIDGE_PENALTY).fit(materialize(training))
-    return {"intercept": model.intercept, **dict(zip(SIGNALS, model.coefficients.toArray().tolist()))}
+    learner = LogisticRegression(weightCol="count", regParam=_RIDGE_PENALTY)
+    model = learner.fit(materialize(training))
+    weights = model.coefficients.toArray().tolist()
+    return {"intercept": model.intercept, **dict(zip(SIGNALS, weights))}
 
 
 def probability(weights: Mapping[str, float]) -> Column:
@@ -93,11 +97,12 @@ def probability(weights: Mapping[str, float]) -> Column:
 
 
 def area_under_roc(scores: DataFrame, by: str) -> DataFrame:
-    """Per group, the chance that a positive ``label`` has a higher ``score`` than a negative one."""
+    """Per group, the chance that a true ``label`` has a higher ``score`` than a false one."""
     levels = scores.groupBy(by, "score").agg(
         F.count_if("label").alias("positives"), F.count_if(~F.col("label")).alias("negatives")
     )
-    beaten = F.sum("negatives").over(Window.partitionBy(by).orderBy("score")) - F.col("negatives") / 2
+    up_to_here = Window.partitionBy(by).orderBy("score")
+    beaten = F.sum("negatives").over(up_to_here) - F.col("negatives") / 2
     positives, negatives = F.sum("positives"), F.sum("negatives")
     return (
         levels.withColumn("wins", F.col("positives") * beaten)

@@ -64,7 +64,8 @@ def fit_models(cases: DataFrame) -> dict[str, dict[str, float]]:
         correlation = covariance[np.ix_(x, x)] * np.outer(scale[x], scale[x])
         inverse = np.linalg.pinv(correlation, _NOISE, hermitian=True)
         slopes = scale[x] * (inverse @ (scale[x] * covariance[x, -1]))
-        return {"intercept": float(mean[-1] - slopes @ mean[x]), **dict(zip(terms, slopes.tolist()))}
+        intercept = float(mean[-1] - slopes @ mean[x])
+        return {"intercept": intercept, **dict(zip(terms, slopes.tolist()))}
 
     return {name: fit(terms) for name, terms in MODELS.items()}
 
@@ -127,7 +128,8 @@ def _moments(cases: DataFrame) -> tuple[np.ndarray, np.ndarray] | None:
     if not classes:
         return None
     sizes = np.array([row.n for row in classes])
-    means = np.array([[*(row.clasificacion == c for c in rules.CLASSES), *row.means] for row in classes])
+    indicators = np.eye(len(CLASS_TERMS))[[rules.CLASSES.index(r.clasificacion) for r in classes]]
+    means = np.hstack([indicators, [row.means for row in classes]])
     upper = np.zeros((len(_NUMERIC), len(_NUMERIC)))
     upper[np.triu_indices(len(_NUMERIC))] = np.average([r.covariances for r in classes], 0, sizes)
     within = np.pad(upper + np.triu(upper, 1).T, (len(CLASS_TERMS), 0))
@@ -139,7 +141,7 @@ def _moments(cases: DataFrame) -> tuple[np.ndarray, np.ndarray] | None:
 def _prediction(weights: dict[str, float]) -> Column:
     values = {
         "intercept": "1",
-        **{term: f"int(clasificacion = '{name}')" for term, name in zip(CLASS_TERMS, rules.CLASSES)},
+        **{f"class_{name}": f"int(clasificacion = '{name}')" for name in rules.CLASSES},
     }
     terms = (f"{weight!r}D * {values.get(term, term)}" for term, weight in weights.items())
     return F.expr(" + ".join(terms) or "0D")

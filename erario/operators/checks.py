@@ -125,7 +125,9 @@ def count_nulls_and_zeros(rows: DataFrame, by: Sequence[str]) -> DataFrame:
 def count_flags(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per group and column named ``flag_...``: all rows, the flagged ones and their share."""
     flags = [name for name in rows.columns if name.startswith("flag_")]
-    counts = summarise_columns(rows, by, flags, "flag", n_rows="count(*)", n_flagged="count_if({0})")
+    counts = summarise_columns(
+        rows, by, flags, "flag", n_rows="count(*)", n_flagged="count_if({0})"
+    )
     return counts.withColumn("share", ratio("n_flagged", "n_rows"))
 
 

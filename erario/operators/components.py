@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from erario.operators.joins import broadcast_if_small
+from erario.operators.joins import skewed_lookup
 from erario.operators.reshape import fan_out
 from erario.scratch import materialize
 
@@ -18,10 +18,9 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     its neighbours are not gathered in one task.
     """
     edges = materialize(_downhill(links, left, right))
-    while not (parents := broadcast_if_small(_unsettled_parents(edges))).isEmpty():
-        known = edges.join(parents.toDF("node", "parent"), "node", "left").join(
-            parents.toDF("root", "above"), "root", "left"
-        )
+    while not (parents := materialize(_unsettled_parents(edges))).isEmpty():
+        known = skewed_lookup(edges, parents, ["node"])
+        known = skewed_lookup(known, parents.toDF("root", "above"), ["root"])
         moved = known.selectExpr(
             "IF(parent < root, parent, node) AS near", "coalesce(above, root) AS far"
         )

@@ -22,7 +22,7 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
 def last_per_key(
     rows: DataFrame, key: Sequence[str], order: Column | str, also: Sequence[Column] = ()
 ) -> DataFrame:
-    """Per key, the whole row with the highest non-null ``order``, after any aggregates in ``also``."""
+    """Per key, the aggregates in ``also`` and the whole row with the highest non-null ``order``."""
     others = ", ".join(f"`{name}`" for name in rows.columns if name not in key)
     last = F.max_by(F.expr(f"struct({others})"), order).alias("_row")
     return rows.groupBy(*key).agg(*also, last).selectExpr("* EXCEPT (_row)", "_row.*")

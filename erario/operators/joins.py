@@ -9,20 +9,16 @@ from erario.functions.flags import flag
 from erario.operators.dedup import first_per_key
 from erario.scratch import materialize_and_measure
 
+# Session settings: the largest table to broadcast, and the most rows of one key to give a task.
 BROADCAST_LIMIT_SETTING = "spark.erario.broadcastLimitBytes"
-DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
+HOT_KEY_SETTING = "spark.erario.hotKeyRows"
+_DEFAULTS = {BROADCAST_LIMIT_SETTING: 32 * 1024 * 1024, HOT_KEY_SETTING: 500_000}
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Materialize the lookup side of a join, measure it, and broadcast it only if it is small.
-
-    Beyond the limit the join shuffles. Materializing helps there too: adaptive execution splits
-    a hot key only when both sides come straight from a shuffle, which an aggregate does not.
-    """
-    limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    size = F.expr("coalesce(sum(octet_length(to_json(struct(*)))), 0)")
-    table, measured = materialize_and_measure(table, size=size)
-    return F.broadcast(table) if measured["size"] <= limit else table
+    """Materialize the lookup side of a join, measure it, and broadcast it only if it is small."""
+    table, is_small = _measured(table)
+    return F.broadcast(table) if is_small else table
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
@@ -32,6 +28,30 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "le
     return rows.join(table.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def skewed_lookup(
+    rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """A ``lookup`` for rows of which one key may hold a large share. ``table`` is computed now.
+
+    A small table is broadcast. Otherwise the rows are counted per key, and each hot key is salted
+    over as many tasks as it needs. Adaptive execution alone would judge by compressed size, and
+    so overlook a key whose rows are all alike.
+    """
+    table, is_small = _measured(table)
+    if is_small:
+        return lookup(rows, F.broadcast(table), key, how)
+
+    salts = F.ceil(F.count("*") / _setting(rows, HOT_KEY_SETTING)).alias("_salts")
+    hot = broadcast_if_small(rows.groupBy(*key).agg(salts).where("_salts > 1"))
+
+    def salted(side: DataFrame, salt: str) -> DataFrame:
+        return lookup(side, hot, key).withColumn("_salt", F.expr(salt)).drop("_salts")
+
+    spread = salted(rows, "spark_partition_id() % nvl(_salts, 1)")
+    copied = salted(table, "explode(sequence(0, nvl(_salts, 1) - 1))")
+    return lookup(spread, copied, [*key, "_salt"], how).drop("_salt")
+
+
 def asof_forward_join(
     rows: DataFrame,
     history: DataFrame,
@@ -63,5 +83,15 @@ def mark_repeats(rows: DataFrame, key: Sequence[str], order: str, name: str) ->
         .where(F.col("_rows") > 1)
         .drop("_rows")
     )
-    joined = lookup(rows, broadcast_if_small(repeated), key)
+    joined = skewed_lookup(rows, repeated, key)
     return joined.withColumn(name, flag(F.col(order) > F.col("_first"))).drop("_first")
+
+
+def _measured(table: DataFrame) -> tuple[DataFrame, bool]:
+    size = F.expr("coalesce(sum(octet_length(to_json(struct(*)))), 0)")
+    table, measured = materialize_and_measure(table, size=size)
+    return table, measured["size"] <= _setting(table, BROADCAST_LIMIT_SETTING)
+
+
+def _setting(rows: DataFrame, name: str) -> int:
+    return int(rows.sparkSession.conf.get(name, str(_DEFAULTS[name])))

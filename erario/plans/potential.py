@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from erario import rules
 from erario.columns import BILLED, COLLECTED, COMPLIANCE, PLACE_YEAR, POTENTIAL, PREFIX
 from erario.functions.numbers import round_to_money
-from erario.operators.joins import broadcast_if_small
+from erario.operators.joins import skewed_lookup
 from erario.operators.quantiles import exact_quantiles
 from erario.plans.compliance import has_credible_compliance
 
@@ -23,11 +23,10 @@ def peers(tax_compliance: DataFrame) -> DataFrame:
     return tax_compliance.where(F.col("clasificacion").isNotNull() & has_credible_compliance())
 
 
-def peer_benchmarks(tax_compliance: DataFrame, quantiles: Mapping[str, float]) -> DataFrame:
-    """Exact quantiles of compliance per class and year, ready to be joined back."""
-    return broadcast_if_small(
-        exact_quantiles(peers(tax_compliance), PEER_GROUP, COMPLIANCE, quantiles)
-    )
+def with_benchmarks(tax_compliance: DataFrame, quantiles: Mapping[str, float]) -> DataFrame:
+    """Add the named exact quantiles of the compliance of each row's class and year."""
+    benchmarks = exact_quantiles(peers(tax_compliance), PEER_GROUP, COMPLIANCE, quantiles)
+    return skewed_lookup(tax_compliance, benchmarks, PEER_GROUP)
 
 
 def gap_to(benchmark: Column) -> Column:
@@ -44,8 +43,7 @@ def estimate_potential(
     ``tax_compliance`` is read several times, so pass a stored or materialized table.
     """
     benchmark = F.col("p75_cumplimiento_grupo")
-    benchmarks = peer_benchmarks(tax_compliance, {"p75_cumplimiento_grupo": quantile})
-    return tax_compliance.join(benchmarks, list(PEER_GROUP), "left").select(
+    return with_benchmarks(tax_compliance, {"p75_cumplimiento_grupo": quantile}).select(
         *PLACE_YEAR,
         PREFIX,
         "municipalidad_nombre",

@@ -38,7 +38,7 @@ SCOPE_STEPS = {
     "has_entity": "sec_ejec IS NOT NULL",
 }
 
-# Which filing prevails: the later reporting round, for amounts then a tax form, then the later line.
+# Which filing prevails: the later reporting round, then (for amounts) a tax form, then file order.
 IDENTITY_RANK = (*REPORTING_ROUND, "line_no")
 AMOUNT_RANK = (*REPORTING_ROUND, "is_tax_form", "line_no")
 

@@ -14,7 +14,8 @@ SELECT ubigeo, ano, left(ubigeo, 4) AS prefijo_ubigeo, tipomuni, p32 AS tiene_ar
        len(list_filter(instruments, lambda answer: rtrim(answer, ' ') = '1'))::INTEGER
            AS cantidad_instrumentos_gestion,
        t.prefijo_ubigeo IS NOT NULL AS tiene_dato_predial, clasificacion, cumplimiento_meta_predial,
-       if(monto_total_sin_deuda > 0, monto_canon::DOUBLE / monto_total_sin_deuda, NULL) AS pct_canon,
+       if(monto_total_sin_deuda > 0, monto_canon::DOUBLE / monto_total_sin_deuda, NULL)
+           AS pct_canon,
        coalesce(t.flag_cumplimiento_atipico, false) AS flag_cumplimiento_atipico,
        coalesce(p32_1_t > p19d_t, false) AS flag_personal_inconsistente
 FROM first_returns

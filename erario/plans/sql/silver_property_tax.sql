@@ -15,7 +15,8 @@ SELECT r.*,
        (mon_recaudactual_ordin + mon_recaudactual_coac)::DOUBLE
            / nullif(mon_emisionpredial_afecto, 0)::DOUBLE AS cumplimiento_meta_predial,
        coalesce(cumplimiento_meta_predial > 2, false) AS flag_cumplimiento_atipico,
-       mon_emisionpredial_afecto > 0 AND mon_emisionpredial_afecto < 10000 AS flag_emision_sospechosa,
+       mon_emisionpredial_afecto > 0 AND mon_emisionpredial_afecto < 10000
+           AS flag_emision_sospechosa,
        c.clasificacion, c.tipo_meta, c.ano_aplicacion AS ano_clasificacion
 FROM resolved r
 LEFT JOIN classes c

@@ -5,7 +5,8 @@ WITH places AS (
     WHERE ubigeo IS NOT NULL
     QUALIFY sec_ejec = min(sec_ejec) OVER (PARTITION BY ubigeo, ano_estadistica)
 ), usual AS (
-    SELECT ubigeo, median(billed::DECIMAL(24, 3)) AS billing FROM places WHERE billed > 0 GROUP BY ALL
+    SELECT ubigeo, median(billed::DECIMAL(24, 3)) AS billing FROM places WHERE billed > 0
+    GROUP BY ALL
 )
 SELECT ubigeo, ano_estadistica AS ano, left(ubigeo, 4) AS prefijo_ubigeo, municipalidad_nombre,
        municipalidad_nombre || coalesce(' (' || provincia_nombre || ')', '') AS municipio_etiqueta,

@@ -40,13 +40,6 @@ GOLD = (*DIMENSIONS, *FACTS)
 PLACE_FACTS = ("fiscal_autonomy", "tax_compliance", "municipal_structure")
 
 
-def partition_columns(table: str) -> list[str]:
-    """The year for a table that grows with the number of municipalities, otherwise nothing."""
-    if table in SILVER:
-        return [SILVER[table]]
-    return ["ano"] if table in (*PLACE_FACTS, "revenue_potential") else []
-
-
 def _table(derive: Callable[["Tables"], DataFrame]) -> property:
     """A lazy property: the stored table of the method's name, or else the method's plan."""
     return property(lambda self: self._resolve(derive.__name__, derive), doc=derive.__doc__)
@@ -86,18 +79,12 @@ class Tables:
 
     def fetch(self, *names: str) -> dict[str, DataFrame]:
         """Several tables by name, with the work that they need right away done side by side."""
-        return dict(zip(names, run_together(self.spark, [partial(getattr, self, n) for n in names])))
+        found = run_together(self.spark, [partial(getattr, self, name) for name in names])
+        return dict(zip(names, found))
 
-    def store_missing(self, *names: str) -> "Tables":
-        """Store those of the named tables that the store lacks, side by side, without reports."""
-        pending = [name for name in names if name not in self.store]
-        run_together(self.spark, [partial(self._store, name) for name in pending])
-        return self
-
-    def store_missing_gold(self) -> "Tables":
-        """Store the analytical tables that the store lacks, each after those that it reads."""
-        self.keep("ledger").store_missing("dim_geography", "fiscal_autonomy", "tax_compliance")
-        return self.store_missing(*GOLD)
+    def forget(self, name: str) -> None:
+        """Look for a table anew the next time it is asked for, as after building it."""
+        self._resolved.pop(name, None)
 
     def by_region(self, name: str) -> DataFrame:
         """A place-year table with each row's ``macro_region``, ``(none)`` where it is unknown."""
@@ -113,9 +100,6 @@ class Tables:
                 rows = materialize(derive(self)) if name in self._kept else derive(self)
             return self._resolved.setdefault(name, rows)
 
-    def _store(self, name: str) -> None:
-        self._resolved[name] = self.store.overwrite(name, self[name], partition_columns(name))
-
     @_table
     def silver_revenue(self) -> DataFrame:
         """Typed regional and local revenue lines."""

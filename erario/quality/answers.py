@@ -18,9 +18,9 @@ def audit_survey_answers(spark: SparkSession, data_dir: str) -> DataFrame:
 
     This exposes odd and padded codes, and questions that a kind of municipality is never asked.
     """
-    returns = RawFolder(spark, data_dir).survey_returns().withColumn("tipomuni", or_none("tipomuni"))
+    returns = RawFolder(spark, data_dir).survey_returns()
     questions = [*INSTRUMENT_QUESTIONS, "p32", "p17_8"]
-    answers = returns.unpivot(["ano", "tipomuni"], questions, "question", "written")
+    answers = returns.unpivot(["ano", or_none("tipomuni")], questions, "question", "written")
 
     answer, about_cadastre = F.trim("written"), F.col("question") == "p17_8"
     yes = answer == F.when(about_cadastre, rules.CADASTRE_YES).otherwise(rules.YES)

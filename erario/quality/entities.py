@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erario.operators.components import connected_components
-from erario.operators.joins import broadcast_if_small
+from erario.operators.joins import skewed_lookup
 from erario.scratch import materialize
 from erario.sources.raw import RawFolder
 
@@ -17,7 +17,7 @@ def group_entities(filings: DataFrame) -> DataFrame:
     """
     uses = materialize(filings.select("sec_ejec", "ubigeo").dropna().distinct())
     users = uses.groupBy("ubigeo").agg(F.min("sec_ejec").alias("first"), F.count("*").alias("n"))
-    links = uses.join(broadcast_if_small(users.where("n > 1").drop("n")), "ubigeo", "left")
+    links = skewed_lookup(uses, users.where("n > 1").drop("n"), ["ubigeo"])
     roots = connected_components(links, "sec_ejec", "first").toDF("sec_ejec", "root")
 
     # A place is counted once, with the smallest entity that has used it.
@@ -31,8 +31,7 @@ def group_entities(filings: DataFrame) -> DataFrame:
     groups = entities.groupBy("group_id").agg(
         F.count("*").alias("n_entities"), F.sum("places").alias("n_places")
     )
-    tangles = broadcast_if_small(groups.where("n_entities > 1"))
-    return entities.join(tangles, "group_id", "left").select(
+    return skewed_lookup(entities, groups.where("n_entities > 1"), ["group_id"]).select(
         "sec_ejec",
         "group_id",
         F.coalesce("n_entities", F.lit(1)).alias("n_entities"),

@@ -112,7 +112,9 @@ def audit_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
     place_year = F.concat("ubigeo", F.lit("/"), "ano_estadistica")
     findings = {
         "prefix_names": broken_dependencies(tables.silver_revenue, province_prefix(), *names),
-        "place_year_entity": broken_dependencies(tables.silver_property_tax, place_year, "sec_ejec"),
+        "place_year_entity": broken_dependencies(
+            tables.silver_property_tax, place_year, "sec_ejec"
+        ),
         "entity_place": broken_dependencies(tables.raw.tax_filings(), F.col("sec_ejec"), "ubigeo"),
     }
     return union_labelled(findings, "rule")

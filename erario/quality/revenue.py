@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from erario import rules
 from erario.columns import PLACE_YEAR, REVENUE_WITHOUT_DEBT
-from erario.functions.aggregates import cents_total, total, total_if
+from erario.functions.aggregates import total, total_if
 from erario.functions.codes import funding_category, funding_source
 from erario.functions.labels import or_none
-from erario.functions.numbers import from_cents
+from erario.functions.numbers import MONEY, from_cents
 from erario.operators.checks import survivor_counts
 from erario.operators.dedup import repeated_groups
-from erario.operators.joins import broadcast_if_small
+from erario.operators.joins import skewed_lookup
 from erario.plans import revenue
 from erario.plans.autonomy import municipal_lines
 from erario.plans.ledger import additive_ledger, is_local
@@ -85,20 +85,19 @@ def audit_revenue_reversals(spark: SparkSession, data_dir: str) -> DataFrame:
     Such totals are rare, so they are found first and only their lines are broken down.
     """
     tables = Tables(spark, data_dir)
-    flagged = tables.fiscal_autonomy.where("flag_denominador_negativo")
-    negative = broadcast_if_small(flagged.select(*PLACE_YEAR, REVENUE_WITHOUT_DEBT))
-    lines = (
-        municipal_lines(additive_ledger(tables.silver_revenue))
-        .where(F.col("categoria").isin(*rules.AUTONOMY_DENOMINATOR))
-        .join(negative, list(PLACE_YEAR), "left_semi")
-        .withColumnRenamed("monto_recaudado", "month_amount")
+    flagged = tables.fiscal_autonomy.where("flag_denominador_negativo").select(*PLACE_YEAR)
+    counted = municipal_lines(additive_ledger(tables.silver_revenue)).where(
+        F.col("categoria").isin(*rules.AUTONOMY_DENOMINATOR)
     )
+    lines = skewed_lookup(counted, flagged, PLACE_YEAR, "left_semi")
     months = lines.groupBy(*PLACE_YEAR, "mes", funding_source().alias("rubro_nombre")).agg(
-        cents_total("month_amount"),
-        F.count_if(F.col("month_amount") < 0).alias("n_negative_lines"),
-        from_cents(F.min("month_amount")).alias("lowest_line"),
+        from_cents(total("monto_recaudado", "bigint")).alias("month_amount"),
+        F.count_if(F.col("monto_recaudado") < 0).alias("n_negative_lines"),
+        from_cents(F.min("monto_recaudado")).alias("lowest_line"),
+    )
+    details = F.struct("mes", "rubro_nombre", "month_amount", "n_negative_lines", "lowest_line")
+    explained = months.groupBy(*PLACE_YEAR).agg(
+        total("month_amount", MONEY).alias(REVENUE_WITHOUT_DEBT),
+        F.min_by(details, F.struct("month_amount", "mes", "rubro_nombre")).alias("worst"),
     )
-    details = ("mes", "rubro_nombre", "month_amount", "n_negative_lines", "lowest_line")
-    worst = F.min_by(F.struct(*details), F.struct("month_amount", "mes", "rubro_nombre"))
-    explained = months.groupBy(*PLACE_YEAR).agg(worst.alias("worst")).join(negative, list(PLACE_YEAR))
     return explained.select(*PLACE_YEAR, REVENUE_WITHOUT_DEBT, "worst.*")

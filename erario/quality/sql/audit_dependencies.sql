@@ -1,6 +1,7 @@
 -- Codes that go with several values of what they should determine.
 WITH pairs (rule, determinant, dependent) AS (
-    SELECT 'prefix_names', left(ubigeo, 4), [departamento_ejecutora_nombre, provincia_ejecutora_nombre]
+    SELECT 'prefix_names', left(ubigeo, 4), [departamento_ejecutora_nombre,
+           provincia_ejecutora_nombre]
     FROM silver_revenue
     UNION ALL SELECT 'place_year_entity', ubigeo || '/' || ano_estadistica, [sec_ejec]
               FROM silver_property_tax

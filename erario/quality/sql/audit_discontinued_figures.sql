@@ -1,7 +1,8 @@
 -- Per year, the filings that state each amount and count.
 WITH numbers AS (
     SELECT ano_estadistica AS ano, COLUMNS('^mon_'),
-           CASE WHEN regexp_full_match(COLUMNS('^num_.*'), ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')
+           CASE WHEN regexp_full_match(COLUMNS('^num_.*'),
+               ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')
                  AND try_cast(COLUMNS('^num_.*') AS DOUBLE) % 1 = 0
                 THEN try_cast(try_cast(COLUMNS('^num_.*') AS DOUBLE) AS INTEGER) END AS "\0"
     FROM typed_filings

@@ -1,6 +1,7 @@
 -- Names used by several places.
 WITH labelled AS (
-    SELECT *, count(DISTINCT ubigeo) OVER (PARTITION BY municipalidad_nombre, municipio_etiqueta) AS users
+    SELECT *, count(DISTINCT ubigeo) OVER (PARTITION BY municipalidad_nombre, municipio_etiqueta)
+           AS users
     FROM tax_compliance
     WHERE municipalidad_nombre IS NOT NULL
 )

@@ -2,7 +2,8 @@
 WITH stated AS (
     SELECT * FROM filed_amounts
     WHERE amount != 0
-    QUALIFY standing = max(standing) OVER (PARTITION BY sec_ejec, ano_estadistica, measure, round_no)
+    QUALIFY standing = max(standing)
+        OVER (PARTITION BY sec_ejec, ano_estadistica, measure, round_no)
 ), counted AS (
     SELECT *, row_number() OVER (
         PARTITION BY sec_ejec, ano_estadistica, measure ORDER BY round_no DESC

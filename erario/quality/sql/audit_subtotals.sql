@@ -4,7 +4,8 @@ WITH months AS (
     WHERE mes_estadistica BETWEEN 1 AND 13
       AND sec_ejec || ano_estadistica || ano_aplicacion || periodo || formulario_id IS NOT NULL
     QUALIFY line_no = max(line_no) OVER (
-        PARTITION BY sec_ejec, ano_estadistica, ano_aplicacion, periodo, formulario_id, mes_estadistica
+        PARTITION BY sec_ejec, ano_estadistica, ano_aplicacion, periodo, formulario_id,
+            mes_estadistica
     )
 ), sums AS (
     SELECT sec_ejec, ano_estadistica, ano_aplicacion, periodo, formulario_id, measure,

@@ -7,7 +7,8 @@ WITH answers AS (
                WHEN if(question = 'p17_8', '8', '1') THEN 'yes'
                WHEN if(question = 'p17_8', '0', '2') THEN 'no'
                ELSE 'other' END AS kind
-    FROM survey_returns UNPIVOT INCLUDE NULLS (written FOR question IN (COLUMNS('^(p23_\d+|p32|p17_8)$')))
+    FROM survey_returns
+    UNPIVOT INCLUDE NULLS (written FOR question IN (COLUMNS('^(p23_\d+|p32|p17_8)$')))
 )
 SELECT ano, tipomuni, question,
        count(*) FILTER (kind = 'yes') AS n_yes, count(*) FILTER (kind = 'no') AS n_no,

@@ -6,4 +6,5 @@ FROM main_measures earlier
 JOIN main_measures later USING (measure, ubigeo)
 WHERE later.ano = earlier.ano + 1
   AND least(earlier.amount, later.amount) > 0
-  AND greatest(earlier.amount, later.amount) > 10 * least(earlier.amount, later.amount)::DECIMAL(24, 2)
+  AND greatest(earlier.amount, later.amount)
+      > 10 * least(earlier.amount, later.amount)::DECIMAL(24, 2)

@@ -9,7 +9,8 @@ WITH violations (table_name, violation) AS (
     UNION ALL SELECT 'dim_geography', 'key:prefijo_ubigeo' FROM province_spellings
               GROUP BY prefijo_ubigeo HAVING count(*) > 1
 )
-SELECT table_name, split_part(violation, ':', 1) AS rule, split_part(violation, ':', 2) AS column_name,
+SELECT table_name, split_part(violation, ':', 1) AS rule,
+       split_part(violation, ':', 2) AS column_name,
        count(*) AS n
 FROM violations
 GROUP BY ALL

@@ -1,9 +1,11 @@
 -- Every numeric cell of the six fact tables.
 WITH numbers AS (
     SELECT 'fiscal_autonomy' AS table_name, ubigeo, ano, column_name, number
-    FROM fiscal_autonomy UNPIVOT INCLUDE NULLS (number FOR column_name IN (COLUMNS('^monto_|^ratio_')))
+    FROM fiscal_autonomy
+    UNPIVOT INCLUDE NULLS (number FOR column_name IN (COLUMNS('^monto_|^ratio_')))
     UNION ALL SELECT 'territorial_distribution', NULL, ano, column_name, number
-    FROM territorial_distribution UNPIVOT INCLUDE NULLS (number FOR column_name IN (COLUMNS('^monto_')))
+    FROM territorial_distribution
+    UNPIVOT INCLUDE NULLS (number FOR column_name IN (COLUMNS('^monto_')))
     UNION ALL SELECT 'government_level_distribution', NULL, ano, column_name, number
     FROM government_level_distribution
     UNPIVOT INCLUDE NULLS (number FOR column_name IN (COLUMNS('^monto_')))

@@ -13,6 +13,7 @@ WITH remaining (job, step_no, step, rows_out) AS (
     UNION ALL SELECT 'property_tax', 3, 'has_entity', count(*) FROM annual_filings
     UNION ALL SELECT 'property_tax', 4, 'resolved', count(*) FROM silver_property_tax
 )
-SELECT job, step_no, step, lag(rows_out) OVER (PARTITION BY job ORDER BY step_no) AS rows_in, rows_out
+SELECT job, step_no, step, lag(rows_out) OVER (PARTITION BY job ORDER BY step_no) AS rows_in,
+       rows_out
 FROM remaining
 QUALIFY step_no > 0

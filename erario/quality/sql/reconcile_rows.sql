@@ -5,13 +5,15 @@ WITH others AS (
     UNION ALL BY NAME SELECT 'municipal_structure' AS table_name, * FROM municipal_structure
 ), compared AS (
     SELECT table_name, count(t.ubigeo) AS n_matched, count(o.ano) - count(t.ubigeo) AS n_only_here,
-           count(t.ubigeo) FILTER (o.clasificacion IS DISTINCT FROM t.clasificacion) AS clasificacion,
+           count(t.ubigeo) FILTER (o.clasificacion IS DISTINCT FROM t.clasificacion)
+               AS clasificacion,
            count(t.ubigeo) FILTER (
                o.cumplimiento_meta_predial IS DISTINCT FROM t.cumplimiento_meta_predial
            ) AS cumplimiento_meta_predial,
            count(t.ubigeo) FILTER (o.flag_cumplimiento_atipico != t.flag_cumplimiento_atipico)
                AS flag_cumplimiento_atipico
-    FROM unnest(['silver_property_tax', 'revenue_potential', 'municipal_structure']) AS n (table_name)
+    FROM unnest(['silver_property_tax', 'revenue_potential', 'municipal_structure'])
+        AS n (table_name)
     LEFT JOIN others o USING (table_name)
     LEFT JOIN tax_compliance t ON t.ubigeo = o.ubigeo AND t.ano = o.ano
     GROUP BY table_name
@@ -22,5 +24,6 @@ SELECT table_name, column_name, n_matched, n_different, n_only_here,
             WHERE o.table_name = c.table_name AND o.ubigeo = t.ubigeo AND o.ano = t.ano
        )) AS n_only_compliance
 FROM compared UNPIVOT (
-    n_different FOR column_name IN (clasificacion, cumplimiento_meta_predial, flag_cumplimiento_atipico)
+    n_different FOR column_name IN (clasificacion, cumplimiento_meta_predial,
+        flag_cumplimiento_atipico)
 ) c

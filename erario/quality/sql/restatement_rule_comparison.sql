@@ -8,7 +8,8 @@ WITH outcomes AS (
     GROUP BY sec_ejec, ano_estadistica, measure
 )
 SELECT ano, measure,
-       sum(resolved) AS resolved_total, sum(summed) AS summed_total, sum(fee_free) AS fee_free_total,
+       sum(resolved) AS resolved_total, sum(summed) AS summed_total,
+       sum(fee_free) AS fee_free_total,
        count(*) FILTER (summed > resolved) AS n_overcounted,
        count(*) FILTER (resolved != 0 AND fee_free = 0) AS n_erased
 FROM outcomes

@@ -9,7 +9,8 @@ WITH lines AS (
     FROM silver_revenue line
 ), failures AS (
     SELECT 'key_length' AS check_name, * FROM lines WHERE length(ubigeo) IS DISTINCT FROM 6
-    UNION ALL SELECT 'key_format', * FROM lines WHERE regexp_full_match(ubigeo, '[0-9]{6}') IS NOT TRUE
+    UNION ALL SELECT 'key_format', * FROM lines
+              WHERE regexp_full_match(ubigeo, '[0-9]{6}') IS NOT TRUE
     UNION ALL SELECT 'duplicate_rows', * FROM lines WHERE copies > 1
 )
 SELECT check_name, row_number() OVER (PARTITION BY check_name ORDER BY place)::INTEGER AS position,

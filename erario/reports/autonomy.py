@@ -16,7 +16,12 @@ from erario.plans.ledger import CATEGORY_AMOUNTS, additive_ledger
 from erario.plans.tables import Tables
 from erario.scratch import materialize
 
-COMPONENTS = {"own": rules.OWN, "transfers": rules.TRANSFER, "canon": rules.CANON, "debt": rules.DEBT}
+COMPONENTS = {
+    "own": CATEGORY_AMOUNTS[rules.OWN],
+    "transfers": CATEGORY_AMOUNTS[rules.TRANSFER],
+    "canon": CATEGORY_AMOUNTS[rules.CANON],
+    "debt": CATEGORY_AMOUNTS[rules.DEBT],
+}
 
 
 def autonomy_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +36,7 @@ def autonomy_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def global_autonomy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure the autonomy of whole levels of government as a ratio of sums, per year and overall."""
+    """Measure the autonomy of whole levels of government as a ratio of sums, yearly and overall."""
     collected, category = "monto_recaudado", F.col("categoria")
     by_category = (
         Tables(spark, data_dir)
@@ -59,12 +64,12 @@ def revenue_composition(spark: SparkSession, data_dir: str) -> DataFrame:
         with_totals(rows, "period")
         .groupBy(*by)
         .agg(
-            *(total(CATEGORY_AMOUNTS[category]).alias(name) for name, category in COMPONENTS.items()),
+            *(total(column).alias(name) for name, column in COMPONENTS.items()),
             total(REVENUE_WITHOUT_DEBT).alias("without_debt"),
         )
         .withColumn("with_debt", F.col("without_debt") + F.col("debt"))
     )
-    parts = sums.unpivot([*by, "with_debt", "without_debt"], list(COMPONENTS), "component", "amount")
+    parts = sums.unpivot([*by, "with_debt", "without_debt"], None, "component", "amount")
     not_debt = F.col("component") != "debt"
     return parts.select(
         *by,

@@ -128,8 +128,14 @@ def class_region_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     placed = Tables(spark, data_dir).by_region("tax_compliance")
     rows = placed.select(or_none("clasificacion"), "macro_region")
     cells = crosstab(rows, "clasificacion", "macro_region", [*rules.MACRO_REGIONS, NONE])
-    return cells.withColumnsRenamed({"row_share": "share_of_class", "column_share": "share_of_region"})
+    return cells.withColumnsRenamed(
+        {"row_share": "share_of_class", "column_share": "share_of_region"}
+    )
 
 
 def _tax_totals() -> list[Column]:
-    return [F.count("*").alias("n"), total(BILLED).alias("billed"), total(COLLECTED).alias("collected")]
+    return [
+        F.count("*").alias("n"),
+        total(BILLED).alias("billed"),
+        total(COLLECTED).alias("collected"),
+    ]

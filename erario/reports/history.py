@@ -65,6 +65,7 @@ def compliance_by_round(spark: SparkSession, data_dir: str) -> DataFrame:
 def class_history_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the yearly class assignments into spans of years in which an entity kept its class."""
     classes = yearly_classes(RawFolder(spark, data_dir).entity_classes())
-    return panel.spans(classes, "sec_ejec", "ano_clasificacion", "clasificacion").withColumnsRenamed(
+    spans = panel.spans(classes, "sec_ejec", "ano_clasificacion", "clasificacion")
+    return spans.withColumnsRenamed(
         {"first": "first_year", "last": "last_year", "previous": "previous_class"}
     )

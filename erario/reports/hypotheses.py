@@ -33,7 +33,8 @@ def canon_effect_by_class(spark: SparkSession, data_dir: str, cut_off: float = 0
     tables = Tables(spark, data_dir)
     rated = tables.tax_compliance.where(has_credible_compliance())
     rows = rated.join(tables.fiscal_autonomy, list(PLACE_YEAR))
-    return stratified_gap(rows, "clasificacion", canon_share() > cut_off, COMPLIANCE, ("high", "low"))
+    is_high = canon_share() > cut_off
+    return stratified_gap(rows, "clasificacion", is_high, COMPLIANCE, ("high", "low"))
 
 
 def tax_office_effect_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,10 +44,14 @@ def tax_office_effect_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tax_staff_effect_by_class(spark: SparkSession, data_dir: str, large: int = 5) -> DataFrame:
-    """Compare compliance without a tax office, with a small one, and with ``large`` staff or more."""
+    """Compare compliance without a tax office, with a small one, and with a ``large`` one."""
     staff = F.when(has_tax_office(), F.col("personal_area_tributaria"))
-    band = F.when(~has_tax_office(), "no_office").when(staff < large, "small")
-    banded = _rated_structure(spark, data_dir).withColumn("band", band.when(staff >= large, "large"))
+    band = (
+        F.when(~has_tax_office(), "no_office")
+        .when(staff < large, "small")
+        .when(staff >= large, "large")
+    )
+    banded = _rated_structure(spark, data_dir).withColumn("band", band)
     rows = pooled_and_within(banded.where("band IS NOT NULL"), "clasificacion")
     return mean_and_median(rows, ["clasificacion", "band"], COMPLIANCE, "compliance")
 
@@ -70,7 +75,7 @@ def structure_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cohort_profile(spark: SparkSession, data_dir: str, cut_off: float = 0.5) -> DataFrame:
-    """Profile good, poor and non-reporting collectors by office, staff, instruments and software."""
+    """Profile good, poor and silent collectors by tax office, staff, instruments and software."""
     structure = Tables(spark, data_dir).municipal_structure
     members = structure.where("NOT flag_cumplimiento_atipico").select(
         _cohort(cut_off).alias("cohort"),

@@ -12,7 +12,7 @@ from erario.functions.labels import ALL, period
 from erario.functions.numbers import ratio
 from erario.operators.ranking import top_k
 from erario.operators.reshape import fan_out, with_totals
-from erario.plans.potential import DOUBTS, PEER_GROUP, gap_to, peer_benchmarks, peers, untapped
+from erario.plans.potential import DOUBTS, PEER_GROUP, gap_to, peers, untapped, with_benchmarks
 from erario.plans.tables import Tables
 
 # The sketch's ranks are off by at most one part in this many.
@@ -70,9 +70,8 @@ def potential_scenarios(
 ) -> DataFrame:
     """Compare the untapped tax of each class and year under more and less ambitious benchmarks."""
     compliance = Tables(spark, data_dir).keep("tax_compliance").tax_compliance
-    benchmarks = peer_benchmarks(compliance, {f"p{each}": each / 100 for each in percentiles})
     scenarios = fan_out(
-        peers(compliance).join(benchmarks, list(PEER_GROUP)),
+        with_benchmarks(peers(compliance), {f"p{each}": each / 100 for each in percentiles}),
         [*PEER_GROUP, BILLED, COLLECTED, "flag_emision_atipica_alta"],
         ({"percentile": each, "benchmark": F.col(f"p{each}")} for each in percentiles),
     ).withColumn("gap", gap_to(F.col("benchmark")))

@@ -4,5 +4,6 @@ SELECT *, monto_recaudado::DOUBLE / nullif(monto_pim, 0) AS execution_ratio,
 FROM (
     SELECT * FROM territorial_distribution
     UNION ALL BY NAME
-    SELECT '(all)' AS macro_region, '(all)' AS nombre_departamento, * FROM government_level_distribution
+    SELECT '(all)' AS macro_region, '(all)' AS nombre_departamento, *
+    FROM government_level_distribution
 )

@@ -7,10 +7,12 @@ WITH sides AS (
     WHERE monto_total_sin_deuda > 0
 ), gaps AS (
     SELECT clasificacion, count(*) FILTER (high) AS n_high, count(*) FILTER (NOT high) AS n_low,
-           avg(compliance) FILTER (high) AS mean_high, avg(compliance) FILTER (NOT high) AS mean_low,
+           avg(compliance) FILTER (high) AS mean_high,
+           avg(compliance) FILTER (NOT high) AS mean_low,
            mean_high - mean_low AS gap
     FROM sides
     GROUP BY clasificacion
 )
-SELECT *, coalesce(gap * (SELECT gap FROM gaps WHERE clasificacion = '(all)') < 0, false) AS reverses
+SELECT *, coalesce(gap * (SELECT gap FROM gaps WHERE clasificacion = '(all)') < 0, false)
+       AS reverses
 FROM gaps

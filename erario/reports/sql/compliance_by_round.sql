@@ -13,7 +13,8 @@ WITH cut_offs AS (
     GROUP BY ALL
 )
 SELECT ano_estadistica, ano_aplicacion, periodo, count(*) AS n_entities,
-       sum(due) AS billed, sum(paid) AS collected, collected::DOUBLE / nullif(billed, 0) AS compliance,
+       sum(due) AS billed, sum(paid) AS collected,
+       collected::DOUBLE / nullif(billed, 0) AS compliance,
        count(*) FILTER (due > 0 AND paid = 0) AS n_uncollected
 FROM known
 GROUP BY ano_estadistica, ano_aplicacion, periodo

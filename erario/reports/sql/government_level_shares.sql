@@ -5,7 +5,8 @@ WITH fractions AS (
     FROM government_level_distribution UNPIVOT (amount FOR measure IN (monto_pim, monto_recaudado))
 ), percentages AS (
     SELECT *, abs(part) // abs(whole) AS down, 2 * (abs(part) % abs(whole)) AS rest,
-           (sign(part) * sign(whole) * (down + (rest + down % 2 > abs(whole))::INTEGER))::BIGINT * 0.01
+           (sign(part) * sign(whole) * (down + (rest + down % 2
+               > abs(whole))::INTEGER))::BIGINT * 0.01
                AS percent
     FROM fractions
 )

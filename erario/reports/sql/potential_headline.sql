@@ -1,6 +1,7 @@
 -- Untapped tax by macro-region and year, with totals.
 WITH labelled AS (
-    SELECT coalesce(macro_region, '(none)') AS region, ano::TEXT AS year_label, potencial_no_aprovechado
+    SELECT coalesce(macro_region, '(none)') AS region, ano::TEXT AS year_label,
+           potencial_no_aprovechado
     FROM untapped_cases
     LEFT JOIN dim_geography USING (prefijo_ubigeo)
 )

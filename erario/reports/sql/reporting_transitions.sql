@@ -3,7 +3,8 @@ WITH steps AS (
     SELECT ubigeo, unnest([2023, 2024, 2025]) AS ano FROM (SELECT DISTINCT ubigeo FROM tax_states)
 )
 SELECT steps.ano,
-       coalesce(earlier.state, 'absent') AS status_before, coalesce(later.state, 'absent') AS status,
+       coalesce(earlier.state, 'absent') AS status_before,
+       coalesce(later.state, 'absent') AS status,
        count(*) AS n_places,
        coalesce(sum(earlier.paid), 0) AS collected_before, coalesce(sum(later.paid), 0) AS collected
 FROM steps

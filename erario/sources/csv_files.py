@@ -25,6 +25,8 @@ from erario.sources.records import column_names
 # A file with quoted line breaks is left to a single task only up to this size.
 MAX_UNSPLIT_BYTES = 128 * 1024 * 1024
 
+_NAMES = "*.{csv,CSV}{,.gz,.bz2,.lz4}"
+
 # Doubled quotes escape a quote, and a backslash is ordinary text.
 _DIALECT = {"quote": '"', "escape": '"', "encoding": "UTF-8"}
 
@@ -131,9 +133,7 @@ def _leaves_a_field_open(line: Column, separator: str) -> Column:
 
 def _describe_files(spark: SparkSession, location: str, separator: str) -> list[_File]:
     """This collects one row per file, like the listing that Spark itself keeps."""
-    lines = spark.read.text(
-        location, lineSep="\n", recursiveFileLookup=True, pathGlobFilter="*.[cC][sS][vV]"
-    )
+    lines = spark.read.text(location, lineSep="\n", recursiveFileLookup=True, pathGlobFilter=_NAMES)
     first_block = F.when(F.col("_block") == 0, F.col("_position"))
     summaries = (
         _located(lines)
@@ -145,7 +145,7 @@ def _describe_files(spark: SparkSession, location: str, separator: str) -> list[
     )
     files, base = [], 0
     for uri, size, header, has_line_breaks in sorted(summaries.collect()):
-        fields = next(csv.reader([header.removeprefix("﻿")], delimiter=separator))
+        fields = next(csv.reader([header.removeprefix("\ufeff")], delimiter=separator))
         files.append(_File(uri, size, tuple(column_names(fields)), has_line_breaks, base))
         base += size + _ROWS_PER_TASK
     return files
@@ -191,25 +191,30 @@ def _read_stitched(spark: SparkSession, files: Sequence[_File], separator: str)
         .otherwise(F.raise_error(F.format_string("Stray quote in %s: %s", "_uri", first["value"])))
         .alias("value"),
     )
-    records = lines.where(~is_piece).select(*stitched.columns).union(stitched)
+    whole = lines.where(~is_piece & ~F.col("_is_header"))
+    records = whole.select(*stitched.columns).union(stitched)
     text = F.regexp_replace("value", r"\r\z", "")
     layout = _text_schema(files[0].columns).toDDL()
     parsed = compute_once(
-        records.where((F.col("_position") > 0) & ~F.col("value").isin("", "\r")),
+        records.where(~F.col("value").isin("", "\r")),
         {"record": F.from_csv(text, layout, {**_DIALECT, "sep": separator})},
     )
     return parsed.select("record.*", "_uri", "_position")
 
 
 def _count_odd_lines(lines: DataFrame) -> DataFrame:
-    """Add ``_odd`` for an odd number of quotes, and the file's ``_odd_lines`` up to this one.
+    """Add ``_is_header``, ``_odd`` for an odd number of quotes, and the ``_odd_lines`` so far.
 
     Blocks are counted side by side, and each is then shifted by the blocks before it. The counts
     are written out in between, because another scan might cut the blocks elsewhere.
     """
     in_block = Window.partitionBy("_uri", "_block").orderBy("_position")
-    marked = lines.withColumn("_odd", _has_odd_quotes(F.col("value")))
-    counted = materialize_as_table(marked.withColumn("_so_far", F.count_if("_odd").over(in_block)))
+    marks = {
+        "_so_far": F.count_if("_odd").over(in_block),
+        "_is_header": (F.col("_block") == 0) & (F.row_number().over(in_block) == 1),
+    }
+    odd = _has_odd_quotes(F.col("value"))
+    counted = materialize_as_table(lines.withColumn("_odd", odd).withColumns(marks))
     blocks = counted.groupBy("_uri", "_block").agg(F.max("_so_far").alias("n"))
     before = F.sum("n").over(Window.partitionBy("_uri").orderBy("_block")) - F.col("n")
     shifts = broadcast_if_small(blocks.select("_uri", "_block", before.alias("_before")))

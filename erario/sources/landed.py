@@ -53,7 +53,7 @@ def parse_files(
 
 
 def parse_headers(files: DataFrame, separator: str = ",", zipped: bool = False) -> DataFrame:
-    """Per readable CSV table: ``file_no``, its ``member`` name in an archive, and its ``header``."""
+    """Per readable CSV table: ``file_no``, its ``member`` name in an archive, and ``header``."""
     parse = partial(records.header_rows, separator=separator, zipped=zipped)
     return _rows_of_each_file(files, parse, "member string, header array<string>")
 

@@ -34,7 +34,9 @@ def column_names(header: Sequence[str]) -> list[str]:
     return ["ano" if name == "año" else name for name in map(str.lower, header)]
 
 
-def data_rows(content: bytes, columns: Sequence[str], separator: str, zipped: bool) -> Iterator[list]:
+def data_rows(
+    content: bytes, columns: Sequence[str], separator: str, zipped: bool
+) -> Iterator[list]:
     """For each record its number, why it is rejected, its text if so, and then ``columns``."""
     number = 0
     for _, problem, records in _tables(content, separator, zipped):

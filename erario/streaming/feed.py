@@ -9,6 +9,10 @@ from pyspark.sql.types import StructType
 
 from erario.sources.store import TableStore
 
+Writer = Callable[[DataFrame, int], None]
+
+_BEFORE_FIRST_BATCH = -1
+
 # State lives on disk rather than on the heap, and a batch uploads only what it changed.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -38,28 +42,27 @@ class Feed:
         reader = self.spark.readStream.schema(schema)
         return reader.option("maxFilesPerTrigger", self.files_per_batch).parquet(self.folder)
 
-    def run(
-        self, results: DataFrame, store: TableStore, table: str, write: Callable[[DataFrame, int], None]
-    ) -> DataFrame:
+    def run(self, results: DataFrame, store: TableStore, table: str, write: Writer) -> DataFrame:
         """Hand each batch of new or changed ``results`` to ``write``, then return the table.
 
         After a stop the unfinished batch is handed over again with the same number, so ``write``
         must be idempotent.
         """
-        if table not in store:
-            write(self.spark.createDataFrame([], results.schema).limit(0), -1)
-        writer = results.writeStream.outputMode("update").foreachBatch(write)
-        writer.trigger(processingTime=self.poll_interval, availableNow=not self.poll_interval or None)
+        interval = self.poll_interval
+        trigger = {"processingTime": interval} if interval else {"availableNow": True}
+        writer = results.writeStream.outputMode("update").foreachBatch(write).trigger(**trigger)
         partitions = self.state_partitions or self.spark.conf.get("spark.sql.shuffle.partitions")
         with _settings(self.spark, {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": partitions}):
             query = writer.start(checkpointLocation=f"{store.root}/{table}/stream")
         query.awaitTermination()
+        if table not in store:
+            write(self.spark.createDataFrame([], results.schema), _BEFORE_FIRST_BATCH)
         return store.read(table)
 
 
 @contextmanager
 def _settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
-    """A stream copies the session's settings when it starts, so they need to hold only that long."""
+    """A stream copies the session's settings when it starts, so they need only hold that long."""
     before = {name: spark.conf.get(name, None) for name in settings}
     for name, value in settings.items():
         spark.conf.set(name, value)

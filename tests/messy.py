@@ -27,7 +27,9 @@ _ODD_AMOUNTS = [None, "0.00", "-0.004", "0.005", " 7 ", "+.5", "5.", "1.5E+3", "
 _UNREADABLE = ["", " ", "N/D", "NaN", "inf", "1,200", "1.2.3", "\t5", "٣", "1e17", "5d", "-"]
 
 
-def csv_bytes(rows: Sequence[Mapping], header: Sequence[str], separator: str = ",", **dialect) -> bytes:
+def csv_bytes(
+    rows: Sequence[Mapping], header: Sequence[str], separator: str = ",", **dialect
+) -> bytes:
     """Rows as a published file: upper-case header, and the year of a return as ``Año``."""
     text = io.StringIO()
     writer = csv.writer(text, delimiter=separator, **dialect)
@@ -93,6 +95,7 @@ class _Draw(random.Random):
     def line(self) -> dict:
         entity, place = self.entity_and_place()
         source = self.choice(list(rules.FUNDING_SOURCES))
+        reworded = [f"{source}  ", f" {source}", source.lower(), None]
         levels = [rules.NATIONAL_LEVEL, rules.REGIONAL_LEVEL, f"{rules.LOCAL_LEVEL} ", None]
         return {
             "sec_ejec": entity,
@@ -105,7 +108,7 @@ class _Draw(random.Random):
             "departamento_ejecutora_nombre": self.mostly([f"D{place}"[:3]], _ODD_NAMES),
             "provincia_ejecutora_nombre": self.mostly(["ALAMO", "PINO"], _ODD_NAMES),
             "distrito_ejecutora_nombre": self.mostly(["ROBLE"], _ODD_NAMES),
-            "rubro_nombre": self.mostly([source], [f"{source}  ", f" {source}", source.lower(), None]),
+            "rubro_nombre": self.mostly([source], reworded),
             "especifica": self.mostly(["1", "2"]),
             "especifica_nombre": self.choice(["TASA", 'A "B", C', "D\nE\r\nF", "G\\"]),
             **{name: self.amount(9_000) for name in REVENUE_AMOUNTS},
@@ -165,7 +168,8 @@ class _Draw(random.Random):
 
     def archive(self) -> bytes:
         def member() -> bytes:
-            rows = [{**self.answers(), "ano": self.mostly(["2022", "2020"], ["x"])} for _ in range(15)]
+            years = [self.mostly(["2022", "2020"], ["x"]) for _ in range(15)]
+            rows = [{**self.answers(), "ano": year} for year in years]
             return self.table(rows, ";")
 
         return zip_bytes({"notes.txt": b"note", "b/z.csv": member(), "a/y.CSV": member()})

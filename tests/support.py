@@ -91,11 +91,14 @@ def write_raw(folder: Path, **tables: Sequence[Mapping]) -> str:
     folder.mkdir(parents=True, exist_ok=True)
     for table, schema in RAW_SCHEMAS.items():
         rows = [{"line_no": number, **row} for number, row in enumerate(tables.get(table, ()), 1)]
-        pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(schema)), folder / f"{table}.parquet")
+        typed = pa.Table.from_pylist(rows, to_arrow_schema(schema))
+        pq.write_table(typed, folder / f"{table}.parquet")
     return str(folder)
 
 
-def line(collected: str | None, category: str = rules.OWN, place: str = "010101", **changes) -> dict:
+def line(
+    collected: str | None, category: str = rules.OWN, place: str = "010101", **changes
+) -> dict:
     """A municipal ledger line."""
     return {
         "sec_ejec": "300001",
@@ -115,7 +118,9 @@ def line(collected: str | None, category: str = rules.OWN, place: str = "010101"
     }
 
 
-def filing(billed: str | None = "0", collected: str | None = "0", entity: int = 1, **changes) -> dict:
+def filing(
+    billed: str | None = "0", collected: str | None = "0", entity: int = 1, **changes
+) -> dict:
     """An annual tax filing of an entity that has a place of its own."""
     return {
         "sec_ejec": f"3{entity:05d}",

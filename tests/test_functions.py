@@ -54,7 +54,8 @@ def test_cents_are_exact_up_to_the_largest_amount(spark):
 
 
 def test_undefined_ratios_are_null(spark):
-    assert results(spark, numbers.ratio(F.lit(5), "x"), [2, 0, None], "int") == {2: 2.5, 0: None, None: None}
+    cases = {2: 2.5, 0: None, None: None}
+    assert results(spark, numbers.ratio(F.lit(5), "x"), cases, "int") == cases
     cases = {"1.5": 1.5, "inf": None, "-inf": None, "NaN": None}
     assert results(spark, numbers.finite("x"), cases, "double") == cases
 
@@ -78,13 +79,14 @@ def test_the_first_matching_prefix_gives_the_macro_region(spark):
 
 
 def test_a_place_code_is_six_ascii_digits(spark):
-    cases = {"010101": False, **dict.fromkeys(["10101", "01010A", "010101\n", "٠١٠١٠١", None], True)}
+    cases = dict.fromkeys(["10101", "01010A", "010101\n", "٠١٠١٠١", None], True) | {"010101": False}
     assert results(spark, codes.has_wrong_format("x"), cases) == cases
 
 
 def test_only_trailing_spaces_are_ignored_in_a_funding_source(spark):
     name = "IMPUESTOS MUNICIPALES"
-    cases = {name: rules.OWN, f"{name}  ": rules.OWN, f" {name}": None, name.lower(): None, None: None}
+    cases = dict.fromkeys([name, f"{name}  "], rules.OWN)
+    cases |= dict.fromkeys([f" {name}", name.lower(), None])
     assert results(spark, codes.funding_category("x"), cases) == cases
 
 
@@ -95,4 +97,5 @@ def test_a_keyword_is_found_in_any_case(spark):
 
 def test_a_label_needs_a_name_but_no_qualifier(spark):
     rows = spark.sql("SELECT * FROM VALUES ('X', 'Y'), ('X', NULL), (NULL, 'Y') AS (a, b)")
-    assert [row[0] for row in rows.select(labels.qualified_name("a", "b")).collect()] == ["X (Y)", "X", None]
+    found = rows.select(labels.qualified_name("a", "b")).collect()
+    assert [row[0] for row in found] == ["X (Y)", "X", None]

@@ -13,7 +13,16 @@ from erario.plans.tables import GOLD, SILVER, Tables
 from erario.quality.keys import check_constraints
 from erario.sources.database import SETTINGS_PREFIX, Database
 from erario.sources.store import TableStore
-from tests.support import answers, assert_rows, assert_table, defined, filing, line, tuples, write_raw
+from tests.support import (
+    answers,
+    assert_rows,
+    assert_table,
+    defined,
+    filing,
+    line,
+    tuples,
+    write_raw,
+)
 
 
 class Stop(Exception):
@@ -164,7 +173,8 @@ def test_the_warehouse_is_typed_and_a_reload_duplicates_nothing(spark, flawed, s
     warehouse.setup_warehouse(spark, store.root, "reloaded")
     assert spark.table("reloaded.silver_revenue").count() == 0
     types = dict(tuples(spark.sql("DESCRIBE reloaded.silver_survey"), "col_name", "data_type"))
-    assert (types["ubigeo"], types["p23_7"], types["p19d_t"]) == ("varchar(6)", "varchar(100)", "int")
+    assert [types[n] for n in ("ubigeo", "p23_7", "ano")] == ["varchar(6)", "varchar(100)", "int"]
+    assert types["p19d_t"] == "int"
 
     warehouse.reload_warehouse(spark, store.root, "reloaded")
     counts = warehouse.load_silver_tables(spark, flawed, store.root, "reloaded")
@@ -172,7 +182,8 @@ def test_the_warehouse_is_typed_and_a_reload_duplicates_nothing(spark, flawed, s
     assert len(set(tuples(spark.table("reloaded.silver_revenue"), warehouse.LINE_ID))) == 3
     rejected = TableStore(spark, f"{store.root}/warehouse").read("silver_revenue_quarantine")
     assert_rows(
-        tuples(rejected, "rejected_for"), [("not_null:ubigeo",), ("width:provincia_ejecutora_nombre",)]
+        tuples(rejected, "rejected_for"),
+        [("not_null:ubigeo",), ("width:provincia_ejecutora_nombre",)],
     )
 
 
@@ -219,7 +230,8 @@ def test_every_dashboard_page_gets_its_extracts(spark, messy, tmp_path):
     extracts = {(page, r.__name__) for page, reports in dashboards.PAGES.items() for r in reports}
     assert set(tuples(figures, "page", "extract")) == extracts
     for _, name in extracts:
-        assert_table(TableStore(spark, str(tmp_path)).read(f"dashboard_{name}"), defined(name, messy))
+        stored = TableStore(spark, str(tmp_path)).read(f"dashboard_{name}")
+        assert_table(stored, defined(name, messy))
     trend = figures.where("extract = 'aggregate_compliance' AND figure = 'compliance'")
     assert_rows(
         tuples(trend.selectExpr("int(label)", "value")),

@@ -29,7 +29,8 @@ def fitted(inputs: pd.DataFrame, outcome: pd.Series) -> pd.Series:
 
 
 def area(labels: pd.Series, scores: pd.Series) -> float:
-    return (np.sign(np.subtract.outer(*(scores[s].to_numpy() for s in (labels, ~labels)))) + 1).mean() / 2
+    leads = np.subtract.outer(scores[labels].to_numpy(), scores[~labels].to_numpy())
+    return (np.sign(leads).mean() + 1) / 2
 
 
 def within_rank_error(estimate: float, values: pd.Series, quantile: float, error: float) -> bool:
@@ -89,12 +90,13 @@ def test_constant_and_collinear_inputs_explain_nothing_more(spark):
     columns = ", ".join(f"{name} double" for name in (*regression.STRUCTURE_TERMS, COMPLIANCE))
     records = [
         (name, 0.1, 0.7, x, 2 * x, 1.0, y)
-        for name, x, y in [("A", 0, 0.0), ("A", 1, 1.0), ("A", 2, 0.0), ("B", 0, 1.0), ("B", 2, 1.0)]
+        for name, x, y in zip("AAABB", [0, 1, 2, 0, 2], [0.0, 1.0, 0.0, 1.0, 1.0])
     ]
     cases = literal_table(spark, records, f"clasificacion string, {columns}")
     scores = regression.score_models(cases, regression.fit_models(cases))
     assert_rows(
-        tuples(scores, "model", "r_squared"), [("structure", 0.0), ("class", 4 / 9), ("both", 4 / 9)]
+        tuples(scores, "model", "r_squared"),
+        [("structure", 0.0), ("class", 4 / 9), ("both", 4 / 9)],
     )
 
 
@@ -103,7 +105,7 @@ def test_the_prediction_beats_repeating_last_year(spark, tmp_path):
     scores = missing_collection.predict_missing_collection(spark, raw, str(tmp_path)).toPandas()
     facts = defined("tax_states", raw).to_pandas()
     cases = facts[(facts.ano == 2025) & (facts.due > 0)]
-    assert dict(zip(scores.ubigeo, scores.label)) == dict(zip(cases.ubigeo, cases.state == "uncollected"))
+    assert_rows(zip(scores.ubigeo, scores.label), zip(cases.ubigeo, cases.state == "uncollected"))
     assert scores.probability.between(0, 1).all()
 
     repeats = scores.ubigeo.isin(facts.ubigeo[(facts.ano == 2024) & (facts.state == "uncollected")])
@@ -124,8 +126,9 @@ def test_collections_of_the_predicted_year_never_influence_a_score(spark, messy,
     for row in tables["revenue_lines"]:
         if row["ano_doc"] == 2025:
             row["monto_recaudado"] = "1"
+    predict = missing_collection.predict_missing_collection
     original, altered = (
-        sorted(tuples(missing_collection.predict_missing_collection(spark, raw), "ubigeo", "probability"))
+        sorted(tuples(predict(spark, raw), "ubigeo", "probability"))
         for raw in (messy, write_raw(tmp_path, **tables))
     )
     assert original and original == altered
@@ -170,9 +173,10 @@ def test_identical_places_form_one_cluster(spark, empty, tmp_path):
 
 def test_approximate_benchmarks_stay_within_their_rank_error(spark, folders):
     raw, folder = folders
-    groups = dict(list(defined("credible_compliance", raw).to_pandas().groupby(["clasificacion", "ano"])))
+    rows = defined("credible_compliance", raw).to_pandas()
+    groups = dict(list(rows.groupby(["clasificacion", "ano"])))
     found = tuples(approx_peer_percentiles(spark, folder))
-    assert {(name, year): n for name, year, n, *_ in found} == {k: len(v) for k, v in groups.items()}
+    assert {row[:2]: row[2] for row in found} == {key: len(group) for key, group in groups.items()}
     for name, year, _, *estimates in found:
         for estimate, quantile in zip(estimates, (0.5, 0.75, 0.9)):
             assert within_rank_error(estimate, groups[name, year].compliance, quantile, 0.01)
@@ -181,9 +185,9 @@ def test_approximate_benchmarks_stay_within_their_rank_error(spark, folders):
 def test_the_ledger_profile_stays_within_its_errors(spark, folders):
     raw, folder = folders
     lines = defined("silver_revenue", raw).to_pandas().dropna(subset="monto_recaudado")
-    groups = dict(list(lines.fillna({"rubro_nombre": "(none)"}).groupby(["rubro_nombre", "ano_doc"])))
+    groups = dict(list(lines.groupby([lines.rubro_nombre.fillna("(none)"), "ano_doc"])))
     found = tuples(approx_revenue_profile(spark, folder))
-    assert {(name, year): n for name, year, n, *_ in found} == {k: len(v) for k, v in groups.items()}
+    assert {row[:2]: row[2] for row in found} == {key: len(group) for key, group in groups.items()}
     for name, year, _, places, p50, p99 in found:
         group = groups[name, year]
         assert places == pytest.approx(group.ubigeo.nunique(), rel=0.05, abs=2)

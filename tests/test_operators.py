@@ -1,6 +1,7 @@
 """The general operators against brute force, including the paths that only large data takes."""
 
 import random
+from collections import Counter
 from decimal import Decimal
 
 import numpy as np
@@ -11,7 +12,13 @@ from erario.operators import panel
 from erario.operators.comparison import stratified_gap
 from erario.operators.components import connected_components
 from erario.operators.constraints import ConstraintError, Constraints, enforce, screen
-from erario.operators.joins import BROADCAST_LIMIT_SETTING, asof_forward_join, broadcast_if_small
+from erario.operators.joins import (
+    BROADCAST_LIMIT_SETTING,
+    HOT_KEY_SETTING,
+    asof_forward_join,
+    broadcast_if_small,
+    skewed_lookup,
+)
 from erario.operators.quantiles import exact_quantiles
 from erario.operators.ranking import with_dense_ids
 from erario.operators.reshape import literal_table
@@ -59,7 +66,8 @@ def test_components_of_chains_hubs_and_random_links(spark):
         *((draw.randrange(4000, 4300), draw.randrange(4000, 4300)) for _ in range(200)),
         (5000, 5000),
     ]
-    found = connected_components(literal_table(spark, [*links, (7, None)], "a int, b int"), "a", "b")
+    rows = literal_table(spark, [*links, (7, None)], "a int, b int")
+    found = connected_components(rows, "a", "b")
     assert_rows(tuples(found), components_by_flooding(links))
 
 
@@ -95,6 +103,20 @@ def test_a_lookup_is_broadcast_only_below_the_limit(spark, configure):
     assert "Broadcast" not in physical_plan(rows.join(broadcast_if_small(table), "id"))
 
 
+def test_hot_keys_are_spread_when_the_lookup_cannot_be_broadcast(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.enabled", False)
+    configure(BROADCAST_LIMIT_SETTING, 1000)
+    configure(HOT_KEY_SETTING, 50)
+    keys = "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id % 900 END AS k"
+    rows = spark.range(9000, numPartitions=60).selectExpr("id", keys)
+    table = spark.range(600).selectExpr("id AS k", "-id AS v")
+    joined = skewed_lookup(rows, table, ["k"])
+    assert_rows(tuples(joined), tuples(rows.join(table, "k", "left"), "id", "k", "v"))
+    per_task = Counter(tuples(joined.select(F.spark_partition_id())))
+    assert max(per_task.values()) < 9000 / 5
+
+
 def test_screening_names_every_broken_rule(spark):
     records = [(1, "a", "ññ"), (2, "a", "too long"), (3, None, None), (4, None, "b")]
     rows = literal_table(spark, records, "line int, k string, text string")

@@ -1,5 +1,6 @@
 """Files written from known rows are read back exactly. All damaged content is made up."""
 
+import gzip
 import os
 import random
 
@@ -16,7 +17,7 @@ from erario.sources.store import TableStore
 from tests.messy import csv_bytes, landed, messy_tables, zip_bytes
 from tests.support import RAW_SCHEMAS, assert_rows, assert_table, defined, tuples, write_raw
 
-AWKWARD = ["plain", " padded ", "a,b", 'say "x"', '"', "ñ\\", "a\nb", "a\n\nb\nc", "end\n", "\n", None]
+AWKWARD = ["plain", " pad ", "a,b", 'say "x"', '"', "ñ\\", "a\nb", "a\n\nb\nc", "end\n", "\n", None]
 NUMBERED = StructType().add("line_no", "long").add("a", "string").add("b", "string")
 
 
@@ -33,7 +34,7 @@ def without_blanks(rows: list[dict]) -> list[dict]:
 
 @pytest.mark.parametrize("max_unsplit_bytes", [0, 10**9])
 @pytest.mark.parametrize("newline", ["\n", "\r\n"])
-def test_csv_files_keep_their_text_and_order(spark, tmp_path, configure, newline, max_unsplit_bytes):
+def test_csv_files_keep_text_and_order(spark, tmp_path, configure, newline, max_unsplit_bytes):
     configure("spark.sql.files.maxPartitionBytes", 700)
     draw = random.Random(2)
     rows = [{"a": draw.choice(AWKWARD), "b": f"{draw.choice(AWKWARD)}{n}"} for n in range(600)]
@@ -47,6 +48,15 @@ def test_csv_files_keep_their_text_and_order(spark, tmp_path, configure, newline
     assert [row[1:] for row in sorted(tuples(found))] == expected
 
 
+def test_each_header_is_skipped_when_one_task_stitches_several_files(spark, tmp_path, configure):
+    configure("spark.sql.files.minPartitionNum", 1)
+    put(tmp_path / "1.csv", b'A,B\n"x\ny",1\n')
+    put(tmp_path / "2.csv.gz", gzip.compress(b'A,B\n"z\n",2\n'))
+    put(tmp_path / "3.csv.bak", b"A,B\nold,3\n")
+    found = read_csv_files(spark, str(tmp_path), NUMBERED, max_unsplit_bytes=0)
+    assert [row[1:] for row in sorted(tuples(found))] == [("x\ny", "1"), ("z\n", "2")]
+
+
 def test_a_stray_quote_never_swallows_other_lines(spark, tmp_path):
     put(tmp_path / "ok" / "a.csv", b'A,B\n5" pipe,1\nx,2\n6" pipe,3\n')
     assert read_csv_files(spark, str(tmp_path / "ok"), NUMBERED, max_unsplit_bytes=0).count() == 3
@@ -69,8 +79,8 @@ def test_published_files_give_the_same_tables_as_parquet(spark, tmp_path):
 
 
 def test_the_survey_is_read_straight_from_its_archives(spark, tmp_path):
-    first = csv_bytes([{"ano": 2022, "ubigeo": "010101", "p23_1": "1"}], ["ano", "ubigeo", "p23_1"], ";")
-    second = csv_bytes([{"ano": 2023, "p19d_t": "3.0", "p23_9_2": "x"}], ["p23_9_2", "p19d_t", "ano"], ";")
+    first = "﻿Año;Ubigeo;P23_1\r\n2022;010101;1\r\n".encode()
+    second = "﻿P23_9_2;P19D_T;Año\r\nx;3.0;2023\r\n".encode()
     put(tmp_path / "survey_returns" / "2022.zip", zip_bytes({"a/b.csv": first, "c.pdf": b"%"}))
     put(tmp_path / "survey_returns" / "2023.zip", zip_bytes({"d.csv": second}))
     survey = Tables(spark, str(tmp_path)).silver_survey.orderBy("line_no")
@@ -102,7 +112,8 @@ def test_bad_records_in_a_landing_folder_are_quarantined_and_counted(spark, tmp_
         "header.csv": b"SEC_EJEC,ANO_DOC\n",
         "latin1.csv": b"SEC_EJEC\n\xf1\n",
     }
-    paths = [put(tmp_path / "raw" / "revenue_files" / name, data) for name, data in contents.items()]
+    landing = tmp_path / "raw" / "revenue_files"
+    paths = [put(landing / name, content) for name, content in contents.items()]
     for arrival, path in enumerate(paths):
         os.utime(path, (arrival, arrival))
 

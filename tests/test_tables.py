@@ -167,7 +167,8 @@ def test_structure_keeps_every_surveyed_place(tables):
 
 
 def test_a_second_spelling_of_a_province_does_not_double_its_money(tables):
-    lines = [line("1"), line("2"), line("4", provincia_ejecutora_nombre="A"), line("8", place="070201")]
+    lines = [line("1"), line("2"), line("4", provincia_ejecutora_nombre="A")]
+    lines.append(line("8", place="070201"))
     built = tables(revenue_lines=lines)
     assert tuples(built.dim_geography) == [("0101", "D01", "P0101", "Oriente")]
     assert tuples(built.territorial_distribution, "monto_recaudado") == [(7,)]
