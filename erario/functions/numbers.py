@@ -14,6 +14,10 @@ MONEY_TOTAL = "decimal(38,2)"
 # Exponents stop at four digits: rescaling 1e-99999999 to cents would stall a task for minutes.
 _NUMBER = r"^ *+[+-]?+[0-9.]++(?:[eE][+-]?0*[0-9]{1,4})?+ *+\z"
 
+# A number whose digits show that it is whole, and one that has to be evaluated to tell.
+_WHOLE = r"^ *+[+-]?+[0-9]++(?:\.0*+)?+ *+\z"
+_SCALED = r"^ *+[+-]?+(?:\.0++|[0-9.]++[eE][+-]?0*[0-9]{1,2}) *+\z"
+
 
 def as_column(value: Column | str) -> Column:
     """``value`` itself, or the column that it names."""
@@ -48,12 +52,12 @@ def round_to_money(value: Column) -> Column:
 
 def whole_number(name: str, dtype: str = "int") -> Column:
     """A text column as an integer, so ``3.0`` is 3; null if it is not whole or does not fit."""
-    exact = f"try_cast(`{name}` AS decimal(38,19))"
+    scaled = f"try_cast(`{name}` AS double)"
     return F.expr(
-        rf"""CASE WHEN `{name}` RLIKE r'^[0-9]{{1,9}}\z' THEN cast(`{name}` AS {dtype})
-                  WHEN `{name}` RLIKE r'{_NUMBER}' AND {exact} % 1 = 0
-                       AND try_cast(`{name}` AS double) % 1 = 0
-                  THEN try_cast({exact} AS {dtype}) END"""
+        f"""CASE WHEN `{name}` RLIKE r'{_WHOLE}'
+                 THEN try_cast(substring_index(`{name}`, '.', 1) AS {dtype})
+                 WHEN `{name}` RLIKE r'{_SCALED}' AND {scaled} % 1 = 0
+                 THEN try_cast({scaled} AS {dtype}) END"""
     )
 
 

@@ -23,7 +23,7 @@ def dim_geography(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 
 def build_dim_geography(tables: Tables) -> DataFrame:
-    """Also stores the provinces without a macro-region or with several spellings."""
+    """Store ``dim_geography``, and the provinces with no macro-region or several spellings."""
     provinces = materialize(dimensions.provinces_seen(tables.ledger))
     conflicts = rejected_rows(dimensions.screen_provinces(provinces))
     with Build(tables.store, "dim_geography") as build:
@@ -40,7 +40,7 @@ def dim_funding_source(
 
 
 def build_dim_funding_source(tables: Tables) -> DataFrame:
-    """Stores the rules alone."""
+    """Store ``dim_funding_source``, which holds the rules alone."""
     with Build(tables.store, "dim_funding_source") as build:
         return build.write(dimensions.funding_sources(tables.spark).coalesce(1))
 
@@ -51,7 +51,7 @@ def fiscal_autonomy(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def build_fiscal_autonomy(tables: Tables) -> DataFrame:
-    """Also stores how many local lines were left out for a null place or an unknown source."""
+    """Store ``fiscal_autonomy``, and the local lines left out for their place or source."""
     ledger = tables.keep("ledger").ledger
     with Build(tables.store, "fiscal_autonomy") as build:
         build.report("fiscal_autonomy_left_out", lambda: autonomy.left_out_of_autonomy(ledger))
@@ -66,7 +66,7 @@ def territorial_distribution(
 
 
 def build_territorial_distribution(tables: Tables) -> DataFrame:
-    """Also stores how many lines were left out for a null level or an unknown place."""
+    """Store ``territorial_distribution``, and the lines left out for their level or place."""
     ledger, geography = tables.keep("ledger").ledger, tables.dim_geography
     left_out = distribution.left_out_of_territory(ledger, geography)
     with Build(tables.store, "territorial_distribution") as build:
@@ -82,7 +82,7 @@ def government_level_distribution(
 
 
 def build_government_level_distribution(tables: Tables) -> DataFrame:
-    """Also stores the lines read for each level that was found, a null level included."""
+    """Store ``government_level_distribution``, and the lines read for each level found."""
     totals = materialize(distribution.raw_totals_by_level(tables.raw.revenue_lines()))
     with Build(tables.store, "government_level_distribution") as build:
         build.report("government_levels_found", lambda: totals.drop(*distribution.LEVEL_AMOUNTS))
@@ -95,7 +95,10 @@ def tax_compliance(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def build_tax_compliance(tables: Tables) -> DataFrame:
-    """Quarantines entities without a place of their own, and counts rows in unknown provinces."""
+    """Store ``tax_compliance``, its rows in unknown provinces, and the entities that lack a place.
+
+    An entity lacks one if its code is null or an entity with a smaller number also uses it.
+    """
     tables.keep("silver_property_tax")
 
     def displaced() -> DataFrame:
@@ -121,7 +124,7 @@ def revenue_potential(
 
 
 def build_revenue_potential(tables: Tables) -> DataFrame:
-    """Stores one row for each row of ``tax_compliance``."""
+    """Store ``revenue_potential``, with one row for each row of ``tax_compliance``."""
     with Build(tables.store, "revenue_potential") as build:
         return build.write(estimate_potential(tables.keep("tax_compliance").tax_compliance))
 
@@ -134,7 +137,7 @@ def municipal_structure(
 
 
 def build_municipal_structure(tables: Tables) -> DataFrame:
-    """Quarantines the returns without a place, and all but the first for a place and year."""
+    """Store ``municipal_structure``, and the returns that have no place or repeat one."""
 
     def surplus() -> DataFrame:
         answers = structure.structure_answers(tables.silver_survey)

@@ -45,7 +45,5 @@ def _ingest(store: TableStore, table: str, files: DataFrame, records: DataFrame)
         F.max("file_name").alias("file_name"),
         *(F.count_if(F.col("side") == side).alias(side) for side in sides),
     )
-    store.overwrite(f"{table}_per_file", per_file)
-    store.publish(quarantine)
-    store.publish(accepted)
+    store.publish(store.stage(f"{table}_per_file", per_file), quarantine, accepted)
     return rows

@@ -70,12 +70,10 @@ def merge_revenue_reissues(
     raw, store = RawFolder(spark, data_dir), TableStore(spark, output_dir)
     records = _with_key(parse_revenue_extracts(raw.revenue_files()), *ENTITY_MONTH)
     reissued = _set_aside_rejects(store, "ledger_reissues", records)
-    versions = store.stage_screened(
-        MERGED_LEDGER, replace_months(raw.revenue_lines(), reissued), ["ano_doc"]
-    )
-    for version in reversed(versions):
-        store.publish(version)
-    return compare_months(*map(store.rows, versions))
+    lines = replace_months(raw.revenue_lines(), reissued)
+    merged, replaced = store.stage_screened(MERGED_LEDGER, lines, ["ano_doc"])
+    store.publish(replaced, merged)
+    return compare_months(store.rows(merged), store.rows(replaced))
 
 
 def replace_months(ledger: DataFrame, reissued: DataFrame) -> DataFrame:

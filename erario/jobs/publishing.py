@@ -1,7 +1,8 @@
 """The steps that all table builds share: write aside, check, report, and only then publish."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from concurrent.futures import Future
+from dataclasses import replace
 from functools import partial
 from types import TracebackType
 
@@ -57,18 +58,14 @@ class Build:
     def __exit__(self, kind: type | None, error: object, traceback: TracebackType | None) -> None:
         with self._background:
             if kind is None:
-                self._publish(self._checked_counts())
+                self._check_and_publish()
 
-    def _checked_counts(self) -> dict[str, int]:
-        rows = self._store.rows(self._staged[0])
-        written = enforce(rows, stored_constraints(self._table, rows.columns), self._table)
-        return {**self.counts, "rows_written": written}
-
-    def _publish(self, counts: Mapping[str, int]) -> None:
+    def _check_and_publish(self) -> None:
         table, *quarantine = self._staged
-        for side_table in (*quarantine, *(report.result() for report in self._reports)):
-            self._store.publish(side_table)
-        self._store.publish(table, counts)
+        rows = self._store.rows(table)
+        written = enforce(rows, stored_constraints(self._table, rows.columns), self._table)
+        counted = replace(table, counts={**self.counts, "rows_written": written})
+        self._store.publish(*(report.result() for report in self._reports), *quarantine, counted)
 
 
 def build_missing(tables: Tables, *names: str) -> TableStore:

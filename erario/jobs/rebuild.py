@@ -6,53 +6,58 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from erario.functions.aggregates import total
-from erario.functions.numbers import MONEY_TOTAL
 from erario.jobs import gold, silver
 from erario.operators.reshape import union_labelled
-from erario.plans.constraints import CONTROL_COLUMNS
+from erario.plans.constraints import control_figures
 from erario.plans.tables import GOLD, SILVER, Tables
 from erario.session import run_together
+from erario.sources import files
 from erario.sources.store import TableStore
 
+# The tables of a stage are built side by side, from those of the stages before it.
+STAGES = (
+    (
+        silver.build_silver_revenue,
+        silver.build_silver_property_tax,
+        silver.build_silver_survey,
+        gold.build_dim_funding_source,
+        gold.build_government_level_distribution,
+    ),
+    (gold.build_dim_geography, gold.build_fiscal_autonomy),
+    (gold.build_territorial_distribution, gold.build_tax_compliance),
+    (gold.build_revenue_potential, gold.build_municipal_structure),
+)
+
 
 def rebuild_all_layers(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_id: str | None = None
 ) -> DataFrame:
     """Rebuild the three cleaned and eight analytical tables, with all their reports.
 
     Every table is replaced in a single step after its checks pass, so a run that was stopped
-    leaves only whole tables and is simply started again. Returns each table's rows and control
-    total as read back from the store.
+    leaves only whole tables and is simply started again. With the same ``run_id`` it then skips
+    the tables that it had finished. Returns each table's rows and control total as read back.
     """
     tables = Tables.building(spark, data_dir, output_dir).keep("ledger")
-    cleaning = (silver.silver_revenue, silver.silver_property_tax, silver.silver_survey)
-
-    def builds(*functions: Callable[[Tables], DataFrame]) -> list[Callable[[], DataFrame]]:
-        return [partial(function, tables) for function in functions]
-
-    # The tables of a stage are built side by side, from those of the stages before it.
-    stages = (
-        [partial(job, spark, data_dir, tables.store.root) for job in cleaning]
-        + builds(gold.build_dim_funding_source, gold.build_government_level_distribution),
-        builds(gold.build_dim_geography, gold.build_fiscal_autonomy),
-        builds(gold.build_territorial_distribution, gold.build_tax_compliance),
-        builds(gold.build_revenue_potential, gold.build_municipal_structure),
-    )
-    for stage in stages:
-        run_together(spark, stage)
+
+    def run(build: Callable[[Tables], DataFrame]) -> None:
+        finished = f"{tables.store.root}/runs/{run_id}/{build.__name__}"
+        if not run_id:
+            build(tables)
+        elif not files.exists(spark, finished):
+            build(tables)
+            files.create_text(spark, finished, "")
+
+    for stage in STAGES:
+        run_together(spark, [partial(run, build) for build in stage])
     return control_totals(tables.store)
 
 
 def control_totals(store: TableStore) -> DataFrame:
     """Per stored table: its layer, its rows, and the sum of its control column if it has one."""
-
-    def summary(name: str) -> DataFrame:
-        column = CONTROL_COLUMNS.get(name)
-        return store.read(name).agg(
-            F.lit("silver" if name in SILVER else "gold").alias("layer"),
-            F.count("*").alias("n_rows"),
-            (total(column) if column else F.lit(None).cast(MONEY_TOTAL)).alias("control_total"),
-        )
-
-    return union_labelled({name: summary(name) for name in (*SILVER, *GOLD)}, "table_name")
+    layers = dict.fromkeys(SILVER, "silver") | dict.fromkeys(GOLD, "gold")
+    summaries = {
+        name: store.read(name).agg(F.lit(layer).alias("layer"), *control_figures(name))
+        for name, layer in layers.items()
+    }
+    return union_labelled(summaries, "table_name")

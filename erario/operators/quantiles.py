@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from erario.operators.joins import broadcast_if_small, lookup
+from erario.operators.joins import skewed_lookup
 from erario.operators.reshape import with_totals
 from erario.scratch import materialize
 
@@ -47,7 +47,7 @@ def exact_quantiles(
     bracketed = rows.withColumns(dict.fromkeys(quantiles, everything))
     while undecided > max_values:
         brackets = _narrow_brackets(bracketed, by, number, quantiles)
-        bracketed = lookup(rows, broadcast_if_small(brackets), by)
+        bracketed = skewed_lookup(rows, brackets, by)
         undecided //= _SHRINK_PER_PASS
 
     return bracketed.groupBy(*by).agg(

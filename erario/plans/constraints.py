@@ -2,6 +2,9 @@
 
 from collections.abc import Iterable
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from erario.columns import (
     BILLED,
     ENTITY_YEAR,
@@ -13,6 +16,8 @@ from erario.columns import (
     TERRITORY,
     instrument_columns,
 )
+from erario.functions.aggregates import total
+from erario.functions.numbers import MONEY_TOTAL
 from erario.operators.constraints import Constraints
 
 _KEYS = {
@@ -71,6 +76,13 @@ _SURVEY_WIDTHS = {
 _INSTRUMENT_WIDTH = 100
 
 
+def control_figures(table: str) -> list[Column]:
+    """Aggregates: a table's ``n_rows`` and ``control_total``, null without a control column."""
+    column = CONTROL_COLUMNS.get(table)
+    control_total = total(column) if column else F.lit(None).cast(MONEY_TOTAL)
+    return [F.count("*").alias("n_rows"), control_total.alias("control_total")]
+
+
 def stored_constraints(table: str, columns: Iterable[str]) -> Constraints:
     """What must hold before a table is published: a unique key, and no null key, flag or sum."""
     key = _KEYS[table]

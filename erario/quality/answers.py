@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from erario import rules
 from erario.columns import INSTRUMENT_QUESTIONS, STAFF_BREAKDOWNS
-from erario.functions.aggregates import row_sum
+from erario.functions.aggregates import row_sum, total_if
 from erario.functions.labels import or_none
+from erario.operators.dedup import count_copies
 from erario.operators.reshape import fan_out
 from erario.plans.tables import Tables
 from erario.sources import landed, schemas
@@ -25,12 +26,17 @@ def audit_survey_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     answer, about_cadastre = F.trim("written"), F.col("question") == "p17_8"
     yes = answer == F.when(about_cadastre, rules.CADASTRE_YES).otherwise(rules.YES)
     no = answer == F.when(about_cadastre, rules.CADASTRE_NO).otherwise(rules.NO)
-    return answers.groupBy("ano", "tipomuni", "question").agg(
-        F.count_if(yes).alias("n_yes"),
-        F.count_if(no).alias("n_no"),
-        F.count_if(answer.isNull() | (answer == "")).alias("n_blank"),
-        F.count_if(~yes & ~no & (answer != "")).alias("n_other"),
-        F.count_if((yes | no) & (answer != F.col("written"))).alias("n_padded"),
+    kinds = {
+        "n_yes": yes,
+        "n_no": no,
+        "n_blank": answer.isNull() | (answer == ""),
+        "n_other": ~yes & ~no & (answer != ""),
+        "n_padded": (yes | no) & (answer != F.col("written")),
+    }
+    return (
+        count_copies(answers)
+        .groupBy("ano", "tipomuni", "question")
+        .agg(*(total_if(kind, "copies", "bigint").alias(name) for name, kind in kinds.items()))
     )
 
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erario import rules
@@ -109,7 +109,7 @@ def threshold_sweep(
     billing = Tables(spark, data_dir).tax_compliance.select("ubigeo", BILLED)
     scored = billing.where(F.col(BILLED) > 0).withColumn("median", own_median_billing())
 
-    def above(threshold: int):
+    def above(threshold: int) -> Column:
         marked = F.col(BILLED) > F.col("median") * threshold
         multiple = F.when(marked, ratio(BILLED, "median"))
         return F.struct(

@@ -120,6 +120,25 @@ def zero_billing_persistence(spark: SparkSession, data_dir: str) -> DataFrame:
     ).where("n_zero_years > 0")
 
 
+def over_collection_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain per year why municipalities collected more property tax than they billed.
+
+    Enforcing old debts is a legitimate cause, while a missing or token billing is a data error.
+    """
+    cause = (
+        F.when(F.col(BILLED) <= 0, "not_billed")
+        .when(F.col("flag_emision_sospechosa"), "token_billing")
+        .when(F.col("mon_recaudactual_ordin") <= F.col(BILLED), "enforced_collection")
+        .otherwise("ordinary_collection")
+    )
+    over = Tables(spark, data_dir).tax_compliance.where(F.col(COLLECTED) > F.col(BILLED))
+    return over.groupBy("ano", cause.alias("cause")).agg(
+        F.count("*").alias("n"),
+        F.count_if("flag_cumplimiento_atipico").alias("n_flagged"),
+        (total(COLLECTED) - total(BILLED)).alias("excess"),
+    )
+
+
 def class_region_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how concentrated each municipal class is by macro-region.
 

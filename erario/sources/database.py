@@ -44,16 +44,16 @@ class Database:
             required = {*constraints.key, *constraints.not_null}
             widths = {name: width for name, width in widths.items() if name in required}
         types = ", ".join(f"`{name}` varchar({width})" for name, width in widths.items())
-        self._write(like.limit(0), table, "ignore", createTableColumnTypes=types)
+        options = {"createTableColumnTypes": types} if types else {}
+        self._write(like.limit(0), table, "ignore", **options)
 
     def replace_rows(self, table: str, rows: DataFrame) -> None:
         """Empty a table, keeping its definition, and insert ``rows`` in batches."""
         self._write(rows, table, "overwrite", truncate="true")
 
-    def read(self, table: str, split_on: str, low: int, high: int) -> DataFrame:
-        """A whole table, read in parallel in ranges of an integer column of about that extent."""
-        ranges = {"partitionColumn": split_on, "lowerBound": low, "upperBound": high + 1}
-        return self.spark.read.load(format="jdbc", **self.options, **ranges, dbtable=table)
+    def read(self, table: str, **options: object) -> DataFrame:
+        """A whole table. ``options`` are more of Spark's, such as those that split the read."""
+        return self.spark.read.load(format="jdbc", **self.options, **options, dbtable=table)
 
     def _write(self, rows: DataFrame, table: str, mode: str, **options: str) -> None:
         rows.write.save(format="jdbc", mode=mode, **self.options, **options, dbtable=table)

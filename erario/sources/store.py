@@ -18,6 +18,7 @@ from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from erario.operators.constraints import REJECTED_FOR, accepted_rows
@@ -35,17 +36,17 @@ MAX_UPSERT_PARTS = 16
 class Version:
     """One state of a table: the folders under ``<root>/<home>/parts`` that hold its rows.
 
+    A table and its quarantine share their folders, and each is one ``verdict`` partition of them.
     With a ``key``, a row in a later part replaces the one with the same key in earlier parts.
-    ``batch`` is the streaming batch that made the version, and ``counts`` are the figures that
-    its job reported.
+    ``counts`` are the figures that the version's job reported.
     """
 
     table: str
     home: str
     parts: Sequence[str]
     schema: Mapping
+    verdict: str | None = None
     key: Sequence[str] = ()
-    batch: int | None = None
     counts: Mapping[str, int] = field(default_factory=dict)
 
     def without(self, column: str) -> "Version":
@@ -85,16 +86,22 @@ class TableStore:
 
     def rows(self, version: Version) -> DataFrame:
         """The rows of a version, published or only staged."""
-        schema = StructType.fromJson(version.schema)
-        reader = self.spark.read.schema(StructType(list(schema)).add("part", "string"))
-        rows = reader.option("basePath", self._parts(version.home)).parquet(*self.folders(version))
+        schema, base = StructType.fromJson(version.schema), self._parts(version.home)
+        on_disk = StructType(list(schema)).add("part", "string").add("verdict", "string")
+        reader = self.spark.read.schema(on_disk).option("basePath", base)
+        rows = reader.parquet(*(f"{base}/{part}" for part in version.parts))
+        if version.verdict:
+            rows = rows.where(F.col("verdict") == version.verdict)
         if version.key and len(version.parts) > 1:
             rows = last_per_key(rows, version.key, "part")
         return rows.selectExpr(*(f"`{name}`" for name in schema.names))
 
-    def folders(self, version: Version) -> list[str]:
-        """The Parquet folders of a version."""
-        return [f"{self._parts(version.home)}/{part}" for part in version.parts]
+    def folder(self, version: Version) -> str:
+        """The one folder that holds a screened version, for other readers of Parquet."""
+        (part,) = version.parts
+        folder = f"{self._parts(version.home)}/{part}/verdict={version.verdict}"
+        files.create_folder(self.spark, folder)
+        return folder
 
     def stage(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> Version:
         """Write rows where no reader of the table sees them until they are published."""
@@ -109,23 +116,16 @@ class TableStore:
 
         Columns whose name starts with ``rejected_`` appear in the quarantine only.
         """
-        verdict = F.when(F.col(REJECTED_FOR).isNull(), "accepted").otherwise("rejected")
-        both = self.stage(table, rows.withColumn("verdict", verdict), ["verdict", *partition_by])
+        both = self.stage(table, _with_verdict(rows), ["verdict", *partition_by])
+        return _both_sides(table, both.parts, rows)
 
-        def side(name: str, verdict: str, schema: StructType) -> Version:
-            part = f"{both.parts[0]}/verdict={verdict}"
-            files.create_folder(self.spark, f"{self._parts(table)}/{part}")
-            return Version(name, table, [part], schema.jsonValue())
-
-        good = accepted_rows(rows).schema
-        return side(table, "accepted", good), side(quarantine_of(table), "rejected", rows.schema)
-
-    def publish(self, version: Version, counts: Mapping[str, int] | None = None) -> None:
-        """Make a staged version the contents of its table."""
-        commit = json.dumps(asdict(replace(version, counts=dict(counts or {}))))
-        number = self._last_commit(version.table) + 1
-        files.create_text(self.spark, self._commit_file(version.table, number), commit)
-        log.info("Published %s, version %d %s", version.table, number, counts or "")
+    def publish(self, *versions: Version) -> None:
+        """Make staged versions the contents of their tables, one after the other."""
+        for version in versions:
+            number = self._last_commit(version.table) + 1
+            commit = self._commit_file(version.table, number)
+            files.create_text(self.spark, commit, json.dumps(asdict(version)))
+            log.info("Published %s, version %d %s", version.table, number, version.counts or "")
 
     def overwrite(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace a table, even by rows derived from it, and return the rows as stored."""
@@ -133,34 +133,31 @@ class TableStore:
         self.publish(version)
         return self.rows(version)
 
-    def append(self, version: Version, batch: int) -> None:
-        """Add a staged streaming batch to its table, unless that batch was the last one added."""
-        current = self.current(version.table)
-        if current is None:
-            self.publish(replace(version, batch=batch))
-        elif current.batch != batch:
-            self.publish(replace(version, parts=[*current.parts, *version.parts], batch=batch))
-
-    def upsert(
-        self, table: str, rows: DataFrame, key: Sequence[str], partition_by: Sequence[str] = ()
-    ) -> None:
-        """Insert or replace rows by key, writing only those rows. Repeating it changes nothing."""
-        current = self.current(table)
-        change = self.stage(table, rows, partition_by)
-        parts = [*(current.parts if current else ()), *change.parts]
-        version = replace(change, parts=parts, key=key)
-        if len(parts) > MAX_UPSERT_PARTS:
-            version = self.stage(table, self.rows(version), partition_by)
+    def upsert(self, table: str, rows: DataFrame, key: Sequence[str]) -> None:
+        """Insert or replace rows by key, writing only those rows. Repeating it changes nothing.
+
+        A table that was not made by upserts is started afresh.
+        """
+        current, change = self.current(table), self.stage(table, rows)
+        earlier = current.parts if current and current.key else ()
+        version = replace(change, parts=[*earlier, *change.parts], key=key)
+        if len(version.parts) > MAX_UPSERT_PARTS:
+            version = replace(self.stage(table, self.rows(version)), key=key)
         self.publish(version)
 
+    def sink(self, table: str, rows: DataFrame, partition_by: Sequence[str]) -> DataStreamWriter:
+        """Point a table and its quarantine at Spark's file sink for a screened stream."""
+        folder = f"{self._parts(table)}/part=stream"
+        files.create_folder(self.spark, folder)
+        self.publish(*_both_sides(table, ["part=stream"], rows))
+        writer = _with_verdict(rows).writeStream.partitionBy("verdict", *partition_by)
+        return writer.format("parquet").option("path", folder)
+
     def superseded(self) -> list[str]:
         """The data folders that no current table uses, for a retention job to expire."""
         tables = files.list_names(self.spark, self.root)
-        in_use = {
-            (version.home, part.split("/")[0])
-            for version in filter(None, map(self.current, tables))
-            for part in version.parts
-        }
+        versions = filter(None, map(self.current, tables))
+        in_use = {(version.home, part) for version in versions for part in version.parts}
         return [
             f"{self._parts(table)}/{part}"
             for table in tables
@@ -183,3 +180,15 @@ class TableStore:
             else:
                 step //= 2
         return last
+
+
+def _with_verdict(screened: DataFrame) -> DataFrame:
+    verdict = F.when(F.col(REJECTED_FOR).isNull(), "accepted").otherwise("rejected")
+    return screened.withColumn("verdict", verdict)
+
+
+def _both_sides(table: str, parts: Sequence[str], screened: DataFrame) -> tuple[Version, Version]:
+    return (
+        Version(table, table, parts, accepted_rows(screened).schema.jsonValue(), "accepted"),
+        Version(quarantine_of(table), table, parts, screened.schema.jsonValue(), "rejected"),
+    )

@@ -1,18 +1,15 @@
 """What all streams share: a landing folder to follow, and a checkpoint beside their table."""
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from erario.sources.store import TableStore
 
-Writer = Callable[[DataFrame, int], None]
-
-_BEFORE_FIRST_BATCH = -1
-
 # State lives on disk rather than on the heap, and a batch uploads only what it changed.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -42,22 +39,31 @@ class Feed:
         reader = self.spark.readStream.schema(schema)
         return reader.option("maxFilesPerTrigger", self.files_per_batch).parquet(self.folder)
 
-    def run(self, results: DataFrame, store: TableStore, table: str, write: Writer) -> DataFrame:
-        """Hand each batch of new or changed ``results`` to ``write``, then return the table.
+    def append(self, store: TableStore, table: str, rows: DataFrame, year: str) -> DataFrame:
+        """Append a screened stream to a table and its quarantine, then return the table."""
+        self._run(store.sink(table, rows, [year]), store, table)
+        return store.read(table)
 
-        After a stop the unfinished batch is handed over again with the same number, so ``write``
-        must be idempotent.
+    def upsert(
+        self, store: TableStore, table: str, results: DataFrame, key: Sequence[str]
+    ) -> DataFrame:
+        """Upsert the rows of an aggregate that each batch changes, then return the table.
+
+        After a stop the unfinished batch is upserted again, which changes nothing.
         """
+        writer = results.writeStream.foreachBatch(lambda rows, _: store.upsert(table, rows, key))
+        self._run(writer.outputMode("update"), store, table)
+        if table not in store:
+            store.upsert(table, self.spark.createDataFrame([], results.schema), key)
+        return store.read(table)
+
+    def _run(self, writer: DataStreamWriter, store: TableStore, table: str) -> None:
         interval = self.poll_interval
-        trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = results.writeStream.outputMode("update").foreachBatch(write).trigger(**trigger)
+        writer.trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
         partitions = self.state_partitions or self.spark.conf.get("spark.sql.shuffle.partitions")
         with _settings(self.spark, {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": partitions}):
             query = writer.start(checkpointLocation=f"{store.root}/{table}/stream")
         query.awaitTermination()
-        if table not in store:
-            write(self.spark.createDataFrame([], results.schema), _BEFORE_FIRST_BATCH)
-        return store.read(table)
 
 
 @contextmanager

@@ -17,11 +17,7 @@ def stream_tax_restatements(
     The state is the strongest claim on each figure, so the order of arrival never matters: a late
     filing of an old reporting round only fills in what no newer one has stated.
     """
-    store = TableStore(feed.spark, output_dir)
-
-    def upsert(changed: DataFrame, _: int) -> None:
-        store.upsert("resolved_tax", changed, ENTITY_YEAR)
-
     filings = property_tax.annual_filings(feed.rows(schemas.TAX_FILINGS), forms)
-    resolved = property_tax.settle(property_tax.winning_claims(filings, ["ubigeo"]))
-    return feed.run(property_tax.with_plausibility_flags(resolved), store, "resolved_tax", upsert)
+    claims = property_tax.winning_claims(filings, ["ubigeo"])
+    resolved = property_tax.with_plausibility_flags(property_tax.settle(claims))
+    return feed.upsert(TableStore(feed.spark, output_dir), "resolved_tax", resolved, ENTITY_YEAR)

@@ -12,22 +12,18 @@ from erario.sources import schemas
 from erario.sources.store import TableStore
 from erario.streaming.feed import Feed
 
+_MONTH = ("ano_doc", "mes_doc")
+
 
 def stream_silver_revenue(feed: Feed, output_dir: str | None = None) -> DataFrame:
     """Clean revenue lines as they land and append them to ``silver_revenue`` exactly once.
 
-    Identical lines are real money, so repeats cannot be recognised by their content. The table
-    remembers its last batch instead. Lines with an unreadable amount go to its quarantine.
+    Identical lines are real money, so repeats cannot be recognised by their content; Spark's file
+    sink logs which batches it has written instead. Lines with an unreadable amount go to the
+    table's quarantine.
     """
-    store = TableStore(feed.spark, output_dir)
-
-    def append(batch: DataFrame, number: int) -> None:
-        lines, quarantine = store.stage_screened("silver_revenue", batch, ["ano_doc"])
-        store.append(quarantine, number)
-        store.append(lines, number)
-
     screened = revenue.screen_lines(revenue.type_lines(feed.rows(schemas.REVENUE_LINES)))
-    return feed.run(screened, store, "silver_revenue", append)
+    return feed.append(TableStore(feed.spark, output_dir), "silver_revenue", screened, "ano_doc")
 
 
 def stream_fiscal_autonomy(feed: Feed, output_dir: str | None = None) -> DataFrame:
@@ -35,13 +31,9 @@ def stream_fiscal_autonomy(feed: Feed, output_dir: str | None = None) -> DataFra
 
     The running sums are streaming state, and a batch writes only the rows that it changed.
     """
-    store = TableStore(feed.spark, output_dir)
-
-    def upsert(changed: DataFrame, _: int) -> None:
-        store.upsert("fiscal_autonomy", changed, PLACE_YEAR)
-
     lines = revenue.clean_revenue(feed.rows(schemas.REVENUE_LINES))
-    return feed.run(measure_autonomy(additive_ledger(lines)), store, "fiscal_autonomy", upsert)
+    autonomy = measure_autonomy(additive_ledger(lines))
+    return feed.upsert(TableStore(feed.spark, output_dir), "fiscal_autonomy", autonomy, PLACE_YEAR)
 
 
 def monthly_quality(raw: DataFrame) -> DataFrame:
@@ -53,7 +45,7 @@ def monthly_quality(raw: DataFrame) -> DataFrame:
         "n_negative": F.col("monto_recaudado") < 0,
         "n_unknown_source": funding_category().isNull(),
     }
-    months = revenue.type_lines(raw).groupBy("ano_doc", "mes_doc")
+    months = revenue.type_lines(raw).groupBy(*_MONTH)
     return months.agg(
         F.count("*").alias("n_lines"),
         *(F.count_if(defect).alias(name) for name, defect in defects.items()),
@@ -61,11 +53,6 @@ def monthly_quality(raw: DataFrame) -> DataFrame:
 
 
 def stream_revenue_quality(feed: Feed, output_dir: str | None = None) -> DataFrame:
-    """Monitor arriving revenue lines, publishing ``revenue_quality`` anew after each batch."""
-    store = TableStore(feed.spark, output_dir)
-
-    def publish(changed: DataFrame, _: int) -> None:
-        store.upsert("revenue_quality", changed, ["ano_doc", "mes_doc"])
-
+    """Monitor arriving revenue lines, publishing their counts in ``revenue_quality`` per batch."""
     counts = monthly_quality(feed.rows(schemas.REVENUE_LINES))
-    return feed.run(counts, store, "revenue_quality", publish)
+    return feed.upsert(TableStore(feed.spark, output_dir), "revenue_quality", counts, _MONTH)

@@ -8,7 +8,7 @@ from erario.jobs import dashboards, export, gold, silver, warehouse
 from erario.jobs.diagnosis import gold_quality_diagnosis
 from erario.jobs.publishing import Build
 from erario.jobs.rebuild import rebuild_all_layers
-from erario.operators.constraints import ConstraintError
+from erario.operators.constraints import ConstraintError, Constraints
 from erario.plans.tables import GOLD, SILVER, Tables
 from erario.quality.keys import check_constraints
 from erario.sources.database import SETTINGS_PREFIX, Database
@@ -153,20 +153,25 @@ def test_an_analytical_table_is_rebuilt_from_the_stored_cleaned_ones(spark, flaw
     assert_table(gold.fiscal_autonomy(spark, empty, store.root), defined("fiscal_autonomy", flawed))
 
 
-def test_a_stopped_rebuild_is_completed_by_the_next(spark, flawed, tmp_path, monkeypatch):
+@pytest.mark.parametrize("run_id", [None, "monday"])
+def test_a_stopped_rebuild_is_completed_by_the_next(spark, flawed, tmp_path, monkeypatch, run_id):
     publish = TableStore.publish
 
-    def stop_at_compliance(self, version, counts=None):
-        if version.table == "tax_compliance":
+    def stop_at_compliance(self, *versions):
+        if versions[-1].table == "tax_compliance":
             raise Stop
-        publish(self, version, counts)
+        publish(self, *versions)
 
+    tables = TableStore(spark, str(tmp_path))
     with monkeypatch.context() as patch, pytest.raises(Stop):
         patch.setattr(TableStore, "publish", stop_at_compliance)
-        rebuild_all_layers(spark, flawed, str(tmp_path))
-    assert "tax_compliance" not in TableStore(spark, str(tmp_path))
-    totals = rebuild_all_layers(spark, flawed, str(tmp_path))
+        rebuild_all_layers(spark, flawed, tables.root, run_id)
+    assert "tax_compliance" not in tables
+    finished = tables.current("silver_revenue")
+
+    totals = rebuild_all_layers(spark, flawed, tables.root, run_id)
     assert_table(totals, defined("rebuild_all_layers", flawed))
+    assert (tables.current("silver_revenue") == finished) == bool(run_id)
 
 
 def test_the_warehouse_is_typed_and_a_reload_duplicates_nothing(spark, flawed, store):
@@ -199,7 +204,15 @@ def test_exporting_again_replaces_the_configured_database(spark, flawed, store,
     export.export_silver_to_database(spark, built)
     copied = export.export_silver_to_database(spark, store.root)
     assert_table(copied, defined("export_silver_to_database", flawed))
-    assert embedded.read("silver_revenue", warehouse.LINE_ID, 0, 9).count() == 3
+    assert embedded.read("silver_revenue").count() == 3
+
+
+def test_the_analytical_tables_reach_the_database(spark, sample, built):
+    expected = tuples(defined("rebuild_all_layers", sample))
+    assert_rows(
+        tuples(export.export_gold_to_database(spark, built)),
+        [(name, *figures) for name, layer, *figures in expected if layer == "gold"],
+    )
 
 
 def test_rows_that_a_retried_task_inserted_twice_are_noticed(spark, flawed, monkeypatch):
@@ -209,10 +222,11 @@ def test_rows_that_a_retried_task_inserted_twice_are_noticed(spark, flawed, monk
         replace_rows(self, table, rows.union(rows) if copies.pop(0) == 2 else rows)
 
     monkeypatch.setattr(Database, "replace_rows", with_repeats)
-    arguments = Database.configured(spark), "silver_revenue", Tables(spark, flawed).silver_revenue
-    assert tuples(export.export_table(*arguments), "n_rows") == [(3,)]
+    lines = Tables(spark, flawed).silver_revenue
+    arguments = Database.configured(spark), "silver_revenue", lines, Constraints()
+    assert tuples(export.copy_table(*arguments)) == [(5, 30)]
     with pytest.raises(export.UnfaithfulCopy):
-        export.export_table(*arguments)
+        export.copy_table(*arguments)
 
 
 def test_the_diagnosis_keeps_its_findings_and_changes_no_table(spark, sample, built):

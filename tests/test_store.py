@@ -36,10 +36,11 @@ def test_a_table_can_be_replaced_by_rows_derived_from_it(store, rows):
     assert len(store.superseded()) == 1
 
 
-def test_a_replayed_batch_is_appended_once(store, rows):
-    for batch in (0, 1, 1):
-        store.append(store.stage("t", rows((1, "same"))), batch)
-    assert tuples(store.read("t")) == [(1, "same")] * 2
+def test_rejected_rows_and_their_notes_go_to_the_quarantine_only(store, rows):
+    screened = rows((1, None), (2, "why")).withColumnRenamed("v", "rejected_for")
+    store.publish(*store.stage_screened("t", screened))
+    assert tuples(store.read("t")) == [(1,)]
+    assert tuples(store.read("t_quarantine")) == [(2, "why")]
 
 
 def test_upserts_replace_by_key_and_are_compacted(store, rows, monkeypatch):

@@ -4,7 +4,6 @@ import random
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import StreamingQueryException
 
 from erario.sources.raw import RawFolder
 from erario.sources.store import TableStore
@@ -33,26 +32,24 @@ def feed(spark, landing) -> Feed:
 
 @pytest.mark.parametrize("stream", STREAMS, ids=lambda stream: stream.__name__)
 def test_a_stop_after_writing_a_batch_neither_loses_nor_repeats_it(
-    spark, messy, tmp_path, landing, feed, monkeypatch, stream
+    spark, messy, tmp_path, landing, feed, stream
 ):
     source, definition = STREAMS[stream]
     forms = [RawFolder(spark, messy).tax_forms()] if source == "tax_filings" else []
     rows = pq.read_table(f"{messy}/{source}.parquet")
     order = random.Random(1).sample(range(rows.num_rows), rows.num_rows)
-    publish = TableStore.publish
 
-    def deliver_and_run(number: int):
-        pq.write_table(rows.take(order[number::3]), landing / f"{number}.parquet")
+    def deliver_and_run(*numbers: int):
+        for number in numbers:
+            pq.write_table(rows.take(order[number::3]), landing / f"{number}.parquet")
         return stream(feed, *forms, str(tmp_path / "out"))
 
-    def publish_then_stop(self, version, counts=None):
-        publish(self, version, counts)
-        raise RuntimeError("stopped before the stream recorded the batch")
-
-    deliver_and_run(0)
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(TableStore, "publish", publish_then_stop)
-        deliver_and_run(1)
+    deliver_and_run(0, 1)
+    # This leaves what a stop does between writing the second batch and recording it as done.
+    records = list((tmp_path / "out").glob("*/stream/commits/*1*"))
+    assert records
+    for record in records:
+        record.unlink()
     assert_table(deliver_and_run(2), defined(definition, messy))
 
 
