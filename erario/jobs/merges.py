@@ -82,7 +82,8 @@ def replace_months(ledger: DataFrame, reissued: DataFrame) -> DataFrame:
     originals = skewed_lookup(ledger, latest, ENTITY_MONTH).withColumn(
         REJECTED_FOR, F.when(F.col("file_no").isNotNull(), "replaced")
     )
-    return union_all([originals, skewed_lookup(reissued, latest, latest.columns, "left_semi")])
+    winners = skewed_lookup(reissued, latest, [*ENTITY_MONTH, "file_no"], "left_semi")
+    return union_all([originals, winners])
 
 
 def compare_months(merged: DataFrame, replaced: DataFrame) -> DataFrame:
@@ -124,7 +125,8 @@ def merge_survey_reissues(
 def latest_returns(stored: DataFrame, corrections: DataFrame) -> DataFrame:
     """Per place and year, the last correction or else the first original return, in one shuffle."""
     both = union_all([stored.withColumn("is_stored", F.lit(True)), corrections])
-    rank = F.struct("file_no", "record_no", F.bitwise_not("line_no"))
+    # Original returns have no file, which ranks lowest, and among them the first line prevails.
+    rank = F.struct("file_no", "record_no", -F.col("line_no"))
     outcome = (
         F.when(F.count("is_stored") == 0, "added")
         .when(F.max(rank) == F.max(F.when(F.col("is_stored"), rank)), "kept")

@@ -27,43 +27,50 @@ def tally_checks(
     """A validation report: ``n`` rows and their ``share`` per ``check_name`` and ``subject``.
 
     ``checks`` are conditions by check name and subject, and ``duplicate_rows`` is always among
-    them. ``breakdowns`` count the rows per value of a column, with the ``expected`` ones listed
-    even when absent. ``distinct_key`` names a column whose ``distinct_keys`` are counted.
+    them. One or more ``breakdowns`` count the rows per value of a column, with the ``expected``
+    values listed even when absent. ``distinct_key`` names a column to count ``distinct_keys`` of.
     """
-    findings = [
-        *(f"'{name}', '{subject}', _hits_{index}" for index, (name, subject) in enumerate(checks)),
-        *(f"'{name}', cast(`{column}` AS string), _rows" for name, column in breakdowns.items()),
-        "'all_rows', NULL, _rows",
-    ]
-    counts = [
-        F.count("*").alias("_rows"),
-        *(F.count_if(test).alias(f"_hits_{index}") for index, test in enumerate(checks.values())),
-    ]
-    columns, listed = list(breakdowns.values()), [*checks, *expected, ("duplicate_rows", "all")]
-    if distinct_key:
-        sets = rows.groupingSets([columns, [distinct_key]], *columns, distinct_key)
-        groups = sets.agg(*counts, (F.grouping(distinct_key) == 0).alias("_per_key"))
-        findings.append(f"'distinct_keys', '{distinct_key}', nvl2(`{distinct_key}`, 1L, 0L)")
-        listed.append(("distinct_keys", distinct_key))
-    else:
-        groups = rows.groupBy(*columns).agg(*counts, F.lit(False).alias("_per_key"))
-
-    found = groups.selectExpr("_per_key", _stack(findings))
+    duplicates, distinct = ("duplicate_rows", "all"), ("distinct_keys", distinct_key)
+    listed = [*checks, *expected, duplicates, *([distinct] if distinct_key else [])]
     tallies = [
-        found.where("_per_key = (check_name = 'distinct_keys')").drop("_per_key"),
-        repeated_groups(rows, rows.columns).selectExpr(_stack(["'duplicate_rows', 'all', copies"])),
-        rows.sparkSession.sql(f"SELECT {_stack([f'{a!r}, {b!r}, 0L' for a, b in listed])}"),
+        _count_matches(rows, checks, breakdowns, distinct_key),
+        _findings(repeated_groups(rows, rows.columns), {duplicates: "copies"}),
+        _findings(rows.sparkSession.range(1, numPartitions=1), dict.fromkeys(listed, "0L")),
     ]
     report, measured = materialize_and_measure(
         union_all(tallies).groupBy("check_name", "subject").agg(F.sum("n").alias("n")),
-        all_rows=total_if(F.col("check_name") == "all_rows", "n", "bigint"),
+        all_rows=total_if(F.col("check_name") == next(iter(breakdowns)), "n", "bigint"),
     )
-    shares = report.dropna().withColumn("share", ratio("n", F.lit(measured["all_rows"])))
-    return shares.orderBy("check_name", "subject")
+    shares = report.withColumn("share", ratio("n", F.lit(measured["all_rows"])))
+    return shares.where("subject IS NOT NULL").orderBy("check_name", "subject")
 
 
-def _stack(findings: Sequence[str]) -> str:
-    return f"stack({len(findings)}, {', '.join(findings)}) AS (check_name, subject, n)"
+def _count_matches(
+    rows: DataFrame, checks: Mapping[Check, Column], breakdowns: Mapping[str, str], key: str | None
+) -> DataFrame:
+    """Partial counts of the checks and breakdowns, and of the distinct keys, from one scan."""
+    hits = {check: f"_hits_{index}" for index, check in enumerate(checks)}
+    counts = [F.count("*").alias("_rows"), *(F.count_if(checks[c]).alias(hits[c]) for c in checks)]
+    columns = list(breakdowns.values())
+    if not key:
+        return _findings(rows.groupBy(*columns).agg(*counts), hits, breakdowns)
+
+    # A second grouping set has one row per key, which counts as a key and for nothing else.
+    groups = rows.groupingSets([columns, [key]], *columns, key).agg(
+        *counts, F.grouping(key).alias("_weight")
+    )
+    weighted = groups.withColumns({n: F.expr(f"{n} * _weight") for n in ("_rows", *hits.values())})
+    return _findings(weighted, {**hits, ("distinct_keys", key): f"nvl2({key}, 1L, 0L)"}, breakdowns)
+
+
+def _findings(
+    groups: DataFrame, counts: Mapping[Check, str], breakdowns: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Unpivot SQL ``counts``, and each group's ``_rows`` under its value in every breakdown."""
+    entries = [f"{name!r}, {subject!r}, {count}" for (name, subject), count in counts.items()]
+    entries += [f"{name!r}, string({column}), _rows" for name, column in (breakdowns or {}).items()]
+    stacked = f"stack({len(entries)}, {', '.join(entries)})"
+    return groups.selectExpr(f"{stacked} AS (check_name, subject, n)")
 
 
 def survivor_counts(steps: Mapping[str, str]) -> list[Column]:

@@ -69,7 +69,7 @@ def count_violations(screened: DataFrame, weight: str | None = None) -> DataFram
 
     ``weight`` names a column with the number of rows that each row stands for.
     """
-    broken = rejected_rows(screened).withColumn("broken", F.explode(F.split(REJECTED_FOR, ",")))
+    broken = screened.withColumn("broken", F.explode(F.split(REJECTED_FOR, ",")))
     return broken.groupBy(
         F.substring_index("broken", ":", 1).alias("rule"),
         F.substring_index("broken", ":", -1).alias("column_name"),

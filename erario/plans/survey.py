@@ -25,9 +25,10 @@ def clean_survey(returns: DataFrame) -> DataFrame:
     Instrument columns are found by their prefix. Answers mix codes with free text, so they stay
     text as written.
     """
-    kept = schemas.survey_returns(returns.columns)
-    return with_typed_counts(
-        returns.selectExpr(
-            *(f"cast(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in kept)
-        )
+    found = dict(returns.dtypes)
+    wanted = {field.name: field.dataType.simpleString() for field in schemas.survey_returns(found)}
+    columns = (
+        f"`{name}`" if found.get(name) == dtype else f"cast(`{name}` AS {dtype})"
+        for name, dtype in wanted.items()
     )
+    return with_typed_counts(returns.selectExpr(*columns))

@@ -94,7 +94,15 @@ def cohort_profile(spark: SparkSession, data_dir: str, cut_off: float = 0.5) ->
     cohorts = exact_quantiles(
         materialize(members), ["cohort"], "staff", {"median_tax_staff": 0.5}, also=figures
     )
-    return cohorts.selectExpr("* EXCEPT (mean_instruments)", "mean_instruments")
+    return cohorts.select(
+        "cohort",
+        "n",
+        "share_with_office",
+        "share_with_cadastre",
+        "mean_tax_staff",
+        "median_tax_staff",
+        "mean_instruments",
+    )
 
 
 def _cohort(cut_off: float) -> Column:

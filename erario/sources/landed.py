@@ -22,7 +22,10 @@ from erario.sources import records
 # The parser travels with the tasks, so the executors don't need this package installed.
 cloudpickle.register_pickle_by_value(records)
 
-_ROWS_PER_BATCH = 2_000
+# A larger file is first cut at the ends of records, so that many tasks can parse it.
+PIECE_BYTES = 2 * 1024 * 1024
+
+_RECORDS_PER_BATCH = 2_000
 
 
 def read_landed_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,42 +42,53 @@ def read_landed_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_files(
-    files: DataFrame, columns: Sequence[str], separator: str = ",", zipped: bool = False
+    files: DataFrame,
+    columns: Sequence[str],
+    separator: str = ",",
+    zipped: bool = False,
+    piece_bytes: int = PIECE_BYTES,
 ) -> DataFrame:
     """The data records of UTF-8 files as a screened table of text ``columns``.
 
-    Each row has its ``file_no`` and its ``record_no`` within the file. An empty field, or a
-    column that the file lacks, is null. A record whose field count differs from its header's is
-    rejected, and so is, as a single row, content that is no archive or no UTF-8.
+    Each row has its ``file_no`` and a ``record_no`` that grows through the file. An empty field,
+    or a column that the file lacks, is null. A record whose field count differs from its header's
+    is rejected, and so is, as a single row, content that is no archive or no UTF-8.
     """
-    parse = partial(records.data_rows, columns=columns, separator=separator, zipped=zipped)
+    contents = files.select("file_no", "content", F.lit(zipped).alias("zipped"))
+    is_large = F.length("content") > piece_bytes
+    cut = partial(records.pieces, separator=separator, size=piece_bytes)
+    pieces = _flat_map(contents.where(is_large), cut, "content binary, zipped boolean, before long")
+    work = pieces.union(contents.where(~is_large).withColumn("before", F.lit(0)))
+
+    parse = partial(records.data_rows, separator=separator, columns=columns)
     text = ", ".join(f"`{name}` string" for name in (REJECTED_FOR, "rejected_text", *columns))
-    return _rows_of_each_file(files, parse, f"record_no bigint, {text}")
+    dealt = work.repartition(_tasks(files), "file_no", "before")
+    return _flat_map(dealt, parse, f"record_no bigint, {text}")
 
 
 def parse_headers(files: DataFrame, separator: str = ",", zipped: bool = False) -> DataFrame:
     """Per readable CSV table: ``file_no``, its ``member`` name in an archive, and ``header``."""
-    parse = partial(records.header_rows, separator=separator, zipped=zipped)
-    return _rows_of_each_file(files, parse, "member string, header array<string>")
+    dealt = files.select("file_no", "content", F.lit(zipped)).repartition(_tasks(files), "file_no")
+    parse = partial(records.header_rows, separator=separator)
+    return _flat_map(dealt, parse, "member string, header array<string>")
 
 
-def _rows_of_each_file(
-    files: DataFrame, parse: Callable[[bytes], Iterator[list]], fields: str
-) -> DataFrame:
-    """Files are dealt out first, because they take far more work than their size suggests."""
+def _tasks(files: DataFrame) -> int:
+    """Files take far more work than their stored size suggests, so every core gets some."""
+    return max(files.rdd.getNumPartitions(), files.sparkSession.sparkContext.defaultParallelism)
+
+
+def _flat_map(files: DataFrame, function: Callable[..., Iterator[list]], fields: str) -> DataFrame:
+    """The rows that ``function`` makes of each row's other columns, after its ``file_no``."""
     schema = StructType.fromDDL(f"file_no bigint, {fields}")
     arrow_schema = to_arrow_schema(schema)
+    rows_per_batch = 1 if "content" in schema.names else _RECORDS_PER_BATCH
 
-    def parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (
-            (file_no, *row)
-            for batch in batches
-            for file_no, content in zip(batch["file_no"].to_pylist(), batch["content"])
-            for row in parse(content.as_py())
-        )
-        while chunk := list(islice(rows, _ROWS_PER_BATCH)):
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cells = (row for batch in batches for row in zip(*batch.columns))
+        inputs = ([cell.as_py() for cell in row] for row in cells)
+        rows = ((file_no, *row) for file_no, *arguments in inputs for row in function(*arguments))
+        while chunk := list(islice(rows, rows_per_batch)):
             yield pa.record_batch(list(zip(*chunk)), schema=arrow_schema)
 
-    contents = files.select("file_no", "content")
-    tasks = max(contents.rdd.getNumPartitions(), files.sparkSession.sparkContext.defaultParallelism)
-    return contents.repartition(tasks, "file_no").mapInArrow(parse_batches, schema)
+    return files.mapInArrow(apply, schema)

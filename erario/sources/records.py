@@ -34,11 +34,35 @@ def column_names(header: Sequence[str]) -> list[str]:
     return ["ano" if name == "año" else name for name in map(str.lower, header)]
 
 
+def pieces(content: bytes, zipped: bool, separator: str, size: int) -> Iterator[list]:
+    """Cut content into plain CSV files of about ``size`` bytes, each with its own header.
+
+    Yields the content, whether it is zipped, and the records before it. Content that cannot be
+    read is passed on whole, for ``data_rows`` to reject.
+    """
+    try:
+        members = _csv_members(content) if zipped else [(None, content)]
+        texts = [encoded.decode("utf-8-sig").lstrip("\r\n") for _, encoded in members]
+    except (UnicodeDecodeError, *_ARCHIVE_ERRORS):
+        yield [content, zipped, 0]
+        return
+    quoted_field = re.compile(rf'"(?<![^{re.escape(separator)}\n]")[^"]*(?:""[^"]*)*"?')
+    before = 0
+    for text in texts:
+        unquoted = quoted_field.sub(lambda field: " " * len(field[0]), text) + "\n"
+        start = body = unquoted.index("\n") + 1
+        while start < len(text):
+            end = unquoted.index("\n", min(start + size, len(text) - 1)) + 1
+            yield [(text[:body] + text[start:end]).encode(), False, before]
+            before += unquoted.count("\n", start, end)
+            start = end
+
+
 def data_rows(
-    content: bytes, columns: Sequence[str], separator: str, zipped: bool
+    content: bytes, zipped: bool, before: int, separator: str, columns: Sequence[str]
 ) -> Iterator[list]:
     """For each record its number, why it is rejected, its text if so, and then ``columns``."""
-    number = 0
+    number = before
     for _, problem, records in _tables(content, separator, zipped):
         if problem:
             yield [None, problem, None, *[None] * len(columns)]
@@ -54,7 +78,7 @@ def data_rows(
                 yield [number, "field_count", separator.join(fields), *[None] * len(columns)]
 
 
-def header_rows(content: bytes, separator: str, zipped: bool) -> Iterator[list]:
+def header_rows(content: bytes, zipped: bool, separator: str) -> Iterator[list]:
     """For each table in the content, its name within the archive and its column names."""
     for member, problem, records in _tables(content, separator, zipped):
         if not problem:

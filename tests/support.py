@@ -3,8 +3,10 @@
 import io
 import math
 import os
+from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from contextlib import redirect_stdout
+from itertools import zip_longest
 from pathlib import Path
 
 import duckdb
@@ -66,10 +68,11 @@ def assert_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -> Non
             return math.isclose(one, other, rel_tol=1e-9, abs_tol=1e-9)
         return one == other
 
-    actual, expected = sorted(actual, key=order), sorted(expected, key=order)
-    for found, wanted in zip(actual, expected):
-        assert found == wanted or all(map(same, found, wanted)), f"{found} != {wanted}"
-    assert [len(row) for row in actual] == [len(row) for row in expected]
+    actual, expected = Counter(map(tuple, actual)), Counter(map(tuple, expected))
+    surplus = sorted((actual - expected).elements(), key=order)
+    missing = sorted((expected - actual).elements(), key=order)
+    for found, wanted in zip_longest(surplus, missing, fillvalue=()):
+        assert len(found) == len(wanted) and all(map(same, found, wanted)), f"{found} != {wanted}"
 
 
 def assert_table(actual: DataFrame, expected: pa.Table) -> None:

@@ -4,6 +4,7 @@ import pytest
 
 from erario.cli import commands
 from erario.definitions import definitions
+from erario.operators.joins import BROADCAST_LIMIT_SETTING, HOT_KEY_SETTING
 from erario.plans.tables import GOLD, SILVER
 from erario.sources.store import TableStore
 from tests.support import assert_table, defined
@@ -27,6 +28,23 @@ def test_on_messy_rows(spark, messy, name):
     assert_table(DEFINED[name](spark, messy), expected)
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "potential_headline",
+        "linked_entity_groups",
+        "reconcile_rows",
+        "check_constraints",
+        "audit_revenue_reversals",
+    ],
+)
+def test_results_are_the_same_when_nothing_can_be_broadcast(spark, messy, configure, name):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure(BROADCAST_LIMIT_SETTING, 0)
+    configure(HOT_KEY_SETTING, 1)
+    assert_table(DEFINED[name](spark, messy), defined(name, messy))
+
+
 @pytest.mark.parametrize("name", [*SILVER, *GOLD])
 def test_stored_tables(spark, sample, built, name):
     expected = defined("funding_rules" if name == "dim_funding_source" else name, sample)

@@ -9,10 +9,12 @@ from pyspark.errors import PySparkException
 from pyspark.sql.types import StructType
 
 from erario.jobs.ingest import read_revenue_files, unpack_survey_archives
+from erario.operators.reshape import literal_table
 from erario.plans.tables import Tables
 from erario.quality.answers import audit_archive_layouts
 from erario.sources import schemas
 from erario.sources.csv_files import read_csv_files
+from erario.sources.landed import parse_files
 from erario.sources.store import TableStore
 from tests.messy import csv_bytes, landed, messy_tables, zip_bytes
 from tests.support import RAW_SCHEMAS, assert_rows, assert_table, defined, tuples, write_raw
@@ -106,6 +108,25 @@ def test_extracts_round_trip_in_any_layout(spark, tmp_path):
     assert_rows(tuples(found), expected)
 
 
+@pytest.mark.parametrize("zipped", [False, True])
+def test_cutting_files_into_pieces_changes_no_record_nor_their_order(spark, zipped):
+    draw = random.Random(6)
+
+    def soup() -> bytes:
+        return "".join(["A,B\n", *draw.choices([*'",\n\rñ', "\r\n"], k=400)]).encode()
+
+    def content() -> bytes:
+        return zip_bytes({"1.csv": soup(), "2.csv": soup()}) if zipped else soup()
+
+    numbered = enumerate([*(content() for _ in range(40)), b"A,B\n\xff,unreadable\n"])
+    files = literal_table(spark, numbered, "file_no bigint, content binary")
+    whole, cut = (
+        parse_files(files, ["a", "b"], zipped=zipped, piece_bytes=size).sort("file_no", "record_no")
+        for size in (10**6, 5)
+    )
+    assert tuples(cut.drop("record_no")) == tuples(whole.drop("record_no"))
+
+
 def test_bad_records_in_a_landing_folder_are_quarantined_and_counted(spark, tmp_path):
     contents = {
         "z.csv": b"\xef\xbb\xbfSEC_EJEC,Ano_Doc\r\n007,\r\n\r\n1,2,3\r\nshort\r\nbare\rcr,\"\"",
