@@ -48,15 +48,16 @@ def _table(derive: Callable[["Tables"], DataFrame]) -> property:
 class Tables:
     """The tables of one data set, as attributes or by ``tables[name]``.
 
-    A table that has been built into the store is read from there. Any other is a lazy plan over
-    its inputs, down to the raw sources in ``data_dir``, so Spark reads only the sources and
-    columns that a result needs. The store is ``data_dir`` itself unless another is given.
+    A table that has been built into ``store``, or else into ``data_dir``, is read from there. Any
+    other is a lazy plan over its inputs, down to the raw sources in ``data_dir``, so Spark reads
+    only the sources and columns that a result needs.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, store: TableStore | None = None):
         self.spark = spark
         self.raw = RawFolder(spark, data_dir)
-        self.store = store or TableStore(spark, data_dir)
+        self._given = TableStore(spark, data_dir)
+        self.store = store or self._given
         self._kept: set[str] = set()
         self._resolved: dict[str, DataFrame] = {}
         self._locks: dict[str, Lock] = {}
@@ -96,6 +97,8 @@ class Tables:
                 return self._resolved[name]
             if name in self.store:
                 rows = self.store.read(name)
+            elif name in self._given:
+                rows = self._given.read(name)
             else:
                 rows = materialize(derive(self)) if name in self._kept else derive(self)
             return self._resolved.setdefault(name, rows)

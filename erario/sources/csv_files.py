@@ -60,7 +60,8 @@ def read_csv_files(
     """The UTF-8 ``.csv`` files under ``location`` as one table of the given schema.
 
     ``schema`` may be a function of the column names found. Names are matched in lower case, a
-    column that a file lacks is null, and ``line_no`` grows through the files in path order.
+    column that a file or a short record lacks is null, and ``line_no`` grows through the files in
+    path order.
     """
     files = _describe_files(spark, location, separator)
     if callable(schema):

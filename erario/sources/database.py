@@ -43,7 +43,8 @@ class Database:
             # Spark binds null text as a CLOB, which Derby refuses for a VARCHAR column.
             required = {*constraints.key, *constraints.not_null}
             widths = {name: width for name, width in widths.items() if name in required}
-        types = ", ".join(f"`{name}` varchar({width})" for name, width in widths.items())
+        # Widths are in characters, and some databases count two units for some characters.
+        types = ", ".join(f"`{name}` varchar({2 * width})" for name, width in widths.items())
         options = {"createTableColumnTypes": types} if types else {}
         self._write(like.limit(0), table, "ignore", **options)
 

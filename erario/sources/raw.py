@@ -43,9 +43,9 @@ class RawFolder:
 
     def survey_returns(self) -> DataFrame:
         """The yearly municipal survey, from Parquet, from ZIP archives or from CSV files."""
-        location = f"{self.root}/survey_returns"
-        if files.exists(self.spark, f"{location}.parquet"):
-            return self.spark.read.parquet(f"{location}.parquet")
+        location = self._locate("survey_returns")
+        if location.endswith(".parquet"):
+            return self.spark.read.parquet(location)
         if any(name.lower().endswith(".zip") for name in files.list_names(self.spark, location)):
             return read_zipped_survey(landed.read_landed_files(self.spark, location))
         return read_csv_files(self.spark, location, schemas.survey_returns, SURVEY_SEPARATOR)
@@ -59,17 +59,23 @@ class RawFolder:
         return self._landed("survey_archives")
 
     def _table(self, name: str, schema: StructType) -> DataFrame:
-        location = f"{self.root}/{name}"
-        if files.exists(self.spark, f"{location}.parquet"):
-            return self.spark.read.schema(schema).parquet(f"{location}.parquet")
+        location = self._locate(name)
+        if location.endswith(".parquet"):
+            return self.spark.read.schema(schema).parquet(location)
         return read_csv_files(self.spark, location, schema)
 
     def _landed(self, name: str) -> DataFrame:
-        location = f"{self.root}/{name}"
-        if files.exists(self.spark, f"{location}.parquet"):
-            return self.spark.read.schema(schemas.LANDED_FILES).parquet(f"{location}.parquet")
+        location = self._locate(name)
+        if location.endswith(".parquet"):
+            return self.spark.read.schema(schemas.LANDED_FILES).parquet(location)
         return landed.read_landed_files(self.spark, location)
 
+    def _locate(self, name: str) -> str:
+        for location in (f"{self.root}/{name}.parquet", f"{self.root}/{name}"):
+            if files.exists(self.spark, location):
+                return location
+        raise FileNotFoundError(f"{self.root} holds neither {name}.parquet nor a folder {name}")
+
 
 def parse_revenue_extracts(extracts: DataFrame) -> DataFrame:
     """The records of ledger extracts as a screened table: ``file_no`` and the ledger's columns."""

@@ -31,6 +31,8 @@ log = logging.getLogger(__name__)
 # Upserts are merged when the table is read, and rewritten as one part after this many.
 MAX_UPSERT_PARTS = 16
 
+_STREAM_PART = "part=stream"
+
 
 @dataclass(frozen=True)
 class Version:
@@ -134,12 +136,12 @@ class TableStore:
         return self.rows(version)
 
     def upsert(self, table: str, rows: DataFrame, key: Sequence[str]) -> None:
-        """Insert or replace rows by key, writing only those rows. Repeating it changes nothing.
-
-        A table that was not made by upserts is started afresh.
-        """
-        current, change = self.current(table), self.stage(table, rows)
-        earlier = current.parts if current and current.key else ()
+        """Insert or replace rows by key, writing only those rows. Repeating it changes nothing."""
+        current = self.current(table)
+        if current and not current.key:
+            raise ValueError(f"{table} under {self.root} was written by a batch job")
+        change = self.stage(table, rows)
+        earlier = current.parts if current else ()
         version = replace(change, parts=[*earlier, *change.parts], key=key)
         if len(version.parts) > MAX_UPSERT_PARTS:
             version = replace(self.stage(table, self.rows(version)), key=key)
@@ -147,9 +149,11 @@ class TableStore:
 
     def sink(self, table: str, rows: DataFrame, partition_by: Sequence[str]) -> DataStreamWriter:
         """Point a table and its quarantine at Spark's file sink for a screened stream."""
-        folder = f"{self._parts(table)}/part=stream"
+        current, folder = self.current(table), f"{self._parts(table)}/{_STREAM_PART}"
+        if current and _STREAM_PART not in current.parts:
+            raise ValueError(f"{table} under {self.root} was written by a batch job")
         files.create_folder(self.spark, folder)
-        self.publish(*_both_sides(table, ["part=stream"], rows))
+        self.publish(*_both_sides(table, [_STREAM_PART], rows))
         writer = _with_verdict(rows).writeStream.partitionBy("verdict", *partition_by)
         return writer.format("parquet").option("path", folder)
 

@@ -207,6 +207,11 @@ def test_exporting_again_replaces_the_configured_database(spark, flawed, store,
     assert embedded.read("silver_revenue").count() == 3
 
 
+def test_a_code_of_six_wide_characters_fits_the_database(spark, tmp_path):
+    raw = write_raw(tmp_path, revenue_lines=[line("1", place="\U0001d7d8" * 6)])
+    assert tuples(export.export_silver_to_database(spark, raw), "n_places") == [(1,)]
+
+
 def test_the_analytical_tables_reach_the_database(spark, sample, built):
     expected = tuples(defined("rebuild_all_layers", sample))
     assert_rows(

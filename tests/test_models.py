@@ -80,8 +80,8 @@ def test_regressions_equal_least_squares_on_the_rows(spark, folders):
         error = ((outcome - inputs @ fitted(inputs, outcome)) ** 2).mean()
         expected.append((name, len(rows), math.sqrt(error), 1 - error / outcome.var(ddof=0)))
 
-    store = TableStore(spark, folder if folder != raw else None)
-    assert_rows(tuples(regression.compliance_regression(spark, raw, store.root)), expected)
+    store = TableStore(spark)
+    assert_rows(tuples(regression.compliance_regression(spark, folder, store.root)), expected)
     stored = tuples(store.read("compliance_regression_coefficients"), "model", "term")
     assert_rows(stored, [(m, t) for m, ts in regression.MODELS.items() for t in ("intercept", *ts)])
 
@@ -142,8 +142,8 @@ def test_a_case_is_scored_without_any_history(spark, tmp_path):
 
 def test_clusters_are_compact_settled_and_reproducible(spark, folders, configure):
     raw, folder = folders
-    store = TableStore(spark, folder if folder != raw else None)
-    found = clusters.peer_clusters(spark, raw, store.root).orderBy("ubigeo").toPandas()
+    store = TableStore(spark)
+    found = clusters.peer_clusters(spark, folder, store.root).orderBy("ubigeo").toPandas()
 
     years = defined("fiscal_autonomy", raw).to_pandas().query("monto_total_sin_deuda > 0")
     sums = years.set_index("ubigeo").filter(like="monto_").astype(float).groupby("ubigeo").mean()
@@ -161,7 +161,7 @@ def test_clusters_are_compact_settled_and_reproducible(spark, folders, configure
     assert store.read("peer_cluster_model").count() == 7 * len(clusters.FEATURES)
 
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
-    again = clusters.peer_clusters(spark, raw, store.root).orderBy("ubigeo").toPandas()
+    again = clusters.peer_clusters(spark, folder, store.root).orderBy("ubigeo").toPandas()
     assert again.equals(found)
 
 

@@ -43,6 +43,15 @@ def test_rejected_rows_and_their_notes_go_to_the_quarantine_only(store, rows):
     assert tuples(store.read("t_quarantine")) == [(2, "why")]
 
 
+def test_a_stream_does_not_take_over_the_table_of_a_batch_job(store, rows):
+    store.overwrite("t", rows((1, "a")))
+    with pytest.raises(ValueError, match="batch job"):
+        store.upsert("t", rows((2, "b")), ["k"])
+    with pytest.raises(ValueError, match="batch job"):
+        store.sink("t", rows((2, "b")), [])
+    assert tuples(store.read("t")) == [(1, "a")]
+
+
 def test_upserts_replace_by_key_and_are_compacted(store, rows, monkeypatch):
     monkeypatch.setattr(storage, "MAX_UPSERT_PARTS", 2)
     expected = {}
