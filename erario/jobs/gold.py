@@ -52,7 +52,7 @@ def fiscal_autonomy(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def build_fiscal_autonomy(tables: Tables) -> DataFrame:
     """Store ``fiscal_autonomy``, and the local lines left out for their place or source."""
-    ledger = tables.keep("ledger").ledger
+    ledger = materialize(autonomy.condense_local(tables.ledger))
     with Build(tables.store, "fiscal_autonomy") as build:
         build.report("fiscal_autonomy_left_out", lambda: autonomy.left_out_of_autonomy(ledger))
         return build.write(autonomy.measure_autonomy(ledger))

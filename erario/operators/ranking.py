@@ -14,8 +14,8 @@ def top_k(
 ) -> DataFrame:
     """The first ``k`` rows of each group in ``order``, numbered from 1 in ``position``.
 
-    Spark applies a limit on a row number before the shuffle as well as after it, so each task
-    sends at most ``k`` rows per group however large the group is.
+    Spark applies a limit of up to 1,000 on a row number before the shuffle as well as after it, so
+    each task sends at most ``k`` rows per group however large the group is.
     """
     position = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
     return rows.withColumn("position", position).where(F.col("position") <= k)

@@ -4,12 +4,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from erario import rules
-from erario.columns import PLACE_YEAR, PREFIX, REVENUE_WITHOUT_DEBT
+from erario.columns import LEVEL, PLACE_YEAR, PREFIX, REVENUE_WITHOUT_DEBT
 from erario.functions.aggregates import cents_total, row_sum
 from erario.functions.codes import province_prefix
 from erario.functions.flags import flag
 from erario.functions.numbers import MONEY, ratio
-from erario.plans.ledger import CATEGORY_AMOUNTS, is_local, lines_left_out
+from erario.plans.ledger import CATEGORY_AMOUNTS, is_local, lines_left_out, sums
+
+
+def condense_local(ledger: DataFrame) -> DataFrame:
+    """The least of the ledger that both autonomy and its account of left-out lines need."""
+    groups = ledger.where(is_local()).groupBy(*PLACE_YEAR, "known_source")
+    condensed = groups.agg(*sums("monto_recaudado", *CATEGORY_AMOUNTS.values()))
+    return condensed.withColumn(LEVEL, F.lit(rules.LOCAL_LEVEL))
 
 
 def municipal_lines(ledger: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """The raw layer, which is only ever read.
 
-Each source in a raw folder is either a Parquet table ``<name>.parquet`` or a folder ``<name>/``
-of files as they were published. Both give the same columns.
+Each source in a raw folder is a Parquet table ``<name>.parquet``, a file ``<name>.csv``, or a
+folder ``<name>/`` of files as they were published. All give the same columns.
 """
 
 from collections.abc import Sequence
@@ -71,10 +71,10 @@ class RawFolder:
         return landed.read_landed_files(self.spark, location)
 
     def _locate(self, name: str) -> str:
-        for location in (f"{self.root}/{name}.parquet", f"{self.root}/{name}"):
-            if files.exists(self.spark, location):
+        for suffix in (".parquet", ".csv", ""):
+            if files.exists(self.spark, location := f"{self.root}/{name}{suffix}"):
                 return location
-        raise FileNotFoundError(f"{self.root} holds neither {name}.parquet nor a folder {name}")
+        raise FileNotFoundError(f"{self.root} holds no {name}.parquet, {name}.csv or {name}/")
 
 
 def parse_revenue_extracts(extracts: DataFrame) -> DataFrame:

@@ -192,6 +192,13 @@ def test_the_warehouse_is_typed_and_a_reload_duplicates_nothing(spark, flawed, s
     )
 
 
+def test_setting_up_again_adds_the_columns_of_a_newer_questionnaire(spark, store, built):
+    warehouse.setup_warehouse(spark, store.root, "widened")
+    assert "p23_1_1" not in spark.table("widened.silver_survey").columns
+    warehouse.setup_warehouse(spark, built, "widened")
+    assert "p23_1_1" in spark.table("widened.silver_survey").columns
+
+
 def test_line_ids_run_from_one_and_change_no_row(spark, messy):
     numbered, lines = warehouse.revenue_line_ids(spark, messy), defined("silver_revenue", messy)
     assert sorted(tuples(numbered, warehouse.LINE_ID)) == [(n + 1,) for n in range(lines.num_rows)]

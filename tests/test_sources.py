@@ -80,6 +80,14 @@ def test_published_files_give_the_same_tables_as_parquet(spark, tmp_path):
     assert_table(tables.municipal_structure, defined("municipal_structure", parquet))
 
 
+def test_a_source_may_be_a_single_file_but_not_missing(spark, tmp_path):
+    put(tmp_path / "tax_forms.csv", b"FORMULARIO_ID,TITULO\n4,Arbitrios\n")
+    raw = Tables(spark, str(tmp_path)).raw
+    assert tuples(raw.tax_forms(), "formulario_id", "titulo") == [(4, "Arbitrios")]
+    with pytest.raises(FileNotFoundError, match="tax_filings"):
+        raw.tax_filings()
+
+
 def test_the_survey_is_read_straight_from_its_archives(spark, tmp_path):
     first = "﻿Año;Ubigeo;P23_1\r\n2022;010101;1\r\n".encode()
     second = "﻿P23_9_2;P19D_T;Año\r\nx;3.0;2023\r\n".encode()

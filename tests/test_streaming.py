@@ -1,10 +1,13 @@
 """Each stream ends with the batch result, whatever the batching, stops and restarts."""
 
 import random
+import time
+from dataclasses import replace
 
 import pyarrow.parquet as pq
 import pytest
 
+from erario.session import Background
 from erario.sources.raw import RawFolder
 from erario.sources.store import TableStore
 from erario.streaming import filings, revenue
@@ -65,6 +68,21 @@ def test_a_late_line_clears_the_flag_that_a_reversal_set(tmp_path, landing, feed
     assert deliver("late", line("9")) == [(2022, False), (2025, False)]
 
 
+def test_a_polling_stream_publishes_until_it_is_stopped(spark, tmp_path, landing, feed):
+    write_raw(tmp_path, revenue_lines=[line("1"), line("-1")])
+    store, polling = TableStore(spark), replace(feed, poll_interval="1 second")
+    with Background(spark) as background:
+        result = background.start(lambda: revenue.stream_revenue_quality(polling, store.root))
+        (tmp_path / "revenue_lines.parquet").rename(landing / "only.parquet")
+        deadline = time.monotonic() + 120
+        while "revenue_quality" not in store and time.monotonic() < deadline:
+            time.sleep(0.2)
+        (query,) = spark.streams.active
+        query.processAllAvailable()
+        query.stop()
+    assert tuples(result.result(), "n_lines", "n_negative") == [(2, 1)]
+
+
 def test_unreadable_lines_are_quarantined_and_settings_restored(spark, tmp_path, landing, feed):
     write_raw(tmp_path, revenue_lines=[line("1"), line("N/D")])
     (tmp_path / "revenue_lines.parquet").rename(landing / "only.parquet")
