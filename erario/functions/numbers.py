@@ -11,12 +11,22 @@ from pyspark.sql import functions as F
 MONEY = "decimal(18,2)"
 MONEY_TOTAL = "decimal(38,2)"
 
-# Exponents stop at four digits: rescaling 1e-99999999 to cents would stall a task for minutes.
-_NUMBER = r"^ *+[+-]?+[0-9.]++(?:[eE][+-]?0*[0-9]{1,4})?+ *+\z"
+_DIGITS = r"(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
+_ZERO = r"(?:0++\.?0*+|\.0++)(?:[eE][+-]?[0-9]++)?"
+
+
+def _alone(number: str) -> str:
+    return rf"r'^ *+[+-]?+(?:{number}) *+\z'"
+
+
+# Longer exponents are not cast, as rescaling 1e-99999999 to cents would stall a task for minutes.
+# Such an amount is either too large or nothing.
+_CASTABLE = _alone(r"[0-9.]++(?:[eE][+-]?0*[0-9]{1,4})?+")
+_NOTHING = _alone(rf"{_ZERO}|{_DIGITS}[eE]-0*+[0-9]{{5,}}")
 
 # A number whose digits show that it is whole, and one that has to be evaluated to tell.
-_WHOLE = r"^ *+[+-]?+[0-9]++(?:\.0*+)?+ *+\z"
-_SCALED = r"^ *+[+-]?+(?:\.0++|[0-9.]++[eE][+-]?0*[0-9]{1,2}) *+\z"
+_WHOLE = _alone(r"[0-9]++(?:\.0*+)?+")
+_SCALED = _alone(rf"{_ZERO}|{_DIGITS}[eE][+-]?0*[0-9]{{1,2}}")
 
 
 def as_column(value: Column | str) -> Column:
@@ -30,8 +40,9 @@ def money(name: str) -> Column:
     Most amounts in the sources are a bare zero, which skips the pattern and the cast.
     """
     return F.expr(
-        f"""CASE WHEN `{name}` = '0' THEN 0
-                 WHEN `{name}` RLIKE r'{_NUMBER}' THEN try_cast(`{name}` AS {MONEY}) END"""
+        f"""coalesce(CASE WHEN `{name}` = '0' THEN 0
+                          WHEN `{name}` RLIKE {_CASTABLE} THEN try_cast(`{name}` AS {MONEY}) END,
+                     IF(`{name}` RLIKE {_NOTHING}, 0, NULL))"""
     )
 
 
@@ -54,9 +65,9 @@ def whole_number(name: str, dtype: str = "int") -> Column:
     """A text column as an integer, so ``3.0`` is 3; null if it is not whole or does not fit."""
     scaled = f"try_cast(`{name}` AS double)"
     return F.expr(
-        f"""CASE WHEN `{name}` RLIKE r'{_WHOLE}'
+        f"""CASE WHEN `{name}` RLIKE {_WHOLE}
                  THEN try_cast(substring_index(`{name}`, '.', 1) AS {dtype})
-                 WHEN `{name}` RLIKE r'{_SCALED}' AND {scaled} % 1 = 0
+                 WHEN `{name}` RLIKE {_SCALED} AND {scaled} % 1 = 0
                  THEN try_cast({scaled} AS {dtype}) END"""
     )
 

@@ -1,5 +1,6 @@
 """The whole quality diagnosis of the fact tables as one job."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,7 +35,7 @@ def gold_quality_diagnosis(
     tables = Tables.building(spark, data_dir, output_dir)
     store = build_missing(tables, "silver_revenue", "silver_property_tax", *GOLD)
 
-    def run(audit, findings: str) -> DataFrame:
+    def run(audit: Callable[[SparkSession, str], DataFrame], findings: str) -> DataFrame:
         result = store.overwrite(audit.__name__, audit(spark, store.root))
         return result.selectExpr(f"coalesce({findings}, 0) AS n_findings")
 

@@ -8,10 +8,11 @@ file's header, and whether quoted text in it runs across the end of a line.
 import csv
 import re
 from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -206,18 +207,32 @@ def _read_stitched(spark: SparkSession, files: Sequence[_File], separator: str)
 def _count_odd_lines(lines: DataFrame) -> DataFrame:
     """Add ``_is_header``, ``_odd`` for an odd number of quotes, and the ``_odd_lines`` so far.
 
-    Blocks are counted side by side, and each is then shifted by the blocks before it. The counts
-    are written out in between, because another scan might cut the blocks elsewhere.
+    Every task counts its own lines, and each block is then shifted by the blocks before it, so no
+    line is shuffled. The counts are written out in between, because another scan might cut the
+    blocks elsewhere.
     """
-    in_block = Window.partitionBy("_uri", "_block").orderBy("_position")
-    marks = {
-        "_so_far": F.count_if("_odd").over(in_block),
-        "_is_header": (F.col("_block") == 0) & (F.row_number().over(in_block) == 1),
-    }
-    odd = _has_odd_quotes(F.col("value"))
-    counted = materialize_as_table(lines.withColumn("_odd", odd).withColumns(marks))
-    blocks = counted.groupBy("_uri", "_block").agg(F.max("_so_far").alias("n"))
-    before = F.sum("n").over(Window.partitionBy("_uri").orderBy("_block")) - F.col("n")
-    shifts = broadcast_if_small(blocks.select("_uri", "_block", before.alias("_before")))
-    shifted = counted.join(shifts, ["_uri", "_block"])
-    return shifted.withColumn("_odd_lines", F.col("_before") + F.col("_so_far"))
+
+    @F.pandas_udf("bigint")
+    def count_in_task(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        so_far = 0
+        for marks in batches:
+            yield marks.cumsum() + so_far
+            so_far += marks.sum()
+
+    marked = lines.withColumn("_odd", _has_odd_quotes(F.col("value")))
+    counted = materialize_as_table(
+        marked.withColumn("_so_far", count_in_task.asNondeterministic()("_odd"))
+    )
+    blocks = counted.groupBy("_uri", "_block").agg(
+        F.count_if("_odd").alias("n"),
+        F.max("_so_far").alias("last"),
+        F.when(F.col("_block") == 0, F.min("_position")).alias("_header"),
+    )
+    in_file = F.sum("n").over(Window.partitionBy("_uri").orderBy("_block"))
+    shifts = blocks.select("_uri", "_block", "_header", (in_file - F.col("last")).alias("_shift"))
+    return counted.join(broadcast_if_small(shifts), ["_uri", "_block"]).withColumns(
+        {
+            "_odd_lines": F.col("_so_far") + F.col("_shift"),
+            "_is_header": F.col("_position").eqNullSafe(F.col("_header")),
+        }
+    )

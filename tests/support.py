@@ -3,9 +3,11 @@
 import io
 import math
 import os
+import re
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from contextlib import redirect_stdout
+from decimal import ROUND_HALF_UP, Decimal
 from itertools import zip_longest
 from pathlib import Path
 
@@ -89,6 +91,26 @@ def physical_plan(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+def number(text: object) -> Decimal | None:
+    """The exact value of a text that is a number."""
+    readable = re.fullmatch(r" *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *", str(text), re.ASCII)
+    return Decimal(text) if readable else None
+
+
+def whole(text: object) -> int | None:
+    """The value of a text that is a count."""
+    value = number(text)
+    fits = value is not None and -(2**31) <= value < 2**31
+    return int(value) if fits and value == value.to_integral_value() else None
+
+
+def as_money(text: object) -> Decimal | None:
+    """The value of a text that is an amount, rounded half away from zero to cents."""
+    value = number(text)
+    fits = value is not None and value.copy_abs() < Decimal("9999999999999999.995")
+    return value.quantize(Decimal("0.01"), ROUND_HALF_UP) if fits else None
+
+
 def write_raw(folder: Path, **tables: Sequence[Mapping]) -> str:
     """A raw folder of the given rows. Other tables are empty, and ``line_no`` is the position."""
     folder.mkdir(parents=True, exist_ok=True)

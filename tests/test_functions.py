@@ -1,5 +1,6 @@
 """Column expressions on hand-picked values. The malformed ones are made up for the tests."""
 
+import random
 from decimal import Decimal
 
 import pytest
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 
 from erario import rules
 from erario.functions import codes, flags, labels, numbers
+from erario.operators.reshape import literal_table
+from tests.support import as_money, assert_rows, tuples, whole
 
 
 def results(spark, expression, inputs, dtype="string") -> dict:
@@ -43,6 +46,14 @@ def test_whole_numbers(spark):
     assert results(spark, numbers.whole_number("x"), cases) == cases
 
 
+def test_random_text_is_read_as_exact_decimal_arithmetic_reads_it(spark):
+    draw = random.Random(8)
+    texts = {"".join(draw.choices("0000123459..eE+- ", k=1 + n % 12)) for n in range(60_000)}
+    rows = literal_table(spark, zip([*texts, "0e50", "1e-99999999", "-0.0E+999999"]), "x string")
+    found = tuples(rows.select("x", numbers.money("x"), numbers.whole_number("x")))
+    assert_rows(found, [(text, as_money(text), whole(text)) for text, _, _ in found])
+
+
 def test_a_required_number_fails_the_job(spark):
     with pytest.raises(PySparkException, match="must be a whole number, found 20x2"):
         results(spark, numbers.required_whole_number("x"), ["2022", "20x2"])

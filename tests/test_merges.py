@@ -2,10 +2,9 @@
 
 import csv
 import io
-import re
 import zipfile
 from collections import defaultdict
-from decimal import ROUND_HALF_UP, Decimal
+from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,7 +12,7 @@ import pytest
 from erario.jobs import merges
 from erario.plans.tables import Tables
 from erario.sources.store import TableStore
-from tests.support import assert_rows, assert_table, defined, tuples
+from tests.support import as_money, assert_rows, assert_table, defined, tuples, whole
 
 
 @pytest.fixture(params=["messy", "sample"])
@@ -32,20 +31,8 @@ def records(content: bytes, separator: str) -> list[dict]:
     return [dict(zip(names, (f or None for f in row))) for row in rest if len(row) == len(names)]
 
 
-def number(text: object) -> Decimal | None:
-    readable = re.fullmatch(r" *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *", str(text), re.ASCII)
-    return Decimal(text) if readable else None
-
-
-def whole(text: object) -> int | None:
-    value = number(text)
-    return int(value) if value is not None and value % 1 == 0 and abs(value) < 2**31 else None
-
-
 def collected(lines: list[dict]) -> Decimal:
-    amounts = [number(line.get("monto_recaudado")) for line in lines]
-    cents = (a.quantize(Decimal("0.01"), ROUND_HALF_UP) for a in amounts if a and abs(a) < 10**16)
-    return sum(cents, Decimal("0.00"))
+    return sum((as_money(line.get("monto_recaudado")) or 0 for line in lines), Decimal("0.00"))
 
 
 def test_the_latest_extract_replaces_a_whole_entity_month(spark, data_dir, tmp_path):

@@ -27,7 +27,7 @@ def test_autonomy_reads_little_parses_once_and_shuffles_only_sums(spark, sample)
     plan = physical_plan(Tables(spark, sample).fiscal_autonomy)
     assert "EqualTo(nivel_gobierno_nombre,GOBIERNOS LOCALES)" in plan
     assert "ejecutora_nombre" not in plan and "especifica" not in plan
-    assert plan.count("RLIKE(monto_recaudado") == 1
+    assert plan.count("try_cast(monto_recaudado") == 1
     assert shuffles(plan) == 1 and "partial_sum" in plan
 
 
