@@ -51,8 +51,9 @@ def revenue_profiles(fiscal_autonomy: DataFrame) -> DataFrame:
 def fit_centres(points: DataFrame, k: int) -> Centres:
     """At most ``k`` k-means centres of standardised ``FEATURES``.
 
-    The many early iterations run on a grid of counts, whose size does not depend on the number of
-    places. A few passes over the places themselves then settle the centres.
+    The many early iterations run on a grid of counts, which has at most 65 cells a side however
+    many places there are, and is sorted so that they are reproducible. A few passes over the
+    places themselves then settle the centres.
     """
     reach = _GRID_REACH * _CELLS_PER_UNIT
     cell = [_clipped(F.round(F.col(name) * _CELLS_PER_UNIT), -reach, reach) for name in FEATURES]
@@ -64,6 +65,7 @@ def fit_centres(points: DataFrame, k: int) -> Centres:
         model = KMeans(k=k, seed=0, weightCol="count").fit(weighted)
         centres = [centre.tolist() for centre in model.clusterCenters()]
 
+    # A pass tests the previous centres: few places may be nearer to the mean of another cluster.
     previous = None
     for _ in range(_MAX_PASSES):
         moved = F.col("cluster") != nearest(previous) if previous else F.lit(True)

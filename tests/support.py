@@ -77,9 +77,9 @@ def assert_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -> Non
         assert len(found) == len(wanted) and all(map(same, found, wanted)), f"{found} != {wanted}"
 
 
-def assert_table(actual: DataFrame, expected: pa.Table) -> None:
+def assert_table(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
     """The same columns, types and rows."""
-    found = actual.toArrow()
+    found = actual.toArrow() if isinstance(actual, DataFrame) else actual
     assert {f.name: f.type for f in found.schema} == {f.name: f.type for f in expected.schema}
     assert_rows(tuples(found, *expected.column_names), tuples(expected))
 

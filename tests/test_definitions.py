@@ -1,5 +1,7 @@
 """Every result that SQL can state equals its SQL definition."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from erario.cli import commands
@@ -21,11 +23,22 @@ DASHBOARD_REPORTS = [
 ]
 
 
+@pytest.fixture(scope="module")
+def messy_results(request, spark, messy) -> dict[str, Future]:
+    """The selected results, computed side by side because each is mostly planning time."""
+    selected = (item for item in request.session.items if item.function is test_on_messy_rows)
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {
+            name: pool.submit(lambda name: DEFINED[name](spark, messy).toArrow(), name)
+            for name in (item.callspec.params["name"] for item in selected)
+        }
+
+
 @pytest.mark.parametrize("name", DEFINED)
-def test_on_messy_rows(spark, messy, name):
+def test_on_messy_rows(messy, messy_results, name):
     expected = defined(name, messy)
     assert expected.num_rows > 0
-    assert_table(DEFINED[name](spark, messy), expected)
+    assert_table(messy_results[name].result(), expected)
 
 
 @pytest.mark.parametrize(

@@ -12,7 +12,8 @@ import pytest
 from erario.jobs import merges
 from erario.plans.tables import Tables
 from erario.sources.store import TableStore
-from tests.support import as_money, assert_rows, assert_table, defined, tuples, whole
+from tests.messy import landed, zip_bytes
+from tests.support import as_money, assert_rows, assert_table, defined, tuples, whole, write_raw
 
 
 @pytest.fixture(params=["messy", "sample"])
@@ -87,6 +88,18 @@ def test_the_last_correction_replaces_a_whole_return(spark, data_dir, tmp_path):
     assert_table(store.read(merges.MERGED_SURVEY), stored)
 
 
+def test_corrections_without_a_usable_key_are_quarantined(spark, tmp_path):
+    content = "Año;Ubigeo\n2022.0;010101\n20x2;010102\n2022;\n".encode()
+    raw = write_raw(tmp_path, survey_archives=landed(zip_bytes({"a.csv": content})))
+    store = TableStore(spark)
+    merged = merges.merge_survey_reissues(spark, raw, store.root)
+    assert tuples(merged, "ubigeo", "ano", "outcome") == [("010101", 2022, "added")]
+    assert_rows(
+        tuples(store.read("survey_reissues_quarantine").select("rejected_for", "rejected_key.*")),
+        [("unusable_key", "010102", "20x2"), ("unusable_key", None, "2022")],
+    )
+
+
 def test_reporting_rounds_can_be_merged_twice_and_out_of_order(spark, messy, empty, tmp_path):
     store, filings = TableStore(spark, str(tmp_path)), Tables(spark, messy).annual_filings
     merges.merge_tax_round(spark, empty, store.root)

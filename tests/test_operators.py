@@ -48,6 +48,14 @@ def test_quantiles_are_exact_however_many_passes_they_take(spark, max_values):
         assert found[name] == pytest.approx(np.quantile(values, list(QUANTILES.values())), 1e-12, 0)
 
 
+def test_quantiles_stay_exact_when_many_sketches_of_sorted_rows_are_merged(spark):
+    rows = spark.range(2_000_001, numPartitions=150).selectExpr("0 AS g", "double(id) AS x")
+    assert_rows(
+        tuples(exact_quantiles(rows, ["g"], "x", QUANTILES, max_values=100)),
+        [(0, *(quantile * 2_000_000 for quantile in QUANTILES.values()))],
+    )
+
+
 def components_by_flooding(links) -> list[tuple[int, int]]:
     groups = {}
     for one, other in links:
