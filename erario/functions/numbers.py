@@ -16,6 +16,7 @@ _ZERO = r"(?:0++\.?0*+|\.0++)(?:[eE][+-]?[0-9]++)?"
 
 
 def _alone(number: str) -> str:
+    """A SQL pattern for text that is such a number and nothing else but a sign and spaces."""
     return rf"r'^ *+[+-]?+(?:{number}) *+\z'"
 
 
@@ -51,9 +52,9 @@ def cents(name: str) -> Column:
     return F.expr(f"IF(`{name}` = 0, 0, cast(`{name}` * 100 AS bigint))")
 
 
-def from_cents(value: Column | str) -> Column:
+def from_cents(value: Column | str, dtype: str = MONEY) -> Column:
     """A whole number of cents as money."""
-    return (as_column(value) * F.expr("0.01BD")).cast(MONEY)
+    return (as_column(value) * F.expr("0.01BD")).cast(dtype)
 
 
 def round_to_money(value: Column) -> Column:

@@ -12,7 +12,7 @@ from erario import rules
 from erario.columns import LEVEL, REVENUE_AMOUNTS
 from erario.functions.aggregates import total
 from erario.functions.codes import funding_category
-from erario.functions.numbers import cents, from_cents
+from erario.functions.numbers import MONEY_TOTAL, cents, from_cents
 
 # The column that holds the collected revenue of each funding category.
 CATEGORY_AMOUNTS = {
@@ -64,8 +64,9 @@ def is_local() -> Column:
 
 def lines_left_out(ledger: DataFrame, reason: Column) -> DataFrame:
     """Lines and collected revenue per non-null ``reason`` and year."""
+    collected = from_cents("monto_recaudado", MONEY_TOTAL)
     return (
-        ledger.withColumns({"reason": reason, "collected": from_cents("monto_recaudado")})
+        ledger.withColumns({"reason": reason, "collected": collected})
         .where(F.col("reason").isNotNull())
         .groupBy("reason", "ano")
         .agg(*sums(), total("collected").alias("collected"))

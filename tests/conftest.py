@@ -11,8 +11,9 @@ from tests.support import sample_dir, write_raw
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
+    """A local session that, like a cluster, gives a failed task a second attempt."""
     session = create_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
