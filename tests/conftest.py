@@ -10,7 +10,7 @@ from tests.support import sample_dir, write_raw
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
+def spark(tmp_path_factory) -> SparkSession:
     """A local session that, like a cluster, gives a failed task a second attempt."""
     session = create_session(
         "local[*,2]",
@@ -18,6 +18,7 @@ def spark() -> SparkSession:
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.ui.showConsoleProgress": "false",
         },
     )
