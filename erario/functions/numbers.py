@@ -25,9 +25,10 @@ def _alone(number: str) -> str:
 _CASTABLE = _alone(r"[0-9.]++(?:[eE][+-]?0*[0-9]{1,4})?+")
 _NOTHING = _alone(rf"{_ZERO}|{_DIGITS}[eE]-0*+[0-9]{{5,}}")
 
-# A number whose digits show that it is whole, and one that has to be evaluated to tell.
+# A number whose digits show that it is whole, and one with an exponent that has to be evaluated.
+# A whole number that fits 64 bits has at most 19 digits between its leading and trailing zeros.
 _WHOLE = _alone(r"[0-9]++(?:\.0*+)?+")
-_SCALED = _alone(rf"{_ZERO}|{_DIGITS}[eE][+-]?0*[0-9]{{1,2}}")
+_SCALED = _alone(rf"(?=[0.]*+(?:\.?[0-9]){{0,19}}+[0.]*+[eE]){_DIGITS}[eE][+-]?[0-9]++")
 
 
 def as_column(value: Column | str) -> Column:
@@ -64,12 +65,15 @@ def round_to_money(value: Column) -> Column:
 
 def whole_number(name: str, dtype: str = "int") -> Column:
     """A text column as an integer, so ``3.0`` is 3; null if it is not whole or does not fit."""
-    scaled = f"try_cast(`{name}` AS double)"
+    # From 1 up, 19 digits have at most 18 decimals, so this cast does not round.
+    exact = f"try_cast(`{name}` AS decimal(38,18))"
     return F.expr(
         f"""CASE WHEN `{name}` RLIKE {_WHOLE}
                  THEN try_cast(substring_index(`{name}`, '.', 1) AS {dtype})
-                 WHEN `{name}` RLIKE {_SCALED} AND {scaled} % 1 = 0
-                 THEN try_cast({scaled} AS {dtype}) END"""
+                 WHEN `{name}` RLIKE {_alone(_ZERO)} THEN 0
+                 WHEN `{name}` RLIKE {_SCALED}
+                      AND abs(try_cast(`{name}` AS double)) BETWEEN 1 AND 1e19 AND {exact} % 1 = 0
+                 THEN try_cast({exact} AS {dtype}) END"""
     )
 
 
@@ -84,6 +88,11 @@ def ratio(numerator: Column | str, denominator: Column | str) -> Column:
     return F.try_divide(as_column(numerator).cast("double"), as_column(denominator).cast("double"))
 
 
+def share_of_positive(part: Column | str, whole: Column | str) -> Column:
+    """``ratio``, but null unless the denominator is positive."""
+    return F.when(as_column(whole) > 0, ratio(part, whole))
+
+
 def finite(value: Column | str) -> Column:
     """A double with NaN and the infinities turned into null."""
     return F.when(F.abs(value) < float("inf"), as_column(value))

@@ -24,7 +24,6 @@ _GRID_REACH = 8
 
 # Refinement ends when at most this share of the places would still change cluster.
 _SETTLED_SHARE = 0.02
-_MAX_PASSES = 50
 
 # Sums of doubles differ in their last digits with the order of the rows. Rounding them keeps the
 # groups the same however the input is partitioned.
@@ -66,8 +65,9 @@ def fit_centres(points: DataFrame, k: int) -> Centres:
         centres = [centre.tolist() for centre in model.clusterCenters()]
 
     # A pass tests the previous centres: few places may be nearer to the mean of another cluster.
+    # Every pass that moves a place lowers the sum of squared distances, so they come to an end.
     previous = None
-    for _ in range(_MAX_PASSES):
+    while True:
         moved = F.col("cluster") != nearest(previous) if previous else F.lit(True)
         clusters = (
             points.withColumn("cluster", nearest(centres))
@@ -80,10 +80,9 @@ def fit_centres(points: DataFrame, k: int) -> Centres:
             .collect()
         )
         if sum(row.n_moved for row in clusters) <= _SETTLED_SHARE * sum(row.n for row in clusters):
-            break
+            return previous
         means = {row.cluster: row.mean for row in clusters}
         previous, centres = centres, [means.get(at, old) for at, old in enumerate(centres)]
-    return previous
 
 
 def nearest(centres: Centres) -> Column:

@@ -43,6 +43,7 @@ def test_money_is_null_for_anything_but_a_number(spark):
 def test_whole_numbers(spark):
     cases = {"3": 3, " 3.0 ": 3, "1e2": 100, "-2147483648": -(2**31), "0000000007": 7}
     cases |= dict.fromkeys(["2.5", "2147483648", "1e-30", "", "NS", "1,200", None])
+    cases |= {"1.0000000000000000001e0": None, f"0.{'0' * 119}7e120": 7, f"5{'0' * 150}e-150": 5}
     assert results(spark, numbers.whole_number("x"), cases) == cases
 
 
