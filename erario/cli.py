@@ -82,7 +82,8 @@ def _add_parameter(parser: argparse.ArgumentParser, name: str, default: object)
     elif isinstance(default, bool):
         parser.add_argument(option, action="store_true")
     elif isinstance(default, tuple):
-        parser.add_argument(option, nargs="+", type=type(default[0]), default=default, help=about)
+        kind = type(default[0]) if default else str
+        parser.add_argument(option, nargs="+", type=kind, default=default, help=about)
     elif name != "spark":
         kind = str if default is None else type(default)
         parser.add_argument(option, type=kind, default=default, help=about)

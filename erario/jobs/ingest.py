@@ -1,11 +1,27 @@
 """Turning landed files into all-text tables."""
 
+from collections.abc import Sequence
+from dataclasses import replace
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from erario.operators.reshape import union_labelled
-from erario.sources.raw import RawFolder, parse_revenue_extracts, parse_survey_archives
-from erario.sources.store import TableStore
+from erario.columns import BILLED
+from erario.functions.aggregates import total
+from erario.functions.numbers import money, whole_number
+from erario.operators.constraints import ConstraintError
+from erario.operators.reshape import literal_table, union_all, union_labelled
+from erario.session import run_together
+from erario.sources.raw import CORRECTIONS, SOURCES, RawFolder, refuse, text_records
+from erario.sources.store import TableStore, Version
+
+# The figure whose sum shows that a file arrived complete, and how it is read.
+_CONTROL_FIGURES = {
+    **dict.fromkeys(("revenue_files", "revenue_lines"), ("monto_recaudado", money)),
+    **dict.fromkeys(("survey_archives", "survey_returns"), ("p19d_t", whole_number)),
+    "tax_filings": (BILLED, money),
+}
 
 
 def read_revenue_files(
@@ -15,35 +31,94 @@ def read_revenue_files(
 
     Columns are matched by name per file, and the text stays as written.
     """
-    files = RawFolder(spark, data_dir).revenue_files()
-    records = parse_revenue_extracts(files)
-    return _ingest(TableStore(spark, output_dir), "reissued_lines", files, records)
+    raw, store = RawFolder(spark, data_dir), TableStore(spark, output_dir)
+    return _replace(raw, "revenue_files", store, "reissued_lines").drop("record_no")
 
 
 def unpack_survey_archives(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Turn landed survey archives into the one table ``reissued_returns`` of the columns in use."""
-    archives = RawFolder(spark, data_dir).survey_archives()
-    records = parse_survey_archives(archives)
-    return _ingest(TableStore(spark, output_dir), "reissued_returns", archives, records)
+    raw, store = RawFolder(spark, data_dir), TableStore(spark, output_dir)
+    return _replace(raw, "survey_archives", store, "reissued_returns")
 
 
-def _ingest(store: TableStore, table: str, files: DataFrame, records: DataFrame) -> DataFrame:
-    """Store the good records, quarantine the others, and count both for every file."""
-    accepted, quarantine = store.stage_screened(table, records)
-    rows = store.rows(accepted)
-    sides = {"rows_read": rows, "rows_rejected": store.rows(quarantine)}
-    seen = union_labelled(
-        {
-            "file": files.select("file_no", "file_name"),
-            **{side: found.select("file_no") for side, found in sides.items()},
-        },
-        "side",
-    )
-    per_file = seen.groupBy("file_no").agg(
-        F.max("file_name").alias("file_name"),
-        *(F.count_if(F.col("side") == side).alias(side) for side in sides),
+def ingest_landed_files(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    expected: Sequence[str] = (),
+    strict: bool = False,
+) -> DataFrame:
+    """Take in every landed file once, and account for all files and records ever taken in.
+
+    This covers corrections and any yearly CSV or ZIP files. The records of new files are added to
+    ``landed_<source>`` or its quarantine. ``landed_files`` gives each file its counts, a control
+    total and a status: ``complete``, ``partial``, ``empty``, ``unreadable``, ``unread`` for an
+    unknown type, or ``missing`` for an ``expected`` name, such as ``revenue_lines/2024.csv``, that
+    has never landed. With ``strict``, a missing file, or a landed one that is neither complete
+    nor empty, fails the run before anything is published.
+    """
+    raw, store = RawFolder(spark, data_dir), TableStore(spark, output_dir)
+    sources = [*(name for name in CORRECTIONS if name in raw), *filter(raw.is_published, SOURCES)]
+    if not sources:
+        raise FileNotFoundError(f"{data_dir} holds no landed files")
+    staged = run_together(spark, [partial(_take_in, raw, name, store, strict) for name in sources])
+
+    accounts = {name: store.current(f"landed_{name}_per_file") for name in (*CORRECTIONS, *SOURCES)}
+    accounts |= {source: versions[-1] for source, versions in zip(sources, staged)}
+    landed = union_labelled({name: store.rows(own) for name, own in accounts.items() if own}, "source")
+    names = [(*name.split("/", 1), "missing") for name in expected]
+    missing = literal_table(spark, names, "source string, file_name string, status string").join(
+        landed, ["source", "file_name"], "left_anti"
     )
-    store.publish(store.stage(f"{table}_per_file", per_file), quarantine, accepted)
-    return rows
+    if strict:
+        refuse(missing, "missing")
+    figures = ["n_records", "n_read", "n_quarantined", "control_total"]
+    report = store.stage("landed_files", union_all([landed, missing]).fillna(0, figures))
+    store.publish(*(version for versions in staged for version in versions), report)
+    return store.rows(report)
+
+
+def _replace(raw: RawFolder, source: str, store: TableStore, table: str) -> DataFrame:
+    """Store the good records, quarantine the others, and count both for every file."""
+    delivery = raw.delivery(source, store)
+    accepted, quarantine = store.stage_screened(table, text_records(delivery))
+    per_file = store.stage(f"{table}_per_file", delivery.account(store.rows(quarantine)))
+    store.publish(*delivery.manifest, per_file, quarantine, accepted)
+    return store.rows(accepted)
+
+
+def _take_in(raw: RawFolder, source: str, store: TableStore, strict: bool) -> list[Version]:
+    """Stage a source's manifest, quarantine, records and, last, its account, with the new files."""
+    table, delivery = f"landed_{source}", raw.delivery(source, store)
+    landed, earlier = delivery.files(), store.current(f"{table}_per_file")
+    if earlier:
+        delivery.skip(store.rows(earlier))
+        if not delivery.files().join(store.rows(earlier), "file_no").isEmpty():
+            raise ConstraintError(f"{source} gives a new file the number of an earlier one")
+
+    records, quarantine = store.stage_screened(table, text_records(delivery))
+    column, read = _CONTROL_FIGURES.get(source, (0, F.lit))
+    figures = store.rows(records).select("file_no", read(column).alias("figure"))
+    totals = figures.groupBy("file_no").agg(total("figure").alias("control_total"))
+    account = delivery.account(store.rows(quarantine)).join(totals, "file_no", "left")
+    account = store.stage(f"{table}_per_file", account.fillna(0))
+
+    # Every run adds one part to each table, and the account tells how many runs were finished.
+    finished = len(earlier.parts) if earlier else 0
+    versions = [_appended(store, version, finished) for version in (quarantine, records, account)]
+    if strict:
+        present = store.rows(versions[-1]).join(landed, "file_no", "left_semi")
+        refuse(present, "partial", "unreadable", "unread")
+    return [*delivery.manifest, *versions]
+
+
+def _appended(store: TableStore, added: Version, parts: int) -> Version:
+    """The first so many parts of a table followed by new ones, with the columns of both."""
+    if not parts:
+        return added
+    current = store.current(added.table)
+    fields = {field["name"]: field for own in (current, added) for field in own.schema["fields"]}
+    schema = {**added.schema, "fields": list(fields.values())}
+    return replace(added, parts=[*current.parts[:parts], *added.parts], schema=schema)

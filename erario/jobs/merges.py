@@ -2,12 +2,15 @@
 
 Every merge is decided by ranks that the rows carry, never by when the job runs. Applying the
 same input again therefore changes nothing, and each result replaces its table in a single step.
+Corrections live on in the merged tables after their files have left the landing folder.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from erario.columns import ENTITY_YEAR, PLACE_YEAR
+from erario.columns import ENTITY_YEAR, PLACE_YEAR, TAX_AMOUNTS, TAX_NAMES
 from erario.functions.aggregates import total_if
 from erario.functions.labels import or_none
 from erario.functions.numbers import money, whole_number
@@ -17,20 +20,29 @@ from erario.operators.joins import skewed_lookup
 from erario.operators.reshape import union_all
 from erario.operators.restatement import merge_claims
 from erario.plans.property_tax import annual_filings, settle, winning_claims
-from erario.plans.survey import with_typed_counts
+from erario.plans.survey import clean_survey, with_typed_counts
 from erario.plans.tables import Tables
-from erario.sources.raw import RawFolder, parse_revenue_extracts, parse_survey_archives
-from erario.sources.store import TableStore
+from erario.scratch import materialize
+from erario.sources.deliveries import Delivery
+from erario.sources.raw import RawFolder, text_records
+from erario.sources.store import TableStore, Version
 
 TAX_CLAIMS = "tax_claims"
 MERGED_LEDGER = "merged_ledger"
 MERGED_SURVEY = "merged_survey"
 
-ENTITY_MONTH = ["sec_ejec", "ano_doc", "mes_doc"]
+MONTH = ["ano_doc", "mes_doc"]
+ENTITY_MONTH = ["sec_ejec", *MONTH]
+
+# Filings of this year's reporting rounds and later ones count as newly arrived.
+FIRST_NEW_YEAR = 2025
 
 
 def merge_tax_round(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, first_new_year: int = 2025
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    first_new_year: int = FIRST_NEW_YEAR,
 ) -> DataFrame:
     """Merge newly arrived reporting rounds into the stored tax table, and show what they changed.
 
@@ -39,11 +51,14 @@ def merge_tax_round(
     """
     raw, store = RawFolder(spark, data_dir), TableStore(spark, output_dir)
     filings = annual_filings(raw.tax_filings(), raw.tax_forms())
-    year = F.col("ano_aplicacion")
     if TAX_CLAIMS not in store:
-        earlier = filings.where(year.isNull() | (year < first_new_year))
-        store.overwrite(TAX_CLAIMS, winning_claims(earlier, ["ubigeo"]), ["ano_estadistica"])
-    return apply_filings(store, filings.where(year >= first_new_year))
+        apply_filings(store, earlier_filings(filings, first_new_year))
+    return apply_filings(store, filings.where(F.col("ano_aplicacion") >= first_new_year))
+
+
+def earlier_filings(filings: DataFrame, first_new_year: int) -> DataFrame:
+    """The filings that are not new: those of earlier reporting rounds, or of none."""
+    return filings.where(F.isnull("ano_aplicacion") | (F.col("ano_aplicacion") < first_new_year))
 
 
 def apply_filings(store: TableStore, annual: DataFrame) -> DataFrame:
@@ -52,10 +67,12 @@ def apply_filings(store: TableStore, annual: DataFrame) -> DataFrame:
     The table keeps beside every figure the rank of its filing, so no old filing is read again
     and new ones may come in any order.
     """
-    merged = merge_claims(store.read(TAX_CLAIMS), winning_claims(annual, ["ubigeo"]), ENTITY_YEAR)
+    arrived = winning_claims(annual)
+    stored = store.read(TAX_CLAIMS) if TAX_CLAIMS in store else arrived.limit(0)
+    merged = merge_claims(stored, arrived, ENTITY_YEAR, compared=["ubigeo", *TAX_AMOUNTS])
     version = store.stage(TAX_CLAIMS, merged, ["ano_estadistica"])
     store.publish(version.without("outcome"))
-    return settle(store.rows(version)).selectExpr("* EXCEPT (outcome)", "outcome")
+    return settle(store.rows(version).drop(*TAX_NAMES)).selectExpr("* EXCEPT (outcome)", "outcome")
 
 
 def merge_revenue_reissues(
@@ -63,36 +80,66 @@ def merge_revenue_reissues(
 ) -> DataFrame:
     """Apply re-issued monthly extracts to the ledger, and show each entity-month before and after.
 
-    Ledger lines have no key, so the latest file replaces an entity's month as a whole. One pass
-    stores the result line by line as ``merged_ledger`` and the replaced lines as its quarantine.
-    The raw ledger stays as it is.
+    Ledger lines have no key, so the latest file replaces an entity's month as a whole. The result
+    is stored line by line as ``merged_ledger``, and the replaced lines as its quarantine. The raw
+    ledger stays as it is.
     """
     raw, store = RawFolder(spark, data_dir), TableStore(spark, output_dir)
-    records = _with_key(parse_revenue_extracts(raw.revenue_files()), *ENTITY_MONTH)
-    reissued = _set_aside_rejects(store, "ledger_reissues", records)
-    lines = replace_months(raw.revenue_lines(), reissued)
-    merged, replaced = store.stage_screened(MERGED_LEDGER, lines, ["ano_doc"])
-    store.publish(replaced, merged)
-    return compare_months(store.rows(merged), store.rows(replaced))
-
-
-def replace_months(ledger: DataFrame, reissued: DataFrame) -> DataFrame:
-    """A screened ledger in which each re-issued entity-month comes from its highest ``file_no``."""
-    latest = reissued.groupBy(*ENTITY_MONTH).agg(F.max("file_no").alias("file_no"))
-    originals = skewed_lookup(ledger, latest, ENTITY_MONTH).withColumn(
-        REJECTED_FOR, F.when(F.col("file_no").isNotNull(), "replaced")
-    )
+    return compare_months(store.screened_rows(apply_extracts(raw, store)))
+
+
+def apply_extracts(raw: RawFolder, store: TableStore) -> Version:
+    """Bring ``merged_ledger`` up to date, rewriting only the months that a newer file touches.
+
+    The whole ledger is written only the first time, and again if the raw ledger has changed.
+    """
+    delivery = raw.delivery("revenue_files", store)
+    records = _with_key(text_records(delivery), *ENTITY_MONTH)
+    reissued = _set_aside_rejects(store, delivery, "ledger_reissues", records).drop("record_no")
+    current = store.current(MERGED_LEDGER)
+    origins = _origins(raw, "revenue_lines", current)
+
+    if current and current.origins == origins:
+        latest = _latest_files(reissued, applied=store.rows(current))
+        months = latest.select(*MONTH).distinct().collect()
+        if not months:
+            return current
+        lines = store.screened_rows(current.only(MONTH, months))
+    else:
+        if current:
+            applied = store.rows(current).where("file_no IS NOT NULL")
+            gone = skewed_lookup(applied, delivery.files().select("file_no"), ["file_no"], "left_anti")
+            reissued = reissued.unionByName(gone)
+        current, latest = None, _latest_files(reissued, applied=reissued.limit(0))
+        lines = raw.revenue_lines().selectExpr(
+            "*", "bigint(NULL) AS file_no", f"string(NULL) AS {REJECTED_FOR}"
+        )
+
+    merged = replace_months(lines, reissued, latest)
+    kept, replaced = store.stage_partitions(MERGED_LEDGER, merged, MONTH, current)
+    store.publish(replaced, replace(kept, origins=origins))
+    return kept
+
+
+def replace_months(lines: DataFrame, reissued: DataFrame, latest: DataFrame) -> DataFrame:
+    """Put the ``latest`` file's lines of some entity-months into a screened ledger.
+
+    Original lines, which have no ``file_no``, stay on as rejected. Those of older files go.
+    """
+    marked = skewed_lookup(lines, latest.withColumnRenamed("file_no", "newer"), ENTITY_MONTH)
+    reason = F.coalesce(REJECTED_FOR, F.when(F.col("newer").isNotNull(), "replaced"))
+    staying = marked.where("newer IS NULL OR file_no IS NULL").withColumn(REJECTED_FOR, reason)
     winners = skewed_lookup(reissued, latest, [*ENTITY_MONTH, "file_no"], "left_semi")
-    return union_all([originals, winners])
+    return union_all([staying.drop("newer"), winners])
 
 
-def compare_months(merged: DataFrame, replaced: DataFrame) -> DataFrame:
+def compare_months(screened_ledger: DataFrame) -> DataFrame:
     """Per entity-month of a merged ledger: what became of it, and its revenue now and before."""
-    lines = union_all([merged, replaced]).withColumn("amount", money("monto_recaudado"))
+    lines = screened_ledger.withColumn("amount", money("monto_recaudado"))
     is_current, untouched = F.col(REJECTED_FOR).isNull(), F.max("file_no").isNull()
     now, formerly = total_if(is_current, "amount"), total_if(~is_current, "amount")
     outcome = F.when(untouched, "kept").when(F.bool_and(is_current), "added").otherwise("replaced")
-    return lines.groupBy(or_none("sec_ejec"), "ano_doc", "mes_doc").agg(
+    return lines.groupBy(or_none("sec_ejec"), *MONTH).agg(
         outcome.alias("outcome"),
         F.max("file_no").alias("file_no"),
         F.count_if(is_current).alias("n_lines"),
@@ -107,34 +154,65 @@ def merge_survey_reissues(
     """Upsert corrected returns from landed archives into the stored survey.
 
     A correction replaces a whole return, its blanks included. ``merged_survey`` starts as the
-    cleaned survey and keeps all its columns; the result shows the main ones with each ``outcome``.
+    cleaned survey and keeps all its columns. The result shows the main ones with each ``outcome``
+    and, unless the row was ``kept``, the ``file_no`` of the archive that won.
     """
-    tables = Tables.building(spark, data_dir, output_dir)
-    store = tables.store
-    stored = store.read(MERGED_SURVEY) if MERGED_SURVEY in store else tables.silver_survey
-    records = parse_survey_archives(tables.raw.survey_archives(), stored.columns)
-    corrections = _set_aside_rejects(store, "survey_reissues", _with_key(records, "ubigeo", "ano"))
-
+    merged = apply_archives(Tables.building(spark, data_dir, output_dir))
+    winner = F.when(F.col("outcome") != "kept", F.col("file_no")).alias("file_no")
+    shown = ("tipomuni", "p19d_t", "p32", "p32_1_t", "p17_8", "pct_personal_nombrado")
+    return merged.select(*PLACE_YEAR, "outcome", winner, *shown)
+
+
+def apply_archives(tables: Tables) -> DataFrame:
+    """Bring ``merged_survey`` up to date, and return it with each row's ``outcome``."""
+    raw, store = tables.raw, tables.store
+    current = store.current(MERGED_SURVEY)
+    origins = _origins(raw, "survey_returns", current)
+    if not current:
+        stored = clean_survey(raw.survey_returns()) if origins else tables.silver_survey
+    elif current.origins == origins:
+        stored = store.rows(current)
+    else:
+        corrected = store.rows(current).where("file_no IS NOT NULL")
+        stored = union_all([clean_survey(raw.survey_returns()), corrected])
+
+    delivery = raw.delivery("survey_archives", store)
+    records = _with_key(text_records(delivery, stored.columns), "ubigeo", "ano")
+    corrections = _set_aside_rejects(store, delivery, "survey_reissues", records)
     merged = latest_returns(stored.where("ubigeo IS NOT NULL"), with_typed_counts(corrections))
-    version = store.stage(MERGED_SURVEY, merged, ["ano"])
+    version = replace(store.stage(MERGED_SURVEY, merged, ["ano"]), origins=origins)
     store.publish(version.without("outcome"))
-    shown = ("tipomuni", "p19d_t", "p32", "p32_1_t", "p17_8", "pct_personal_nombrado")
-    return store.rows(version).select(*PLACE_YEAR, "outcome", "file_no", *shown)
+    return store.rows(version)
 
 
 def latest_returns(stored: DataFrame, corrections: DataFrame) -> DataFrame:
     """Per place and year, the last correction or else the first original return, in one shuffle."""
     both = union_all([stored.withColumn("is_stored", F.lit(True)), corrections])
     # Original returns have no file, which ranks lowest, and among them the first line prevails.
-    rank = F.struct("file_no", "record_no", -F.col("line_no"))
+    # A correction that arrives again beats its stored self.
+    rank = F.struct("file_no", "record_no", -F.col("line_no"), F.isnull("is_stored").alias("is_new"))
     outcome = (
         F.when(F.count("is_stored") == 0, "added")
-        .when(F.max(rank) == F.max(F.when(F.col("is_stored"), rank)), "kept")
-        .otherwise("replaced")
+        .when(F.max(rank)["is_new"], "replaced")
+        .otherwise("kept")
     )
     return last_per_key(both, PLACE_YEAR, rank, also=[outcome.alias("outcome")]).drop("is_stored")
 
 
+def _origins(raw: RawFolder, source: str, current: Version | None) -> dict[str, str]:
+    """What a merged table has to rest on: the raw source, or without one what it rests on now."""
+    if source in raw:
+        return {source: raw.fingerprint(source)}
+    return dict(current.origins) if current else {}
+
+
+def _latest_files(reissued: DataFrame, applied: DataFrame) -> DataFrame:
+    """The highest ``file_no`` of each entity-month for which none as high has been applied."""
+    both = union_all([reissued, applied.selectExpr(*ENTITY_MONTH, "file_no AS applied").dropna()])
+    highest = both.groupBy(*ENTITY_MONTH).agg(*(F.max(n).alias(n) for n in ("file_no", "applied")))
+    return materialize(highest.where("file_no > applied OR applied IS NULL").drop("applied"))
+
+
 def _with_key(records: DataFrame, code: str, *numbers: str) -> DataFrame:
     """Type the key of parsed records, and reject those that lack the code or a whole number."""
     typed = {name: whole_number(name) for name in numbers}
@@ -148,8 +226,10 @@ def _with_key(records: DataFrame, code: str, *numbers: str) -> DataFrame:
     )
 
 
-def _set_aside_rejects(store: TableStore, table: str, records: DataFrame) -> DataFrame:
-    """Parse once, publish the rejects as the table's quarantine, and return the good records."""
+def _set_aside_rejects(
+    store: TableStore, delivery: Delivery, table: str, records: DataFrame
+) -> DataFrame:
+    """Parse once, publish the file numbers and the quarantine, and return the good records."""
     usable, quarantine = store.stage_screened(table, records)
-    store.publish(quarantine)
+    store.publish(*delivery.manifest, quarantine)
     return store.rows(usable)

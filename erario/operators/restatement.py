@@ -36,18 +36,22 @@ def claimed_amount(name: str) -> Column:
     return F.expr(f"coalesce(`{name}`.value, 0)")
 
 
-def merge_claims(stored: DataFrame, arrived: DataFrame, key: Sequence[str]) -> DataFrame:
+def merge_claims(
+    stored: DataFrame, arrived: DataFrame, key: Sequence[str], compared: Sequence[str] = ()
+) -> DataFrame:
     """Fold newly arrived claims into stored ones; both sides have one row per key.
 
     The added ``outcome`` is ``inserted`` for a new key, ``updated`` where a value changed and
-    ``unchanged`` otherwise, also where a newer report only confirmed the stored value.
+    ``unchanged`` otherwise, also where a newer report only confirmed the stored value. Given
+    ``compared``, only the values of those columns decide it.
     """
     names = [name for name in arrived.columns if name not in key]
     both = stored.select(*key, F.struct(*names).alias("old")).join(
         arrived.select(*key, F.struct(*names).alias("new")), list(key), "full"
     )
     merged = {name: f"greatest(old.`{name}`, new.`{name}`)" for name in names}
-    same = " AND ".join(f"old.`{name}`.value <=> {claim}.value" for name, claim in merged.items())
+    judged = [(name, merged[name]) for name in compared or names]
+    same = " AND ".join(f"old.`{name}`.value <=> {claim}.value" for name, claim in judged)
     return both.selectExpr(
         *key,
         *(f"{claim} AS `{name}`" for name, claim in merged.items()),

@@ -10,8 +10,8 @@ from erario.functions.labels import or_none
 from erario.operators.dedup import count_copies
 from erario.operators.reshape import fan_out
 from erario.plans.tables import Tables
-from erario.sources import landed, schemas
-from erario.sources.raw import SURVEY_SEPARATOR, RawFolder
+from erario.sources import schemas
+from erario.sources.raw import RawFolder
 
 
 def audit_survey_answers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +75,8 @@ def audit_archive_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
     in_use = sorted(set(schemas.survey_returns(raw.survey_returns().columns).names) - {"line_no"})
     missing = F.array_except(F.split(F.lit(",".join(in_use)), ","), "header")
     return (
-        landed.parse_headers(raw.survey_archives(), SURVEY_SEPARATOR, zipped=True)
+        raw.delivery("survey_archives")
+        .texts.headers()
         .groupBy(
             F.size("header").alias("n_columns"), F.array_join(missing, ",").alias("missing_columns")
         )

@@ -5,6 +5,7 @@ Nothing here lives on an executor's own disk, so a lost executor costs only its
 
 import tempfile
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -45,8 +46,8 @@ def materialize_and_measure(rows: DataFrame, **metrics: Column) -> tuple[DataFra
     return materialize(rows.observe(observation, *named)), observation.get
 
 
-def materialize_as_table(rows: DataFrame) -> DataFrame:
+def materialize_as_table(rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
     """Like ``materialize`` but as Parquet, which is compact and can be read column by column."""
     folder = f"{new_folder(rows.sparkSession)}/rows"
-    rows.write.parquet(folder)
+    rows.write.options(**options or {}).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -1,9 +1,13 @@
 """A relational database that the executors reach over JDBC."""
 
-from collections.abc import Mapping
+import uuid
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
+from typing import NamedTuple
 from urllib.parse import urlparse
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 from erario.operators.constraints import Constraints
@@ -15,6 +19,20 @@ SETTINGS_PREFIX = "spark.erario.jdbc."
 
 _DEFAULTS = {"batchsize": "50000", "fetchsize": "50000", "numPartitions": "8"}
 
+# Spark's types that standard SQL spells differently, and the departures of single databases.
+_STANDARD_TYPES = {"double": "double precision", "string": "varchar"}
+_OWN_TYPES = {"sqlserver": {"boolean": "bit", "string": "nvarchar"}}
+_DERBY_LONGEST_TEXT = 32_672
+
+
+class Definition(NamedTuple):
+    """A column as the database declares it. Only text has a width."""
+
+    column_name: str
+    in_key: bool
+    width: int | None
+    is_nullable: bool
+
 
 @dataclass(frozen=True)
 class Database:
@@ -36,28 +54,107 @@ class Database:
         }
         return cls(spark, options | {"url": url or options.get("url") or _embedded_url(spark)})
 
+    @contextmanager
+    def loaded(self, rows: DataFrame) -> Iterator[str]:
+        """Have the executors insert rows in batches into a new table, which lasts for the block."""
+        table = f"load_{uuid.uuid4().hex[:20]}"
+        rows.limit(0).write.save(format="jdbc", **self.options, dbtable=table)
+        try:
+            rows.write.save(format="jdbc", mode="append", **self.options, dbtable=table)
+            yield table
+        finally:
+            with self._transaction() as connection:
+                connection.createStatement().execute(f"DROP TABLE {table}")
+
     def create_table(self, table: str, like: DataFrame, constraints: Constraints) -> None:
-        """Create an empty table with the columns of ``like`` and sized text, unless it exists."""
-        widths = constraints.widths
-        if self.options["url"].startswith("jdbc:derby:"):
-            # Spark binds null text as a CLOB, which Derby refuses for a VARCHAR column.
-            required = {*constraints.key, *constraints.not_null}
-            widths = {name: width for name, width in widths.items() if name in required}
-        # Widths are in characters, and some databases count two units for some characters.
-        types = ", ".join(f"`{name}` varchar({2 * width})" for name, width in widths.items())
-        options = {"createTableColumnTypes": types} if types else {}
-        self._write(like.limit(0), table, "ignore", **options)
-
-    def replace_rows(self, table: str, rows: DataFrame) -> None:
-        """Empty a table, keeping its definition, and insert ``rows`` in batches."""
-        self._write(rows, table, "overwrite", truncate="true")
+        """Create a table with the columns of ``like`` and these constraints, unless it exists."""
+        types = _STANDARD_TYPES | _OWN_TYPES.get(self._product(), {})
+        required = {*constraints.key, *constraints.not_null}
+        with self._transaction() as connection:
+            if connection.getMetaData().getTables(*_address(connection, table), None).next():
+                return
+            parts = [
+                f"{quoted} {types.get(dtype, dtype)}"
+                + (f"({constraints.widths[name]})" if dtype == "string" else "")
+                + (" NOT NULL" if name in required else "")
+                for quoted, (name, dtype) in zip(_quoted(connection, like.columns), like.dtypes)
+            ]
+            if constraints.key:
+                parts.append(f"PRIMARY KEY ({', '.join(_quoted(connection, constraints.key))})")
+            connection.createStatement().execute(f"CREATE TABLE {table} ({', '.join(parts)})")
+
+    def replace_rows(self, table: str, load: str, like: DataFrame) -> None:
+        """Empty a table and fill it from a ``loaded`` one. If it refuses a row, nothing changes."""
+        with self._transaction() as connection:
+            names = values = _quoted(connection, like.columns)
+            if self._product() == "derby":
+                # Spark loads text as a CLOB, which Derby converts only when it is told to.
+                values = [
+                    f"CAST({name} AS varchar({_DERBY_LONGEST_TEXT}))" if dtype == "string" else name
+                    for name, (_, dtype) in zip(names, like.dtypes)
+                ]
+            statement = connection.createStatement()
+            statement.execute(f"DELETE FROM {table}")
+            statement.execute(
+                f"INSERT INTO {table} ({', '.join(names)}) SELECT {', '.join(values)} FROM {load}"
+            )
 
     def read(self, table: str, **options: object) -> DataFrame:
         """A whole table. ``options`` are more of Spark's, such as those that split the read."""
         return self.spark.read.load(format="jdbc", **self.options, **options, dbtable=table)
 
-    def _write(self, rows: DataFrame, table: str, mode: str, **options: str) -> None:
-        rows.write.save(format="jdbc", mode=mode, **self.options, **options, dbtable=table)
+    def count(self, table: str) -> int:
+        """The rows of a table, as the database counts them."""
+        with self._transaction() as connection:
+            result = connection.createStatement().executeQuery(f"SELECT count(*) FROM {table}")
+            result.next()
+            return result.getLong(1)
+
+    def definitions(self, table: str) -> list[Definition]:
+        """The columns of a table, from the database's own catalog."""
+        with self._transaction() as connection:
+            found = connection.getMetaData().getPrimaryKeys(*_address(connection, table))
+            key = {found.getString("COLUMN_NAME") for _ in iter(found.next, False)}
+            nothing = f"SELECT * FROM {table} WHERE 1 = 0"
+            columns = connection.createStatement().executeQuery(nothing).getMetaData()
+            return [
+                Definition(
+                    columns.getColumnName(at),
+                    columns.getColumnName(at) in key,
+                    columns.getPrecision(at) if "String" in columns.getColumnClassName(at) else None,
+                    bool(columns.isNullable(at)),
+                )
+                for at in range(1, columns.getColumnCount() + 1)
+            ]
+
+    def _product(self) -> str:
+        return self.options["url"].split(":")[1]
+
+    @contextmanager
+    def _transaction(self) -> Iterator[JavaObject]:
+        """A connection for statements, committed if the block succeeds. No rows pass through it."""
+        java = self.spark._jvm.java
+        properties = java.util.Properties()
+        for name, value in self.options.items():
+            properties.setProperty(name, value)
+        with closing(java.sql.DriverManager.getConnection(self.options["url"], properties)) as opened:
+            opened.setAutoCommit(False)
+            try:
+                yield opened
+                opened.commit()
+            finally:
+                opened.rollback()
+
+
+def _quoted(connection: JavaObject, names: Sequence[str]) -> list[str]:
+    quote = connection.getMetaData().getIdentifierQuoteString()
+    return [f"{quote}{name}{quote}" for name in names]
+
+
+def _address(connection: JavaObject, table: str) -> tuple[str | None, str | None, str]:
+    """The catalog, schema and name under which the database files an unquoted table name."""
+    name = table.upper() if connection.getMetaData().storesUpperCaseIdentifiers() else table
+    return connection.getCatalog(), connection.getSchema(), name
 
 
 def _embedded_url(spark: SparkSession) -> str:

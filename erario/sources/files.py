@@ -1,11 +1,33 @@
 """Listing folders and handling small text files on any file system that Spark can reach."""
 
+import re
 import uuid
+from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+class File(NamedTuple):
+    """A file: its full location, its path alone, its name below the listed folder, size and time."""
+
+    location: str
+    path: str
+    name: str
+    size: int
+    modified: int
+
+    @property
+    def identity(self) -> tuple[str, int, int]:
+        """What tells this file from others, and from another issue under the same name."""
+        return self.name, self.size, self.modified
+
+    @property
+    def pattern(self) -> str:
+        """The location as Spark's readers take it, which is a glob."""
+        return re.sub(r"[][{}*?\\]", r"\\\g<0>", self.location)
+
+
 def locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system and path of a location."""
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
@@ -32,6 +54,23 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in filesystem.listStatus(path))
 
 
+def list_files(spark: SparkSession, location: str, prefix: str = "") -> list[File]:
+    """The file at a location or all below it, by name. A leading ``.`` or ``_`` hides an entry."""
+    filesystem, top = locate(spark, location)
+    found = []
+    for status in filesystem.listStatus(top):
+        own = status.getPath().toString()
+        name = own.rpartition("/")[2]
+        if name.startswith((".", "_")):
+            continue
+        if status.isDirectory():
+            found += list_files(spark, own, f"{prefix}{name}/")
+        else:
+            path = re.sub(r"^[^:/]+:(//[^/]*)?", "", own)
+            found.append(File(own, path, prefix + name, status.getLen(), status.getModificationTime()))
+    return sorted(found)
+
+
 def create_folder(spark: SparkSession, folder: str) -> None:
     """Make a folder unless it exists."""
     filesystem, path = locate(spark, folder)

@@ -1,94 +1,182 @@
-"""Tables of landed files: one row per CSV file or ZIP archive, with its bytes in ``content``.
+"""CSV texts of any size and layout, from files, table cells or ZIP archives, read in parallel.
 
-Spark's CSV reader can neither open an archive nor match the columns of each file by that file's
-own header, so the executors unpack and parse these files in Arrow batches.
+Spark's CSV reader opens no archive, aligns files by position, cannot split a file whose fields
+hold line breaks, and does not number records. Here one scan cuts every text at line ends into
+pieces and notes a few facts about each. Those facts alone tell where a quoted field runs across a
+cut, what each text's header is and how its records are numbered. The pieces are then parsed where
+they lie. There is one grammar, so where the cuts fall changes no result.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
-from itertools import islice
 
-import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
 from erario.operators.constraints import REJECTED_FOR
 from erario.operators.joins import broadcast_if_small
-from erario.sources import records
+from erario.operators.reshape import union_all
+from erario.scratch import materialize, materialize_as_table
+from erario.sources import pieces, records
+from erario.sources.files import File
+from erario.sources.pieces import NOT_AN_ARCHIVE, PLACE
 
 # The parser travels with the tasks, so the executors don't need this package installed.
+cloudpickle.register_pickle_by_value(pieces)
 cloudpickle.register_pickle_by_value(records)
 
-# A larger file is first cut at the ends of records, so that many tasks can parse it.
-PIECE_BYTES = 2 * 1024 * 1024
+PIECE_BYTES_SETTING = "spark.erario.pieceBytes"
+_PIECE_BYTES = 2 * 1024 * 1024
 
-_RECORDS_PER_BATCH = 2_000
+_PIECES = from_arrow_schema(pieces.PIECES)
+# Small row groups let many tasks share the pieces of one archive.
+_LAYOUT = {
+    "compression": "zstd",
+    "parquet.block.size": str(8 * 1024 * 1024),
+    "parquet.page.size.row.check.min": "1",
+}
 
 
-def read_landed_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per file under a landing folder, numbered by time of arrival and then by path.
+def cell_pieces(files: DataFrame, separator: str, zipped: bool) -> DataFrame:
+    """The pieces of a table of ``file_no`` and ``content``. Archives give their CSV members."""
+    size = _piece_bytes(files.sparkSession)
+    cut = partial(pieces.cut_cells, separator=separator, zipped=zipped, size=size)
+    return files.select("file_no", "content").mapInArrow(cut, _PIECES)
 
-    Only the listing is sorted; the contents stay on the executors that read them.
-    """
-    landed = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    arrival = F.row_number().over(Window.orderBy("modificationTime", "path"))
-    numbers = landed.select("path", arrival.cast("bigint").alias("file_no"))
-    return landed.join(broadcast_if_small(numbers), "path").select(
-        "file_no", F.substring_index("path", "/", -1).alias("file_name"), "content"
+
+def file_pieces(spark: SparkSession, files: Mapping[int, File], separator: str) -> DataFrame:
+    """The pieces of numbered text files, which many tasks read and which may be compressed."""
+    lines = spark.read.text([file.pattern for file in files.values()], lineSep="\n").select(
+        F.col("_metadata.file_path").alias("uri"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.col("value").cast("binary").alias("line"),
+    )
+    numbers = {file.path: number for number, file in files.items()}
+    cut = partial(pieces.cut_lines, numbers=numbers, separator=separator, size=_piece_bytes(spark))
+    return lines.mapInArrow(cut, _PIECES)
+
+
+class CsvTexts:
+    """The texts that some pieces make up. Making the object is the one scan of their source."""
+
+    def __init__(self, cut: DataFrame, separator: str):
+        self._separator = separator
+        self._pieces = _mended(materialize_as_table(cut, _LAYOUT), separator)
+        self._facts = materialize(_placed(self._pieces.drop("content")))
+
+    def headers(self) -> DataFrame:
+        """``file_no`` and ``header`` of each readable text that has one."""
+        return self._facts.where("problem IS NULL AND has_header").select("file_no", "header")
+
+    def columns(self, prefix: str = "") -> list[str]:
+        """The column names with this prefix that any header has."""
+        names = self.headers().select(F.explode("header").alias("name"))
+        found = names.where(F.col("name").startswith(prefix)).distinct()
+        return sorted(row.name for row in found.collect())
+
+    def record_counts(self) -> DataFrame:
+        """``file_no`` and ``n_records``, good or bad, of each piece of a readable text."""
+        return self._facts.where("problem IS NULL").select("file_no", "n_records")
+
+    def records(self, columns: Sequence[str]) -> DataFrame:
+        """The data records as a screened table of text ``columns``, matched by name per text.
+
+        Each row has its ``file_no`` and a ``record_no`` that counts through the file. An empty
+        field, or a column that the text lacks, is null. A record is rejected if its field count
+        differs from its header's or a quote never closes, which takes the rest of the text. A
+        damaged archive and a text that is not UTF-8 are each rejected as a single row.
+        """
+        places = ", ".join(f"int(array_position(header, '{name}')) - 1" for name in columns)
+        layout = F.expr(f"struct(size(header) AS width, cast(array({places}) AS array<int>) AS at)")
+        layouts = (
+            self._facts.where("problem IS NULL")
+            .withColumn("layout", F.max(F.when(F.col("has_header"), layout)).over(_per_text()))
+            .where("n_records > 0")
+            .selectExpr(*PLACE, "has_header", "before", "layout.width", "layout.at AS positions")
+        )
+        text = ", ".join(f"`{name}` string" for name in (REJECTED_FOR, "rejected_text", *columns))
+        schema = StructType.fromDDL(f"file_no bigint, record_no bigint, {text}")
+        parse = partial(pieces.parse, separator=self._separator, schema=to_arrow_schema(schema))
+        work = self._pieces.select(*PLACE, "content").join(broadcast_if_small(layouts), PLACE)
+
+        unreadable = self._facts.dropna(subset="problem").dropDuplicates(["file_no", "member_no"])
+        unreadable = unreadable.select("file_no", F.col("problem").alias(REJECTED_FOR))
+        return union_all([work.mapInArrow(parse, schema), unreadable])
+
+
+def _piece_bytes(spark: SparkSession) -> int:
+    return int(spark.conf.get(PIECE_BYTES_SETTING, str(_PIECE_BYTES)))
+
+
+def _per_text() -> WindowSpec:
+    """The pieces of one text: a few facts for every two megabytes of it."""
+    return Window.partitionBy("file_no", "member_no")
+
+
+def _mended(cut: DataFrame, separator: str) -> DataFrame:
+    """Pieces that all start at a record. Only those that a quoted field crosses are made anew."""
+    if cut.where("opens").isEmpty():
+        return cut
+    states = _quote_states(cut.select(*PLACE, "opens", "closes", "stays_open"))
+    crossed = broadcast_if_small(states.where("starts_open OR ends_open").drop("ends_open"))
+    parts = (
+        cut.select(*PLACE, "content")
+        .join(crossed, PLACE)
+        .mapInArrow(
+            partial(pieces.split_at_records, separator=separator),
+            "file_no bigint, member_no bigint, order bigint, piece_no bigint, content binary",
+        )
+    )
+    joined = parts.groupBy(*PLACE).agg(
+        F.expr("listagg(content) WITHIN GROUP (ORDER BY order) AS content")
     )
+    describe = partial(pieces.describe, separator=separator, size=_piece_bytes(cut.sparkSession))
+    intact = cut.join(crossed, PLACE, "left_anti").withColumn("piece_no", 2 * F.col("piece_no"))
+    return intact.unionByName(materialize_as_table(joined.mapInArrow(describe, _PIECES), _LAYOUT))
 
 
-def parse_files(
-    files: DataFrame,
-    columns: Sequence[str],
-    separator: str = ",",
-    zipped: bool = False,
-    piece_bytes: int = PIECE_BYTES,
-) -> DataFrame:
-    """The data records of UTF-8 files as a screened table of text ``columns``.
+def _quote_states(facts: DataFrame) -> DataFrame:
+    """Carry the state of quoting through each text, from what each piece does to either state.
 
-    Each row has its ``file_no`` and a ``record_no`` that grows through the file. An empty field,
-    or a column that the file lacks, is null. A record whose field count differs from its header's
-    is rejected, and so is, as a single row, content that is no archive or no UTF-8.
+    A piece that ends alike from both states settles it. Any other keeps it or flips it.
     """
-    contents = files.select("file_no", "content", F.lit(zipped).alias("zipped"))
-    is_large = F.length("content") > piece_bytes
-    cut = partial(records.pieces, separator=separator, size=piece_bytes)
-    pieces = _flat_map(contents.where(is_large), cut, "content binary, zipped boolean, before long")
-    work = pieces.union(contents.where(~is_large).withColumn("before", F.lit(0)))
-
-    parse = partial(records.data_rows, separator=separator, columns=columns)
-    text = ", ".join(f"`{name}` string" for name in (REJECTED_FOR, "rejected_text", *columns))
-    dealt = work.repartition(_tasks(files), "file_no", "before")
-    return _flat_map(dealt, parse, f"record_no bigint, {text}")
-
-
-def parse_headers(files: DataFrame, separator: str = ",", zipped: bool = False) -> DataFrame:
-    """Per readable CSV table: ``file_no``, its ``member`` name in an archive, and ``header``."""
-    dealt = files.select("file_no", "content", F.lit(zipped)).repartition(_tasks(files), "file_no")
-    parse = partial(records.header_rows, separator=separator)
-    return _flat_map(dealt, parse, "member string, header array<string>")
-
-
-def _tasks(files: DataFrame) -> int:
-    """Files take far more work than their stored size suggests, so every core gets some."""
-    return max(files.rdd.getNumPartitions(), files.sparkSession.sparkContext.defaultParallelism)
-
-
-def _flat_map(files: DataFrame, function: Callable[..., Iterator[list]], fields: str) -> DataFrame:
-    """The rows that ``function`` makes of each row's other columns, after its ``file_no``."""
-    schema = StructType.fromDDL(f"file_no bigint, {fields}")
-    arrow_schema = to_arrow_schema(schema)
-    rows_per_batch = 1 if "content" in schema.names else _RECORDS_PER_BATCH
+    so_far = _per_text().orderBy("piece_no")
+    flipped = F.count_if(F.expr("opens AND NOT stays_open")).over(so_far) % 2 == 1
+    settled = F.expr("IF(opens = stays_open, opens != flipped, NULL)")
+    ends_open = F.coalesce(F.last(settled, True).over(so_far), F.lit(False)) != F.col("flipped")
+    begins_a_record = F.expr("IF(closes OR NOT starts_open, piece_no, NULL)")
+    before = so_far.rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        facts.where("opens IS NOT NULL")
+        .withColumn("flipped", flipped)
+        .withColumn("ends_open", ends_open)
+        .withColumn("starts_open", F.lag("ends_open", 1, False).over(so_far))
+        .withColumn("opened_in", F.max(begins_a_record).over(before))
+        .withColumn("never_ends", F.max(begins_a_record).over(_per_text()) < F.col("piece_no"))
+        .select(*PLACE, "starts_open", "ends_open", "opened_in", "never_ends")
+    )
 
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cells = (row for batch in batches for row in zip(*batch.columns))
-        inputs = ([cell.as_py() for cell in row] for row in cells)
-        rows = ((file_no, *row) for file_no, *arguments in inputs for row in function(*arguments))
-        while chunk := list(islice(rows, rows_per_batch)):
-            yield pa.record_batch(list(zip(*chunk)), schema=arrow_schema)
 
-    return files.mapInArrow(apply, schema)
+def _placed(facts: DataFrame) -> DataFrame:
+    """Per piece: its text's problem, whether it has the header, its data records, those before."""
+    in_text = F.sum("records").over(_per_text().orderBy("piece_no"))
+    has_header = (F.col("records") > 0) & (in_text == F.col("records"))
+    n_records = F.col("records") - has_header.cast("int") + (F.col("opens") & (in_text > 0)).cast("int")
+    file = Window.partitionBy("file_no")
+    is_damaged = F.col("problem").eqNullSafe(NOT_AN_ARCHIVE)
+    in_file = F.sum("n_records").over(file.orderBy("member_no", "piece_no"))
+    return (
+        facts.withColumn("is_lost", F.max(is_damaged).over(file) & ~is_damaged)
+        .where("NOT is_lost")
+        .select(
+            *PLACE,
+            F.max("problem").over(_per_text()).alias("problem"),
+            has_header.alias("has_header"),
+            F.when(has_header, F.col("header")).alias("header"),
+            n_records.alias("n_records"),
+        )
+        .withColumn("before", in_file - F.col("n_records"))
+    )

@@ -4,18 +4,68 @@ Each source in a raw folder is a Parquet table ``<name>.parquet``, a file ``<nam
 folder ``<name>/`` of files as they were published. All give the same columns.
 """
 
+import hashlib
+import logging
 from collections.abc import Sequence
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from erario.columns import INSTRUMENT_PREFIX
-from erario.operators.constraints import accepted_rows
-from erario.sources import files, landed, schemas
-from erario.sources.csv_files import conform, read_csv_files
+from erario.operators.constraints import accepted_rows, rejected_rows
+from erario.scratch import materialize, materialize_and_measure
+from erario.sources import files, schemas
+from erario.sources.deliveries import Delivery
+from erario.sources.store import TableStore
 
-SURVEY_SEPARATOR = ";"
+log = logging.getLogger(__name__)
+
+SOURCES = ("revenue_lines", "tax_filings", "tax_forms", "entity_classes", "survey_returns")
+CORRECTIONS = ("revenue_files", "survey_archives")
+
+_SCHEMAS = {
+    "revenue_lines": schemas.REVENUE_LINES,
+    "revenue_files": schemas.REVENUE_LINES,
+    "tax_filings": schemas.TAX_FILINGS,
+    "tax_forms": schemas.TAX_FORMS,
+    "entity_classes": schemas.ENTITY_CLASSES,
+}
+
+
+class IncompleteDelivery(ValueError):
+    """Files that a table depends on are missing or cannot be read."""
+
+
+class Published:
+    """The yearly CSV files and archives of a source, all of which must be readable.
+
+    Bad records are left out of ``rows`` and kept in ``rejected``; ``account`` counts both per file.
+    """
+
+    def __init__(self, delivery: Delivery):
+        self._delivery = delivery
+        bad = rejected_rows(delivery.records([]))
+        self.rejected, measured = materialize_and_measure(bad, n=F.count("*"))
+        self.n_rejected: int = measured["n"]
+        self.account = materialize(delivery.account(self.rejected))
+        if self.account.isEmpty():
+            raise IncompleteDelivery(f"{delivery.source} has no files")
+        refuse(self.account, "unread", "unreadable")
+        if self.n_rejected:
+            log.warning("Left out %d malformed records of %s", self.n_rejected, delivery.source)
+
+    def rows(self, columns: Sequence[str]) -> DataFrame:
+        """The good records, typed, with a ``line_no`` in file and record order.
+
+        Given some ``columns``, no others are parsed.
+        """
+        schema = schema_of(self._delivery)
+        schema = StructType([schema[name] for name in columns or schema.names])
+        records = self._delivery.texts.records(_published_columns(schema))
+        line_no = F.shiftleft("file_no", 36) + F.col("record_no")
+        return schemas.conform(accepted_rows(records).withColumn("line_no", line_no), schema)
 
 
 class RawFolder:
@@ -24,83 +74,86 @@ class RawFolder:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._published: dict[str, Published] = {}
+        self._locks = {source: Lock() for source in SOURCES}
 
-    def revenue_lines(self) -> DataFrame:
-        """The revenue ledger: one row per budget line and month, without a key."""
-        return self._table("revenue_lines", schemas.REVENUE_LINES)
+    def __contains__(self, source: str) -> bool:
+        return self._find(source) is not None
+
+    def revenue_lines(self, *columns: str) -> DataFrame:
+        """The ledger, or some of its columns: one row per budget line and month, without a key."""
+        return self._table("revenue_lines", columns)
 
     def tax_filings(self) -> DataFrame:
         """Property-tax declarations per entity, reporting round, form, year and month."""
-        return self._table("tax_filings", schemas.TAX_FILINGS)
+        return self._table("tax_filings")
 
     def tax_forms(self) -> DataFrame:
         """The title of each form in each reporting round."""
-        return self._table("tax_forms", schemas.TAX_FORMS)
+        return self._table("tax_forms")
 
     def entity_classes(self) -> DataFrame:
         """The classes, A to G, assigned to entities over the years."""
-        return self._table("entity_classes", schemas.ENTITY_CLASSES)
+        return self._table("entity_classes")
 
     def survey_returns(self) -> DataFrame:
-        """The yearly municipal survey, from Parquet, from ZIP archives or from CSV files."""
-        location = self._locate("survey_returns")
-        if location.endswith(".parquet"):
-            return self.spark.read.parquet(location)
-        if any(name.lower().endswith(".zip") for name in files.list_names(self.spark, location)):
-            return read_zipped_survey(landed.read_landed_files(self.spark, location))
-        return read_csv_files(self.spark, location, schemas.survey_returns, SURVEY_SEPARATOR)
-
-    def revenue_files(self) -> DataFrame:
-        """Monthly ledger extracts that were issued later, one row per CSV file."""
-        return self._landed("revenue_files")
-
-    def survey_archives(self) -> DataFrame:
-        """Corrected survey returns, one row per ZIP archive."""
-        return self._landed("survey_archives")
-
-    def _table(self, name: str, schema: StructType) -> DataFrame:
-        location = self._locate(name)
-        if location.endswith(".parquet"):
-            return self.spark.read.schema(schema).parquet(location)
-        return read_csv_files(self.spark, location, schema)
-
-    def _landed(self, name: str) -> DataFrame:
-        location = self._locate(name)
-        if location.endswith(".parquet"):
-            return self.spark.read.schema(schemas.LANDED_FILES).parquet(location)
-        return landed.read_landed_files(self.spark, location)
-
-    def _locate(self, name: str) -> str:
-        for suffix in (".parquet", ".csv", ""):
-            if files.exists(self.spark, location := f"{self.root}/{name}{suffix}"):
-                return location
-        raise FileNotFoundError(f"{self.root} holds no {name}.parquet, {name}.csv or {name}/")
-
-
-def parse_revenue_extracts(extracts: DataFrame) -> DataFrame:
-    """The records of ledger extracts as a screened table: ``file_no`` and the ledger's columns."""
-    return landed.parse_files(extracts, schemas.REVENUE_LINES.names).drop("record_no")
-
-
-def parse_survey_archives(archives: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """The records inside survey archives as a screened table, narrowed to the columns in use.
-
-    The instrument columns are those among ``columns``, or else those that any archive has.
-    """
-    found = _instrument_columns_in(archives) if columns is None else columns
-    answers = [name for name in schemas.survey_returns(found).names if name != "line_no"]
-    return landed.parse_files(archives, answers, SURVEY_SEPARATOR, zipped=True)
+        """The yearly municipal survey."""
+        return self._table("survey_returns")
+
+    def delivery(self, source: str, store: TableStore | None = None) -> Delivery:
+        """The files of a source, numbered by the manifest in ``store`` if one is given."""
+        return Delivery(self.spark, source, self._locate(source), store)
+
+    def is_published(self, source: str) -> bool:
+        """Whether a source is there as the files that were published, and not as Parquet."""
+        return source in self and not self._locate(source).endswith(".parquet")
+
+    def published(self, source: str) -> Published:
+        """The files of such a source, which are scanned only the first time."""
+        with self._locks[source]:
+            if source not in self._published:
+                self._published[source] = Published(self.delivery(source))
+            return self._published[source]
+
+    def fingerprint(self, source: str) -> str:
+        """A digest of the names, sizes and times of a source's files."""
+        listing = [file.identity for file in files.list_files(self.spark, self._locate(source))]
+        return hashlib.sha256(repr(listing).encode()).hexdigest()
+
+    def _table(self, source: str, columns: Sequence[str] = ()) -> DataFrame:
+        location, reader = self._locate(source), self.spark.read
+        if not location.endswith(".parquet"):
+            return self.published(source).rows(columns)
+        rows = (reader.schema(_SCHEMAS[source]) if source in _SCHEMAS else reader).parquet(location)
+        return rows.select(*columns) if columns else rows
+
+    def _find(self, source: str) -> str | None:
+        locations = (f"{self.root}/{source}{suffix}" for suffix in (".parquet", ".csv", ""))
+        return next((location for location in locations if files.exists(self.spark, location)), None)
+
+    def _locate(self, source: str) -> str:
+        if location := self._find(source):
+            return location
+        raise FileNotFoundError(f"{self.root} holds no {source}.parquet, {source}.csv or {source}/")
+
+
+def schema_of(delivery: Delivery, survey_columns: Sequence[str] | None = None) -> StructType:
+    """The columns in use. The survey's instruments are those given, or those that any file has."""
+    if delivery.source in _SCHEMAS:
+        return _SCHEMAS[delivery.source]
+    return schemas.survey_returns(survey_columns or delivery.texts.columns(INSTRUMENT_PREFIX))
+
+
+def text_records(delivery: Delivery, survey_columns: Sequence[str] | None = None) -> DataFrame:
+    """A delivery's records as a screened table of text, narrowed to the columns in use."""
+    return delivery.records(_published_columns(schema_of(delivery, survey_columns)))
 
 
-def read_zipped_survey(archives: DataFrame) -> DataFrame:
-    """The survey from its yearly archives, with ``line_no`` in archive and record order."""
-    returns = accepted_rows(parse_survey_archives(archives))
-    numbered = returns.withColumn("line_no", F.shiftleft("file_no", 32) + F.col("record_no"))
-    return conform(numbered, schemas.survey_returns(returns.columns))
+def refuse(account: DataFrame, *statuses: str) -> None:
+    """Raise ``IncompleteDelivery`` if a file in an account has one of these statuses."""
+    if faulty := account.where(F.col("status").isin(*statuses)).orderBy("file_name").take(20):
+        raise IncompleteDelivery(", ".join(f"{row.file_name} is {row.status}" for row in faulty))
 
 
-def _instrument_columns_in(archives: DataFrame) -> list[str]:
-    headers = landed.parse_headers(archives, SURVEY_SEPARATOR, zipped=True)
-    names = headers.select(F.explode("header").alias("name"))
-    found = names.where(F.col("name").startswith(INSTRUMENT_PREFIX)).distinct()
-    return [row.name for row in found.collect()]
+def _published_columns(schema: StructType) -> list[str]:
+    return [name for name in schema.names if name != "line_no"]

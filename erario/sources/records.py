@@ -1,32 +1,16 @@
-"""The one piece of Python that runs per record: CSV text and ZIP archives held in a cell.
+"""The CSV grammar, applied to whole columns of a piece of text at once.
 
-Fields may be double-quoted and then hold separators, line breaks and doubled quotes. A backslash
-is ordinary text, records end with LF or CRLF, and blank lines are skipped.
+Fields may be double-quoted and then hold separators, line breaks and doubled quotes. Any other
+quote, a backslash and a bare CR are ordinary text. Records end with LF or CRLF, and empty lines
+are no records. A piece is some bytes that end with a line feed.
 """
 
-import csv
-import io
-import lzma
-import re
-import zipfile
-import zlib
-from collections.abc import Iterator, Sequence
-
-# What the standard library raises for damaged, encrypted or unsupported archives.
-_ARCHIVE_ERRORS = (
-    zipfile.BadZipFile,
-    zlib.error,
-    lzma.LZMAError,
-    EOFError,
-    OSError,
-    RuntimeError,
-    ValueError,
-)
-
-# The csv module would end a record at a bare CR, so one is hidden behind a lone surrogate,
-# which cannot occur in text decoded from UTF-8.
-_BARE_CR = re.compile(r"\r(?!\n)")
-_HIDDEN_CR = "\ud800"
+from collections.abc import Sequence
+
+import numpy as np
+import pyarrow as pa
+
+_LF, _CR, _QUOTE = b'\n\r"'
 
 
 def column_names(header: Sequence[str]) -> list[str]:
@@ -34,81 +18,79 @@ def column_names(header: Sequence[str]) -> list[str]:
     return ["ano" if name == "año" else name for name in map(str.lower, header)]
 
 
-def pieces(content: bytes, zipped: bool, separator: str, size: int) -> Iterator[list]:
-    """Cut content into plain CSV files of about ``size`` bytes, each with its own header.
-
-    Yields the content, whether it is zipped, and the records before it. Content that cannot be
-    read is passed on whole, for ``data_rows`` to reject.
+class Piece:
+    """The records that end in a piece, which ``starts_open`` if it begins inside a quoted field."""
+
+    def __init__(self, content: bytes, separator: str, starts_open: bool = False):
+        self._data = data = np.frombuffer(content, np.uint8)
+        is_stop = (data == ord(separator)) | (data == _LF)
+        runs, is_open, self._markup = _quoting(data, is_stop, starts_open)
+        self.ends_open = bool(is_open[-1])
+
+        stops = np.flatnonzero(is_stop)
+        stops = stops[~is_open[np.searchsorted(runs, stops)]]
+        last = np.flatnonzero(data[stops] == _LF)
+        self.line_ends = stops[last] + 1
+        self._starts, self._ends = np.append(0, stops + 1)[:-1], stops
+        self._ends[last] -= data[stops[last] - 1] == _CR
+
+        widths = np.diff(last, prepend=-1)
+        filled = (widths > 1) | (self._starts[last] < self._ends[last])
+        self.widths, self._firsts = widths[filled], (last + 1 - widths)[filled]
+
+    def header(self) -> list[str] | None:
+        """The first record as column names, if there is one."""
+        if not len(self.widths):
+            return None
+        fields = self._fields()[2 * self._firsts[0] :][: 2 * self.widths[0]]
+        return column_names(fields.to_pylist()[::2])
+
+    def columns(self, positions: Sequence[int], wanted: np.ndarray) -> list[pa.Array]:
+        """Each record's field at each position; null if empty, at -1, or the record unwanted."""
+        fields = self._fields()
+        is_empty = np.diff(np.frombuffer(fields.buffers()[1], np.int32)) == 0
+        columns = []
+        for position in positions:
+            chosen = 2 * (self._firsts + np.where(wanted, max(position, 0), 0))
+            absent = ~wanted | is_empty[chosen] | (position < 0)
+            columns.append(fields.take(pa.array(chosen, mask=absent)))
+        return columns
+
+    def texts(self, wanted: np.ndarray) -> pa.Array:
+        """Each wanted record as written, and null for the others."""
+        ends = self._ends[self._firsts + self.widths - 1]
+        records = _strings(self._data, self._starts[self._firsts], ends)
+        return records.take(pa.array(2 * np.arange(len(wanted)), mask=~wanted))
+
+    def rest(self) -> bytes:
+        """What follows the last record: the beginning of one whose quoted field is still open."""
+        return self._data[self.line_ends.max(initial=0) :].tobytes()
+
+    def _fields(self) -> pa.Array:
+        starts, ends = (at - np.searchsorted(self._markup, at) for at in (self._starts, self._ends))
+        return _strings(np.delete(self._data, self._markup), starts, ends)
+
+
+def _quoting(data: np.ndarray, is_stop: np.ndarray, starts_open: bool) -> tuple[np.ndarray, ...]:
+    """The runs of quotes; whether a field is open before each and after all; the quotes to drop.
+
+    A run of even length changes nothing. An odd one after a separator or line end opens or closes
+    a field, and any other odd one leaves none open, so no loop over the text is needed.
     """
-    try:
-        members = _csv_members(content) if zipped else [(None, content)]
-        texts = [encoded.decode("utf-8-sig").lstrip("\r\n") for _, encoded in members]
-    except (UnicodeDecodeError, *_ARCHIVE_ERRORS):
-        yield [content, zipped, 0]
-        return
-    quoted_field = re.compile(rf'"(?<![^{re.escape(separator)}\n]")[^"]*(?:""[^"]*)*"?')
-    before = 0
-    for text in texts:
-        unquoted = quoted_field.sub(lambda field: " " * len(field[0]), text) + "\n"
-        start = body = unquoted.index("\n") + 1
-        while start < len(text):
-            end = unquoted.index("\n", min(start + size, len(text) - 1)) + 1
-            yield [(text[:body] + text[start:end]).encode(), False, before]
-            before += unquoted.count("\n", start, end)
-            start = end
-
-
-def data_rows(
-    content: bytes, zipped: bool, before: int, separator: str, columns: Sequence[str]
-) -> Iterator[list]:
-    """For each record its number, why it is rejected, its text if so, and then ``columns``."""
-    number = before
-    for _, problem, records in _tables(content, separator, zipped):
-        if problem:
-            yield [None, problem, None, *[None] * len(columns)]
-        header = column_names(next(records, []))
-        first_at = {name: at for at, name in reversed(list(enumerate(header)))}
-        positions = [first_at.get(name, len(header)) for name in columns]
-        for fields in records:
-            number += 1
-            if len(fields) == len(header):
-                fields.append("")
-                yield [number, None, None, *[fields[at] or None for at in positions]]
-            else:
-                yield [number, "field_count", separator.join(fields), *[None] * len(columns)]
-
-
-def header_rows(content: bytes, zipped: bool, separator: str) -> Iterator[list]:
-    """For each table in the content, its name within the archive and its column names."""
-    for member, problem, records in _tables(content, separator, zipped):
-        if not problem:
-            yield [member, column_names(next(records, []))]
-
-
-def _tables(content: bytes, separator: str, zipped: bool) -> Iterator[tuple]:
-    """The name, the problem if it is unreadable, and the records of each CSV table."""
-    try:
-        members = _csv_members(content) if zipped else [(None, content)]
-    except _ARCHIVE_ERRORS:
-        yield None, "not_an_archive", iter(())
-        return
-    for name, encoded in members:
-        try:
-            yield name, None, _records(encoded.decode("utf-8-sig"), separator)
-        except UnicodeDecodeError:
-            yield name, "not_utf8", iter(())
-
-
-def _csv_members(content: bytes) -> list[tuple[str, bytes]]:
-    with zipfile.ZipFile(io.BytesIO(content)) as archive:
-        tables = (item for item in archive.infolist() if item.filename.lower().endswith(".csv"))
-        return [(item.filename, archive.read(item)) for item in tables]
-
-
-def _records(text: str, separator: str) -> Iterator[list[str]]:
-    csv.field_size_limit(max(csv.field_size_limit(), len(text)))
-    text, hidden = _BARE_CR.subn(_HIDDEN_CR, text)
-    records = filter(None, csv.reader(io.StringIO(text, newline=""), delimiter=separator))
-    if hidden:
-        return ([field.replace(_HIDDEN_CR, "\r") for field in fields] for fields in records)
-    return records
+    quotes = np.flatnonzero(data == _QUOTE)
+    firsts = np.flatnonzero(np.diff(quotes, prepend=-2) > 1)
+    runs, lengths = quotes[firsts], np.diff(firsts, append=len(quotes))
+    is_odd, may_open = lengths % 2 == 1, is_stop[runs - 1]
+    toggles = np.cumsum(is_odd & may_open) + starts_open
+    undone = np.maximum.accumulate(np.where(is_odd & ~may_open, toggles, 0))
+    is_open = np.append(starts_open, (toggles - undone) % 2 == 1)
+
+    literal = np.select([is_open[:-1], may_open], [lengths // 2, (lengths - 1) // 2], lengths)
+    is_markup = quotes >= np.repeat(runs + literal, lengths)
+    return runs, is_open, quotes[is_markup]
+
+
+def _strings(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """A view of ascending byte ranges as every second string, with the gaps between them."""
+    offsets = np.append(np.stack([starts, ends], axis=1), len(data)).astype(np.int32)
+    return pa.StringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(data))

@@ -13,7 +13,7 @@ Nothing is overwritten or deleted. Each table has one writer at a time.
 import json
 import logging
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,7 +40,8 @@ class Version:
 
     A table and its quarantine share their folders, and each is one ``verdict`` partition of them.
     With a ``key``, a row in a later part replaces the one with the same key in earlier parts.
-    ``counts`` are the figures that the version's job reported.
+    ``counts`` are the figures that the version's job reported, and ``origins`` the fingerprints of
+    the sources and rules that its rows come from.
     """
 
     table: str
@@ -50,6 +51,12 @@ class Version:
     verdict: str | None = None
     key: Sequence[str] = ()
     counts: Mapping[str, int] = field(default_factory=dict)
+    origins: Mapping[str, str] = field(default_factory=dict)
+
+    def only(self, columns: Sequence[str], values: Iterable[Sequence[int]]) -> "Version":
+        """Some partitions of a version that ``stage_partitions`` made."""
+        wanted = {"/".join(f"{name}={at}" for name, at in zip(columns, own)) for own in values}
+        return replace(self, parts=[part for part in self.parts if _partition(part) in wanted])
 
     def without(self, column: str) -> "Version":
         """The same rows with a column hidden, for one that describes a run and not the data."""
@@ -89,6 +96,8 @@ class TableStore:
     def rows(self, version: Version) -> DataFrame:
         """The rows of a version, published or only staged."""
         schema, base = StructType.fromJson(version.schema), self._parts(version.home)
+        if not version.parts:
+            return self.spark.createDataFrame([], schema)
         on_disk = StructType(list(schema)).add("part", "string").add("verdict", "string")
         reader = self.spark.read.schema(on_disk).option("basePath", base)
         rows = reader.parquet(*(f"{base}/{part}" for part in version.parts))
@@ -98,6 +107,11 @@ class TableStore:
             rows = last_per_key(rows, version.key, "part")
         return rows.selectExpr(*(f"`{name}`" for name in schema.names))
 
+    def screened_rows(self, version: Version) -> DataFrame:
+        """The rows of a screened version together with its quarantine, which says why."""
+        schema = StructType.fromJson(version.schema).add(REJECTED_FOR, "string")
+        return self.rows(replace(version, schema=schema.jsonValue(), verdict=None))
+
     def folder(self, version: Version) -> str:
         """The one folder that holds a screened version, for other readers of Parquet."""
         (part,) = version.parts
@@ -121,6 +135,21 @@ class TableStore:
         both = self.stage(table, _with_verdict(rows), ["verdict", *partition_by])
         return _both_sides(table, both.parts, rows)
 
+    def stage_partitions(
+        self, table: str, rows: DataFrame, partition_by: Sequence[str], base: Version | None
+    ) -> tuple[Version, Version]:
+        """Like ``stage_screened``, but sharing with ``base`` the partitions that ``rows`` lack."""
+        parts = self.stage(table, _with_verdict(rows), [*partition_by, "verdict"]).parts
+        for column in partition_by:
+            parts = [
+                f"{part}/{name}"
+                for part in parts
+                for name in files.list_names(self.spark, f"{self._parts(table)}/{part}")
+                if name.startswith(f"{column}=")
+            ]
+        latest = {_partition(part): part for part in [*(base.parts if base else ()), *parts]}
+        return _both_sides(table, sorted(latest.values()), rows)
+
     def publish(self, *versions: Version) -> None:
         """Make staged versions the contents of their tables, one after the other."""
         for version in versions:
@@ -161,7 +190,7 @@ class TableStore:
         """The data folders that no current table uses, for a retention job to expire."""
         tables = files.list_names(self.spark, self.root)
         versions = filter(None, map(self.current, tables))
-        in_use = {(version.home, part) for version in versions for part in version.parts}
+        in_use = {(each.home, part.split("/")[0]) for each in versions for part in each.parts}
         return [
             f"{self._parts(table)}/{part}"
             for table in tables
@@ -186,6 +215,10 @@ class TableStore:
         return last
 
 
+def _partition(part: str) -> str:
+    return part.partition("/")[2]
+
+
 def _with_verdict(screened: DataFrame) -> DataFrame:
     verdict = F.when(F.col(REJECTED_FOR).isNull(), "accepted").otherwise("rejected")
     return screened.withColumn("verdict", verdict)

@@ -111,6 +111,13 @@ def as_money(text: object) -> Decimal | None:
     return value.quantize(Decimal("0.01"), ROUND_HALF_UP) if fits else None
 
 
+def put(path: Path, content: bytes) -> Path:
+    """Write a file, and the folders above it."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes(content)
+    return path
+
+
 def write_raw(folder: Path, **tables: Sequence[Mapping]) -> str:
     """A raw folder of the given rows. Other tables are empty, and ``line_no`` is the position."""
     folder.mkdir(parents=True, exist_ok=True)

@@ -12,8 +12,19 @@ import pytest
 from erario.jobs import merges
 from erario.plans.tables import Tables
 from erario.sources.store import TableStore
-from tests.messy import landed, zip_bytes
-from tests.support import as_money, assert_rows, assert_table, defined, tuples, whole, write_raw
+from tests.messy import csv_bytes, landed, zip_bytes
+from tests.support import (
+    RAW_SCHEMAS,
+    as_money,
+    assert_rows,
+    assert_table,
+    defined,
+    line,
+    put,
+    tuples,
+    whole,
+    write_raw,
+)
 
 
 @pytest.fixture(params=["messy", "sample"])
@@ -57,8 +68,39 @@ def test_the_latest_extract_replaces_a_whole_entity_month(spark, data_dir, tmp_p
     assert_rows(tuples(merges.merge_revenue_reissues(spark, data_dir, store.root)), expected)
     stored = tuples(store.read(merges.MERGED_LEDGER))
     assert len(stored) == sum(row[5] for row in expected)
-    merges.merge_revenue_reissues(spark, data_dir, store.root)
-    assert_rows(tuples(store.read(merges.MERGED_LEDGER)), stored)
+    version = store.current(merges.MERGED_LEDGER)
+    assert_rows(tuples(merges.merge_revenue_reissues(spark, data_dir, store.root)), expected)
+    assert store.current(merges.MERGED_LEDGER) == version
+
+
+def test_a_later_extract_rewrites_its_month_alone_and_earlier_ones_survive(spark, tmp_path):
+    store, names = TableStore(spark, str(tmp_path / "out")), RAW_SCHEMAS["revenue_lines"].names
+
+    def merge(folder: str) -> list[tuple]:
+        merged = merges.merge_revenue_reissues(spark, folder, store.root)
+        return sorted(tuples(merged, "mes_doc", "outcome", "file_no", "collected", "collected_before"))
+
+    extract = csv_bytes([line("10"), line("20", mes_doc=2), line("40", mes_doc=4)], names)
+    ledger = [line(str(month), mes_doc=month) for month in (1, 2, 3)]
+    merge(write_raw(tmp_path / "first", revenue_lines=ledger, revenue_files=landed(extract)))
+    before = set(store.current(merges.MERGED_LEDGER).parts)
+
+    put(tmp_path / "later" / "revenue_files" / "b.csv", csv_bytes([line("22", mes_doc=2)], names))
+    assert merge(str(tmp_path / "later")) == [
+        (1, "replaced", 1, 10, 1),
+        (2, "replaced", 2, 22, 2),
+        (3, "kept", None, 3, 3),
+        (4, "added", 1, 40, 0),
+    ]
+    (rewritten,) = set(store.current(merges.MERGED_LEDGER).parts) - before
+    assert rewritten.endswith("mes_doc=2")
+
+    assert merge(write_raw(tmp_path / "anew", revenue_lines=[line("5"), line("6", mes_doc=6)])) == [
+        (1, "replaced", 1, 10, 5),
+        (2, "added", 2, 22, 0),
+        (4, "added", 1, 40, 0),
+        (6, "kept", None, 6, 6),
+    ]
 
 
 def test_the_last_correction_replaces_a_whole_return(spark, data_dir, tmp_path):
@@ -84,10 +126,26 @@ def test_the_last_correction_replaces_a_whole_return(spark, data_dir, tmp_path):
     assert_rows(tuples(merges.merge_survey_reissues(spark, data_dir, store.root)), expected)
     stored = store.read(merges.MERGED_SURVEY).toArrow()
     assert set(Tables(spark, data_dir).silver_survey.columns) < set(stored.column_names)
-    merges.merge_survey_reissues(spark, data_dir, store.root)
+    again = [(*row[:2], row[2].replace("added", "replaced"), *row[3:]) for row in expected]
+    assert_rows(tuples(merges.merge_survey_reissues(spark, data_dir, store.root)), again)
     assert_table(store.read(merges.MERGED_SURVEY), stored)
 
 
+def test_a_later_archive_wins_after_the_earlier_ones_have_left(spark, tmp_path):
+    def archive(*records: str) -> bytes:
+        return zip_bytes({"a.csv": "\n".join(["Año;Ubigeo;P19D_T", *records]).encode()})
+
+    store = TableStore(spark, str(tmp_path / "out"))
+    earlier = landed(archive("2022;010101;1", "2022;010102;9"), archive("2022;010101;2"))
+    merges.merge_survey_reissues(spark, write_raw(tmp_path, survey_archives=earlier), store.root)
+    put(tmp_path / "later" / "survey_archives" / "c.zip", archive("2022;010101;3"))
+    merged = merges.merge_survey_reissues(spark, str(tmp_path / "later"), store.root)
+    assert_rows(
+        tuples(merged, "ubigeo", "outcome", "file_no", "p19d_t"),
+        [("010101", "replaced", 3, 3), ("010102", "kept", None, 9)],
+    )
+
+
 def test_corrections_without_a_usable_key_are_quarantined(spark, tmp_path):
     content = "Año;Ubigeo\n2022.0;010101\n20x2;010102\n2022;\n".encode()
     raw = write_raw(tmp_path, survey_archives=landed(zip_bytes({"a.csv": content})))

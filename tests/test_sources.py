@@ -1,32 +1,39 @@
 """Files written from known rows are read back exactly. All damaged content is made up."""
 
+import csv
 import gzip
+import io
 import os
 import random
+from decimal import Decimal
 
 import pytest
-from pyspark.errors import PySparkException
-from pyspark.sql.types import StructType
 
-from erario.jobs.ingest import read_revenue_files, unpack_survey_archives
+from erario.jobs import silver
+from erario.jobs.ingest import ingest_landed_files, read_revenue_files, unpack_survey_archives
+from erario.operators.constraints import ConstraintError
 from erario.operators.reshape import literal_table
 from erario.plans.tables import Tables
 from erario.quality.answers import audit_archive_layouts
 from erario.sources import schemas
-from erario.sources.csv_files import read_csv_files
-from erario.sources.landed import parse_files
+from erario.sources.landed import PIECE_BYTES_SETTING, CsvTexts, cell_pieces
+from erario.sources.raw import IncompleteDelivery, RawFolder
 from erario.sources.store import TableStore
 from tests.messy import csv_bytes, landed, messy_tables, zip_bytes
-from tests.support import RAW_SCHEMAS, assert_rows, assert_table, defined, tuples, write_raw
+from tests.support import RAW_SCHEMAS, assert_rows, assert_table, defined, put, tuples, write_raw
 
 AWKWARD = ["plain", " pad ", "a,b", 'say "x"', '"', "ñ\\", "a\nb", "a\n\nb\nc", "end\n", "\n", None]
-NUMBERED = StructType().add("line_no", "long").add("a", "string").add("b", "string")
+LEDGER_HEADER = b"ANO_DOC,MES_DOC,MONTO_PIA,MONTO_PIM,MONTO_RECAUDADO\n"
 
 
-def put(path, content: bytes):
-    path.parent.mkdir(parents=True, exist_ok=True)
-    path.write_bytes(content)
-    return path
+def by_the_standard_library(text: str) -> list[tuple]:
+    """Per data record of a text with the header A,B: why it is rejected, and its two fields."""
+    # Python would end a record at a bare CR, and would not report a quote that never closes.
+    hidden = f"{text}\n".replace("\r\n", "\1").replace("\r", "\2").replace("\1", "\r\n") + "end\n"
+    _, *records, last = filter(None, csv.reader(io.StringIO(hidden, newline="")))
+    fields = ([field.replace("\2", "\r") or None for field in record] for record in records)
+    found = [(None, *own) if len(own) == 2 else ("field_count", None, None) for own in fields]
+    return found + [("unclosed_quote", None, None)] * (last != ["end"])
 
 
 def without_blanks(rows: list[dict]) -> list[dict]:
@@ -34,37 +41,55 @@ def without_blanks(rows: list[dict]) -> list[dict]:
     return [{name: None if value == "" else value for name, value in row.items()} for row in rows]
 
 
-@pytest.mark.parametrize("max_unsplit_bytes", [0, 10**9])
+@pytest.mark.parametrize("piece_bytes", [40, 10**9])
 @pytest.mark.parametrize("newline", ["\n", "\r\n"])
-def test_csv_files_keep_text_and_order(spark, tmp_path, configure, newline, max_unsplit_bytes):
-    configure("spark.sql.files.maxPartitionBytes", 700)
-    draw = random.Random(2)
-    rows = [{"a": draw.choice(AWKWARD), "b": f"{draw.choice(AWKWARD)}{n}"} for n in range(600)]
-    plain = [{"a": "007", "b": str(n)} for n in range(300)]
-    put(tmp_path / "1 [old].csv", csv_bytes(rows[:300], ["a", "b"], lineterminator=newline))
-    put(tmp_path / "2" / "x.CSV", csv_bytes(plain, ["a", "b"], lineterminator=newline))
-    put(tmp_path / "3.csv", csv_bytes(rows[300:], ["b", "extra", "a"], lineterminator=newline))
-    put(tmp_path / "notes.txt", b"not a table")
-    found = read_csv_files(spark, str(tmp_path), NUMBERED, max_unsplit_bytes=max_unsplit_bytes)
-    expected = [(row["a"], row["b"]) for row in (*rows[:300], *plain, *rows[300:])]
-    assert [row[1:] for row in sorted(tuples(found))] == expected
-
-
-def test_each_header_is_skipped_when_one_task_stitches_several_files(spark, tmp_path, configure):
-    configure("spark.sql.files.minPartitionNum", 1)
-    put(tmp_path / "1.csv", b'A,B\n"x\ny",1\n')
-    put(tmp_path / "2.csv.gz", gzip.compress(b'A,B\n"z\n",2\n'))
-    put(tmp_path / "3.csv.bak", b"A,B\nold,3\n")
-    found = read_csv_files(spark, str(tmp_path), NUMBERED, max_unsplit_bytes=0)
-    assert [row[1:] for row in sorted(tuples(found))] == [("x\ny", "1"), ("z\n", "2")]
-
-
-def test_a_stray_quote_never_swallows_other_lines(spark, tmp_path):
-    put(tmp_path / "ok" / "a.csv", b'A,B\n5" pipe,1\nx,2\n6" pipe,3\n')
-    assert read_csv_files(spark, str(tmp_path / "ok"), NUMBERED, max_unsplit_bytes=0).count() == 3
-    put(tmp_path / "bad" / "a.csv", b'A,B\n5" pipe,1\n"two\nlines",2\n')
-    with pytest.raises(PySparkException, match="Stray quote"):
-        read_csv_files(spark, str(tmp_path / "bad"), NUMBERED, max_unsplit_bytes=0).collect()
+def test_csv_files_keep_text_and_order(spark, tmp_path, configure, newline, piece_bytes):
+    configure("spark.sql.files.maxPartitionBytes", min(50 * piece_bytes, 10**9))
+    configure(PIECE_BYTES_SETTING, piece_bytes)
+    draw, folder = random.Random(2), tmp_path / "tax_forms"
+    texts = [*AWKWARD, "x\r\ny"]
+    rows = [{"a": draw.choice(texts), "b": f"{draw.choice(texts)}{n}"} for n in range(600)]
+    put(folder / "1 [old] 5%.csv", csv_bytes(rows[:300], ["a", "b"], lineterminator=newline))
+    put(folder / "2" / "x.Csv", b'\xef\xbb\xbf\n\nA,B\nTUBO 5" PVC,1\n\n"x\r\ny",6" pipe')
+    put(folder / "2" / "y.csv.gz", gzip.compress(b'A,B\n"z\n",2\n'))
+    put(folder / "3.csv", csv_bytes(rows[300:], ["b", "ex\ntra", "a"], lineterminator=newline))
+    found = RawFolder(spark, str(tmp_path)).delivery("tax_forms").records(["a", "b"])
+    written = [(row["a"], row["b"]) for row in rows]
+    written[300:300] = [('TUBO 5" PVC', "1"), ("x\r\ny", '6" pipe'), ("z\n", "2")]
+    assert [row[2:] for row in sorted(tuples(found, "file_no", "record_no", "a", "b"))] == written
+
+
+def test_a_record_with_too_many_fields_shifts_no_money(spark, tmp_path):
+    raw, store = str(tmp_path / "raw"), TableStore(spark, str(tmp_path / "out"))
+    records = b'2022,1,1,200,30,40\n2022,1,1,2,3\n2022,2,"open\n2022,3,4,5,6\n'
+    put(tmp_path / "raw" / "revenue_lines" / "2022.csv", LEDGER_HEADER + records)
+    with pytest.raises(ConstraintError, match="2 revenue lines"):
+        silver.silver_revenue(spark, raw, store.root, strict=True)
+    assert tuples(silver.silver_revenue(spark, raw, store.root), "monto_recaudado") == [(3,)]
+    assert_rows(
+        tuples(store.read("revenue_lines_quarantine")),
+        [(1, 1, "field_count", "2022,1,1,200,30,40"), (1, 3, "unclosed_quote", '2022,2,"open')],
+    )
+    assert tuples(store.read("revenue_lines_per_file")) == [(1, "2022.csv", "partial", 3, 1, 2)]
+
+
+@pytest.mark.parametrize(
+    ("name", "content", "complaint"),
+    [
+        ("2023.zip", zip_bytes({"a.csv": b"Ano\n2023\n"})[:-9], "2023.zip is unreadable"),
+        ("2023.csv", b"A\xf1o\n2023\n", "2023.csv is unreadable"),
+        ("2023.txt", b"Ano\n2023\n", "2023.txt is unread"),
+        ("_notes.txt", b"hidden", "has no files"),
+    ],
+    ids=["damaged", "latin1", "unknown", "none"],
+)
+def test_a_file_that_is_not_read_leaves_the_old_table(spark, tmp_path, name, content, complaint):
+    store = TableStore(spark, str(tmp_path / "out"))
+    store.overwrite("silver_survey", literal_table(spark, [(2022,)], "ano int"))
+    put(tmp_path / "survey_returns" / name, content)
+    with pytest.raises(IncompleteDelivery, match=complaint):
+        silver.silver_survey(spark, str(tmp_path), store.root)
+    assert tuples(store.read("silver_survey")) == [(2022,)]
 
 
 def test_published_files_give_the_same_tables_as_parquet(spark, tmp_path):
@@ -88,11 +113,11 @@ def test_a_source_may_be_a_single_file_but_not_missing(spark, tmp_path):
         raw.tax_filings()
 
 
-def test_the_survey_is_read_straight_from_its_archives(spark, tmp_path):
+def test_the_survey_is_read_from_archives_and_plain_files_alike(spark, tmp_path):
     first = "﻿Año;Ubigeo;P23_1\r\n2022;010101;1\r\n".encode()
     second = "﻿P23_9_2;P19D_T;Año\r\nx;3.0;2023\r\n".encode()
-    put(tmp_path / "survey_returns" / "2022.zip", zip_bytes({"a/b.csv": first, "c.pdf": b"%"}))
-    put(tmp_path / "survey_returns" / "2023.zip", zip_bytes({"d.csv": second}))
+    put(tmp_path / "survey_returns" / "2022 [a].ZIP", zip_bytes({"a/b.csv": first, "c.pdf": b"%"}))
+    put(tmp_path / "survey_returns" / "2023.csv", second)
     survey = Tables(spark, str(tmp_path)).silver_survey.orderBy("line_no")
     assert tuples(survey, "ano", "ubigeo", "p19d_t", "p23_1", "p23_9_2") == [
         (2022, "010101", None, "1", None),
@@ -116,23 +141,21 @@ def test_extracts_round_trip_in_any_layout(spark, tmp_path):
     assert_rows(tuples(found), expected)
 
 
-@pytest.mark.parametrize("zipped", [False, True])
-def test_cutting_files_into_pieces_changes_no_record_nor_their_order(spark, zipped):
-    draw = random.Random(6)
-
-    def soup() -> bytes:
-        return "".join(["A,B\n", *draw.choices([*'",\n\rñ', "\r\n"], k=400)]).encode()
-
-    def content() -> bytes:
-        return zip_bytes({"1.csv": soup(), "2.csv": soup()}) if zipped else soup()
-
-    numbered = enumerate([*(content() for _ in range(40)), b"A,B\n\xff,unreadable\n"])
-    files = literal_table(spark, numbered, "file_no bigint, content binary")
-    whole, cut = (
-        parse_files(files, ["a", "b"], zipped=zipped, piece_bytes=size).sort("file_no", "record_no")
-        for size in (10**6, 5)
-    )
-    assert tuples(cut.drop("record_no")) == tuples(whole.drop("record_no"))
+@pytest.mark.parametrize("piece_bytes", [5, 10**6])
+@pytest.mark.parametrize("members", [0, 2])
+def test_any_text_is_read_and_numbered_alike_at_any_size(spark, configure, members, piece_bytes):
+    configure(PIECE_BYTES_SETTING, piece_bytes)
+    draw, files, expected = random.Random(6), [], []
+    for file_no in range(60):
+        soups = (draw.choices([*'",\n\rñ', "\r\n"], k=300) for _ in range(members or 1))
+        texts = ["".join(["A,B\n", *soup]) for soup in soups]
+        encoded = {f"{n}.csv": text.encode() for n, text in enumerate(texts)}
+        files.append((file_no, zip_bytes(encoded) if members else encoded["0.csv"]))
+        records = (record for text in texts for record in by_the_standard_library(text))
+        expected += [(file_no, number, *record) for number, record in enumerate(records, 1)]
+    cells = literal_table(spark, files, "file_no bigint, content binary")
+    found = CsvTexts(cell_pieces(cells, ",", zipped=members > 0), ",").records(["a", "b"])
+    assert_rows(tuples(found.drop("rejected_text")), expected)
 
 
 def test_bad_records_in_a_landing_folder_are_quarantined_and_counted(spark, tmp_path):
@@ -155,7 +178,11 @@ def test_bad_records_in_a_landing_folder_are_quarantined_and_counted(spark, tmp_
     )
     assert_rows(
         tuples(store.read("reissued_lines_per_file")),
-        [(1, "z.csv", 2, 2), (2, "header.csv", 0, 0), (3, "latin1.csv", 0, 1)],
+        [
+            (1, "z.csv", "partial", 4, 2, 2),
+            (2, "header.csv", "empty", 0, 0, 0),
+            (3, "latin1.csv", "unreadable", 0, 0, 0),
+        ],
     )
     assert [path.read_bytes() for path in paths] == list(contents.values())
 
@@ -174,3 +201,40 @@ def test_archives_are_unpacked_in_member_order_and_their_layouts_audited(spark,
         tuples(audit_archive_layouts(spark, raw)),
         [(len(header) + 1, "", 1, 1, 1), (len(header) - 1, "p23_2", 1, 1, 1)],
     )
+
+
+def test_every_landed_file_is_taken_in_once_and_accounted_for(spark, tmp_path):
+    store, staff = TableStore(spark, str(tmp_path / "out")), b"Ano;P19D_T\n2022;3.0\n2022;2.5\n"
+    given = write_raw(
+        tmp_path / "given",
+        revenue_files=[{"file_no": 7, "file_name": "a", "content": LEDGER_HEADER + b",,,,1.005\n,"}],
+        survey_archives=[
+            {"file_no": 1, "file_name": "b", "content": zip_bytes({"1.csv": staff, "2.csv": b"\xff"})},
+            {"file_no": 2, "file_name": "c", "content": zip_bytes({"note.txt": b"x"})},
+        ],
+    )
+    first = [
+        ("revenue_files", 7, "a", "partial", 2, 1, 1, Decimal("1.01")),
+        ("survey_archives", 1, "b", "unreadable", 2, 2, 0, 3),
+        ("survey_archives", 2, "c", "empty", 0, 0, 0, 0),
+    ]
+    with pytest.raises(IncompleteDelivery):
+        ingest_landed_files(spark, given, store.root, strict=True)
+    assert "revenue_files_manifest" not in store
+    assert_rows(tuples(ingest_landed_files(spark, given, store.root)), first)
+
+    later, expected = tmp_path / "later", ["revenue_lines/2022.csv", "revenue_lines/2023.csv"]
+    put(later / "revenue_files" / "d", LEDGER_HEADER + b",,,,5\n")
+    put(later / "revenue_lines" / "2022.csv", LEDGER_HEADER + b",,,,6\n")
+    put(later / "revenue_lines" / "2023.xls", b"?")
+    second = [
+        ("revenue_files", 8, "d", "complete", 1, 1, 0, 5),
+        ("revenue_lines", 1, "2022.csv", "complete", 1, 1, 0, 6),
+        ("revenue_lines", 2, "2023.xls", "unread", 0, 0, 0, 0),
+        ("revenue_lines", None, "2023.csv", "missing", 0, 0, 0, 0),
+    ]
+    for _ in range(2):
+        report = ingest_landed_files(spark, str(later), store.root, expected)
+        assert_rows(tuples(report), first + second)
+        stored = tuples(store.read("landed_revenue_files"), "file_no", "monto_recaudado")
+        assert_rows(stored, [(7, "1.005"), (8, "5")])
