@@ -28,6 +28,8 @@ TAX_NAMES = ("departamento_nombre", "provincia_nombre", "distrito_nombre", "muni
 
 BILLED = "mon_emisionpredial_afecto"
 COLLECTED_PARTS = ("mon_recaudactual_ordin", "mon_recaudactual_coac")
+ARREARS_PARTS = ("mon_recaudanter_ordi", "mon_recaudanter_coac")
+BALANCE_PARTS = ("mon_saldopredial_ord", "mon_saldopredial_coac")
 COLLECTED = "mon_recaudactual_total"
 COMPLIANCE = "cumplimiento_meta_predial"
 POTENTIAL = "potencial_no_aprovechado"

@@ -12,8 +12,9 @@ from erario.jobs.publishing import Build
 from erario.operators.constraints import rejected_rows, screen
 from erario.plans import autonomy, compliance, dimensions, distribution, structure
 from erario.plans.potential import estimate_potential
-from erario.plans.tables import Tables
+from erario.plans.tables import Tables, rule_origins
 from erario.scratch import materialize
+from erario.session import run_together
 from erario.sources.store import quarantine_of
 
 
@@ -26,7 +27,7 @@ def build_dim_geography(tables: Tables) -> DataFrame:
     """Store ``dim_geography``, and the provinces with no macro-region or several spellings."""
     provinces = materialize(dimensions.provinces_seen(tables.ledger))
     conflicts = rejected_rows(dimensions.screen_provinces(provinces))
-    with Build(tables.store, "dim_geography") as build:
+    with Build.of(tables, "dim_geography") as build:
         build.report("dim_geography_conflicts", lambda: conflicts)
         return build.write(dimensions.geography(provinces))
 
@@ -40,9 +41,16 @@ def dim_funding_source(
 
 
 def build_dim_funding_source(tables: Tables) -> DataFrame:
-    """Store ``dim_funding_source``, which holds the rules alone."""
-    with Build(tables.store, "dim_funding_source") as build:
-        return build.write(dimensions.funding_sources(tables.spark).coalesce(1))
+    """Store ``dim_funding_source``: the original rules, or those that they were changed to."""
+    return store_funding_rules(tables, tables.dim_funding_source)
+
+
+def store_funding_rules(tables: Tables, funding_rules: DataFrame) -> DataFrame:
+    """Make these the rules that the store's tables are built by from now on."""
+    with Build(tables.store, "dim_funding_source", rule_origins(funding_rules)) as build:
+        stored = build.write(funding_rules.coalesce(1))
+    tables.forget("dim_funding_source")
+    return stored
 
 
 def fiscal_autonomy(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -53,7 +61,7 @@ def fiscal_autonomy(spark: SparkSession, data_dir: str, output_dir: str | None =
 def build_fiscal_autonomy(tables: Tables) -> DataFrame:
     """Store ``fiscal_autonomy``, and the local lines left out for their place or source."""
     ledger = materialize(autonomy.condense_local(tables.ledger))
-    with Build(tables.store, "fiscal_autonomy") as build:
+    with Build.of(tables, "fiscal_autonomy") as build:
         build.report("fiscal_autonomy_left_out", lambda: autonomy.left_out_of_autonomy(ledger))
         return build.write(autonomy.measure_autonomy(ledger))
 
@@ -69,7 +77,7 @@ def build_territorial_distribution(tables: Tables) -> DataFrame:
     """Store ``territorial_distribution``, and the lines left out for their level or place."""
     ledger, geography = tables.keep("ledger").ledger, tables.dim_geography
     left_out = distribution.left_out_of_territory(ledger, geography)
-    with Build(tables.store, "territorial_distribution") as build:
+    with Build.of(tables, "territorial_distribution") as build:
         build.report("territorial_distribution_left_out", lambda: left_out)
         return build.write(distribution.distribute_by_territory(ledger, geography))
 
@@ -83,19 +91,22 @@ def government_level_distribution(
 
 def build_government_level_distribution(tables: Tables) -> DataFrame:
     """Store ``government_level_distribution``, and the lines read for each level found."""
-    totals = materialize(distribution.raw_totals_by_level(tables.raw.revenue_lines()))
-    with Build(tables.store, "government_level_distribution") as build:
+    totals = materialize(distribution.raw_totals_by_level(tables.level_lines))
+    with Build.of(tables, "government_level_distribution") as build:
         build.report("government_levels_found", lambda: totals.drop(*distribution.LEVEL_AMOUNTS))
         return build.write(distribution.distribute_by_level(totals))
 
 
 def tax_compliance(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Show billed against collected property tax per municipality and year, with quality flags."""
-    return build_tax_compliance(Tables.building(spark, data_dir, output_dir))
+    tables = Tables.building(spark, data_dir, output_dir)
+    rows, _ = run_together(spark, [lambda: build_tax_compliance(tables), lambda: tables.dim_geography])
+    report_orphans(tables)
+    return rows
 
 
 def build_tax_compliance(tables: Tables) -> DataFrame:
-    """Store ``tax_compliance``, its rows in unknown provinces, and the entities that lack a place.
+    """Store ``tax_compliance``, and the entities that lack a place.
 
     An entity lacks one if its code is null or an entity with a smaller number also uses it.
     """
@@ -104,18 +115,18 @@ def build_tax_compliance(tables: Tables) -> DataFrame:
     def displaced() -> DataFrame:
         return rejected_rows(screen(tables.silver_property_tax, compliance.ONE_ENTITY_PER_PLACE))
 
-    def orphans() -> DataFrame:
-        geography = tables.dim_geography
-        rows = compliance.measure_compliance(tables.silver_property_tax)
-        provinces = rows.groupBy(PREFIX).count().withColumnRenamed("count", "n_rows")
-        return provinces.join(geography, PREFIX, "left_anti")
-
-    with Build(tables.store, "tax_compliance") as build:
-        build.report("tax_compliance_orphans", orphans)
+    with Build.of(tables, "tax_compliance") as build:
         build.report(quarantine_of("tax_compliance"), displaced)
         return build.write(compliance.measure_compliance(tables.silver_property_tax))
 
 
+def report_orphans(tables: Tables) -> None:
+    """Store how many rows of the stored ``tax_compliance`` lie in each unknown province."""
+    provinces = tables.store.read("tax_compliance").groupBy(PREFIX).count()
+    orphans = provinces.join(tables.dim_geography, PREFIX, "left_anti")
+    tables.store.overwrite("tax_compliance_orphans", orphans.withColumnRenamed("count", "n_rows"))
+
+
 def revenue_potential(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -125,7 +136,7 @@ def revenue_potential(
 
 def build_revenue_potential(tables: Tables) -> DataFrame:
     """Store ``revenue_potential``, with one row for each row of ``tax_compliance``."""
-    with Build(tables.store, "revenue_potential") as build:
+    with Build.of(tables, "revenue_potential") as build:
         return build.write(estimate_potential(tables.keep("tax_compliance").tax_compliance))
 
 
@@ -143,7 +154,7 @@ def build_municipal_structure(tables: Tables) -> DataFrame:
         answers = structure.structure_answers(tables.silver_survey)
         return rejected_rows(screen(answers, structure.ONE_RETURN_PER_PLACE))
 
-    with Build(tables.store, "municipal_structure") as build:
+    with Build.of(tables, "municipal_structure") as build:
         build.report(quarantine_of("municipal_structure"), surplus)
         inputs = tables.fetch("silver_survey", "tax_compliance", "fiscal_autonomy")
         return build.write(structure.describe_structure(**inputs))

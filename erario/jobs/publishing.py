@@ -1,6 +1,6 @@
 """The steps that all table builds share: write aside, check, report, and only then publish."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from concurrent.futures import Future
 from dataclasses import replace
 from functools import partial
@@ -27,17 +27,22 @@ class Build:
     Inside the block, ``write`` puts the table's rows where no reader sees them, while side tables
     from ``report`` are computed in the background. On leaving it, the table's key and required
     columns are checked, and only then is anything published. After any error, readers keep the
-    previous versions. ``counts`` and the rows written are logged and kept with the new version.
+    previous versions. ``counts``, the rows written and ``origins`` are kept with the new version.
     """
 
-    def __init__(self, store: TableStore, table: str):
+    def __init__(self, store: TableStore, table: str, origins: Mapping[str, str] | None = None):
         self.counts: dict[str, int] = {}
-        self._store, self._table = store, table
+        self._store, self._table, self._origins = store, table, origins or {}
         self._partition_by = [_PARTITIONED[table]] if table in _PARTITIONED else []
         self._background = Background(store.spark)
         self._reports: list[Future[Version]] = []
         self._staged: list[Version] = []
 
+    @classmethod
+    def of(cls, tables: Tables, table: str) -> "Build":
+        """A build from the inputs that ``tables`` has now."""
+        return cls(tables.store, table, tables.input_origins(table))
+
     def __enter__(self) -> "Build":
         return self
 
@@ -63,8 +68,10 @@ class Build:
     def _check_and_publish(self) -> None:
         table, *quarantine = self._staged
         rows = self._store.rows(table)
-        written = enforce(rows, stored_constraints(self._table, rows.columns), self._table)
-        counted = replace(table, counts={**self.counts, "rows_written": written})
+        constraints, counts = stored_constraints(self._table, rows.columns), dict(self.counts)
+        if constraints.key or "rows_written" not in counts:
+            counts["rows_written"] = enforce(rows, constraints, self._table)
+        counted = replace(table, counts=counts, origins=self._origins)
         self._store.publish(*(report.result() for report in self._reports), *quarantine, counted)
 
 
@@ -72,7 +79,7 @@ def build_missing(tables: Tables, *names: str) -> TableStore:
     """Build those of the named tables that the store lacks: checked, but without side tables."""
 
     def build(name: str) -> None:
-        with Build(tables.store, name) as table:
+        with Build(tables.store, name, tables.origins(name)) as table:
             table.write(tables[name])
         tables.forget(name)
 

@@ -1,32 +1,38 @@
-"""Rebuilding every table from the raw data."""
+"""Rebuilding tables in the order of their dependencies."""
 
-from collections.abc import Callable
+from concurrent.futures import Future
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erario.jobs import gold, silver
+from erario.jobs.publishing import build_missing
 from erario.operators.reshape import union_labelled
 from erario.plans.constraints import control_figures
-from erario.plans.tables import GOLD, SILVER, Tables
-from erario.session import run_together
+from erario.plans.tables import CORRECTED, GOLD, SILVER, Tables, upstream
+from erario.session import Background
 from erario.sources import files
 from erario.sources.store import TableStore
 
-# The tables of a stage are built side by side, from those of the stages before it.
-STAGES = (
-    (
-        silver.build_silver_revenue,
-        silver.build_silver_property_tax,
-        silver.build_silver_survey,
-        gold.build_dim_funding_source,
-        gold.build_government_level_distribution,
-    ),
-    (gold.build_dim_geography, gold.build_fiscal_autonomy),
-    (gold.build_territorial_distribution, gold.build_tax_compliance),
-    (gold.build_revenue_potential, gold.build_municipal_structure),
-)
+# Every table comes after those that it reads.
+BUILDERS = {
+    "silver_revenue": silver.build_silver_revenue,
+    "silver_property_tax": silver.build_silver_property_tax,
+    "silver_survey": silver.build_silver_survey,
+    "dim_funding_source": gold.build_dim_funding_source,
+    "government_level_distribution": gold.build_government_level_distribution,
+    "dim_geography": gold.build_dim_geography,
+    "fiscal_autonomy": gold.build_fiscal_autonomy,
+    "tax_compliance": gold.build_tax_compliance,
+    "territorial_distribution": gold.build_territorial_distribution,
+    "revenue_potential": gold.build_revenue_potential,
+    "municipal_structure": gold.build_municipal_structure,
+}
+
+
+class OutdatedTables(RuntimeError):
+    """Stored tables no longer match their sources, and cannot simply be built again."""
 
 
 def rebuild_all_layers(
@@ -38,21 +44,57 @@ def rebuild_all_layers(
     leaves only whole tables and is simply started again. With the same ``run_id`` it then skips
     the tables that it had finished. Returns each table's rows and control total as read back.
     """
-    tables = Tables.building(spark, data_dir, output_dir).keep("ledger")
-
-    def run(build: Callable[[Tables], DataFrame]) -> None:
-        finished = f"{tables.store.root}/runs/{run_id}/{build.__name__}"
-        if not run_id:
-            build(tables)
-        elif not files.exists(spark, finished):
-            build(tables)
-            files.create_text(spark, finished, "")
-
-    for stage in STAGES:
-        run_together(spark, [partial(run, build) for build in stage])
+    tables = Tables.building(spark, data_dir, output_dir)
+    build_tables(tables, *BUILDERS, run_id=run_id)
     return control_totals(tables.store)
 
 
+def build_tables(tables: Tables, *names: str, run_id: str | None = None) -> None:
+    """Build some tables with their reports, each as soon as those that it reads are published."""
+    started: dict[str, Future] = {}
+
+    def wait_for(*others: str) -> None:
+        for other in filter(started.__contains__, others):
+            started[other].result()
+
+    def build(name: str) -> None:
+        wait_for(*upstream(name))
+        finished = f"{tables.store.root}/runs/{run_id}/{name}"
+        if not (run_id and files.exists(tables.spark, finished)):
+            BUILDERS[name](tables)
+            if run_id:
+                files.create_text(tables.spark, finished, "")
+        tables.forget(name)
+
+    def count_orphans() -> None:
+        wait_for("tax_compliance", "dim_geography")
+        gold.report_orphans(tables)
+
+    tables.keep("ledger")
+    with Background(tables.spark, threads=len(BUILDERS) + 1) as background:
+        for name in filter(names.__contains__, BUILDERS):
+            started[name] = background.start(partial(build, name))
+        if "tax_compliance" in names:
+            started["orphans"] = background.start(count_orphans)
+    wait_for(*started)
+
+
+def bring_up_to_date(tables: Tables, *names: str) -> TableStore:
+    """Build the named tables if they are missing, or if their sources or rules have changed.
+
+    Outdated stored tables that they read are built again too. Tables that hold corrections are
+    not, since building them from the raw data would undo those.
+    """
+    wanted = {*names, *(other for name in names for other in upstream(name))}
+    outdated = [name for name in BUILDERS if name in wanted and tables.changed_origins(name)]
+    for name in outdated:
+        sources = tables.changed_origins(name) - {"dim_funding_source"}
+        if sources and CORRECTED in tables.store.current(name).origins:
+            raise OutdatedTables(f"{name} is outdated; run refresh_gold_from_corrections")
+    build_tables(tables, *outdated)
+    return build_missing(tables, *names)
+
+
 def control_totals(store: TableStore) -> DataFrame:
     """Per stored table: its layer, its rows, and the sum of its control column if it has one."""
     layers = dict.fromkeys(SILVER, "silver") | dict.fromkeys(GOLD, "gold")

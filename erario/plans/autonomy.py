@@ -5,17 +5,19 @@ from pyspark.sql import functions as F
 
 from erario import rules
 from erario.columns import LEVEL, PLACE_YEAR, PREFIX, REVENUE_WITHOUT_DEBT
-from erario.functions.aggregates import cents_total, row_sum
+from erario.functions.aggregates import cents_total
 from erario.functions.codes import province_prefix
 from erario.functions.flags import flag
-from erario.functions.numbers import MONEY, ratio
-from erario.plans.ledger import CATEGORY_AMOUNTS, is_local, lines_left_out, sums
+from erario.functions.numbers import ratio, share_of_positive
+from erario.plans.ledger import AUTONOMY_AMOUNTS, CATEGORY_AMOUNTS, is_local, lines_left_out, sums
+
+OWN_REVENUE = CATEGORY_AMOUNTS[rules.OWN]
 
 
 def condense_local(ledger: DataFrame) -> DataFrame:
     """The least of the ledger that both autonomy and its account of left-out lines need."""
     groups = ledger.where(is_local()).groupBy(*PLACE_YEAR, "known_source")
-    condensed = groups.agg(*sums("monto_recaudado", *CATEGORY_AMOUNTS.values()))
+    condensed = groups.agg(*sums("monto_recaudado", *AUTONOMY_AMOUNTS))
     return condensed.withColumn(LEVEL, F.lit(rules.LOCAL_LEVEL))
 
 
@@ -24,19 +26,9 @@ def municipal_lines(ledger: DataFrame) -> DataFrame:
     return ledger.where(is_local() & F.col("ubigeo").isNotNull() & F.col("known_source"))
 
 
-def category_totals() -> list[Column]:
-    """Aggregates: collected revenue per funding category."""
-    return [cents_total(name) for name in CATEGORY_AMOUNTS.values()]
-
-
-def own_revenue() -> Column:
-    """The numerator of autonomy, from ``category_totals``."""
-    return row_sum(CATEGORY_AMOUNTS[name] for name in rules.AUTONOMY_NUMERATOR).cast(MONEY)
-
-
-def revenue_without_debt() -> Column:
-    """The denominator of autonomy, from ``category_totals``."""
-    return row_sum(CATEGORY_AMOUNTS[name] for name in rules.AUTONOMY_DENOMINATOR).cast(MONEY)
+def autonomy_totals() -> list[Column]:
+    """Aggregates: collected revenue per funding category, and without debt."""
+    return [cents_total(name) for name in AUTONOMY_AMOUNTS]
 
 
 def measure_autonomy(ledger: DataFrame) -> DataFrame:
@@ -44,15 +36,13 @@ def measure_autonomy(ledger: DataFrame) -> DataFrame:
 
     Reversals can make a yearly total negative. The ratio is then kept and the row flagged.
     """
-    totals = municipal_lines(ledger).groupBy(*PLACE_YEAR).agg(*category_totals())
-    denominator = revenue_without_debt()
+    totals = municipal_lines(ledger).groupBy(*PLACE_YEAR).agg(*autonomy_totals())
     return totals.select(
         *PLACE_YEAR,
         province_prefix().alias(PREFIX),
-        *CATEGORY_AMOUNTS.values(),
-        denominator.alias(REVENUE_WITHOUT_DEBT),
-        ratio(own_revenue(), denominator).alias("ratio_autonomia"),
-        flag(denominator < 0).alias("flag_denominador_negativo"),
+        *AUTONOMY_AMOUNTS,
+        ratio(OWN_REVENUE, REVENUE_WITHOUT_DEBT).alias("ratio_autonomia"),
+        flag(F.col(REVENUE_WITHOUT_DEBT) < 0).alias("flag_denominador_negativo"),
     )
 
 
@@ -66,4 +56,4 @@ def left_out_of_autonomy(ledger: DataFrame) -> DataFrame:
 
 def canon_share() -> Column:
     """Resource transfers as a share of revenue without debt; null unless that is positive."""
-    return F.when(F.col(REVENUE_WITHOUT_DEBT) > 0, ratio("monto_canon", REVENUE_WITHOUT_DEBT))
+    return share_of_positive("monto_canon", REVENUE_WITHOUT_DEBT)

@@ -26,14 +26,18 @@ def own_median_billing() -> Column:
     return decimal_median_over(F.when(billed > 0, billed), Window.partitionBy("ubigeo"))
 
 
+def entities_by_place(silver_property_tax: DataFrame) -> DataFrame:
+    """Per place and ``ano``, the resolved row of the entity that stands for it."""
+    placed = silver_property_tax.where(F.col("ubigeo").isNotNull())
+    return first_per_key(placed.withColumnRenamed("ano_estadistica", "ano"), PLACE_YEAR, "sec_ejec")
+
+
 def measure_compliance(
     silver_property_tax: DataFrame, spike_multiple: int = rules.BILLING_SPIKE_MULTIPLE
 ) -> DataFrame:
     """One row per place and year, with the collection gap, a display label and four flags."""
-    placed = silver_property_tax.where(F.col("ubigeo").isNotNull())
-    rows = first_per_key(placed.withColumnRenamed("ano_estadistica", "ano"), PLACE_YEAR, "sec_ejec")
     collected = row_sum(COLLECTED_PARTS)
-    return rows.select(
+    return entities_by_place(silver_property_tax).select(
         *PLACE_YEAR,
         province_prefix().alias(PREFIX),
         "municipalidad_nombre",

@@ -1,15 +1,17 @@
 """The keys, required columns and text widths that each table promises its readers."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from erario.columns import (
     BILLED,
+    COMPLIANCE,
     ENTITY_YEAR,
     LEVEL,
     PLACE_YEAR,
+    POTENTIAL,
     PREFIX,
     REVENUE_AMOUNTS,
     REVENUE_WITHOUT_DEBT,
@@ -20,7 +22,7 @@ from erario.functions.aggregates import total
 from erario.functions.numbers import MONEY_TOTAL
 from erario.operators.constraints import Constraints
 
-_KEYS = {
+KEYS = {
     "silver_revenue": (),
     "silver_property_tax": ENTITY_YEAR,
     "silver_survey": ("line_no",),
@@ -45,6 +47,8 @@ CONTROL_COLUMNS = {
     "tax_compliance": BILLED,
     "municipal_structure": "personal_total",
 }
+# A load moves stored rows, so it can also be checked by a figure that is derived from doubles.
+LOAD_CONTROL_COLUMNS = {**CONTROL_COLUMNS, "revenue_potential": POTENTIAL}
 
 # Widths of the warehouse's text columns, in characters.
 _REVENUE_WIDTHS = {
@@ -74,6 +78,42 @@ _SURVEY_WIDTHS = {
     "p17_8": 2,
 }
 _INSTRUMENT_WIDTH = 100
+_ANALYTICAL_WIDTHS = {
+    "ubigeo": 6,
+    PREFIX: 4,
+    "nombre_departamento": 50,
+    "nombre_provincia": 50,
+    "macro_region": 20,
+    LEVEL: 30,
+    "categoria": 30,
+    "rubro_nombre": 100,
+    "municipalidad_nombre": 120,
+    "municipio_etiqueta": 180,
+    "clasificacion": 1,
+    "tipomuni": 2,
+    "tiene_area_tributaria": 2,
+    "tiene_catastro_digital": 2,
+}
+_WIDER = {"territorial_distribution": {"macro_region": 30}}
+
+# The columns of the analytical tables that may be null: all ratios, and what a source may omit.
+_OPTIONAL = {
+    "ratio_autonomia",
+    COMPLIANCE,
+    "p75_cumplimiento_grupo",
+    "pct_personal_tributario",
+    "pct_personal_nombrado",
+    "pct_canon",
+    "municipalidad_nombre",
+    "municipio_etiqueta",
+    "clasificacion",
+    POTENTIAL,
+    "tiene_area_tributaria",
+    "tiene_catastro_digital",
+    "personal_area_tributaria",
+    "personal_total",
+    "cantidad_instrumentos_gestion",
+}
 
 
 def control_figures(table: str) -> list[Column]:
@@ -85,13 +125,20 @@ def control_figures(table: str) -> list[Column]:
 
 def stored_constraints(table: str, columns: Iterable[str]) -> Constraints:
     """What must hold before a table is published: a unique key, and no null key, flag or sum."""
-    key = _KEYS[table]
+    key = KEYS[table]
     filled = [name for name in columns if key and name.startswith(("flag_", "mon_", "monto_"))]
     return Constraints(key=key, not_null=(*key, *filled))
 
 
-def warehouse_constraints(table: str, columns: Iterable[str]) -> Constraints:
-    """The stricter rules that a cleaned row must meet to enter a typed warehouse table."""
+def warehouse_constraints(table: str, columns: Sequence[str]) -> Constraints:
+    """The stricter rules that a row must meet to enter a typed warehouse or database table."""
+    if not table.startswith("silver_"):
+        widths = _ANALYTICAL_WIDTHS | _WIDER.get(table, {})
+        return Constraints(
+            key=KEYS[table],
+            not_null=[name for name in columns if name not in _OPTIONAL],
+            widths={name: widths[name] for name in columns if name in widths},
+        )
     instruments = dict.fromkeys(instrument_columns(columns), _INSTRUMENT_WIDTH)
     return {
         "silver_revenue": Constraints(

@@ -11,6 +11,8 @@ from erario.operators.constraints import mark_broken
 from erario.operators.reshape import literal_table
 
 NAMES = ("nombre_departamento", "nombre_provincia")
+FUNDING_RULE = """rubro_nombre string, categoria string,
+                  es_numerador_autonomia boolean, entra_en_denominador boolean"""
 
 
 def provinces_seen(ledger: DataFrame) -> DataFrame:
@@ -54,14 +56,21 @@ def with_macro_region(facts: DataFrame, dim_geography: DataFrame) -> DataFrame:
 
 
 def funding_sources(spark: SparkSession) -> DataFrame:
-    """The autonomy formula as a table: each source, its category and where it counts."""
+    """The original autonomy formula as a table: each source, its category and where it counts."""
     sources = [
         (name, kind, kind in rules.AUTONOMY_NUMERATOR, kind in rules.AUTONOMY_DENOMINATOR)
         for name, kind in rules.FUNDING_SOURCES.items()
     ]
-    schema = """rubro_nombre string, categoria string,
-                es_numerador_autonomia boolean, entra_en_denominador boolean"""
-    return literal_table(spark, sources, schema)
+    return literal_table(spark, sources, FUNDING_RULE)
+
+
+def with_funding_rule(lines: DataFrame, dim_funding_source: DataFrame) -> DataFrame:
+    """Add the rule of each row's source, or nulls. Also works on a stream.
+
+    The planner knows the size of the rule table, and broadcasts it.
+    """
+    matched = dim_funding_source.withColumnRenamed("rubro_nombre", "_source")
+    return lines.join(matched, funding_source() == F.col("_source"), "left").drop("_source")
 
 
 def with_line_counts(dim_funding_source: DataFrame, silver_revenue: DataFrame) -> DataFrame:

@@ -9,10 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from erario import rules
-from erario.columns import LEVEL, REVENUE_AMOUNTS
+from erario.columns import LEVEL, REVENUE_AMOUNTS, REVENUE_WITHOUT_DEBT
 from erario.functions.aggregates import total
-from erario.functions.codes import funding_category
 from erario.functions.numbers import MONEY_TOTAL, cents, from_cents
+from erario.plans.dimensions import with_funding_rule
 
 # The column that holds the collected revenue of each funding category.
 CATEGORY_AMOUNTS = {
@@ -22,13 +22,20 @@ CATEGORY_AMOUNTS = {
     rules.DEBT: "monto_deuda",
 }
 
+# The amounts of the autonomy formula, each with the test on a source's rule that it sums by.
+AUTONOMY_AMOUNTS = {
+    **{name: f"categoria = '{category}'" for category, name in CATEGORY_AMOUNTS.items()},
+    CATEGORY_AMOUNTS[rules.OWN]: "es_numerador_autonomia",
+    REVENUE_WITHOUT_DEBT: "entra_en_denominador",
+}
+
 _GRAIN = ("ubigeo", "ano", LEVEL, "nombre_departamento", "nombre_provincia", "known_source")
 
 
-def additive_ledger(silver_revenue: DataFrame) -> DataFrame:
-    """One row per cleaned line, with its collected cents also under its funding category."""
-    in_cents = {name: cents(name) for name in REVENUE_AMOUNTS}
-    return silver_revenue.withColumns({**in_cents, "categoria": funding_category()}).selectExpr(
+def additive_ledger(silver_revenue: DataFrame, dim_funding_source: DataFrame) -> DataFrame:
+    """One row per cleaned line, with its collected cents also under the amounts of its rule."""
+    lines = with_funding_rule(silver_revenue, dim_funding_source)
+    return lines.withColumns({name: cents(name) for name in REVENUE_AMOUNTS}).selectExpr(
         "ubigeo",
         "ano_doc AS ano",
         "mes_doc AS mes",
@@ -36,14 +43,11 @@ def additive_ledger(silver_revenue: DataFrame) -> DataFrame:
         "departamento_ejecutora_nombre AS nombre_departamento",
         "provincia_ejecutora_nombre AS nombre_provincia",
         "rubro_nombre",
-        "categoria",
+        "entra_en_denominador",
         "categoria IS NOT NULL AS known_source",
         "1L AS n_lines",
         *REVENUE_AMOUNTS,
-        *(
-            f"IF(categoria = '{category}', monto_recaudado, 0) AS {name}"
-            for category, name in CATEGORY_AMOUNTS.items()
-        ),
+        *(f"IF({test}, monto_recaudado, 0) AS {name}" for name, test in AUTONOMY_AMOUNTS.items()),
     )
 
 
@@ -54,7 +58,7 @@ def sums(*measures: str) -> list[Column]:
 
 def condense(ledger: DataFrame) -> DataFrame:
     """Sum away months and funding sources, leaving about one row per place, level and year."""
-    return ledger.groupBy(*_GRAIN).agg(*sums(*REVENUE_AMOUNTS, *CATEGORY_AMOUNTS.values()))
+    return ledger.groupBy(*_GRAIN).agg(*sums(*REVENUE_AMOUNTS, *AUTONOMY_AMOUNTS))
 
 
 def is_local() -> Column:

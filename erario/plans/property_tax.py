@@ -99,13 +99,13 @@ def yearly_classes(classes: DataFrame) -> DataFrame:
     )
 
 
-def resolve_property_tax(annual: DataFrame, classes: DataFrame) -> DataFrame:
-    """One resolved, flagged and classified row per entity and year, from ``annual_filings``."""
+def resolve_property_tax(claims: DataFrame, classes: DataFrame) -> DataFrame:
+    """One resolved, flagged and classified row per entity and year, from ``winning_claims``."""
     useful_years = F.col("ano_aplicacion").between(
         min(rules.YEARS), max(rules.YEARS) + rules.CLASS_LOOKAHEAD_YEARS
     )
     classified = asof_forward_join(
-        with_plausibility_flags(settle(winning_claims(annual))),
+        with_plausibility_flags(settle(claims)),
         yearly_classes(classes.where(useful_years)),
         by=["sec_ejec"],
         period="ano_estadistica",

@@ -1,11 +1,13 @@
 """The eleven tables by name, wherever they come from."""
 
+import hashlib
 from collections.abc import Callable
 from functools import partial
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
+from erario.columns import LEVEL
 from erario.operators.joins import broadcast_if_small
 from erario.plans import dimensions, distribution, ledger, property_tax
 from erario.plans.autonomy import measure_autonomy
@@ -16,7 +18,7 @@ from erario.plans.structure import describe_structure
 from erario.plans.survey import clean_survey
 from erario.scratch import materialize
 from erario.session import run_together
-from erario.sources.raw import RawFolder
+from erario.sources.raw import SOURCES, RawFolder
 from erario.sources.store import TableStore
 
 # The cleaned tables, each with the column that holds its year.
@@ -39,6 +41,39 @@ GOLD = (*DIMENSIONS, *FACTS)
 # The facts per municipality and year that each source leads to.
 PLACE_FACTS = ("fiscal_autonomy", "tax_compliance", "municipal_structure")
 
+# What each table, and each step on the way to one, is made from.
+INPUTS = {
+    "level_lines": ("revenue_lines",),
+    "annual_filings": ("tax_filings", "tax_forms"),
+    "claims": ("annual_filings",),
+    "typed_returns": ("survey_returns",),
+    "silver_revenue": ("revenue_lines",),
+    "silver_property_tax": ("claims", "entity_classes"),
+    "silver_survey": ("typed_returns",),
+    "ledger": ("silver_revenue", "dim_funding_source"),
+    "dim_geography": ("ledger",),
+    "fiscal_autonomy": ("ledger",),
+    "territorial_distribution": ("ledger", "dim_geography"),
+    "government_level_distribution": ("level_lines",),
+    "tax_compliance": ("silver_property_tax",),
+    "revenue_potential": ("tax_compliance",),
+    "municipal_structure": ("silver_survey", "tax_compliance", "fiscal_autonomy"),
+}
+
+# The origin of every table that rests on other rows than those of the raw sources.
+CORRECTED = "corrections"
+
+
+def upstream(name: str) -> set[str]:
+    """Everything that a table is made from, directly or not."""
+    return {found for direct in INPUTS.get(name, ()) for found in (direct, *upstream(direct))}
+
+
+def rule_origins(dim_funding_source: DataFrame) -> dict[str, str]:
+    """The origins of a rule table, which people maintain by hand: a digest of its few rows."""
+    listed = repr(sorted(map(tuple, dim_funding_source.collect())))
+    return {"dim_funding_source": hashlib.sha256(listed.encode()).hexdigest()}
+
 
 def _table(derive: Callable[["Tables"], DataFrame]) -> property:
     """A lazy property: the stored table of the method's name, or else the method's plan."""
@@ -56,8 +91,10 @@ class Tables:
     def __init__(self, spark: SparkSession, data_dir: str, store: TableStore | None = None):
         self.spark = spark
         self.raw = RawFolder(spark, data_dir)
-        self._given = TableStore(spark, data_dir)
-        self.store = store or self._given
+        given = TableStore(spark, data_dir)
+        self.store = store or given
+        self._stores = [store, given] if store else [given]
+        self._origins: dict[str, dict[str, str]] = {}
         self._kept: set[str] = set()
         self._resolved: dict[str, DataFrame] = {}
         self._locks: dict[str, Lock] = {}
@@ -83,50 +120,116 @@ class Tables:
         found = run_together(self.spark, [partial(getattr, self, name) for name in names])
         return dict(zip(names, found))
 
+    def use(self, name: str, rows: DataFrame) -> "Tables":
+        """Put corrected rows in the place of a step, for all tables that are derived after this."""
+        self._origins[name] = {**self.origins(name), CORRECTED: "applied"}
+        self._resolved[name] = rows
+        return self
+
+    def from_sources(self) -> "Tables":
+        """The same data set and funding rules, with every other table derived and none read."""
+        derived = Tables(self.spark, self.raw.root)
+        derived.raw, derived._stores = self.raw, []
+        derived._resolved["dim_funding_source"] = self.dim_funding_source
+        return derived
+
     def forget(self, name: str) -> None:
         """Look for a table anew the next time it is asked for, as after building it."""
         self._resolved.pop(name, None)
+        self._origins.pop(name, None)
+
+    def origins(self, name: str) -> dict[str, str]:
+        """The fingerprints of the sources and rules behind the rows that ``self[name]`` gives."""
+        with self._locks.setdefault(f"origins of {name}", Lock()):
+            if name not in self._origins:
+                self._origins[name] = self._find_origins(name)
+            return self._origins[name]
+
+    def input_origins(self, name: str) -> dict[str, str]:
+        """The origins of a table that is built now. Where its inputs disagree, they are mixed."""
+        merged = {}
+        for own in map(self.origins, INPUTS.get(name, ())):
+            merged |= {key: at if merged.get(key, at) == at else "mixed" for key, at in own.items()}
+        return merged
+
+    def changed_origins(self, name: str) -> set[str]:
+        """The sources at hand, and the rules, that differ from what the stored table rests on."""
+        stored = self.store.current(name)
+        then = {key: at for key, at in stored.origins.items() if key != CORRECTED} if stored else {}
+        return {key for key, at in then.items() if self.origins(key).get(key, at) != at}
 
     def by_region(self, name: str) -> DataFrame:
         """A place-year table with each row's ``macro_region``, ``(none)`` where it is unknown."""
         return dimensions.with_macro_region(*self.fetch(name, "dim_geography").values())
 
+    def _holder(self, name: str) -> TableStore | None:
+        is_table = name in SILVER or name in GOLD
+        return next((store for store in self._stores if is_table and name in store), None)
+
     def _resolve(self, name: str, derive: Callable[["Tables"], DataFrame]) -> DataFrame:
         with self._locks.setdefault(name, Lock()):
             if name in self._resolved:
                 return self._resolved[name]
-            if name in self.store:
-                rows = self.store.read(name)
-            elif name in self._given:
-                rows = self._given.read(name)
+            if store := self._holder(name):
+                rows = store.read(name)
             else:
                 rows = materialize(derive(self)) if name in self._kept else derive(self)
             return self._resolved.setdefault(name, rows)
 
+    def _find_origins(self, name: str) -> dict[str, str]:
+        store = self._holder(name)
+        if name in SOURCES:
+            return {name: self.raw.fingerprint(name)} if name in self.raw else {}
+        if store:
+            return dict(store.current(name).origins)
+        if name == "dim_funding_source":
+            return rule_origins(self.dim_funding_source)
+        return self.input_origins(name)
+
+    @_table
+    def revenue_lines(self) -> DataFrame:
+        """The raw ledger."""
+        return self.raw.revenue_lines()
+
+    @_table
+    def level_lines(self) -> DataFrame:
+        """The four columns of the raw ledger that the totals per level of government need."""
+        return self.raw.revenue_lines("ano_doc", LEVEL, *distribution.LEVEL_AMOUNTS)
+
+    @_table
+    def annual_filings(self) -> DataFrame:
+        """The raw filings that describe a whole year."""
+        return property_tax.annual_filings(self.raw.tax_filings(), self.raw.tax_forms())
+
+    @_table
+    def claims(self) -> DataFrame:
+        """The filings' winning claims, which ``silver_property_tax`` is resolved from."""
+        return property_tax.winning_claims(self.annual_filings)
+
+    @_table
+    def typed_returns(self) -> DataFrame:
+        """The survey returns that ``silver_survey`` stores."""
+        return clean_survey(self.raw.survey_returns())
+
     @_table
     def silver_revenue(self) -> DataFrame:
         """Typed regional and local revenue lines."""
-        return clean_revenue(self.raw.revenue_lines())
+        return clean_revenue(self.revenue_lines)
 
     @_table
     def silver_property_tax(self) -> DataFrame:
         """Resolved property-tax figures per entity and year."""
-        return property_tax.resolve_property_tax(self.annual_filings, self.raw.entity_classes())
+        return property_tax.resolve_property_tax(self.claims, self.raw.entity_classes())
 
     @_table
     def silver_survey(self) -> DataFrame:
         """Typed survey returns."""
-        return clean_survey(self.raw.survey_returns())
-
-    @_table
-    def annual_filings(self) -> DataFrame:
-        """The raw filings that ``silver_property_tax`` is resolved from."""
-        return property_tax.annual_filings(self.raw.tax_filings(), self.raw.tax_forms())
+        return self.typed_returns
 
     @_table
     def ledger(self) -> DataFrame:
         """``silver_revenue`` in additive form, for sums over whole places, levels and years."""
-        lines = ledger.additive_ledger(self.silver_revenue)
+        lines = ledger.additive_ledger(self.silver_revenue, self.dim_funding_source)
         return ledger.condense(lines) if "ledger" in self._kept else lines
 
     @_table

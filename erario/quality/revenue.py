@@ -3,10 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from erario import rules
 from erario.columns import PLACE_YEAR, REVENUE_WITHOUT_DEBT
 from erario.functions.aggregates import total, total_if
-from erario.functions.codes import funding_category, funding_source
+from erario.functions.codes import funding_source
 from erario.functions.labels import or_none
 from erario.functions.numbers import MONEY, from_cents
 from erario.operators.checks import survivor_counts
@@ -14,6 +13,7 @@ from erario.operators.dedup import repeated_groups
 from erario.operators.joins import skewed_lookup
 from erario.plans import revenue
 from erario.plans.autonomy import municipal_lines
+from erario.plans.dimensions import with_funding_rule
 from erario.plans.ledger import additive_ledger, is_local
 from erario.plans.tables import Tables
 from erario.sources.raw import RawFolder
@@ -21,7 +21,13 @@ from erario.sources.raw import RawFolder
 
 def unknown_funding_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the revenue that autonomy misses because its funding source is unknown or reworded."""
-    unknown = Tables(spark, data_dir).silver_revenue.where(funding_category().isNull())
+    tables = Tables(spark, data_dir)
+    return unmatched_revenue(tables.silver_revenue, tables.dim_funding_source)
+
+
+def unmatched_revenue(silver_revenue: DataFrame, dim_funding_source: DataFrame) -> DataFrame:
+    """Lines, places and collected revenue per year of each source that matches no rule."""
+    unknown = with_funding_rule(silver_revenue, dim_funding_source).where("categoria IS NULL")
     return unknown.groupBy(or_none("rubro_nombre"), F.col("ano_doc").alias("ano")).agg(
         F.count("*").alias("n_lines"),
         F.count_distinct("ubigeo").alias("n_places"),
@@ -36,11 +42,12 @@ def funding_source_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
     A source whose lines are all national or all zero ``vanishes`` from the cleaned ledger, so
     the full catalogue can only be had from the raw one.
     """
-    lines = revenue.type_lines(RawFolder(spark, data_dir).revenue_lines())
+    tables = Tables(spark, data_dir)
+    lines = revenue.type_lines(tables.raw.revenue_lines())
     counts = lines.groupBy(or_none("rubro_nombre")).agg(*survivor_counts(revenue.CLEANING_STEPS))
-    return counts.select(
+    return with_funding_rule(counts, tables.dim_funding_source).select(
         "rubro_nombre",
-        funding_category().alias("categoria"),
+        "categoria",
         F.col("rows_read").alias("n_raw"),
         F.col("not_national").alias("n_subnational"),
         F.col("readable_amounts").alias("n_readable"),
@@ -86,9 +93,8 @@ def audit_revenue_reversals(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = Tables(spark, data_dir)
     flagged = tables.fiscal_autonomy.where("flag_denominador_negativo").select(*PLACE_YEAR)
-    counted = municipal_lines(additive_ledger(tables.silver_revenue)).where(
-        F.col("categoria").isin(*rules.AUTONOMY_DENOMINATOR)
-    )
+    ledger = additive_ledger(tables.silver_revenue, tables.dim_funding_source)
+    counted = municipal_lines(ledger).where("entra_en_denominador")
     lines = skewed_lookup(counted, flagged, PLACE_YEAR, "left_semi")
     months = lines.groupBy(*PLACE_YEAR, "mes", funding_source().alias("rubro_nombre")).agg(
         from_cents(total("monto_recaudado", "bigint")).alias("month_amount"),

@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from erario import rules
 from erario.columns import COMPLIANCE, LEVEL, PLACE_YEAR, PREFIX, REVENUE_WITHOUT_DEBT
 from erario.functions.aggregates import ratio_of_sums, total, total_if
-from erario.functions.codes import funding_category
 from erario.functions.labels import or_none, period
 from erario.functions.numbers import MONEY, ratio
 from erario.operators.quantiles import exact_quantiles, mean_and_median
 from erario.operators.reshape import with_totals
 from erario.plans import autonomy
+from erario.plans.dimensions import with_funding_rule
 from erario.plans.ledger import CATEGORY_AMOUNTS, additive_ledger
 from erario.plans.tables import Tables
 from erario.scratch import materialize
@@ -37,18 +37,15 @@ def autonomy_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def global_autonomy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the autonomy of whole levels of government as a ratio of sums, yearly and overall."""
-    collected, category = "monto_recaudado", F.col("categoria")
-    by_category = (
-        Tables(spark, data_dir)
-        .silver_revenue.groupBy(or_none(LEVEL), "ano_doc", "rubro_nombre")
-        .agg(total(collected).alias(collected))
-        .select(LEVEL, period("ano_doc"), funding_category().alias("categoria"), collected)
-        .where(category.isNotNull())
+    tables, collected = Tables(spark, data_dir), "monto_recaudado"
+    by_source = tables.silver_revenue.groupBy(or_none(LEVEL), "ano_doc", "rubro_nombre").agg(
+        total(collected).alias(collected)
     )
-    own = total_if(category.isin(*rules.AUTONOMY_NUMERATOR), collected)
-    without_debt = total_if(category.isin(*rules.AUTONOMY_DENOMINATOR), collected)
+    ruled = with_funding_rule(by_source, tables.dim_funding_source).where("categoria IS NOT NULL")
+    own = total_if(F.col("es_numerador_autonomia"), collected)
+    without_debt = total_if(F.col("entra_en_denominador"), collected)
     return (
-        with_totals(by_category, LEVEL, "period")
+        with_totals(ruled.select("*", period("ano_doc")), LEVEL, "period")
         .groupBy(LEVEL, "period")
         .agg(own.alias("own_revenue"), without_debt.alias("total_without_debt"))
         .withColumn("ratio", ratio("own_revenue", "total_without_debt"))
@@ -110,12 +107,14 @@ def department_autonomy_ranking(spark: SparkSession, data_dir: str) -> DataFrame
 
 def monthly_autonomy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each municipality's own revenue per month and its autonomy for the year to date."""
-    lines = autonomy.municipal_lines(additive_ledger(Tables(spark, data_dir).silver_revenue))
-    own, without_debt = autonomy.own_revenue(), autonomy.revenue_without_debt()
+    tables = Tables(spark, data_dir)
+    ledger = additive_ledger(tables.silver_revenue, tables.dim_funding_source)
+    own, without_debt = F.col(autonomy.OWN_REVENUE), F.col(REVENUE_WITHOUT_DEBT)
     to_date = Window.partitionBy(*PLACE_YEAR).orderBy("mes")
     return (
-        lines.groupBy(*PLACE_YEAR, "mes")
-        .agg(*autonomy.category_totals())
+        autonomy.municipal_lines(ledger)
+        .groupBy(*PLACE_YEAR, "mes")
+        .agg(*autonomy.autonomy_totals())
         .select(
             *PLACE_YEAR,
             "mes",

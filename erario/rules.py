@@ -14,10 +14,13 @@ TRANSFER = "TRANSFERENCIA"
 CANON = "CANON"
 DEBT = "DEUDA"
 
-# The ledger's funding sources and the category of each.
+# The funding source that property tax is booked under.
+MUNICIPAL_TAXES = "IMPUESTOS MUNICIPALES"
+
+# The ledger's funding sources and the category of each. A store's rule table starts from these.
 FUNDING_SOURCES = {
     "RECURSOS DIRECTAMENTE RECAUDADOS": OWN,
-    "IMPUESTOS MUNICIPALES": OWN,
+    MUNICIPAL_TAXES: OWN,
     "FONDO DE COMPENSACION MUNICIPAL": TRANSFER,
     "FONDO DE COMPENSACION REGIONAL - FONCOR": TRANSFER,
     "DONACIONES Y TRANSFERENCIAS": TRANSFER,
@@ -29,6 +32,13 @@ FUNDING_SOURCES = {
 AUTONOMY_NUMERATOR = (OWN,)
 AUTONOMY_DENOMINATOR = (OWN, TRANSFER, CANON)
 
+# Rules proposed for reworded and new sources: name, category, in the numerator, in the denominator.
+PROPOSED_FUNDING_RULES = (
+    ("Impuestos municipales", OWN, True, True),
+    ("FONDO DE CAMINOS Y MUELLES", TRANSFER, False, False),
+    ("FONDO DE COMPENSACIÓN MUNICIPAL", TRANSFER, False, True),
+)
+
 # Macro-regions by the start of the place code; the first match wins.
 MACRO_REGIONS = {
     "Lima Metropolitana": ("1501", "0701"),

@@ -47,8 +47,8 @@ def runs_in_one_process(spark: SparkSession) -> bool:
 class Background(ThreadPoolExecutor):
     """Threads that submit Spark actions, so that small ones don't leave executors idle."""
 
-    def __init__(self, spark: SparkSession):
-        super().__init__()
+    def __init__(self, spark: SparkSession, threads: int | None = None):
+        super().__init__(threads)
         self._spark = spark
 
     def start(self, action: Callable[[], T]) -> Future[T]:

@@ -7,6 +7,7 @@ from erario.columns import PLACE_YEAR
 from erario.functions.codes import funding_category, has_wrong_format
 from erario.plans import revenue
 from erario.plans.autonomy import measure_autonomy
+from erario.plans.dimensions import funding_sources
 from erario.plans.ledger import additive_ledger
 from erario.sources import schemas
 from erario.sources.store import TableStore
@@ -29,11 +30,14 @@ def stream_silver_revenue(feed: Feed, output_dir: str | None = None) -> DataFram
 def stream_fiscal_autonomy(feed: Feed, output_dir: str | None = None) -> DataFrame:
     """Keep ``fiscal_autonomy`` up to date as revenue lines arrive.
 
-    The running sums are streaming state, and a batch writes only the rows that it changed.
+    The running sums are streaming state, and a batch writes only the rows that it changed. Lines
+    are classified by the store's funding rules as they were when the stream started.
     """
+    store, table = TableStore(feed.spark, output_dir), "dim_funding_source"
+    funding_rules = store.read(table) if table in store else funding_sources(feed.spark)
     lines = revenue.clean_revenue(feed.rows(schemas.REVENUE_LINES))
-    autonomy = measure_autonomy(additive_ledger(lines))
-    return feed.upsert(TableStore(feed.spark, output_dir), "fiscal_autonomy", autonomy, PLACE_YEAR)
+    autonomy = measure_autonomy(additive_ledger(lines, funding_rules))
+    return feed.upsert(store, "fiscal_autonomy", autonomy, PLACE_YEAR)
 
 
 def monthly_quality(raw: DataFrame) -> DataFrame:

@@ -1,6 +1,9 @@
 """What the jobs store and report, and what a failure or a rerun leaves behind."""
 
+from decimal import Decimal
+
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from erario import rules
@@ -8,7 +11,7 @@ from erario.jobs import dashboards, export, gold, silver, warehouse
 from erario.jobs.diagnosis import gold_quality_diagnosis
 from erario.jobs.publishing import Build
 from erario.jobs.rebuild import rebuild_all_layers
-from erario.operators.constraints import ConstraintError, Constraints
+from erario.operators.constraints import ConstraintError
 from erario.plans.tables import GOLD, SILVER, Tables
 from erario.quality.keys import check_constraints
 from erario.sources.database import SETTINGS_PREFIX, Database
@@ -214,29 +217,73 @@ def test_exporting_again_replaces_the_configured_database(spark, flawed, store,
     assert embedded.read("silver_revenue").count() == 3
 
 
-def test_a_code_of_six_wide_characters_fits_the_database(spark, tmp_path):
-    raw = write_raw(tmp_path, revenue_lines=[line("1", place="\U0001d7d8" * 6)])
-    assert tuples(export.export_silver_to_database(spark, raw), "n_places") == [(1,)]
-
-
-def test_the_analytical_tables_reach_the_database(spark, sample, built):
-    expected = tuples(defined("rebuild_all_layers", sample))
+def test_a_session_with_an_empty_catalog_can_reload_and_attach(spark, flawed, store):
+    counts = warehouse.reload_warehouse(spark, store.root, "never_set_up")
+    assert_table(counts, defined("load_silver_tables", flawed))
+    counts = warehouse.load_gold_tables(spark, flawed, store.root, "loaded_gold")
+    assert_table(counts, defined("load_gold_tables", flawed))
+
+    listed = warehouse.attach_warehouse(spark, store.root, "new_silver", "new_gold")
+    assert {name for (name,) in tuples(listed, "tableName")} == {*SILVER, *GOLD}
+    assert_table(spark.sql("FROM new_gold.fiscal_autonomy"), defined("fiscal_autonomy", flawed))
+
+
+def test_changed_raw_data_gives_changed_figures_and_rebuilds_no_more(spark, tmp_path):
+    output = TableStore(spark, str(tmp_path / "out"))
+
+    def autonomy_total(raw: str) -> list[tuple]:
+        counts = warehouse.load_gold_tables(spark, raw, output.root, "refreshed")
+        return tuples(counts.where("table_name = 'fiscal_autonomy'"), "control_total")
+
+    raw = write_raw(tmp_path / "raw", revenue_lines=[line("1")], tax_filings=[filing("10")])
+    assert autonomy_total(raw) == [(1,)]
+    untouched = output.current("tax_compliance")
+    write_raw(tmp_path / "new", revenue_lines=[line("2"), line("3")])
+    ledger = (tmp_path / "new" / "revenue_lines.parquet").read_bytes()
+    (tmp_path / "raw" / "revenue_lines.parquet").write_bytes(ledger)
+    assert autonomy_total(raw) == [(5,)]
+    assert output.current("tax_compliance") == untouched
+
+
+def test_the_database_declares_and_holds_the_analytical_tables(spark, tmp_path):
+    lines = [line("1", place="01010"), line("2", place="01010 "), line("4.50"), line("8", place="0101011")]
+    raw = write_raw(tmp_path / "raw", revenue_lines=lines, tax_filings=[filing("10")])
+    output, url = TableStore(spark, str(tmp_path / "out")), Database.configured(spark).options["url"]
+    export.export_gold_to_database(spark, raw, url, output.root)
+    report = tuples(export.export_gold_to_database(spark, raw, url, output.root))
+    assert {
+        ("fiscal_autonomy", "ubigeo", True, 6, False, 2, None),
+        ("fiscal_autonomy", "monto_total_sin_deuda", False, None, False, 2, Decimal("5.50")),
+        ("fiscal_autonomy", "ratio_autonomia", False, None, True, 2, None),
+        ("territorial_distribution", "macro_region", True, 30, False, 1, None),
+        ("dim_geography", "macro_region", False, 20, False, 1, None),
+        ("tax_compliance", "clasificacion", False, 1, True, 0, None),
+        ("revenue_potential", "potencial_no_aprovechado", False, None, True, 0, 0),
+    } <= set(report)
     assert_rows(
-        tuples(export.export_gold_to_database(spark, built)),
-        [(name, *figures) for name, layer, *figures in expected if layer == "gold"],
+        tuples(output.read("export_fiscal_autonomy_quarantine"), "ubigeo", "rejected_for"),
+        [("01010 ", "key:ubigeo"), ("0101011", "width:ubigeo")],
     )
 
 
-def test_rows_that_a_retried_task_inserted_twice_are_noticed(spark, flawed, monkeypatch):
-    replace_rows, copies = Database.replace_rows, [2, 1, *[2] * export.ATTEMPTS]
+@pytest.mark.parametrize("fault", ["'010101'", "string(NULL)", "ubigeo || 'x'"])
+def test_a_row_that_the_database_refuses_leaves_the_old_rows(spark, store, fault):
+    database, rows = Database.configured(spark), store.read("tax_compliance")
+    export.copy_table(database, "tax_compliance", rows)
+    with pytest.raises(Py4JJavaError):
+        export.copy_table(database, "tax_compliance", rows.withColumn("ubigeo", F.expr(fault)))
+    assert_rows(tuples(database.read("tax_compliance"), "ubigeo"), tuples(rows, "ubigeo"))
+
+
+def test_rows_that_a_retried_task_inserted_twice_are_noticed(spark, store, monkeypatch):
+    loaded, copies = Database.loaded, [2, 1, *[2] * export.ATTEMPTS]
 
-    def with_repeats(self, table, rows):
-        replace_rows(self, table, rows.union(rows) if copies.pop(0) == 2 else rows)
+    def with_repeats(self, rows):
+        return loaded(self, rows.union(rows) if copies.pop(0) == 2 else rows)
 
-    monkeypatch.setattr(Database, "replace_rows", with_repeats)
-    lines = Tables(spark, flawed).silver_revenue
-    arguments = Database.configured(spark), "silver_revenue", lines, Constraints()
-    assert tuples(export.copy_table(*arguments)) == [(5, 30)]
+    monkeypatch.setattr(Database, "loaded", with_repeats)
+    arguments = Database.configured(spark), "tax_compliance", store.read("tax_compliance")
+    assert tuples(export.copy_table(*arguments)) == [(2, 90)]
     with pytest.raises(export.UnfaithfulCopy):
         export.copy_table(*arguments)
 
