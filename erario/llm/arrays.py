@@ -1,6 +1,6 @@
 """NumPy building blocks for the work inside a task. Hashes and keys are unsigned 64-bit."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 
@@ -87,12 +87,55 @@ def sort_order(columns: Sequence[np.ndarray]) -> np.ndarray:
     Each pass sorts a digit and the row's place as one number, which NumPy does several times
     faster than ``lexsort``.
     """
-    order = np.arange(len(columns[0]))
-    places, place_bits = order.astype(np.uint64), len(order).bit_length()
+    places = np.arange(len(columns[0]), dtype=np.uint64)
+    order, place_bits = None, len(places).bit_length()
+    for digit in _digits(columns, 64 - place_bits):
+        digit = (digit if order is None else digit[order]) << place_bits
+        digit |= places
+        digit.sort()
+        digit &= (1 << place_bits) - 1
+        order = digit.view(np.int64) if order is None else order[digit.view(np.int64)]
+    return places.view(np.int64) if order is None else order
+
+
+def _digits(columns: Sequence[np.ndarray], width: int) -> Iterator[np.ndarray]:
+    """The rows' bits from the lowest up, ``width`` at a time. Bits above those may be set too."""
+    digit, filled = 0, 0
     for column in reversed(columns):
         column = column.astype(np.uint64, copy=False)
-        for shift in range(0, int(column.max(initial=0)).bit_length(), 64 - place_bits):
-            digits = column[order] >> shift << place_bits | places
-            digits.sort()
-            order = order[digits.view(np.int64) & ((1 << place_bits) - 1)]
-    return order
+        left = int(column.max(initial=0)).bit_length()
+        while left:
+            taken = min(left, width - filled)
+            digit = digit | column << filled if filled else column
+            left, filled = left - taken, (filled + taken) % width
+            if not filled:
+                yield digit
+                column = column >> taken
+    if filled:
+        yield digit
+
+
+class Groups:
+    """The rows of some columns, grouped by equality. Groups are numbered in ascending order."""
+
+    def __init__(self, columns: Sequence[np.ndarray]):
+        self.order = sort_order(columns)
+        ordered = [column.take(self.order) for column in columns]
+        self.heads = changes(*ordered)
+        self.offsets = run_offsets(self.heads)
+        self.keys = [column.take(self.offsets[:-1]) for column in ordered]
+
+    def reduce(self, operation: np.ufunc, values: np.ndarray) -> np.ndarray:
+        """Per group, its rows' values combined."""
+        return operation.reduceat(values[self.order], self.offsets[:-1])
+
+    def numbers(self) -> np.ndarray:
+        """Per row, the number of its group."""
+        return scatter(np.cumsum(self.heads) - 1, self.order)
+
+
+def scatter(values: np.ndarray, places: np.ndarray | slice) -> np.ndarray:
+    """Undo a permutation: the array whose ``[places]`` are the values."""
+    result = np.empty_like(values)
+    result[places] = values
+    return result

@@ -5,11 +5,12 @@ ten times larger than the numbers themselves, so they travel as arrays instead.
 """
 
 import json
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from erario.llm.staging import Staged
@@ -31,13 +32,25 @@ _LAYOUT = {
 }
 
 
-class BlockTable(Staged):
-    """``PACKED`` rows, numbered in ``block``. ``size`` adds up each block's longest array."""
+class BlockTable:
+    """Blocks in one or more ``parts``. ``size`` adds up the longest array of each block."""
 
-    def __init__(self, packed: DataFrame):
-        super().__init__(packed.withColumn("block", F.monotonically_increasing_id()), _LAYOUT)
+    def __init__(self, parts: Sequence[Staged]):
+        self.parts = parts
+        self.rows = reduce(DataFrame.union, (part.rows for part in parts))
         self.size = self.rows.agg(F.sum("size")).first()[0] or 0
 
+    def split(self, count: int) -> "BlockTable":
+        """Move the blocks into so many parts. Exchanges renew them in turn, on less disk."""
+        parts = [stage_blocks(self.rows.where(part_number(count) == own)) for own in range(count)]
+        self.discard()
+        return BlockTable(parts)
+
+    def discard(self) -> None:
+        """Remove the parts."""
+        for part in self.parts:
+            part.discard()
+
     def unpacked(self, to_rows: Callable[[Block], pa.RecordBatch], schema: str) -> DataFrame:
         """The rows that ``to_rows`` makes of each block."""
 
@@ -48,6 +61,16 @@ class BlockTable(Staged):
         return self.rows.select("arrays").mapInArrow(convert, schema)
 
 
+def part_number(count: int) -> Column:
+    """The part, among so many, that a row's ``block`` lies in."""
+    return F.pmod(F.xxhash64("block"), F.lit(count))
+
+
+def stage_blocks(rows: DataFrame) -> Staged:
+    """Write ``PACKED`` rows that are numbered in ``block``."""
+    return Staged(rows, _LAYOUT)
+
+
 def text_blocks(
     documents: DataFrame, arrays_of: Callable[[Texts], Block] | None = None
 ) -> BlockTable:
@@ -65,7 +88,8 @@ def text_blocks(
                 keys = {"owner": part["owner"].to_numpy(), "digest": Texts.of(part["digest"]).data}
                 yield pack(keys | (arrays_of(texts) if arrays_of else texts._asdict()))
 
-    return BlockTable(documents.select("owner", "digest", "text").mapInArrow(gather, PACKED))
+    packed = documents.select("owner", "digest", "text").mapInArrow(gather, PACKED)
+    return BlockTable([stage_blocks(packed.withColumn("block", F.monotonically_increasing_id()))])
 
 
 def successor(block: Block, **arrays: np.ndarray) -> Block:
@@ -88,7 +112,7 @@ def pack(block: Block) -> pa.RecordBatch:
             values = np.diff(values, prepend=values.dtype.type(0))
         width = significant_bytes(values)
         layout.append([name, values.dtype.str, len(values), width, as_steps])
-        planes.append(byte_matrix(values)[:, :width].T.ravel())
+        planes.append(_byte_matrix(values)[:, :width].T.ravel())
     body = pa.compress(np.concatenate(planes), "zstd", asbytes=True)
     size = max(map(len, block.values()))
     return pa.record_batch({"size": [size], "arrays": [json.dumps(layout).encode() + b"\n" + body]})
@@ -104,12 +128,12 @@ def unpack(arrays: pa.BinaryScalar) -> Block:
     for name, dtype, length, width, as_steps in layout:
         values = np.zeros(length, dtype)
         for plane in range(width):
-            byte_matrix(values)[:, plane], planes = planes[:length], planes[length:]
+            _byte_matrix(values)[:, plane], planes = planes[:length], planes[length:]
         block[name] = np.cumsum(values, dtype=dtype) if as_steps else values
     return block
 
 
-def byte_matrix(values: np.ndarray) -> np.ndarray:
+def _byte_matrix(values: np.ndarray) -> np.ndarray:
     """One row of bytes per value, lowest first."""
     return np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize)
 

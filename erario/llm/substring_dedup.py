@@ -185,4 +185,4 @@ def _verify(block: Block, width: int) -> Generator:
 
     tally = yield Keys([half[starts] for half in halves], texts, owners)
 
-    yield successor(block, positions=positions[(tally.label < owners) | ~tally.counted])
+    yield successor(block, positions=positions[(tally.label < owners) | ~tally.is_new_in_text()])

@@ -1,6 +1,6 @@
 """Remove byte strings that an earlier document has, by sorting suffixes with prefix doubling.
 
-A suffix's first rank is its first eight bytes. Each pass pairs the rank at a position with the
+A suffix's first rank is its first few bytes. Each pass pairs the rank at a position with the
 rank some bytes on, sorts the pairs across the cluster and numbers them, which ranks prefixes of
 up to twice the length (Manber and Myers, 1993). A suffix leaves as soon as no other text shares
 its rank (Dementiev et al., "Better external memory suffix array construction", 2008). When the
@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 
 from erario.llm.arrays import (
     GOLDEN,
+    Groups,
     changes,
     combine,
     locate,
@@ -32,7 +33,9 @@ from erario.llm.repeats import cut_windows
 from erario.llm.tally import Keys, first_owners, name_keys, rank_keys
 from erario.llm.texts import eight_bytes
 
-_FIRST_RANK_BYTES = 8
+_MOST_FIRST_BYTES = 8
+# The sorts move many times the bytes that they rank, so they do it a part at a time.
+_PARTS = 2
 
 
 def remove_repeated_bytes(
@@ -48,27 +51,31 @@ def remove_repeated_bytes(
     are searched whole. A null id comes last. Rows with the same id never cut each other, so
     repeated rows get the same result. Other columns are ignored, and no rows give no rows.
     """
-    if min_bytes < 2 * _FIRST_RANK_BYTES:
-        raise ValueError(f"min_bytes must be at least {2 * _FIRST_RANK_BYTES}")
+    if min_bytes < 2 * _MOST_FIRST_BYTES:
+        raise ValueError(f"min_bytes must be at least {2 * _MOST_FIRST_BYTES}")
     documents = keyed(docs, id_col, text_col)
     blocks = text_blocks(first_copies(documents))
 
-    anchor = 2 * min_bytes // 3
-    hash_bits = min(64, blocks.size.bit_length() + 8)
-    screen = partial(_screen, width=min_bytes, anchor=anchor, hash_bits=hash_bits)
+    lengths = [min_bytes]
+    while lengths[0] > _MOST_FIRST_BYTES:
+        lengths.insert(0, (lengths[0] + 1) // 2)
+
+    anchor, hash_bits = 2 * min_bytes // 3, min(64, blocks.size.bit_length() + 8)
+    screen = partial(_screen, ranked=lengths[0], width=min_bytes, anchor=anchor, hash_bits=hash_bits)
     blocks = name_keys(blocks, screen, columns=1, density=2 / (min_bytes - anchor + 2))
 
-    ranked = _FIRST_RANK_BYTES
-    while 2 * ranked < min_bytes:
-        blocks = rank_keys(blocks, partial(_double, ranked=ranked, width=min_bytes), columns=2)
-        ranked *= 2
-    blocks = first_owners(blocks, partial(_settle, offset=min_bytes - ranked), columns=2)
+    blocks = blocks.split(_PARTS)
+    for ranked, doubled in zip(lengths, lengths[1:-1]):
+        step = partial(_double, offset=doubled - ranked, stretch=min_bytes - doubled + 1)
+        # The first ranks are the bytes themselves, which makes the first pairs the widest.
+        blocks = rank_keys(blocks, step, columns=2, waves=_PARTS if ranked == lengths[0] else 1)
+    blocks = first_owners(blocks, partial(_settle, offset=min_bytes - lengths[-2]), columns=2)
 
     cut = cut_windows(documents, blocks, min_bytes, by_words=False)
     return cut.withColumnRenamed("size", "n_bytes")
 
 
-def _screen(block: Block, width: int, anchor: int, hash_bits: int) -> Generator:
+def _screen(block: Block, ranked: int, width: int, anchor: int, hash_bits: int) -> Generator:
     """Give a first rank to the suffixes inside windows whose anchor another text has."""
     offsets, eights = block["offsets"], eight_bytes(block["data"])
     picks = _anchor_positions(eights, choices=width - anchor + 1)
@@ -83,9 +90,16 @@ def _screen(block: Block, width: int, anchor: int, hash_bits: int) -> Generator:
     tally = yield Keys([hashes >> (64 - hash_bits)], texts=locate(first, offsets))
 
     shared = tally.count > 1
-    inside = range_mask(len(eights), first[shared], past[shared] + width - _FIRST_RANK_BYTES)
+    inside = range_mask(len(eights), first[shared], past[shared] + width - ranked)
     positions = np.flatnonzero(inside)
-    yield successor(block, positions=positions, ranks=eights[positions].byteswap())
+    prefixes = Groups([eights[positions].byteswap() >> (64 - 8 * ranked)])
+    yield _ranked(block, positions, prefixes.keys[0], prefixes.numbers())
+
+
+def _ranked(block: Block, positions: np.ndarray, ranks: np.ndarray, places: np.ndarray) -> Block:
+    """Suffixes whose ranks are given as places among the block's ascending, distinct ranks."""
+    narrow = {"positions": positions.astype(np.int32), "places": places.astype(np.int32)}
+    return successor(block, ranks=ranks, **narrow)
 
 
 def _anchor_positions(eights: np.ndarray, choices: int) -> np.ndarray:
@@ -101,31 +115,31 @@ def _anchor_positions(eights: np.ndarray, choices: int) -> np.ndarray:
     return lowest.astype(np.int32)
 
 
-def _double(block: Block, ranked: int, width: int) -> Generator:
-    """Rank prefixes of twice the length, and keep the stretches that can still hold a repeat."""
-    positions, pairs = _rank_pairs(block, ranked)
+def _double(block: Block, offset: int, stretch: int) -> Generator:
+    """Rank longer prefixes, and keep the shared ones where a ``stretch`` of them fills a window."""
+    positions, pairs = _rank_pairs(block, offset)
 
-    tally = yield Keys(pairs, texts=locate(positions, block["offsets"]))
+    tally = yield Keys(pairs, alphabet=block["ranks"])
 
-    shared = tally.count > 1
-    positions, ranks = positions[shared], tally.label[shared]
+    shared = (tally.counts > 1)[tally.key]
+    positions, places = positions[shared], tally.key[shared]
     stretches = np.diff(run_offsets(changes(positions - np.arange(len(positions)))))
-    long_enough = np.repeat(stretches > width - 2 * ranked, stretches)
-    yield successor(block, positions=positions[long_enough], ranks=ranks[long_enough])
+    long_enough = np.repeat(stretches >= stretch, stretches)
+    yield _ranked(block, positions[long_enough], tally.labels, places[long_enough])
 
 
 def _settle(block: Block, offset: int) -> Generator:
-    """Pair two overlapping ranks into a whole window, and keep those that a smaller id has."""
+    """Pair two ranks into a whole window, and keep the windows that a smaller id has."""
     positions, pairs = _rank_pairs(block, offset)
     owners = block["owner"][locate(positions, block["offsets"])]
 
-    tally = yield Keys(pairs, owners=owners)
+    tally = yield Keys(pairs, owners=owners, alphabet=block["ranks"])
 
     yield successor(block, positions=positions[tally.label < owners])
 
 
 def _rank_pairs(block: Block, offset: int) -> tuple[np.ndarray, list[np.ndarray]]:
     """The positions that are still ranked up to ``offset`` bytes on, and the ranks at both ends."""
-    positions, ranks = block["positions"], block["ranks"]
+    positions, places = block["positions"], block["places"]
     unbroken = positions[offset:] - positions[:-offset] == offset
-    return positions[:-offset][unbroken], [ranks[:-offset][unbroken], ranks[offset:][unbroken]]
+    return positions[:-offset][unbroken], [places[:-offset][unbroken], places[offset:][unbroken]]

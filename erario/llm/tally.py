@@ -12,29 +12,23 @@ Positions never travel, and there are as many shards as it takes to bound their
 
 import math
 from collections.abc import Callable, Generator, Iterator, Sequence
-from functools import reduce
+from functools import cached_property, reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from erario.llm.arrays import (
-    changes,
-    combine,
-    list_numbers,
-    mix,
-    offsets_of,
-    run_offsets,
-    sort_order,
-)
+from erario.llm.arrays import Groups, changes, combine, mix, offsets_of, run_offsets, scatter
 from erario.llm.blocks import (
     PACKED,
     Block,
     BlockTable,
-    byte_matrix,
     pack,
+    part_number,
     significant_bytes,
+    stage_blocks,
     unpack,
 )
 from erario.llm.staging import Staged
@@ -47,23 +41,46 @@ _ANSWERED = ["label", "count"]
 
 
 class Keys(NamedTuple):
-    """What a block asks about: one row of unsigned ``columns`` per key.
+    """What a block asks about: one row of non-negative ``columns`` per key.
 
     With ``texts``, the ascending number of the text that each key is from, a key counts once per
-    text. ``owners`` is the id to weigh against those of equal keys.
+    text. ``owners`` is the id to weigh against those of equal keys. With an ascending ``alphabet``,
+    the columns hold places in it, which sort faster than its wide values.
     """
 
     columns: Sequence[np.ndarray]
     texts: np.ndarray | None = None
     owners: np.ndarray | None = None
+    alphabet: np.ndarray | None = None
+
+    def spelled(self, columns: Sequence[np.ndarray]) -> list[np.ndarray]:
+        """The values that some rows of the columns stand for."""
+        return [own if self.alphabet is None else self.alphabet.take(own) for own in columns]
+
 
+class Tally:
+    """The ``labels`` and corpus ``counts`` of a block's distinct keys, in ascending order of key.
+
+    ``key`` gives, for each key that was asked about, its place among those.
+    """
 
-class Tally(NamedTuple):
-    """Per key asked: its label, its count in the corpus, and whether this occurrence counted."""
+    def __init__(self, keys: Keys, groups: Groups, labels: np.ndarray, counts: np.ndarray):
+        self._keys, self._groups = keys, groups
+        self.key, self.labels, self.counts = groups.numbers(), labels, counts
 
-    label: np.ndarray
-    count: np.ndarray
-    counted: np.ndarray
+    @cached_property
+    def label(self) -> np.ndarray:
+        """The label of each key that was asked about."""
+        return self.labels[self.key]
+
+    @cached_property
+    def count(self) -> np.ndarray:
+        """The count of each key that was asked about."""
+        return self.counts[self.key]
+
+    def is_new_in_text(self) -> np.ndarray:
+        """Whether each key that was asked about stands there for the first time in its text."""
+        return scatter(_new_in_text(self._keys, self._groups), self._groups.order)
 
 
 # A step yields the keys of a block, is sent their tally, and yields the next block. It runs up to
@@ -80,9 +97,12 @@ def name_keys(blocks: BlockTable, step: Step, columns: int, density: float = 1.0
     return _run(blocks, _Exchange(step, columns, _shard_count(blocks, density)))
 
 
-def rank_keys(blocks: BlockTable, step: Step, columns: int) -> BlockTable:
-    """Run a step whose labels compare like their keys: a sort by sampled key ranges."""
-    return _run(blocks, _Ranking(step, columns, _splitters(blocks, step, columns)))
+def rank_keys(blocks: BlockTable, step: Step, columns: int, waves: int = 1) -> BlockTable:
+    """Run a step whose labels compare like their keys: a sort by sampled key ranges.
+
+    Sorting the ranges in several ``waves`` repeats the blocks' work, and shuffles less at a time.
+    """
+    return _run(blocks, _Ranking(step, columns, _splitters(blocks, step, columns)), waves)
 
 
 def first_owners(blocks: BlockTable, step: Step, columns: int, density: float = 1.0) -> BlockTable:
@@ -90,26 +110,6 @@ def first_owners(blocks: BlockTable, step: Step, columns: int, density: float =
     return _run(blocks, _Ownership(step, columns, _shard_count(blocks, density)))
 
 
-class _Groups:
-    """The rows of some columns, grouped by equality in ascending order."""
-
-    def __init__(self, columns: Sequence[np.ndarray]):
-        self.order = sort_order(columns)
-        ordered = [column[self.order] for column in columns]
-        self.heads = changes(*ordered)
-        self._starts = np.flatnonzero(self.heads)
-        self.keys = [column[self._starts] for column in ordered]
-
-    def reduce(self, operation: np.ufunc, values: np.ndarray) -> np.ndarray:
-        return operation.reduceat(values[self.order], self._starts)
-
-    def unsorted(self, values: np.ndarray) -> np.ndarray:
-        return _scatter(values, self.order)
-
-    def numbers(self) -> np.ndarray:
-        return self.unsorted(np.cumsum(self.heads) - 1)
-
-
 class _Exchange:
     """The three kinds of task. It shards by hash, and labels a key by its number in its shard."""
 
@@ -122,51 +122,56 @@ class _Exchange:
         for batch in batches:
             for number, arrays in zip(batch["block"].to_pylist(), batch["arrays"]):
                 keys = next(self.step(unpack(arrays)))
-                groups = _Groups(keys.columns)
-                counts = groups.reduce(np.add, _counted(keys, groups).astype(np.uint64))
-                shard = self.shard_of(groups.keys)
-                order = np.argsort(shard, kind="stable")
-                offsets = run_offsets(changes(shard[order]))
-                values = [*groups.keys, counts, *self.evidence(keys, groups)]
+                groups = Groups(keys.columns)
+                distinct = keys.spelled(groups.keys)
+                order, shards, offsets = self.deal(distinct)
+                values = [*distinct, _counts(keys, groups), *self.evidence(keys, groups)]
                 address = {
-                    "shard": shard[order[offsets[:-1]]].astype(np.int64),
-                    "block": np.full(len(offsets) - 1, number),
+                    "shard": shards.astype(np.int64),
+                    "block": np.full(len(shards), number),
                     "keys": np.diff(offsets),
                 }
                 parcels = (_to_parcels(column[order], offsets) for column in values)
                 yield pa.record_batch(address | dict(zip(self.asked, parcels)))
 
     def answer(self, parcels: pa.Table) -> pa.Table:
-        groups = _Groups([_from_parcels(parcels, name) for name in self.key_names])
+        groups = Groups([_from_parcels(parcels, name) for name in self.key_names])
         numbers, offsets = groups.numbers(), offsets_of(parcels["keys"].to_numpy())
-        counts = groups.reduce(np.add, _from_parcels(parcels, "count"))[numbers]
+        counts = np.zeros(len(groups.offsets) - 1, np.uint64)
+        np.add.at(counts, numbers, _from_parcels(parcels, "count"))
         labels = self.label_in_shard(parcels, groups, numbers)
         return (
             parcels.select(["shard", "block", "keys"])
             .append_column("label", _to_parcels(labels, offsets))
-            .append_column("count", _to_parcels(counts, offsets))
+            .append_column("count", _to_parcels(counts[numbers], offsets))
         )
 
     def finish(self, own: pa.Table, parcels: pa.Table) -> pa.Table:
         running = self.step(unpack(own["arrays"][0]))
         keys = next(running)
-        groups = _Groups(keys.columns)
-        shard = self.shard_of(groups.keys)
-        order, numbers = np.argsort(shard, kind="stable"), groups.numbers()
-        parcels = parcels.sort_by("shard")
-        labels = self.label(_scatter(_from_parcels(parcels, "label"), order), shard)
-        counts = _scatter(_from_parcels(parcels, "count"), order)
-        tally = Tally(labels[numbers], counts[numbers], _counted(keys, groups))
-        return pa.table(pack(running.send(tally)))
-
-    def shard_of(self, keys: Sequence[np.ndarray]) -> np.ndarray:
-        hashes = reduce(combine, keys[1:], mix(keys[0]))
-        return ((hashes >> 32) * self.shards >> 32).astype(np.min_scalar_type(self.shards))
-
-    def evidence(self, keys: Keys, groups: _Groups) -> list[np.ndarray]:
+        groups, parcels = Groups(keys.columns), parcels.sort_by("shard")
+        order = self.order_sent(keys, groups)
+        shard = np.repeat(parcels["shard"].to_numpy().astype(np.uint64), parcels["keys"].to_numpy())
+        labels = scatter(self.label(_from_parcels(parcels, "label"), shard), order)
+        counts = scatter(_from_parcels(parcels, "count"), order)
+        following = running.send(Tally(keys, groups, labels, counts))
+        return pa.table(pack(following)).append_column("block", own["block"])
+
+    def deal(self, distinct: Sequence[np.ndarray]) -> tuple:
+        """An order of ascending keys by shard, the shards that get any, and their offsets in it."""
+        hashes = reduce(combine, distinct[1:], mix(distinct[0]))
+        shard = ((hashes >> 32) * self.shards >> 32).astype(np.min_scalar_type(self.shards))
+        order = np.argsort(shard, kind="stable")
+        offsets = run_offsets(changes(shard[order]))
+        return order, shard[order[offsets[:-1]]], offsets
+
+    def order_sent(self, keys: Keys, groups: Groups) -> np.ndarray | slice:
+        return self.deal(keys.spelled(groups.keys))[0]
+
+    def evidence(self, keys: Keys, groups: Groups) -> list[np.ndarray]:
         return []
 
-    def label_in_shard(self, parcels: pa.Table, groups: _Groups, numbers: np.ndarray) -> np.ndarray:
+    def label_in_shard(self, parcels: pa.Table, groups: Groups, numbers: np.ndarray) -> np.ndarray:
         return numbers
 
     def label(self, in_shard: np.ndarray, shard: np.ndarray) -> np.ndarray:
@@ -180,13 +185,16 @@ class _Ranking(_Exchange):
         super().__init__(step, columns, len(splitters) + 1)
         self.splitters = splitters
 
-    def shard_of(self, keys: Sequence[np.ndarray]) -> np.ndarray:
-        cuts = np.searchsorted(_comparable(keys), self.splitters)
-        shard = list_numbers(np.concatenate([[0], cuts, [len(keys[0])]]))
-        return shard.astype(np.min_scalar_type(self.shards))
+    def deal(self, distinct: Sequence[np.ndarray]) -> tuple:
+        cuts = np.searchsorted(_comparable(distinct), self.splitters)
+        sizes = np.diff(cuts, prepend=0, append=len(distinct[0]))
+        return slice(None), np.flatnonzero(sizes), offsets_of(sizes[sizes > 0])
+
+    def order_sent(self, keys: Keys, groups: Groups) -> np.ndarray | slice:
+        return slice(None)
 
     def label(self, in_shard: np.ndarray, shard: np.ndarray) -> np.ndarray:
-        return shard.astype(np.uint64) << 32 | in_shard
+        return shard << 32 | in_shard
 
 
 class _Ownership(_Exchange):
@@ -196,17 +204,17 @@ class _Ownership(_Exchange):
         super().__init__(step, columns, shards)
         self.asked.append("owner")
 
-    def evidence(self, keys: Keys, groups: _Groups) -> list[np.ndarray]:
+    def evidence(self, keys: Keys, groups: Groups) -> list[np.ndarray]:
         return [groups.reduce(np.minimum, keys.owners)]
 
-    def label_in_shard(self, parcels: pa.Table, groups: _Groups, numbers: np.ndarray) -> np.ndarray:
+    def label_in_shard(self, parcels: pa.Table, groups: Groups, numbers: np.ndarray) -> np.ndarray:
         return groups.reduce(np.minimum, _from_parcels(parcels, "owner").view(np.int64))[numbers]
 
     def label(self, in_shard: np.ndarray, shard: np.ndarray) -> np.ndarray:
         return in_shard.view(np.int64)
 
 
-def _run(blocks: BlockTable, exchange: _Exchange) -> BlockTable:
+def _run(blocks: BlockTable, exchange: _Exchange, waves: int = 1) -> BlockTable:
     def answer(parcels: pa.Table) -> pa.Table:
         return exchange.answer(parcels)
 
@@ -214,12 +222,20 @@ def _run(blocks: BlockTable, exchange: _Exchange) -> BlockTable:
         return exchange.finish(own, parcels)
 
     asked = blocks.rows.mapInArrow(exchange.ask, _parcel_schema(exchange.asked))
-    answers = Staged(asked.groupBy("shard").applyInArrow(answer, _parcel_schema(_ANSWERED)))
-    together = blocks.rows.groupBy("block").cogroup(answers.rows.groupBy("block"))
-    result = BlockTable(together.applyInArrow(finish, PACKED))
-    answers.discard()
-    blocks.discard()
-    return result
+    answers = []
+    for wave in range(waves):
+        shards = asked.where(F.col("shard") % waves == wave).groupBy("shard")
+        answers.append(Staged(shards.applyInArrow(answer, _parcel_schema(_ANSWERED))))
+
+    answered, parts = reduce(DataFrame.union, (own.rows for own in answers)), []
+    for number, part in enumerate(blocks.parts):
+        own = answered.where(part_number(len(blocks.parts)) == number).groupBy("block")
+        together = part.rows.groupBy("block").cogroup(own)
+        parts.append(stage_blocks(together.applyInArrow(finish, f"{PACKED}, block long")))
+        part.discard()
+    for own in answers:
+        own.discard()
+    return BlockTable(parts)
 
 
 def _shard_count(blocks: BlockTable, density: float) -> int:
@@ -233,10 +249,10 @@ def _splitters(blocks: BlockTable, step: Step, columns: int) -> np.ndarray:
     share = min(1.0, min(shards * _SAMPLES_PER_SHARD, _MOST_SAMPLES) / max(blocks.size, 1))
 
     def sample(block: Block) -> pa.RecordBatch:
-        keys = next(step(block)).columns
-        random = np.random.default_rng(block["digest"][:8])
-        chosen = random.choice(len(keys[0]), random.binomial(len(keys[0]), share))
-        return pa.record_batch({"keys": [_comparable([key[chosen] for key in keys]).tobytes()]})
+        keys, random = next(step(block)), np.random.default_rng(block["digest"][:8])
+        chosen = random.choice(len(keys.columns[0]), random.binomial(len(keys.columns[0]), share))
+        sampled = _comparable(keys.spelled([column[chosen] for column in keys.columns]))
+        return pa.record_batch({"keys": [sampled.tobytes()]})
 
     parts = blocks.unpacked(sample, "keys binary").where("length(keys) > 0").collect()
     keys = np.sort(np.frombuffer(b"".join(part["keys"] for part in parts), f"S{8 * columns}"))
@@ -245,19 +261,17 @@ def _splitters(blocks: BlockTable, step: Step, columns: int) -> np.ndarray:
 
 def _comparable(columns: Sequence[np.ndarray]) -> np.ndarray:
     """Rows as byte strings that sort like them."""
-    return np.stack(columns, axis=1).astype(">u8").view(f"S{8 * len(columns)}").ravel()
+    return np.stack(columns, axis=1, dtype=">u8").view(f"S{8 * len(columns)}").ravel()
 
 
-def _counted(keys: Keys, groups: _Groups) -> np.ndarray:
-    if keys.texts is None:
-        return np.ones(len(groups.order), bool)
-    return groups.unsorted(groups.heads | changes(keys.texts[groups.order]))
+def _new_in_text(keys: Keys, groups: Groups) -> np.ndarray:
+    return groups.heads | changes(keys.texts[groups.order])
 
 
-def _scatter(values: np.ndarray, places: np.ndarray) -> np.ndarray:
-    result = np.empty_like(values)
-    result[places] = values
-    return result
+def _counts(keys: Keys, groups: Groups) -> np.ndarray:
+    if keys.texts is None:
+        return np.diff(groups.offsets)
+    return np.diff(offsets_of(_new_in_text(keys, groups))[groups.offsets])
 
 
 def _parcel_schema(names: Sequence[str]) -> str:
@@ -265,12 +279,16 @@ def _parcel_schema(names: Sequence[str]) -> str:
 
 
 def _to_parcels(values: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
+    """Lists of 64-bit numbers, without the high bytes that all of them leave empty."""
     width = significant_bytes(values)
-    return Texts(byte_matrix(values)[:, :width].ravel(), offsets * width).to_arrow()
+    narrow = np.ndarray(len(values), f"V{width}", values, strides=8).copy()
+    return Texts(narrow.view(np.uint8), offsets * width).to_arrow()
 
 
 def _from_parcels(parcels: pa.Table, name: str) -> np.ndarray:
     stored, keys = Texts.of(parcels[name]), parcels["keys"].to_numpy()
-    widths = np.repeat(np.diff(stored.offsets) // keys, keys)
-    spare_bits = (64 - 8 * widths).astype(np.uint64)
-    return eight_bytes(stored.data)[offsets_of(widths)[:-1]] << spare_bits >> spare_bits
+    widths, eights = np.diff(stored.offsets) // keys, eight_bytes(stored.data)
+    masks = ~np.uint64(0) >> (64 - 8 * widths).astype(np.uint64)
+    if len(np.unique(widths)) == 1:
+        return eights[:: widths[0]] & masks[0]
+    return eights[offsets_of(np.repeat(widths, keys))[:-1]] & np.repeat(masks, keys)
