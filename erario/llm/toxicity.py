@@ -27,7 +27,7 @@ _EVIDENCE = "array<struct<example_id: long, toxic: boolean, similarity: double>>
 _STEM_BYTES = (4, 6)
 # A term marks toxic texts if it is this many times as common in them, and its G statistic has
 # a chance below one in a thousand.
-_MIN_LIFT = 4
+_MIN_LIFT = 20
 _MIN_G = 10.83
 # Every vote includes one clean example of this weight, so a few distant neighbours decide little.
 _DOUBT = 1.0
