@@ -1,11 +1,31 @@
-"""Settings under which small corpora take the paths of large ones."""
+"""A sample corpus with odd rows, and a setting under which small corpora act like large ones."""
 
+import shutil
+
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from erario.llm.blocks import BLOCK_BYTES_SETTING
+from tests.llm.corpus import ODD_TEXTS
+from tests.support import sample_dir
 
 
 @pytest.fixture
 def small_blocks(configure) -> None:
     """Spread even a few texts over many blocks."""
     configure(BLOCK_BYTES_SETTING, 2000)
+
+
+@pytest.fixture(scope="session")
+def corpus_dir(tmp_path_factory) -> str:
+    """The smallest sample, plus documents and pages of which only an id and an odd text are set."""
+    given, folder = sample_dir("sf0.001"), tmp_path_factory.mktemp("corpus")
+    for name in ("labels", "benchmark"):
+        shutil.copy(f"{given}/{name}.parquet", folder)
+    for name, id_col, text_col in [("documents", "doc_id", "text"), ("pages", "page_id", "html")]:
+        rows = pq.read_table(f"{given}/{name}.parquet")
+        odd = [{id_col: 10**6 + n, text_col: text} for n, text in enumerate(2 * ODD_TEXTS)]
+        both = pa.concat_tables([rows, pa.Table.from_pylist(odd, rows.schema)])
+        pq.write_table(both, folder / f"{name}.parquet")
+    return str(folder)
