@@ -1,6 +1,6 @@
 """Many texts in one byte array, so that a task finds and hashes their words without a loop."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -65,7 +65,7 @@ class Words:
         return Texts(self._data[self._marked], offsets_of(self.ends - self.starts)).to_arrow()
 
     def stems(self, length: int) -> tuple[np.ndarray, np.ndarray]:
-        """The words of at least ``length`` bytes, which is at most 8, and those bytes as numbers."""
+        """The words of at least ``length`` bytes (8 at most), and those bytes as numbers."""
         long_enough = np.flatnonzero(self.ends - self.starts >= length)
         return long_enough, eight_bytes(self._data)[self.starts[long_enough]] << (64 - 8 * length)
 
@@ -122,6 +122,13 @@ def slices(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     return map(slice, edges, edges[1:])
 
 
+def sliced(
+    batches: Iterable[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """The rows of some batches in ``slices`` of one column."""
+    return (batch[rows] for batch in batches for rows in slices(batch[column], size))
+
+
 def whole(column: pa.Array | pa.ChunkedArray) -> pa.Array:
     """A column in one piece."""
     return column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column

@@ -2,24 +2,28 @@
 
 Texts are TF-IDF vectors over the terms that mark toxic examples; over all words, a long text
 would be closest to those of its own topic and language. A block-max inverted index finds the
-examples of highest cosine exactly. They vote by their similarity, a logistic curve fitted on
-examples that were held back turns the vote into a probability, and they are returned as evidence.
+examples of highest cosine exactly. They vote by their similarity, a logistic curve fitted by
+cross-validation turns the vote into a probability, and they are returned as evidence.
 """
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from erario.functions.aggregates import row_sum
 from erario.llm.arrays import changes, list_numbers, mix, offsets_of, sort_order
 from erario.llm.block_max import BlockMaxIndex, Vectors
 from erario.llm.documents import text_of
 from erario.llm.hash_filter import HashFilter
 from erario.llm.staging import Staged
-from erario.llm.texts import SLICE_BYTES, folded_words, slices, whole
+from erario.llm.texts import SLICE_BYTES, folded_words, sliced, slices, whole
+from erario.operators.reshape import union_all
 
 _EVIDENCE = "array<struct<example_id: long, toxic: boolean, similarity: double>>"
 
@@ -31,7 +35,8 @@ _MIN_LIFT = 20
 _MIN_G = 10.83
 # Every vote includes one clean example of this weight, so a few distant neighbours decide little.
 _DOUBT = 1.0
-_CALIBRATION_FOLDS = 4
+_FOLDS = range(4)
+_KINDS = [f"{label}_{fold}" for fold in _FOLDS for label in ("clean", "toxic")]
 
 
 class Vocabulary:
@@ -79,7 +84,7 @@ class ToxicityModel:
             return pa.concat_arrays([self._evidence(texts[rows]) for rows in slices(texts)])
 
         def weight(examples: Column) -> Column:
-            return F.aggregate(examples, F.lit(0.0), lambda sum, each: sum + each.similarity**2)
+            return F.aggregate(examples, F.lit(0.0), lambda so_far, it: so_far + it.similarity**2)
 
         against = F.filter("evidence", lambda example: example.toxic)
         # A filter on the score would otherwise be pushed below the search and repeat it.
@@ -121,22 +126,26 @@ def fit_toxicity(
     """
     texts = docs.select(docs[id_col].cast("long").alias("doc_id"), text_of(text_col).alias("text"))
     examples = Staged(_examples(texts, labels, max_examples, seed))
-    hashes, marks_all, marks_rest = _marking_terms(examples.rows, max_terms)
-    vocabulary = Vocabulary(hashes)
+    terms, *trial_terms = _marking_terms(examples.rows, max_terms)
+    vocabulary = Vocabulary(reduce(np.union1d, trial_terms, terms))
     idf = _inverse_document_frequencies(texts, vocabulary)
     table, counts = _example_counts(examples.rows, vocabulary, max_postings)
 
-    def model_of(chosen: np.ndarray, idf: np.ndarray) -> ToxicityModel:
-        index = BlockMaxIndex(tf_idf(counts.take(chosen), idf), len(idf))
+    def model_of(chosen: np.ndarray, used_terms: np.ndarray) -> ToxicityModel:
+        weights = idf * np.isin(vocabulary.hashes, used_terms)
+        index = BlockMaxIndex(tf_idf(counts.take(chosen), weights), len(weights))
         ids, toxic = table["doc_id"].to_numpy()[chosen], table["toxic"].to_numpy()[chosen]
-        return ToxicityModel(vocabulary, idf, index, ids, toxic, neighbours)
-
-    # Votes are calibrated with a model whose terms and examples owe nothing to the held-back rows.
-    trial = model_of(np.flatnonzero(~table["held_back"].to_numpy()), idf * marks_rest)
-    votes = trial.score(examples.rows.where("held_back")).select("vote", "toxic").toArrow()
+        return ToxicityModel(vocabulary, weights, index, ids, toxic, neighbours)
+
+    # To calibrate, each fold is scored by a model whose terms and examples owe nothing to it.
+    trials = []
+    for fold, own_terms in zip(_FOLDS, trial_terms):
+        trial = model_of(np.flatnonzero(table["fold"].to_numpy() != fold), own_terms)
+        trials.append(trial.score(examples.rows.where(F.col("fold") == fold)))
+    votes = union_all(trials).select("vote", "toxic").toArrow().sort_by("vote")
     examples.discard()
     intercept, slope = _logistic_curve(votes["vote"].to_numpy(), votes["toxic"].to_numpy())
-    model = model_of(np.arange(len(table)), idf * marks_all)
+    model = model_of(np.arange(len(table)), terms)
     return replace(model, intercept=intercept, slope=slope)
 
 
@@ -174,43 +183,47 @@ def _examples(texts: DataFrame, labels: DataFrame, most: int, seed: int) -> Data
         texts.join(F.broadcast(sample), "doc_id")
         .groupBy("text")
         .agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic"))
-        .withColumns({"lot": lot, "held_back": lot % _CALIBRATION_FOLDS == 0})
+        .withColumns({"lot": lot, "fold": F.pmod(lot, F.lit(len(_FOLDS)))})
     )
 
 
-def _marking_terms(examples: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Term hashes; whether each marks toxic examples; and whether it does without the held back."""
-    kind = (2 * F.col("held_back").cast("int") + F.col("toxic").cast("int")).alias("kind")
-    kinds = ["clean", "toxic", "clean_held_back", "toxic_held_back"]
-
-    def count_examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (batch[at] for batch in batches for at in slices(batch["text"], 4 * SLICE_BYTES)):
-            hashes, rows = _terms(part["text"])
-            order = sort_order([hashes])
-            order = order[changes(hashes[order], rows[order])]
-            is_new = changes(hashes[order])
-            cells = (np.cumsum(is_new) - 1) * len(kinds) + part["kind"].to_numpy()[rows[order]]
-            counts = np.bincount(cells, minlength=is_new.sum() * len(kinds)).reshape(-1, len(kinds))
-            terms = hashes[order][is_new].view(np.int64)
-            yield pa.record_batch({"term": terms, **dict(zip(kinds, counts.T))})
-
-    schema = ", ".join(f"{name} long" for name in ["term", *kinds])
-    partial_counts = examples.select("text", kind).mapInArrow(count_examples, schema)
-    counts = Staged(partial_counts.groupBy("term").agg(*(F.sum(n).alias(n) for n in kinds)))
-    totals = dict(examples.groupBy(kind).count().collect())
-
-    def chosen(clean_kinds: list[int], toxic_kinds: list[int]) -> np.ndarray:
-        clean, toxic = (sum(F.col(kinds[k]) for k in own) for own in (clean_kinds, toxic_kinds))
-        n_clean, n_toxic = (sum(totals.get(k, 0) for k in own) for own in (clean_kinds, toxic_kinds))
-        rated = counts.rows.withColumn("g", _g_statistic(toxic, clean, n_toxic, n_clean))
-        marking = rated.where(toxic * n_clean >= _MIN_LIFT * clean * n_toxic).where(F.col("g") >= _MIN_G)
-        best = marking.orderBy(F.desc("g"), "term").limit(most).select("term")
+def _marking_terms(examples: DataFrame, most: int) -> list[np.ndarray]:
+    """The terms that mark toxic texts among all examples, and then without each fold in turn."""
+    kind = (2 * F.col("fold") + F.col("toxic").cast("int")).alias("kind")
+    sizes = Counter({_KINDS[own]: size for own, size in examples.groupBy(kind).count().collect()})
+    schema = ", ".join(f"{name} long" for name in ("term", *_KINDS))
+    partial_counts = examples.select("text", kind).mapInArrow(_count_examples, schema)
+    counts = Staged(partial_counts.groupBy("term").agg(*(F.sum(n).alias(n) for n in _KINDS)))
+
+    def chosen(without: int | None) -> np.ndarray:
+        kinds = [name for number, name in enumerate(_KINDS) if number // 2 != without]
+        clean, n_clean = row_sum(kinds[::2]), sum(sizes[name] for name in kinds[::2])
+        toxic, n_toxic = row_sum(kinds[1::2]), sum(sizes[name] for name in kinds[1::2])
+        best = (
+            counts.rows.where(toxic * n_clean >= _MIN_LIFT * clean * n_toxic)
+            .withColumn("g", _g_statistic(toxic, clean, n_toxic, n_clean))
+            .where(F.col("g") >= _MIN_G)
+            .orderBy(F.desc("g"), "term")
+            .limit(most)
+        )
         return best.toArrow()["term"].to_numpy().view(np.uint64)
 
-    of_all, of_rest = chosen([0, 2], [1, 3]), chosen([0], [1])
+    choices = [chosen(without) for without in (None, *_FOLDS)]
     counts.discard()
-    hashes = np.union1d(of_all, of_rest)
-    return hashes, np.isin(hashes, of_all), np.isin(hashes, of_rest)
+    return choices
+
+
+def _count_examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per term and slice, how many examples of each kind have the term."""
+    for part in sliced(batches, size=4 * SLICE_BYTES):
+        hashes, rows = _terms(part["text"])
+        order = sort_order([hashes])
+        order = order[changes(hashes[order], rows[order])]
+        is_new = changes(hashes[order])
+        cells = (np.cumsum(is_new) - 1) * len(_KINDS) + part["kind"].to_numpy()[rows[order]]
+        counts = np.bincount(cells, minlength=is_new.sum() * len(_KINDS)).reshape(-1, len(_KINDS))
+        terms = hashes[order][is_new].view(np.int64)
+        yield pa.record_batch({"term": terms, **dict(zip(_KINDS, counts.T))})
 
 
 def _g_statistic(toxic: Column, clean: Column, n_toxic: int, n_clean: int) -> Column:
@@ -230,8 +243,9 @@ def _inverse_document_frequencies(texts: DataFrame, vocabulary: Vocabulary) -> n
     # One more term, which every document has, counts the documents.
     def count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(size + 1, np.int64)
-        for part in (batch["text"][rows] for batch in batches for rows in slices(batch["text"])):
-            counts += np.append(np.bincount(vocabulary.count(part).terms, minlength=size), len(part))
+        for part in sliced(batches):
+            counts[:-1] += np.bincount(vocabulary.count(part["text"]).terms, minlength=size)
+            counts[-1] += len(part)
         yield pa.record_batch({"term": np.flatnonzero(counts), "count": counts[counts > 0]})
 
     partial_counts = texts.select("text").mapInArrow(count_documents, "term long, count long")
@@ -247,18 +261,16 @@ def _example_counts(
     """The examples that fit into the index, by id, and their term counts."""
 
     def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (batch[rows] for batch in batches for rows in slices(batch["text"])):
+        for part in sliced(batches):
             terms, counts, offsets = vocabulary.count(part["text"])
             entries = pa.StructArray.from_arrays([terms, counts], ["term", "count"])
             lists = pa.ListArray.from_arrays(offsets.astype(np.int32), entries)
             yield part.drop_columns("text").append_column("entries", lists)
 
-    counted = examples.select("text", "doc_id", "toxic", "lot", "held_back").mapInArrow(
-        count_terms,
-        "doc_id long, toxic boolean, lot long, held_back boolean, "
-        "entries array<struct<term: long, count: long>>",
-    )
-    counted = Staged(counted)
+    schema = """doc_id long, toxic boolean, lot long, fold long,
+                entries array<struct<term: long, count: long>>"""
+    texts = examples.select("text", "doc_id", "toxic", "lot", "fold")
+    counted = Staged(texts.mapInArrow(count_terms, schema))
     so_far = F.sum(F.size("entries")).over(Window.orderBy("lot", "doc_id")).alias("so_far")
     fitting = counted.rows.select("lot", so_far).where(F.col("so_far") <= max_postings)
     last = fitting.agg(F.max("lot")).first()[0]
