@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from erario.llm.staging import Staged
-from erario.llm.texts import Texts, slices
+from erario.llm.texts import Texts, sliced
 
 Block = dict[str, np.ndarray]
 
@@ -81,12 +81,10 @@ def text_blocks(
     block_bytes = int(documents.sparkSession.conf.get(BLOCK_BYTES_SETTING, str(_BLOCK_BYTES)))
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in slices(batch["text"], block_bytes):
-                part = batch[rows]
-                texts = Texts.of(part["text"])
-                keys = {"owner": part["owner"].to_numpy(), "digest": Texts.of(part["digest"]).data}
-                yield pack(keys | (arrays_of(texts) if arrays_of else texts._asdict()))
+        for part in sliced(batches, size=block_bytes):
+            texts = Texts.of(part["text"])
+            keys = {"owner": part["owner"].to_numpy(), "digest": Texts.of(part["digest"]).data}
+            yield pack(keys | (arrays_of(texts) if arrays_of else texts._asdict()))
 
     packed = documents.select("owner", "digest", "text").mapInArrow(gather, PACKED)
     return BlockTable([stage_blocks(packed.withColumn("block", F.monotonically_increasing_id()))])

@@ -10,7 +10,7 @@ by that position interleaves the sources as their schedules ask.
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from erario.llm.documents import KEY, keyed, words_of
@@ -123,14 +123,15 @@ def _totals(sizes: DataFrame, schedules: DataFrame) -> DataFrame:
         F.count("*").alias("documents"), F.sum("size").alias("source_size")
     )
     weights = F.coalesce("weights", F.lit([0.0]))
+    knots = F.when(F.size(weights) > 1, weights).otherwise(F.concat(weights, weights))
     areas = """aggregate(
         sequence(1, size(weights) - 1),
         array(0d),
-        (areas, knot) -> array_append(areas, areas[knot - 1] + (weights[knot - 1] + weights[knot]) / 2)
+        (areas, at) -> array_append(areas, areas[at - 1] + (weights[at - 1] + weights[at]) / 2)
     )"""
     return staged(
         lookup(totals, checked, ["source"])
-        .withColumn("weights", F.when(F.size(weights) > 1, weights).otherwise(F.concat(*[weights] * 2)))
+        .withColumn("weights", knots)
         .withColumn("areas", F.expr(areas))
         .withColumn("weight", F.element_at("areas", -1) / (F.size("weights") - 1))
     )
@@ -163,7 +164,7 @@ def _with_offsets(sizes: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
     bucket = F.pmod(lot, F.ceil(F.sqrt("documents")))
     dealt = skewed_lookup(sizes, sources, ["source"]).withColumn("bucket", bucket)
 
-    def sum_before(window: Window) -> Column:
+    def sum_before(window: WindowSpec) -> Column:
         return F.sum("size").over(window) - F.col("size")
 
     buckets = dealt.groupBy("source", "bucket").agg(F.sum("size").alias("size"))

@@ -17,7 +17,7 @@ from erario.llm.arrays import list_numbers, offsets_of, ranges
 from erario.llm.cgk import index_with_recall
 from erario.llm.documents import KEY, keyed, keyed_rows, text_of
 from erario.llm.staging import staged
-from erario.llm.texts import folded_words, slices, whole
+from erario.llm.texts import folded_words, sliced, whole
 
 _PASSAGE_WORDS = 64
 _MATCHES = "owner long, digest binary, item_id long, edits long, item_words long, end_word long"
@@ -83,7 +83,8 @@ class Decontamination:
 
 
 def _parts(benchmark: DataFrame, index_bytes: int) -> Iterator[pa.Table]:
-    items = benchmark.select(F.col("item_id").cast("long"), text_of("text").alias("text")).distinct()
+    items = benchmark.select(F.col("item_id").cast("long"), text_of("text").alias("text"))
+    items = items.distinct()
     size = items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 1
     parts = math.ceil(size / index_bytes)
     for part in range(parts):
@@ -103,7 +104,7 @@ def _search(
     item_ids = whole(items["item_id"]).take(item_of)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (batch[rows] for batch in batches for rows in slices(batch["text"])):
+        for part in sliced(batches):
             own = folded_words(part["text"])
             found = np.unique(index.search(own.hashes(), own.offsets), axis=0)
             text, passage, distance, end = found.T

@@ -14,8 +14,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
-SPANS = "array<struct<kind: string, start: long, end: long, score: double>>"
+_SPAN = {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "score": pa.float64()}
+_SPANS = pa.list_(pa.struct(_SPAN))
 Span = tuple[str, int, int, float]
 
 _CONTEXT_CHARACTERS = 40
@@ -154,20 +156,19 @@ RECOGNIZERS = (
 def find_pii(
     text: Column | str, min_score: float = 0.5, recognizers: Sequence[Recognizer] = RECOGNIZERS
 ) -> Column:
-    """A text's ``SPANS`` in code points with exclusive ends, by recognizer and then by start.
+    """A text's spans: ``kind``, ``start`` and exclusive ``end`` in code points, and ``score``.
 
-    The matches of a kind are leftmost and disjoint, and one that fails its check is not tried in a
-    shorter form. Kinds that are not core need ``min_score``, which a tie reaches, and must add to
-    the spans of the kinds before them.
+    They come by recognizer and then by start. The matches of a kind are leftmost and disjoint, and
+    one that fails its check is not tried in a shorter form. Kinds that are not core need
+    ``min_score``, which a tie reaches, and must add to the spans of the kinds before them.
     """
 
-    @F.arrow_udf(SPANS)
+    @F.arrow_udf(from_arrow_type(_SPANS))
     def find(texts: pa.Array) -> pa.Array:
         found = [[] for _ in range(len(texts))]
         for row, own, proposing in _screened(texts, recognizers):
             found[row] = _spans(own, proposing, min_score)
-        fields = {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "score": pa.float64()}
-        return pa.array(found, pa.list_(pa.struct(fields)))
+        return pa.array(found, _SPANS)
 
     return find(text)
 

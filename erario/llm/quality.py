@@ -50,7 +50,7 @@ RULES = (
     Rule("repeated_lines", bad="n_dup_lines > 0.3 * n_lines"),
     Rule("repeated_phrases", bad="n_repeat_words > 0.3 * n_words"),
     Rule("vocabulary", bad="n_distinct_words < 4 * sqrt(n_words)"),
-    Rule("letters", bad="n_non_letters > 0.1 * word_chars", good="n_non_letters < 0.08 * word_chars"),
+    Rule("letters", bad="n_signs > 0.1 * word_chars", good="n_signs < 0.08 * word_chars"),
     Rule("stop_words", bad="n_stop_words < 0.05 * n_words", good="n_stop_words > 0.1 * n_words"),
     Rule("sentences", bad="n_sentences = 0", good="n_words / n_sentences BETWEEN 4 AND 50"),
 )
@@ -106,7 +106,7 @@ def judge_quality(
     ]
     voted = staged(text_signals(docs, id_col, text_col)).withColumn("votes", F.array(*votes))
     counts = voted.groupBy("votes").count().collect()
-    model = fit_label_model({tuple(pattern): count for pattern, count in sorted(counts)}, len(rules))
+    model = fit_label_model({tuple(pattern): n for pattern, n in sorted(counts)}, len(rules))
     return voted.withColumn("quality", model.posterior_column(F.col("votes"))), model
 
 
@@ -114,7 +114,8 @@ def text_signals(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     """``doc_id`` and the counts that rules look at. Words end at ASCII white space.
 
     ``n_dup_lines`` are lines with a word that equal an earlier line. ``n_repeat_words`` are the
-    words within runs of three that the text has more than once.
+    words within runs of three that the text has more than once. ``n_signs`` are the characters of
+    words that are no letters.
     """
     text = text_of(docs[text_col])
     parts = docs.select(
@@ -137,7 +138,7 @@ def text_signals(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         "n_distinct_words": F.size(F.array_distinct("words")),
         "n_stop_words": F.size(F.filter("words", lambda word: word.isin(_STOP_WORDS))),
         "n_capitals": matches(r"\p{Lu}"),
-        "n_non_letters": matches(r"[^\p{L}\s\p{M}]"),
+        "n_signs": matches(r"[^\p{L}\s\p{M}]"),
         "n_exclamations": matches("!"),
         "n_sentences": matches(r"[.?!](?<=\p{L}.)(?!\S)"),
     }

@@ -63,7 +63,7 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     folder = f"{new_folder(spark)}/archives"
     write_warc(read_table(spark, data_dir, "pages"), folder)
-    size = F.when(F.isnull("problem"), F.length("payload")).otherwise(F.raise_error(F.col("problem")))
+    size = F.expr("IF(problem IS NULL, length(payload), raise_error(problem))")
     records = read_warc(spark, folder).withColumn("payload_bytes", size.cast("long"))
     records = staged(records.drop("archive", "url", "payload", "problem"))
     return resolve_revisits(records, "page_id", "payload_bytes").select(
@@ -100,7 +100,7 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the documents that are probably good, unless they are very short or mostly repetition."""
+    """Keep the documents that are probably good, unless very short or mostly repetition."""
     judged, _ = judge_quality(read_table(spark, data_dir, "documents"))
     failed = F.expr("n_words < 50 OR 100 * n_repeat_words > 50 * n_words")
     return judged.select(
@@ -148,8 +148,8 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the documents that contain a benchmark item, and name the closest one."""
     tables = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
-    report = Decontamination(*tables).report()
-    return report.select("doc_id", "contaminated", "n_items", "closest.item_id", "closest.edit_rate")
+    closest = "closest.item_id", "closest.edit_rate"
+    return Decontamination(*tables).report().select("doc_id", "contaminated", "n_items", *closest)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from erario.llm.arrays import changes, list_numbers, locate, offsets_of, run_offsets
 from erario.llm.blocks import Block, BlockTable, key_columns
 from erario.llm.documents import KEY
-from erario.llm.texts import Texts, slices, spaced_words
+from erario.llm.texts import Texts, sliced, spaced_words
 
 _SPANS = "array<struct<start: long, end: long>>"
 
@@ -47,7 +47,7 @@ def _merged_windows(block: Block, width: int) -> pa.RecordBatch:
 
 
 def _cut(batches: Iterator[pa.RecordBatch], width: int, by_words: bool) -> Iterator[pa.RecordBatch]:
-    for part in (batch[rows] for batch in batches for rows in slices(batch["text"])):
+    for part in sliced(batches):
         texts = Texts.of(part["text"])
         units = spaced_words(texts) if by_words else texts
         sizes = np.diff(units.offsets)

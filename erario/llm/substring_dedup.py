@@ -123,7 +123,7 @@ def _recompress(block: Block, level: int, width: int) -> Generator:
     symbols[new] = tally.label << _LEVEL_BITS | level
     lone = new[tally.count == 1]
     still_open = windows & ~_windows_covering(len(windows), since[lone], until[lone], width)
-    remains &= _covered_by(still_open, since, until, width)
+    remains &= _within(still_open, since, until, width)
     yield successor(
         block,
         windows=still_open,
@@ -142,7 +142,9 @@ def _symbols(block: Block, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarr
     return block["words"] << _LEVEL_BITS, places, places + 1
 
 
-def _merge_runs(symbols: np.ndarray, since: np.ndarray, until: np.ndarray) -> tuple[np.ndarray, ...]:
+def _merge_runs(
+    symbols: np.ndarray, since: np.ndarray, until: np.ndarray
+) -> tuple[np.ndarray, ...]:
     """Each run's symbol, its further repeats, and a context that includes both neighbours."""
     runs = run_offsets(changes(symbols))
     first, last = runs[:-1], runs[1:] - 1
@@ -161,15 +163,18 @@ def _following(until: np.ndarray) -> np.ndarray:
 
 
 def _windows_covering(size: int, since: np.ndarray, until: np.ndarray, width: int) -> np.ndarray:
+    """Mark the starts of the windows that cover one of some contexts."""
     return range_mask(size, until - width, since + 1)
 
 
-def _covered_by(windows: np.ndarray, since: np.ndarray, until: np.ndarray, width: int) -> np.ndarray:
+def _within(windows: np.ndarray, since: np.ndarray, until: np.ndarray, width: int) -> np.ndarray:
+    """Whether each context lies within one of the marked windows."""
     before = offsets_of(windows)
     return before[since + 1] > before[(until - width).clip(0, len(windows))]
 
 
 def _words_in(windows: np.ndarray, width: int) -> np.ndarray:
+    """Mark the words of the marked windows."""
     edges = np.flatnonzero(np.diff(windows, prepend=False, append=False))
     return range_mask(len(windows), edges[::2], edges[1::2] + width - 1)
 

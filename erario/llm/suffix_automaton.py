@@ -1,4 +1,4 @@
-"""The smallest automaton that accepts every run of tokens in some templates (Blumer et al., 1985)."""
+"""An automaton that accepts every run of tokens in some templates (Blumer et al., 1985)."""
 
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple

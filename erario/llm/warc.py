@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from erario.llm import warc_format
 from erario.llm.documents import keyed
-from erario.llm.texts import SLICE_BYTES, slices
+from erario.llm.texts import SLICE_BYTES, sliced
 from erario.llm.warc_format import FormatError, number
 from erario.operators.joins import skewed_lookup
 from erario.sources import files
@@ -94,7 +94,7 @@ def write_warc(
     # Spark's text writer gives any file system and a safe commit, but ends each row with a
     # separator. A gzip member of under 16 MiB ends in a zero byte, which can be that separator.
     def bundles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (batch[rows] for batch in batches for rows in slices(batch["text"])):
+        for part in sliced(batches):
             plain = itertools.chain.from_iterable(map(records, part.to_pylist()))
             members = b"".join(gzip.compress(record, 1, mtime=0) for record in plain)
             yield pa.record_batch({"members": [members[:-1]]})
@@ -222,8 +222,7 @@ def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _reassembled_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parts = (batch[rows] for batch in batches for rows in slices(batch["block"]))
-    segments = itertools.chain.from_iterable(part.to_pylist() for part in parts)
+    segments = (row for part in sliced(batches, "block") for row in part.to_pylist())
     records = itertools.starmap(_reassemble, itertools.groupby(segments, itemgetter("origin")))
     return _batched(itertools.chain.from_iterable(records), _RECORD, "payload")
 

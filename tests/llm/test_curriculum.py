@@ -43,7 +43,8 @@ def test_sources_get_their_targets_when_their_schedules_say(spark, rows, whole_d
 
     taken = Counter()
     for row in mix.usage().collect():
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         assert row.taken <= 2 * row.size
         assert not whole_documents or row.taken in (0, row.size, 2 * row.size)
         taken[row.source] += row.taken

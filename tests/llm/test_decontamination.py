@@ -10,6 +10,7 @@ from erario.llm.cgk import PassageIndex, index_with_recall
 from erario.llm.decontamination import Decontamination
 from tests.llm.corpus import ODD_TEXTS, edited, frame, prose
 from tests.llm.expected import fewest_edits
+from tests.support import assert_rows, tuples
 
 ITEMS = "item_id long, text string"
 
@@ -21,7 +22,8 @@ def test_edited_items_are_found_and_no_others(spark, index_bytes):
     texts = []
     for item in items * 30:
         planted = edited(rng, item, rng.randrange(len(item) // 4 + 2))
-        texts.append(prose(rng, rng.randrange(30), 300) + planted + prose(rng, rng.randrange(9), 300))
+        before, after = prose(rng, rng.randrange(30), 300), prose(rng, rng.randrange(9), 300)
+        texts.append(before + planted + after)
     docs = frame(spark, [(n, " ".join(text)) for n, text in enumerate(texts)])
     benchmark = frame(spark, [(n, " ".join(item)) for n, item in enumerate(items)], ITEMS)
     report = Decontamination(docs, benchmark, index_bytes=index_bytes).report().collect()
@@ -51,13 +53,15 @@ def test_odd_documents_and_items(spark):
     rng = random.Random(1)
     question = "Größe: what is the capital of the Élan islands, and why?"
     essay = prose(rng, 300)
-    items = [(1, question), (1, question), (0, question), (None, " ".join(essay)), (3, None), (4, "?")]
+    items = [(1, question), (1, question), (0, question), (None, " ".join(essay))]
+    items += [(3, None), (4, "?")]
     leaking = [
         *[(1, "GRÖSSE — what is the “capital” of the élan islands and WHY")] * 2,
         (None, " ".join(essay[100:230])),
         (2, " ".join(prose(rng, 300_000)) + " " + question),
     ]
-    clean = [(3, question[:27]), (4, question[27:]), (1, "the same id"), *((5, t) for t in ODD_TEXTS)]
+    clean = [(3, question[:27]), (4, question[27:]), (1, "the same id")]
+    clean += [(5, text) for text in ODD_TEXTS]
     docs = frame(spark, leaking + clean)
     search = Decontamination(docs.coalesce(1), frame(spark, items, ITEMS))
 
@@ -65,7 +69,7 @@ def test_odd_documents_and_items(spark):
     found = [(r.doc_id, r.n_items, r.closest.item_id) for r in report if r.contaminated]
     assert sorted(found, key=repr) == [(1, 2, 0), (1, 2, 0), (2, 2, 0), (None, 1, None)]
     assert search.clean().schema == docs.schema
-    assert sorted((row[:2] for row in search.clean().collect()), key=repr) == sorted(clean, key=repr)
+    assert_rows(tuples(search.clean(), "doc_id", "text"), clean)
 
 
 def test_empty_tables(spark):

@@ -15,7 +15,8 @@ NOTICES = {template.label: template.text for template in TEMPLATES if not templa
 
 def scans_of(spark, texts, **options):
     docs = frame(spark, list(enumerate(texts)))
-    return [row[1] for row in sorted(docs.select("doc_id", scan_licenses("text", **options)).collect())]
+    scans = docs.select("doc_id", scan_licenses("text", **options)).collect()
+    return [scan for _, scan in sorted(scans)]
 
 
 def common_suffix(one, other):
@@ -58,7 +59,8 @@ def test_every_place_of_a_phrase_is_found(spark):
 
 def test_each_notice_beats_those_that_resemble_it(spark):
     templates = [template for template in TEMPLATES if not template.exact]
-    scans = scans_of(spark, [f"intro {text} outro" for text in NOTICES.values()], templates=templates)
+    texts = [f"intro {text} outro" for text in NOTICES.values()]
+    scans = scans_of(spark, texts, templates=templates)
     found = [[(f.label, f.start, f.coverage) for f in scan.findings] for scan in scans]
     assert found == [[(label, 1, 1.0)] for label in NOTICES]
 

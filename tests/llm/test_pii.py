@@ -28,12 +28,14 @@ def test_core_spans_match_the_plain_patterns(spark):
 
 
 @pytest.mark.parametrize(
-    "check, good", [(passes_luhn, "4111-1111-1111-1111"), (passes_mod_97, "GB82 WEST 1234 5698 7654 32")]
+    "check, good",
+    [(passes_luhn, "4111-1111-1111-1111"), (passes_mod_97, "GB82 WEST 1234 5698 7654 32")],
 )
 def test_checksums_catch_every_wrong_digit(check, good):
     assert check(good)
     for at in (at for at, character in enumerate(good) if character.isdigit()):
-        assert not any(check(good[:at] + d + good[at + 1 :]) for d in set("0123456789") - {good[at]})
+        for wrong in set("0123456789") - {good[at]}:
+            assert not check(good[:at] + wrong + good[at + 1 :])
 
 
 def test_checksums_and_context_decide_the_further_kinds(spark):
@@ -55,7 +57,8 @@ def test_checksums_and_context_decide_the_further_kinds(spark):
 
 
 def test_context_moves_scores_but_core_spans_stay(spark):
-    found = spans_of(spark, ["server 1.2.3.4", "1.2.3.4", "version 1.2.3.4", f"ip {'x' * 60} 1.2.3.4"])
+    contexts = ["server", "", "version", "server " + "x" * 60]
+    found = spans_of(spark, [f"{context} 1.2.3.4" for context in contexts])
     assert [span.score for (span,) in found] == [0.95, 0.6, 0.25, 0.6]
     assert len(spans_of(spark, ["219-09-9999"], min_score=0.3)[0]) == 1
 
@@ -63,7 +66,7 @@ def test_context_moves_scores_but_core_spans_stay(spark):
 def test_very_long_runs_are_searched_to_the_end(spark):
     text = f"{'a' * 500_000} {'7' * 500_000} {'0' * 5000}1.2.3.4 z@example.org"
     (found,) = spans_of(spark, [text])
-    assert [(span.kind, span.end) for span in found] == [("email", len(text)), ("ip", len(text) - 14)]
+    assert [(span.kind, len(text) - span.end) for span in found] == [("email", 0), ("ip", 14)]
 
 
 def test_redaction_merges_overlaps_and_changes_nothing_else(spark):

@@ -33,8 +33,9 @@ def test_signals_match_plain_counting(spark):
     assert [row[1:6] for row in found] == list(map(base_signals, texts))
 
 
-def test_signals_need_neither_python_nor_a_shuffle_and_split_once(spark):
-    plan = physical_plan(text_signals(spark.range(9).selectExpr("id AS doc_id", "string(id) AS text")))
+def test_signals_need_neither_python_nor_a_shuffle_and_sort_once(spark):
+    docs = spark.range(9).selectExpr("id AS doc_id", "string(id) AS text")
+    plan = physical_plan(text_signals(docs))
     assert not any(node in plan for node in ("Python", "Arrow", "Exchange"))
     assert plan.count("sort_array") == 1
 

@@ -5,14 +5,15 @@ import hashlib
 import zlib
 from collections import Counter
 
+import duckdb
 import pyarrow.parquet as pq
 import pytest
 
-from erario.llm import queries
+from erario.llm import definitions, queries
 from erario.llm.license_templates import BASE_PHRASES
 from tests.llm import expected
 from tests.llm.corpus import words
-from tests.support import assert_rows, sample_dir, tuples
+from tests.support import assert_rows, assert_table, sample_dir, tuples
 
 
 def sha256(content: bytes | str) -> str:
@@ -72,31 +73,28 @@ def test_quality_verdicts(spark, corpus_dir, rows):
 
 
 def test_repeated_bytes(spark, corpus_dir, rows):
+    cut = expected.without_repeats(rows, expected.utf8, 50, False)
     assert_rows(
         tuples(queries.repeated_bytes(spark, corpus_dir)),
         [
             (doc_id, size, size - len(kept), len(spans), sha256(bytes(kept)))
-            for doc_id, size, spans, kept in expected.without_repeats(rows, expected.utf8, 50, False)
+            for doc_id, size, spans, kept in cut
         ],
     )
 
 
-def test_repeated_words(spark, corpus_dir, rows):
-    assert_rows(
-        tuples(queries.repeated_words(spark, corpus_dir)),
-        [
-            (doc_id, size, size - len(kept), sha256(" ".join(kept)))
-            for doc_id, size, _, kept in expected.without_repeats(rows, words, 20, True)
-        ],
-    )
-
-
-def test_near_duplicate_classes(spark, corpus_dir, rows):
-    smallest = expected.smallest_reachable(rows, expected.jaccard_links(rows, 4, 0.85))
-    assert_rows(
-        tuples(queries.near_duplicate_classes(spark, corpus_dir)),
-        [(doc_id, len(expected.shingles(text, 4)), smallest[doc_id]) for doc_id, text in rows],
-    )
+@pytest.mark.parametrize(
+    "query, sql",
+    [
+        (queries.repeated_words, definitions.REPEATED_WORDS),
+        (queries.near_duplicate_classes, definitions.NEAR_DUPLICATE_CLASSES),
+    ],
+    ids=["repeated_words", "near_duplicate_classes"],
+)
+def test_a_report_equals_its_definition(spark, corpus_dir, query, sql):
+    with duckdb.connect() as connection:
+        connection.read_parquet(f"{corpus_dir}/documents.parquet").create_view("documents")
+        assert_table(query(spark, corpus_dir), connection.sql(sql).to_arrow_table())
 
 
 def test_benchmark_leaks(spark, corpus_dir, rows):
@@ -107,7 +105,8 @@ def test_benchmark_leaks(spark, corpus_dir, rows):
 
 
 def test_source_mix(spark, corpus_dir):
-    documents, sizes, taken = stored(corpus_dir, "documents", "doc_id", "text", "source"), Counter(), Counter()
+    documents = stored(corpus_dir, "documents", "doc_id", "text", "source")
+    sizes, taken = Counter(), Counter()
     for _, text, source in documents:
         sizes[source] += len(words(text))
     ordered = sorted(sizes, key=lambda source: (source is None, source))

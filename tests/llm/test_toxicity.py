@@ -39,7 +39,8 @@ def model(spark, corpus):
 @pytest.mark.parametrize("k", [1, 10])
 def test_the_index_finds_exactly_the_best_and_breaks_ties_by_number(k):
     rng = np.random.default_rng(k)
-    examples, queries = (rng.integers(1, 4, (n, 60)) * (rng.random((n, 60)) < 0.04) for n in (900, 700))
+    weights = rng.integers(1, 4, (1600, 60)) * (rng.random((1600, 60)) < 0.04)
+    examples, queries = weights[:900], weights[900:]
     numbers, scores = BlockMaxIndex(sparse(examples / 4), 60).nearest(sparse(queries / 4), k)
     products = queries @ examples.T / 16
     best = np.argsort(-products, axis=1, kind="stable")[:, :k]

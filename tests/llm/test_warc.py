@@ -48,8 +48,8 @@ def test_pages_come_back_exactly(spark, tmp_path, segment_bytes, chunk_bytes):
     payloads = [(row.page_id, bytes((row.original or row).payload)) for row in records]
     expected = [(page_id, (html or "").encode()) for page_id, _, html in rows]
     assert sorted(payloads, key=repr) == sorted(expected, key=repr)
-    revisits = {row.page_id: row.original.page_id for row in records if row.record_type == "revisit"}
-    assert revisits == {3: 1, None: 1, 6: 5}
+    revisits = [row for row in records if row.record_type == "revisit"]
+    assert {row.page_id: row.original.page_id for row in revisits} == {3: 1, None: 1, 6: 5}
     urls = {row.page_id: row.url for row in records}
     assert (urls[1], urls[3]) == ("about:blank", "http://example.org/a%20b%0D%0AX:%20y")
     plain = b"".join(gzip.decompress(file.read_bytes()) for file in folder.glob("*.warc.gz"))
@@ -78,7 +78,7 @@ def test_segments_are_gathered_from_any_files_and_verified(spark, tmp_path):
         *segments("conflict", block),
         segments("conflict", block[::-1])[2],
         *segments("framing", block[:-5]),
-        encode_record({"WARC-Record-ID": "digest", "WARC-Payload-Digest": "sha1:" + "A" * 32}, b"x"),
+        encode_record({"WARC-Record-ID": "digest", "WARC-Payload-Digest": "sha1:" + "A" * 32}, b""),
     ]
     random.Random(0).shuffle(records)
     (tmp_path / "a.warc").write_bytes(b"".join(records[::2]))
@@ -101,7 +101,8 @@ def test_segments_are_gathered_from_any_files_and_verified(spark, tmp_path):
 
 
 def test_chunk_extensions_and_trailers_are_dropped():
-    assert http_payload(HEAD + b"2;a=b\r\nab\r\nA\r\n0123456789\r\n0\r\nX: y\r\n\r\n") == b"ab0123456789"
+    body = b"2;a=b\r\nab\r\nA\r\n0123456789\r\n0\r\nX: y\r\n\r\n"
+    assert http_payload(HEAD + body) == b"ab0123456789"
     assert http_payload(b"HTTP/1.1 200 OK\r\n\r\n2\r\nab") == b"2\r\nab"
     with pytest.raises(FormatError):
         http_payload(HEAD + b"3\r\nab\r\n0\r\n\r\n")
