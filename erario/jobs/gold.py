@@ -100,7 +100,8 @@ def build_government_level_distribution(tables: Tables) -> DataFrame:
 def tax_compliance(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Show billed against collected property tax per municipality and year, with quality flags."""
     tables = Tables.building(spark, data_dir, output_dir)
-    rows, _ = run_together(spark, [lambda: build_tax_compliance(tables), lambda: tables.dim_geography])
+    steps = [lambda: build_tax_compliance(tables), lambda: tables.dim_geography]
+    rows, _ = run_together(spark, steps)
     report_orphans(tables)
     return rows
 

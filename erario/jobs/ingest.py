@@ -67,7 +67,8 @@ def ingest_landed_files(
 
     accounts = {name: store.current(f"landed_{name}_per_file") for name in (*CORRECTIONS, *SOURCES)}
     accounts |= {source: versions[-1] for source, versions in zip(sources, staged)}
-    landed = union_labelled({name: store.rows(own) for name, own in accounts.items() if own}, "source")
+    per_source = {name: store.rows(account) for name, account in accounts.items() if account}
+    landed = union_labelled(per_source, "source")
     names = [(*name.split("/", 1), "missing") for name in expected]
     missing = literal_table(spark, names, "source string, file_name string, status string").join(
         landed, ["source", "file_name"], "left_anti"

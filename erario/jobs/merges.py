@@ -108,7 +108,7 @@ def apply_extracts(raw: RawFolder, store: TableStore) -> Version:
     else:
         if current:
             applied = store.rows(current).where("file_no IS NOT NULL")
-            gone = skewed_lookup(applied, delivery.files().select("file_no"), ["file_no"], "left_anti")
+            gone = skewed_lookup(applied, delivery.files(), ["file_no"], "left_anti")
             reissued = reissued.unionByName(gone)
         current, latest = None, _latest_files(reissued, applied=reissued.limit(0))
         lines = raw.revenue_lines().selectExpr(
@@ -190,7 +190,7 @@ def latest_returns(stored: DataFrame, corrections: DataFrame) -> DataFrame:
     both = union_all([stored.withColumn("is_stored", F.lit(True)), corrections])
     # Original returns have no file, which ranks lowest, and among them the first line prevails.
     # A correction that arrives again beats its stored self.
-    rank = F.struct("file_no", "record_no", -F.col("line_no"), F.isnull("is_stored").alias("is_new"))
+    rank = F.expr("struct(file_no, record_no, -line_no, is_stored IS NULL AS is_new)")
     outcome = (
         F.when(F.count("is_stored") == 0, "added")
         .when(F.max(rank)["is_new"], "replaced")

@@ -23,6 +23,7 @@ _DEFAULTS = {"batchsize": "50000", "fetchsize": "50000", "numPartitions": "8"}
 _STANDARD_TYPES = {"double": "double precision", "string": "varchar"}
 _OWN_TYPES = {"sqlserver": {"boolean": "bit", "string": "nvarchar"}}
 _DERBY_LONGEST_TEXT = 32_672
+_TEXT = "java.lang.String"
 
 
 class Definition(NamedTuple):
@@ -121,7 +122,7 @@ class Database:
                 Definition(
                     columns.getColumnName(at),
                     columns.getColumnName(at) in key,
-                    columns.getPrecision(at) if "String" in columns.getColumnClassName(at) else None,
+                    columns.getPrecision(at) if columns.getColumnClassName(at) == _TEXT else None,
                     bool(columns.isNullable(at)),
                 )
                 for at in range(1, columns.getColumnCount() + 1)
@@ -137,7 +138,8 @@ class Database:
         properties = java.util.Properties()
         for name, value in self.options.items():
             properties.setProperty(name, value)
-        with closing(java.sql.DriverManager.getConnection(self.options["url"], properties)) as opened:
+        connect = java.sql.DriverManager.getConnection
+        with closing(connect(self.options["url"], properties)) as opened:
             opened.setAutoCommit(False)
             try:
                 yield opened

@@ -126,7 +126,9 @@ class Delivery:
         def is_zipped(file: File) -> bool | None:
             if self.source in _ZIPPED:
                 return _ZIPPED[self.source]
-            return False if _TEXT_NAME.search(file.name) else file.name.lower().endswith(".zip") or None
+            if file.name.lower().endswith(".zip"):
+                return True
+            return False if _TEXT_NAME.search(file.name) else None
 
         return {number: file for number, file in self._listed.items() if is_zipped(file) is zipped}
 
@@ -137,7 +139,8 @@ class Delivery:
         cells = literal_table(self.spark, empty, "file_no bigint, content binary")
         if filled := {number: file for number, file in archives if file.size}:
             paths = [(number, file.location) for number, file in filled.items()]
-            numbers = broadcast_if_small(literal_table(self.spark, paths, "file_no bigint, path string"))
+            numbers = literal_table(self.spark, paths, "file_no bigint, path string")
             read = self.spark.read.format("binaryFile").load([f.pattern for f in filled.values()])
-            return cells.union(read.join(numbers, "path").select(*cells.columns))
+            numbered = read.join(broadcast_if_small(numbers), "path")
+            return cells.union(numbered.select(*cells.columns))
         return cells

@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 
 class File(NamedTuple):
-    """A file: its full location, its path alone, its name below the listed folder, size and time."""
+    """A file: its full location, its path alone, its name in the listed folder, size and time."""
 
     location: str
     path: str
@@ -67,7 +67,8 @@ def list_files(spark: SparkSession, location: str, prefix: str = "") -> list[Fil
             found += list_files(spark, own, f"{prefix}{name}/")
         else:
             path = re.sub(r"^[^:/]+:(//[^/]*)?", "", own)
-            found.append(File(own, path, prefix + name, status.getLen(), status.getModificationTime()))
+            size, modified = status.getLen(), status.getModificationTime()
+            found.append(File(own, path, prefix + name, size, modified))
     return sorted(found)
 
 

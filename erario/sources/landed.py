@@ -164,7 +164,8 @@ def _placed(facts: DataFrame) -> DataFrame:
     """Per piece: its text's problem, whether it has the header, its data records, those before."""
     in_text = F.sum("records").over(_per_text().orderBy("piece_no"))
     has_header = (F.col("records") > 0) & (in_text == F.col("records"))
-    n_records = F.col("records") - has_header.cast("int") + (F.col("opens") & (in_text > 0)).cast("int")
+    unclosed = F.col("opens") & (in_text > 0)
+    n_records = F.col("records") - has_header.cast("int") + unclosed.cast("int")
     file = Window.partitionBy("file_no")
     is_damaged = F.col("problem").eqNullSafe(NOT_AN_ARCHIVE)
     in_file = F.sum("n_records").over(file.orderBy("member_no", "piece_no"))

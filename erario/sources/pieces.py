@@ -68,8 +68,8 @@ def cut_lines(batches: Batches, numbers: Mapping[str, int], separator: str, size
     def cut_all() -> Iterator[dict]:
         counters = {}
         for batch in batches:
-            lengths = pc.binary_length(batch["line"]).to_numpy() + 1
-            marks = batch["uri"].dictionary_encode().indices, batch["block"], lengths.cumsum() // size
+            ends = np.cumsum(pc.binary_length(batch["line"]).to_numpy() + 1)
+            marks = batch["uri"].dictionary_encode().indices, batch["block"], ends // size
             edges = np.flatnonzero(np.diff(np.stack(marks), prepend=-1, append=-1).any(axis=0))
             for start, end in zip(edges, edges[1:]):
                 uri, block = batch["uri"][start].as_py(), batch["block"][start].as_py()
@@ -98,7 +98,7 @@ def split_at_records(batches: Batches, separator: str) -> Batches:
         content, piece = row["content"], Piece(row["content"], separator, row["starts_open"])
         first = piece.line_ends.min(initial=len(content)) if row["starts_open"] else 0
         last = piece.line_ends.max(initial=first)
-        parts = [(2 * row["piece_no"], content[first:last]), (2 * row["piece_no"] + 1, content[last:])]
+        parts = list(enumerate([content[first:last], content[last:]], 2 * row["piece_no"]))
         if first and not row["never_ends"]:
             parts.append((2 * row["opened_in"] + 1, content[:first]))
         text = {"file_no": row["file_no"], "member_no": row["member_no"], "order": row["piece_no"]}

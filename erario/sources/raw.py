@@ -129,7 +129,7 @@ class RawFolder:
 
     def _find(self, source: str) -> str | None:
         locations = (f"{self.root}/{source}{suffix}" for suffix in (".parquet", ".csv", ""))
-        return next((location for location in locations if files.exists(self.spark, location)), None)
+        return next((found for found in locations if files.exists(self.spark, found)), None)
 
     def _locate(self, source: str) -> str:
         if location := self._find(source):

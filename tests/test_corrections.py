@@ -113,7 +113,8 @@ def test_a_stored_rule_drives_autonomy_from_then_on(spark, tmp_path):
     header = b"rubro_nombre,categoria,es_numerador_autonomia,entra_en_denominador\n"
     file = put(tmp_path / "changes.csv", header + b"NUEVO,TRANSFERENCIA,false,true\n")
     apply_funding_rule_changes(spark, raw, raw, str(file))
-    assert tuples(store.read("unknown_funding_sources"), "rubro_nombre", "collected") == [("OTRO", 7)]
+    unmatched = store.read("unknown_funding_sources")
+    assert tuples(unmatched, "rubro_nombre", "collected") == [("OTRO", 7)]
     assert gold.dim_funding_source(spark, raw, raw).count() == 8
     assert tuples(gold.fiscal_autonomy(spark, raw, raw), "ratio_autonomia") == [(0.4,)]
     assert set(tuples(global_autonomy(spark, raw), "ratio")) == {(0.4,)}

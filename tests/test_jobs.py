@@ -12,7 +12,7 @@ from erario.jobs.diagnosis import gold_quality_diagnosis
 from erario.jobs.publishing import Build
 from erario.jobs.rebuild import rebuild_all_layers
 from erario.operators.constraints import ConstraintError
-from erario.plans.tables import GOLD, SILVER, Tables
+from erario.plans.tables import GOLD, SILVER
 from erario.quality.keys import check_constraints
 from erario.sources.database import SETTINGS_PREFIX, Database
 from erario.sources.store import TableStore
@@ -246,9 +246,10 @@ def test_changed_raw_data_gives_changed_figures_and_rebuilds_no_more(spark, tmp_
 
 
 def test_the_database_declares_and_holds_the_analytical_tables(spark, tmp_path):
-    lines = [line("1", place="01010"), line("2", place="01010 "), line("4.50"), line("8", place="0101011")]
+    amounts = {"01010": "1", "01010 ": "2", "010101": "4.50", "0101011": "8"}
+    lines = [line(amount, place=place) for place, amount in amounts.items()]
     raw = write_raw(tmp_path / "raw", revenue_lines=lines, tax_filings=[filing("10")])
-    output, url = TableStore(spark, str(tmp_path / "out")), Database.configured(spark).options["url"]
+    output, url = TableStore(spark), Database.configured(spark).options["url"]
     export.export_gold_to_database(spark, raw, url, output.root)
     report = tuples(export.export_gold_to_database(spark, raw, url, output.root))
     assert {

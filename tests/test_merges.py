@@ -78,7 +78,7 @@ def test_a_later_extract_rewrites_its_month_alone_and_earlier_ones_survive(spark
 
     def merge(folder: str) -> list[tuple]:
         merged = merges.merge_revenue_reissues(spark, folder, store.root)
-        return sorted(tuples(merged, "mes_doc", "outcome", "file_no", "collected", "collected_before"))
+        return sorted(tuples(merged.drop("sec_ejec", "ano_doc", "n_lines")))
 
     extract = csv_bytes([line("10"), line("20", mes_doc=2), line("40", mes_doc=4)], names)
     ledger = [line(str(month), mes_doc=month) for month in (1, 2, 3)]

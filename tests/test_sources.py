@@ -205,11 +205,12 @@ def test_archives_are_unpacked_in_member_order_and_their_layouts_audited(spark,
 
 def test_every_landed_file_is_taken_in_once_and_accounted_for(spark, tmp_path):
     store, staff = TableStore(spark, str(tmp_path / "out")), b"Ano;P19D_T\n2022;3.0\n2022;2.5\n"
+    extract, archive = LEDGER_HEADER + b",,,,1.005\n,", {"1.csv": staff, "2.csv": b"\xff"}
     given = write_raw(
         tmp_path / "given",
-        revenue_files=[{"file_no": 7, "file_name": "a", "content": LEDGER_HEADER + b",,,,1.005\n,"}],
+        revenue_files=[{"file_no": 7, "file_name": "a", "content": extract}],
         survey_archives=[
-            {"file_no": 1, "file_name": "b", "content": zip_bytes({"1.csv": staff, "2.csv": b"\xff"})},
+            {"file_no": 1, "file_name": "b", "content": zip_bytes(archive)},
             {"file_no": 2, "file_name": "c", "content": zip_bytes({"note.txt": b"x"})},
         ],
     )

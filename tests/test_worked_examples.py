@@ -32,8 +32,8 @@ def test_each_reporting_round_shows_what_was_known_by_then(spark, tmp_path):
 
 
 def test_the_first_ten_violations_are_listed_with_nulls_first(spark, tmp_path):
-    lines = [line("1", place="01010A"), line("2", place="01011"), line("3", distrito_ejecutora=None)]
-    lines += [line("10")] * 9 + [line("9")] * 2
+    lines = [line("1", place="01010A"), line("2", place="01011")]
+    lines += [line("3", distrito_ejecutora=None), *[line("10")] * 9, *[line("9")] * 2]
     found = violation_examples(spark, write_raw(tmp_path, revenue_lines=lines))
     amounts = {"key_length": [3, 2], "key_format": [3, 1, 2], "duplicate_rows": [9] * 2 + [10] * 8}
     assert_rows(
@@ -76,8 +76,9 @@ def test_months_are_compared_with_the_last_stated_total(spark, tmp_path):
         for month, billed in months
     ]
     found = audit_subtotals(spark, write_raw(tmp_path, tax_filings=filings))
+    figures = ("n_months", "monthly_sum", "annual_total", "difference")
     assert_rows(
-        tuples(found, "sec_ejec", "measure", "n_months", "monthly_sum", "annual_total", "difference"),
+        tuples(found, "sec_ejec", "measure", *figures),
         [("300001", BILLED, 3, 15, 20, 5), ("300002", BILLED, 1, 4, None, None)],
     )
 
