@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erario.columns import LEVEL, TERRITORY
-from erario.jobs.publishing import build_missing
+from erario.jobs.rebuild import bring_up_to_date
 from erario.operators.reshape import union_all
 from erario.plans.tables import GOLD, Tables
 from erario.reports import autonomy, compliance, distribution, hypotheses, overview, potential
@@ -51,10 +51,10 @@ def dashboard_extracts(
     """Refresh the data behind the overview, autonomy, compliance, potential and hypotheses pages.
 
     All extracts come from one build of the analytical tables in ``output_dir``, where any that
-    are missing are built first. Each is stored as ``dashboard_<report>``. Returns every figure on
-    the pages as a row of ``page``, ``extract``, ``label``, ``figure`` and ``value``.
+    are missing or outdated are built first. Each is stored as ``dashboard_<report>``. Returns every
+    figure on the pages as a row of ``page``, ``extract``, ``label``, ``figure`` and ``value``.
     """
-    store = build_missing(Tables.building(spark, data_dir, output_dir), *GOLD)
+    store = bring_up_to_date(Tables.building(spark, data_dir, output_dir), *GOLD)
 
     def refresh(page: str, report: Report, labels: Sequence[str]) -> DataFrame:
         extract = store.overwrite(f"dashboard_{report.__name__}", report(spark, store.root))

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erario.columns import BILLED
@@ -16,13 +16,6 @@ from erario.session import run_together
 from erario.sources.raw import CORRECTIONS, SOURCES, RawFolder, refuse, text_records
 from erario.sources.store import TableStore, Version
 
-# The figure whose sum shows that a file arrived complete, and how it is read.
-_CONTROL_FIGURES = {
-    **dict.fromkeys(("revenue_files", "revenue_lines"), ("monto_recaudado", money)),
-    **dict.fromkeys(("survey_archives", "survey_returns"), ("p19d_t", whole_number)),
-    "tax_filings": (BILLED, money),
-}
-
 
 def read_revenue_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -100,8 +93,7 @@ def _take_in(raw: RawFolder, source: str, store: TableStore, strict: bool) -> li
             raise ConstraintError(f"{source} gives a new file the number of an earlier one")
 
     records, quarantine = store.stage_screened(table, text_records(delivery))
-    column, read = _CONTROL_FIGURES.get(source, (0, F.lit))
-    figures = store.rows(records).select("file_no", read(column).alias("figure"))
+    figures = store.rows(records).select("file_no", _control_figure(source).alias("figure"))
     totals = figures.groupBy("file_no").agg(total("figure").alias("control_total"))
     account = delivery.account(store.rows(quarantine)).join(totals, "file_no", "left")
     account = store.stage(f"{table}_per_file", account.fillna(0))
@@ -115,6 +107,15 @@ def _take_in(raw: RawFolder, source: str, store: TableStore, strict: bool) -> li
     return [*delivery.manifest, *versions]
 
 
+def _control_figure(source: str) -> Column:
+    """The figure whose sum shows that a file arrived complete; 0 for the catalogues."""
+    if source.startswith("survey"):
+        return whole_number("p19d_t")
+    if source.startswith("revenue"):
+        return money("monto_recaudado")
+    return money(BILLED) if source == "tax_filings" else F.lit(0)
+
+
 def _appended(store: TableStore, added: Version, parts: int) -> Version:
     """The first so many parts of a table followed by new ones, with the columns of both."""
     if not parts:

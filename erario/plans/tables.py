@@ -1,6 +1,7 @@
 """The eleven tables by name, wherever they come from."""
 
 import hashlib
+import uuid
 from collections.abc import Callable
 from functools import partial
 from threading import Lock
@@ -95,6 +96,7 @@ class Tables:
         self.store = store or given
         self._stores = [store, given] if store else [given]
         self._origins: dict[str, dict[str, str]] = {}
+        self._run = uuid.uuid4().hex
         self._kept: set[str] = set()
         self._resolved: dict[str, DataFrame] = {}
         self._locks: dict[str, Lock] = {}
@@ -122,7 +124,7 @@ class Tables:
 
     def use(self, name: str, rows: DataFrame) -> "Tables":
         """Put corrected rows in the place of a step, for all tables that are derived after this."""
-        self._origins[name] = {**self.origins(name), CORRECTED: "applied"}
+        self._origins[name] = {**self.origins(name), CORRECTED: self._run}
         self._resolved[name] = rows
         return self
 
@@ -153,10 +155,17 @@ class Tables:
         return merged
 
     def changed_origins(self, name: str) -> set[str]:
-        """The sources at hand, and the rules, that differ from what the stored table rests on."""
-        stored = self.store.current(name)
-        then = {key: at for key, at in stored.origins.items() if key != CORRECTED} if stored else {}
-        return {key for key, at in then.items() if self.origins(key).get(key, at) != at}
+        """The origins of a stored table that are now different.
+
+        It is held against the same table in ``data_dir`` if that is another folder, and otherwise
+        against the rules and those raw sources that are at hand.
+        """
+        stored, given = self.store.current(name), self._stores[-1]
+        if not stored:
+            return set()
+        if given.root != self.store.root and name in given:
+            return {key for key, _ in given.current(name).origins.items() ^ stored.origins.items()}
+        return {key for key, at in stored.origins.items() if self.origins(key).get(key, at) != at}
 
     def by_region(self, name: str) -> DataFrame:
         """A place-year table with each row's ``macro_region``, ``(none)`` where it is unknown."""
