@@ -6,6 +6,7 @@ import hashlib
 import io
 import re
 from collections.abc import Iterator, Mapping
+from typing import BinaryIO
 
 _CHUNK_SIZE = re.compile(rb"([0-9A-Fa-f]+)[ \t]*(?:;[^\r\n]*)?\r\n")
 _CHUNKED = re.compile(rb"^transfer-encoding:.*\bchunked\s*$", re.IGNORECASE | re.MULTILINE)
@@ -36,10 +37,7 @@ def decode_records(archive: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
             lines.append(lines.pop().rstrip() + line if lines and line[:1].isspace() else line)
         pairs = (line.decode(errors="replace").partition(":") for line in lines)
         fields = {name.strip().lower(): value.strip() for name, _, value in pairs}
-        length = number(fields, "content-length")
-        if length is None or length < 0 or len(block := stream.read(length)) < length:
-            raise FormatError("a record lacks its length or ends early")
-        yield fields, block
+        yield fields, _block(stream, number(fields, "content-length"))
 
 
 def number(fields: Mapping[str, str], name: str) -> int | None:
@@ -76,3 +74,16 @@ def http_payload(message: bytes) -> bytes:
 def sha1_base32(payload: bytes) -> str:
     """The digest in which archives state a payload."""
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
+
+
+def _block(stream: BinaryIO, length: int | None) -> bytes:
+    """Read in steps, so that a damaged length claims no more memory than the archive holds."""
+    if length is None or length < 0:
+        raise FormatError("a record lacks its length")
+    parts = []
+    while length:
+        parts.append(stream.read(min(length, 1 << 20)))
+        if not parts[-1]:
+            raise FormatError("a record ends early")
+        length -= len(parts[-1])
+    return b"".join(parts)
