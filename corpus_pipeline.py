@@ -3,8 +3,12 @@
 Each stage takes ``(spark, docs, sf_dir)``, where the folder also holds ``labels`` and
 ``benchmark``, and works on everything that the stage before it kept. All stages pass extra columns
 through whatever their names, read texts of any length whole, and turn no rows into no rows.
+
+To run it: ``spark-submit corpus_pipeline.py <folder of tables> <new output folder>``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +19,7 @@ from erario.llm.pii import redact_pii
 from erario.llm.queries import is_held_out, read_table
 from erario.llm.staging import Staged
 from erario.llm.toxicity import fit_toxicity
+from erario.session import create_session
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -84,3 +89,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             previous.discard()
         docs, previous = written.rows, written
     return docs
+
+
+def main() -> None:
+    """Write the training stream of a folder of tables as Parquet."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="folder that holds documents, labels and benchmark")
+    parser.add_argument("output_dir", help="new folder for the result")
+    options = parser.parse_args()
+    stream = run(create_session(), options.data_dir)
+    stream.sortWithinPartitions("step").write.parquet(options.output_dir)
+
+
+if __name__ == "__main__":
+    main()
