@@ -68,6 +68,9 @@ class Build:
     def _check_and_publish(self) -> None:
         table, *quarantine = self._staged
         rows = self._store.rows(table)
+        if not self._partition_by:
+            # One task can check the few rows per province, source or level without a shuffle.
+            rows = rows.coalesce(1)
         constraints, counts = stored_constraints(self._table, rows.columns), dict(self.counts)
         if constraints.key or "rows_written" not in counts:
             counts["rows_written"] = enforce(rows, constraints, self._table)

@@ -42,7 +42,7 @@ def tally_checks(
         all_rows=total_if(F.col("check_name") == next(iter(breakdowns)), "n", "bigint"),
     )
     shares = report.withColumn("share", ratio("n", F.lit(measured["all_rows"])))
-    return shares.where("subject IS NOT NULL").orderBy("check_name", "subject")
+    return shares.where("subject IS NOT NULL").coalesce(1).orderBy("check_name", "subject")
 
 
 def _count_matches(
