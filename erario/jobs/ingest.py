@@ -13,6 +13,7 @@ from erario.functions.numbers import money, whole_number
 from erario.operators.constraints import ConstraintError
 from erario.operators.reshape import literal_table, union_all, union_labelled
 from erario.session import run_together
+from erario.sources.deliveries import Delivery
 from erario.sources.raw import CORRECTIONS, SOURCES, RawFolder, refuse, text_records
 from erario.sources.store import TableStore, Version
 
@@ -84,27 +85,35 @@ def _replace(raw: RawFolder, source: str, store: TableStore, table: str) -> Data
 
 
 def _take_in(raw: RawFolder, source: str, store: TableStore, strict: bool) -> list[Version]:
-    """Stage a source's manifest, quarantine, records and, last, its account, with the new files."""
-    table, delivery = f"landed_{source}", raw.delivery(source, store)
-    landed, earlier = delivery.files(), store.current(f"{table}_per_file")
+    """What to publish for a source in order to add its new files. Its account comes last."""
+    delivery = raw.delivery(source, store)
+    landed, earlier = delivery.files(), store.current(f"landed_{source}_per_file")
     if earlier:
         delivery.skip(store.rows(earlier))
         if not delivery.files().join(store.rows(earlier), "file_no").isEmpty():
             raise ConstraintError(f"{source} gives a new file the number of an earlier one")
 
-    records, quarantine = store.stage_screened(table, text_records(delivery))
-    figures = store.rows(records).select("file_no", _control_figure(source).alias("figure"))
-    totals = figures.groupBy("file_no").agg(total("figure").alias("control_total"))
-    account = delivery.account(store.rows(quarantine)).join(totals, "file_no", "left")
-    account = store.stage(f"{table}_per_file", account.fillna(0))
-
-    # Every run adds one part to each table, and the account tells how many runs were finished.
-    finished = len(earlier.parts) if earlier else 0
-    versions = [_appended(store, version, finished) for version in (quarantine, records, account)]
+    if earlier and delivery.files().isEmpty():
+        versions = [earlier]
+    else:
+        # A run adds one part to each table, so the account tells how many runs were finished.
+        finished = len(earlier.parts) if earlier else 0
+        added = [_appended(store, version, finished) for version in _stage(delivery, store)]
+        versions = [*delivery.manifest, *added]
     if strict:
         present = store.rows(versions[-1]).join(landed, "file_no", "left_semi")
         refuse(present, "partial", "unreadable", "unread")
-    return [*delivery.manifest, *versions]
+    return versions
+
+
+def _stage(delivery: Delivery, store: TableStore) -> list[Version]:
+    """The quarantine, the records and the account of a delivery's files."""
+    table, figure = f"landed_{delivery.source}", _control_figure(delivery.source)
+    records, quarantine = store.stage_screened(table, text_records(delivery))
+    figures = store.rows(records).select("file_no", figure.alias("figure"))
+    totals = figures.groupBy("file_no").agg(total("figure").alias("control_total"))
+    account = delivery.account(store.rows(quarantine)).join(totals, "file_no", "left")
+    return [quarantine, records, store.stage(f"{table}_per_file", account.fillna(0))]
 
 
 def _control_figure(source: str) -> Column:

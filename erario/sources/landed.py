@@ -87,14 +87,16 @@ class CsvTexts:
         Each row has its ``file_no`` and a ``record_no`` that counts through the file. An empty
         field, or a column that the text lacks, is null. A record is rejected if its field count
         differs from its header's or a quote never closes, which takes the rest of the text. A
-        damaged archive and a text that is not UTF-8 are each rejected as a single row.
+        damaged archive and a text that is not UTF-8 are each rejected as a single row. Without
+        ``columns``, only the pieces that have a rejected record are read.
         """
+        is_wanted = F.lit(bool(columns)) | F.expr("opens OR NOT common_width <=> layout.width")
         places = ", ".join(f"int(array_position(header, '{name}')) - 1" for name in columns)
         layout = F.expr(f"struct(size(header) AS width, cast(array({places}) AS array<int>) AS at)")
         layouts = (
             self._facts.where("problem IS NULL")
             .withColumn("layout", F.max(F.when(F.col("has_header"), layout)).over(_per_text()))
-            .where("n_records > 0")
+            .where(is_wanted & (F.col("n_records") > 0))
             .selectExpr(*PLACE, "has_header", "before", "layout.width", "layout.at AS positions")
         )
         text = ", ".join(f"`{name}` string" for name in (REJECTED_FOR, "rejected_text", *columns))
@@ -174,6 +176,8 @@ def _placed(facts: DataFrame) -> DataFrame:
         .where("NOT is_lost")
         .select(
             *PLACE,
+            "opens",
+            "common_width",
             F.max("problem").over(_per_text()).alias("problem"),
             has_header.alias("has_header"),
             F.when(has_header, F.col("header")).alias("header"),

@@ -18,8 +18,9 @@ from erario.sources.records import Piece
 
 Batches = Iterator[pa.RecordBatch]
 
-# ``records``, ``header`` and ``opens`` describe a piece that starts at a record. ``closes`` (a
-# record ends) and ``stays_open`` describe it if it starts inside a quoted field.
+# For a piece that starts at a record: its ``records``, their ``common_width`` if they have one, the
+# first as a ``header``, and whether it ``opens`` a field that it does not close. For one that
+# starts inside a quoted field: whether any record ``closes``, and whether a field ``stays_open``.
 PIECES = pa.schema(
     {
         "file_no": pa.int64(),
@@ -28,6 +29,7 @@ PIECES = pa.schema(
         "content": pa.binary(),
         "problem": pa.string(),
         "records": pa.int64(),
+        "common_width": pa.int64(),
         "header": pa.list_(pa.string()),
         "opens": pa.bool_(),
         "closes": pa.bool_(),
@@ -166,6 +168,7 @@ def _facts(content: bytes, separator: str) -> dict:
     fresh, continued = Piece(content, separator), Piece(content, separator, starts_open=True)
     return {
         "records": len(fresh.widths),
+        "common_width": fresh.widths[0] if len(np.unique(fresh.widths)) == 1 else None,
         "header": fresh.header(),
         "opens": fresh.ends_open,
         "closes": len(continued.line_ends) > 0,

@@ -40,10 +40,10 @@ def sample_dir(size: str) -> str:
 
 
 def sql_result(sql: str, data_dir: str) -> pa.Table:
-    """The result of a DuckDB statement over the raw tables in a folder."""
+    """The result of a DuckDB statement over the Parquet tables in a folder."""
     with duckdb.connect() as connection:
-        for table in RAW_SCHEMAS:
-            connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
+        for table in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(table)).create_view(table.stem)
         return connection.sql(sql).to_arrow_table()
 
 
