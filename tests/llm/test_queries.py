@@ -5,7 +5,6 @@ import hashlib
 import zlib
 from collections import Counter
 
-import duckdb
 import pyarrow.parquet as pq
 import pytest
 
@@ -13,7 +12,7 @@ from erario.llm import definitions, queries
 from erario.llm.license_templates import BASE_PHRASES
 from tests.llm import expected
 from tests.llm.corpus import words
-from tests.support import assert_rows, assert_table, sample_dir, tuples
+from tests.support import assert_rows, assert_table, sample_dir, sql_result, tuples
 
 
 def sha256(content: bytes | str) -> str:
@@ -92,9 +91,7 @@ def test_repeated_bytes(spark, corpus_dir, rows):
     ids=["repeated_words", "near_duplicate_classes"],
 )
 def test_a_report_equals_its_definition(spark, corpus_dir, query, sql):
-    with duckdb.connect() as connection:
-        connection.read_parquet(f"{corpus_dir}/documents.parquet").create_view("documents")
-        assert_table(query(spark, corpus_dir), connection.sql(sql).to_arrow_table())
+    assert_table(query(spark, corpus_dir), sql_result(sql, corpus_dir))
 
 
 def test_benchmark_leaks(spark, corpus_dir, rows):
