@@ -40,8 +40,9 @@ from erario.operators.components import connected_components
 from erario.operators.joins import skewed_lookup
 
 SLICE_TEXTS_SETTING = "spark.erario.llm.sliceTexts"
-_SLICE_TEXTS = 400
+_SLICE_TEXTS = 160
 _SLICE_SHINGLES = 500_000
+_SALTS = 4096
 _TILE = ["leader", "row", "column"]
 
 
@@ -97,9 +98,12 @@ class JaccardJoin:
         """
         texts = self._texts_with_heads().select("digest", "n_shingles", "owner", "head")
         texts = texts.withColumn("head", F.col("head.owner"))
-        rows = skewed_lookup(staged(self._documents.select("doc_id", "digest")), texts, ["digest"])
+        # A text's answer is sent to each salt among its copies, so many tasks share a large group.
+        salt = F.pmod(F.xxhash64("doc_id"), F.lit(_SALTS)).alias("salt")
+        copies = staged(self._documents.select("doc_id", "digest", salt))
+        answers = copies.select("digest", "salt").distinct().join(texts, "digest")
         component = F.when(F.col("n_shingles") > 0, _id("head")).otherwise(F.col("doc_id"))
-        return rows.select(
+        return copies.join(answers.repartition("digest", "salt"), ["digest", "salt"]).select(
             "doc_id",
             "n_shingles",
             component.alias("component_id"),
