@@ -2,9 +2,9 @@
 
 A suffix's first rank is its first few bytes. Each pass pairs the rank at a position with the
 rank some bytes on, sorts the pairs across the cluster and numbers them, which ranks prefixes of
-up to twice the length (Manber and Myers, 1993). A suffix leaves as soon as no other text shares
-its rank (Dementiev et al., "Better external memory suffix array construction", 2008). When the
-prefixes reach the threshold, equal ranks are equal strings; no hash decides a match.
+up to twice the length (Manber and Myers, 1993). A suffix leaves as soon as its rank is unique
+(Dementiev et al., "Better external memory suffix array construction", 2008). When the prefixes
+reach the threshold, equal ranks are equal strings. Copies of a whole text are sorted only once.
 
 Most suffixes are known to be unique before the first pass. Every window picks an anchor, a
 shorter string inside it, by its content alone (Schleimer et al., "Winnowing", 2003). A window
@@ -15,6 +15,7 @@ from collections.abc import Generator
 from functools import partial, reduce
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from erario.llm.arrays import (
@@ -30,8 +31,8 @@ from erario.llm.arrays import (
 from erario.llm.blocks import Block, successor, text_blocks
 from erario.llm.documents import first_copies, keyed
 from erario.llm.repeats import cut_windows
-from erario.llm.tally import Keys, first_owners, name_keys, rank_keys
-from erario.llm.texts import eight_bytes
+from erario.llm.tally import Keys, count_keys, first_owners, rank_keys
+from erario.llm.texts import Texts, eight_bytes
 
 _MOST_FIRST_BYTES = 8
 # The sorts move many times the bytes that they rank, so they do it a part at a time.
@@ -54,15 +55,15 @@ def remove_repeated_bytes(
     if min_bytes < 2 * _MOST_FIRST_BYTES:
         raise ValueError(f"min_bytes must be at least {2 * _MOST_FIRST_BYTES}")
     documents = keyed(docs, id_col, text_col)
-    blocks = text_blocks(first_copies(documents))
-
-    lengths = [min_bytes]
+    lengths, anchor = [min_bytes], 2 * min_bytes // 3
     while lengths[0] > _MOST_FIRST_BYTES:
         lengths.insert(0, (lengths[0] + 1) // 2)
 
-    anchor, hash_bits = 2 * min_bytes // 3, min(64, blocks.size.bit_length() + 8)
-    screen = partial(_screen, ranked=lengths[0], width=min_bytes, anchor=anchor, hash_bits=hash_bits)
-    blocks = name_keys(blocks, screen, columns=1, density=2 / (min_bytes - anchor + 2))
+    anchored = partial(_anchored, width=min_bytes, anchor=anchor)
+    blocks = text_blocks(first_copies(documents), anchored)
+    bits = min(64, blocks.size.bit_length() + 8)
+    screen = partial(_screen, ranked=lengths[0], width=min_bytes, anchor=anchor, hash_bits=bits)
+    blocks = count_keys(blocks, screen, columns=1, density=2 / (min_bytes - anchor + 2))
 
     blocks = blocks.split(_PARTS)
     for ranked, doubled in zip(lengths, lengths[1:-1]):
@@ -75,25 +76,31 @@ def remove_repeated_bytes(
     return cut.withColumnRenamed("size", "n_bytes")
 
 
+def _anchored(texts: Texts, width: int, anchor: int) -> Block:
+    """The texts and their runs of windows with one anchor: the first, and its way to the anchor."""
+    picks = _anchor_positions(eight_bytes(texts.data), choices=width - anchor + 1)
+    picks[~range_mask(len(picks), texts.offsets[:-1], texts.offsets[1:] - width + 1)] = -1
+    first = np.flatnonzero(changes(picks) & (picks >= 0)).astype(np.int32)
+    return texts._asdict() | {"first": first, "lead": picks[first] - first}
+
+
 def _screen(block: Block, ranked: int, width: int, anchor: int, hash_bits: int) -> Generator:
     """Give a first rank to the suffixes inside windows whose anchor another text has."""
-    offsets, eights = block["offsets"], eight_bytes(block["data"])
-    picks = _anchor_positions(eights, choices=width - anchor + 1)
-    picks[~range_mask(len(picks), offsets[:-1], offsets[1:] - width + 1)] = -1
-    runs = run_offsets(changes(picks))
-    real = picks[runs[:-1]] >= 0
-    first, past = runs[:-1][real], runs[1:][real]
-    starts = picks[first]
+    first, offsets, eights = block["first"], block["offsets"], eight_bytes(block["data"])
+    starts, texts = (first + block["lead"]).astype(np.int64), locate(first, offsets)
     pieces = (eights[starts + at] for at in range(0, anchor - 8, 8))
     hashes = reduce(combine, pieces, mix(eights[starts + anchor - 8]))
 
-    tally = yield Keys([hashes >> (64 - hash_bits)], texts=locate(first, offsets))
+    tally = yield Keys([hashes >> (64 - hash_bits)], texts)
 
-    shared = tally.count > 1
-    inside = range_mask(len(eights), first[shared], past[shared] + width - ranked)
+    shared = np.flatnonzero(tally.count > 1)
+    following = np.append(first, len(eights))[shared + 1]
+    past = np.minimum(following, offsets[texts[shared] + 1] - width + 1)
+    inside = range_mask(len(eights), first[shared], past + width - ranked)
     positions = np.flatnonzero(inside)
-    prefixes = Groups([eights[positions].byteswap() >> (64 - 8 * ranked)])
-    yield _ranked(block, positions, prefixes.keys[0], prefixes.numbers())
+    prefixes = pa.array(eights[positions].byteswap() >> (64 - 8 * ranked)).dictionary_encode()
+    ordered = Groups([prefixes.dictionary.to_numpy()])
+    yield _ranked(block, positions, ordered.keys[0], ordered.numbers().take(prefixes.indices))
 
 
 def _ranked(block: Block, positions: np.ndarray, ranks: np.ndarray, places: np.ndarray) -> Block:

@@ -37,7 +37,6 @@ from erario.llm.texts import Texts, eight_bytes
 _KEYS_PER_SHARD = 750_000
 _SAMPLES_PER_SHARD = 64
 _MOST_SAMPLES = 2_000_000
-_ANSWERED = ["label", "count"]
 
 
 class Keys(NamedTuple):
@@ -97,8 +96,13 @@ def name_keys(blocks: BlockTable, step: Step, columns: int, density: float = 1.0
     return _run(blocks, _Exchange(step, columns, _shard_count(blocks, density)))
 
 
+def count_keys(blocks: BlockTable, step: Step, columns: int, density: float = 1.0) -> BlockTable:
+    """Run a step that needs only the counts."""
+    return _run(blocks, _Counting(step, columns, _shard_count(blocks, density)))
+
+
 def rank_keys(blocks: BlockTable, step: Step, columns: int, waves: int = 1) -> BlockTable:
-    """Run a step whose labels compare like their keys: a sort by sampled key ranges.
+    """Run a step whose labels are the dense ranks of their keys: a sort by sampled key ranges.
 
     Sorting the ranges in several ``waves`` repeats the blocks' work, and shuffles less at a time.
     """
@@ -144,6 +148,7 @@ class _Exchange:
             parcels.select(["shard", "block", "keys"])
             .append_column("label", _to_parcels(labels, offsets))
             .append_column("count", _to_parcels(counts[numbers], offsets))
+            .append_column("distinct", pa.repeat(len(counts), len(parcels)))
         )
 
     def finish(self, own: pa.Table, parcels: pa.Table) -> pa.Table:
@@ -165,6 +170,9 @@ class _Exchange:
         offsets = run_offsets(changes(shard[order]))
         return order, shard[order[offsets[:-1]]], offsets
 
+    def prepare(self, answers: DataFrame) -> None:
+        """Learn what the blocks must know about all shards, once those have answered."""
+
     def order_sent(self, keys: Keys, groups: Groups) -> np.ndarray | slice:
         return self.deal(keys.spelled(groups.keys))[0]
 
@@ -178,12 +186,28 @@ class _Exchange:
         return in_shard * self.shards + shard
 
 
+class _Counting(_Exchange):
+    """Labels every key 0, which costs nothing to send."""
+
+    def label_in_shard(self, parcels: pa.Table, groups: Groups, numbers: np.ndarray) -> np.ndarray:
+        return np.zeros_like(numbers)
+
+    def label(self, in_shard: np.ndarray, shard: np.ndarray) -> np.ndarray:
+        return in_shard
+
+
 class _Ranking(_Exchange):
-    """Shards by key range, and puts the shard into the high bits of the label."""
+    """Shards by key range, and labels a key by the number of distinct keys below it."""
 
     def __init__(self, step: Step, columns: int, splitters: np.ndarray):
         super().__init__(step, columns, len(splitters) + 1)
-        self.splitters = splitters
+        self.splitters, self.below = splitters, None
+
+    def prepare(self, answers: DataFrame) -> None:
+        found = answers.select("shard", "distinct").distinct().toArrow()
+        sizes = np.zeros(self.shards, np.int64)
+        sizes[found["shard"].to_numpy()] = found["distinct"].to_numpy()
+        self.below = offsets_of(sizes).astype(np.uint64)
 
     def deal(self, distinct: Sequence[np.ndarray]) -> tuple:
         cuts = np.searchsorted(_comparable(distinct), self.splitters)
@@ -194,7 +218,7 @@ class _Ranking(_Exchange):
         return slice(None)
 
     def label(self, in_shard: np.ndarray, shard: np.ndarray) -> np.ndarray:
-        return shard << 32 | in_shard
+        return self.below[shard] + in_shard
 
 
 class _Ownership(_Exchange):
@@ -222,12 +246,13 @@ def _run(blocks: BlockTable, exchange: _Exchange, waves: int = 1) -> BlockTable:
         return exchange.finish(own, parcels)
 
     asked = blocks.rows.mapInArrow(exchange.ask, _parcel_schema(exchange.asked))
-    answers = []
+    answers, answer_schema = [], f"{_parcel_schema(['label', 'count'])}, distinct long"
     for wave in range(waves):
         shards = asked.where(F.col("shard") % waves == wave).groupBy("shard")
-        answers.append(Staged(shards.applyInArrow(answer, _parcel_schema(_ANSWERED))))
+        answers.append(Staged(shards.applyInArrow(answer, answer_schema)))
 
     answered, parts = reduce(DataFrame.union, (own.rows for own in answers)), []
+    exchange.prepare(answered)
     for number, part in enumerate(blocks.parts):
         own = answered.where(part_number(len(blocks.parts)) == number).groupBy("block")
         together = part.rows.groupBy("block").cogroup(own)
