@@ -71,6 +71,11 @@ def stage_blocks(rows: DataFrame) -> Staged:
     return Staged(rows, _LAYOUT)
 
 
+def new_blocks(packed: DataFrame) -> BlockTable:
+    """Number and write ``PACKED`` rows."""
+    return BlockTable([stage_blocks(packed.withColumn("block", F.monotonically_increasing_id()))])
+
+
 def text_blocks(
     documents: DataFrame, arrays_of: Callable[[Texts], Block] | None = None
 ) -> BlockTable:
@@ -86,8 +91,7 @@ def text_blocks(
             keys = {"owner": part["owner"].to_numpy(), "digest": Texts.of(part["digest"]).data}
             yield pack(keys | (arrays_of(texts) if arrays_of else texts._asdict()))
 
-    packed = documents.select("owner", "digest", "text").mapInArrow(gather, PACKED)
-    return BlockTable([stage_blocks(packed.withColumn("block", F.monotonically_increasing_id()))])
+    return new_blocks(documents.select("owner", "digest", "text").mapInArrow(gather, PACKED))
 
 
 def successor(block: Block, **arrays: np.ndarray) -> Block:

@@ -7,9 +7,12 @@ One exchange is a distributed group-by whose result returns to where the keys ca
 2. Spark groups the parcels by shard, which sorts them and answers each parcel in order.
 3. Spark groups the answers with their block, which spreads them over its keys again.
 
-Positions never travel, and there are as many shards as it takes to bound their size.
+Positions never travel, and there are as many shards as it takes to bound their size. With very
+many, parcels would hold a key or two. Blocks then address whole ranges of shards, and the parcels
+of a range form relay blocks that ask on their behalf, by the same exchange.
 """
 
+import copy
 import math
 from collections.abc import Callable, Generator, Iterator, Sequence
 from functools import cached_property, reduce
@@ -25,6 +28,7 @@ from erario.llm.blocks import (
     PACKED,
     Block,
     BlockTable,
+    new_blocks,
     pack,
     part_number,
     significant_bytes,
@@ -34,6 +38,11 @@ from erario.llm.blocks import (
 from erario.llm.staging import Staged
 from erario.llm.texts import Texts, eight_bytes
 
+# The most parcels that a block sends.
+FAN_OUT_SETTING = "spark.erario.llm.fanOut"
+_FAN_OUT = 2048
+
+_ADDRESS = ["shard", "block", "keys"]
 _KEYS_PER_SHARD = 750_000
 _SAMPLES_PER_SHARD = 64
 _MOST_SAMPLES = 2_000_000
@@ -43,14 +52,15 @@ class Keys(NamedTuple):
     """What a block asks about: one row of non-negative ``columns`` per key.
 
     With ``texts``, the ascending number of the text that each key is from, a key counts once per
-    text. ``owners`` is the id to weigh against those of equal keys. With an ascending ``alphabet``,
-    the columns hold places in it, which sort faster than its wide values.
+    text, and with ``weights`` that often. ``owners`` is the id to hold against those of equal keys.
+    With an ascending ``alphabet``, the columns hold places in it, which are quicker to sort.
     """
 
     columns: Sequence[np.ndarray]
     texts: np.ndarray | None = None
     owners: np.ndarray | None = None
     alphabet: np.ndarray | None = None
+    weights: np.ndarray | None = None
 
     def spelled(self, columns: Sequence[np.ndarray]) -> list[np.ndarray]:
         """The values that some rows of the columns stand for."""
@@ -115,10 +125,15 @@ def first_owners(blocks: BlockTable, step: Step, columns: int, density: float =
 
 
 class _Exchange:
-    """The three kinds of task. It shards by hash, and labels a key by its number in its shard."""
+    """The three kinds of task. It shards by hash, and labels a key by its number in its shard.
+
+    A parcel is addressed to ``stride`` consecutive shards.
+    """
+
+    label_type = np.uint64
 
     def __init__(self, step: Step, columns: int, shards: int):
-        self.step, self.shards = step, shards
+        self.step, self.shards, self.stride = step, shards, 1
         self.key_names = [f"key{number}" for number in range(columns)]
         self.asked = [*self.key_names, "count"]
 
@@ -145,7 +160,7 @@ class _Exchange:
         np.add.at(counts, numbers, _from_parcels(parcels, "count"))
         labels = self.label_in_shard(parcels, groups, numbers)
         return (
-            parcels.select(["shard", "block", "keys"])
+            parcels.select(_ADDRESS)
             .append_column("label", _to_parcels(labels, offsets))
             .append_column("count", _to_parcels(counts[numbers], offsets))
             .append_column("distinct", pa.repeat(len(counts), len(parcels)))
@@ -156,16 +171,19 @@ class _Exchange:
         keys = next(running)
         groups, parcels = Groups(keys.columns), parcels.sort_by("shard")
         order = self.order_sent(keys, groups)
-        shard = np.repeat(parcels["shard"].to_numpy().astype(np.uint64), parcels["keys"].to_numpy())
-        labels = scatter(self.label(_from_parcels(parcels, "label"), shard), order)
+        labels = _from_parcels(parcels, "label").view(self.label_type)
+        if self.stride == 1:
+            shard = np.repeat(parcels["shard"].to_numpy(), parcels["keys"].to_numpy())
+            labels = self.label(labels, shard.view(np.uint64))
         counts = scatter(_from_parcels(parcels, "count"), order)
-        following = running.send(Tally(keys, groups, labels, counts))
+        following = running.send(Tally(keys, groups, scatter(labels, order), counts))
         return pa.table(pack(following)).append_column("block", own["block"])
 
     def deal(self, distinct: Sequence[np.ndarray]) -> tuple:
         """An order of ascending keys by shard, the shards that get any, and their offsets in it."""
         hashes = reduce(combine, distinct[1:], mix(distinct[0]))
         shard = ((hashes >> 32) * self.shards >> 32).astype(np.min_scalar_type(self.shards))
+        shard //= self.stride
         order = np.argsort(shard, kind="stable")
         offsets = run_offsets(changes(shard[order]))
         return order, shard[order[offsets[:-1]]], offsets
@@ -210,7 +228,8 @@ class _Ranking(_Exchange):
         self.below = offsets_of(sizes).astype(np.uint64)
 
     def deal(self, distinct: Sequence[np.ndarray]) -> tuple:
-        cuts = np.searchsorted(_comparable(distinct), self.splitters)
+        bounds = self.splitters[self.stride - 1 :: self.stride]
+        cuts = np.searchsorted(_comparable(distinct), bounds)
         sizes = np.diff(cuts, prepend=0, append=len(distinct[0]))
         return slice(None), np.flatnonzero(sizes), offsets_of(sizes[sizes > 0])
 
@@ -224,6 +243,8 @@ class _Ranking(_Exchange):
 class _Ownership(_Exchange):
     """Sends each key's smallest owner along, and labels it by the smallest of those."""
 
+    label_type = np.int64
+
     def __init__(self, step: Step, columns: int, shards: int):
         super().__init__(step, columns, shards)
         self.asked.append("owner")
@@ -235,24 +256,21 @@ class _Ownership(_Exchange):
         return groups.reduce(np.minimum, _from_parcels(parcels, "owner").view(np.int64))[numbers]
 
     def label(self, in_shard: np.ndarray, shard: np.ndarray) -> np.ndarray:
-        return in_shard.view(np.int64)
+        return in_shard
 
 
-def _run(blocks: BlockTable, exchange: _Exchange, waves: int = 1) -> BlockTable:
-    def answer(parcels: pa.Table) -> pa.Table:
-        return exchange.answer(parcels)
+def _run(blocks: BlockTable, exchange: _Exchange, waves: int = 1, span: int = 0) -> BlockTable:
+    """Run an exchange in which each block has keys for ``span`` shards, or for all of them."""
 
     def finish(own: pa.Table, parcels: pa.Table) -> pa.Table:
         return exchange.finish(own, parcels)
 
+    fan_out = int(blocks.rows.sparkSession.conf.get(FAN_OUT_SETTING, str(_FAN_OUT)))
+    exchange.stride = math.ceil((span or exchange.shards) / max(fan_out, 2))
     asked = blocks.rows.mapInArrow(exchange.ask, _parcel_schema(exchange.asked))
-    answers, answer_schema = [], f"{_parcel_schema(['label', 'count'])}, distinct long"
-    for wave in range(waves):
-        shards = asked.where(F.col("shard") % waves == wave).groupBy("shard")
-        answers.append(Staged(shards.applyInArrow(answer, answer_schema)))
+    answers = (_answered if exchange.stride == 1 else _relayed)(asked, exchange, waves)
 
-    answered, parts = reduce(DataFrame.union, (own.rows for own in answers)), []
-    exchange.prepare(answered)
+    answered, parts = _union(answers), []
     for number, part in enumerate(blocks.parts):
         own = answered.where(part_number(len(blocks.parts)) == number).groupBy("block")
         together = part.rows.groupBy("block").cogroup(own)
@@ -263,6 +281,49 @@ def _run(blocks: BlockTable, exchange: _Exchange, waves: int = 1) -> BlockTable:
     return BlockTable(parts)
 
 
+def _answered(asked: DataFrame, exchange: _Exchange, waves: int) -> list[Staged]:
+    def answer(parcels: pa.Table) -> pa.Table:
+        return exchange.answer(parcels)
+
+    schema = f"{_parcel_schema(['label', 'count'])}, distinct long"
+    shards = (asked.where(F.col("shard") % waves == wave).groupBy("shard") for wave in range(waves))
+    answers = [Staged(own.applyInArrow(answer, schema)) for own in shards]
+    exchange.prepare(_union(answers))
+    return answers
+
+
+def _relayed(asked: DataFrame, exchange: _Exchange, waves: int) -> list[Staged]:
+    """Answer parcels by making blocks of them, as many per range as it has shards."""
+    names, key_names = exchange.asked, exchange.key_names
+
+    def gather(parcels: pa.Table) -> pa.Table:
+        address = {name: parcels[name].to_numpy() for name in _ADDRESS}
+        return pa.table(pack(address | {name: _from_parcels(parcels, name) for name in names}))
+
+    def ask_on(block: Block) -> Generator:
+        owners = block["owner"].view(np.int64) if "owner" in block else None
+        tally = yield Keys([block[own] for own in key_names], owners=owners, weights=block["count"])
+        yield {own: block[own] for own in _ADDRESS} | {"label": tally.label, "count": tally.count}
+
+    def reply(block: Block) -> pa.RecordBatch:
+        offsets = offsets_of(block["keys"])
+        parcels = {name: _to_parcels(block[name], offsets) for name in ("label", "count")}
+        return pa.record_batch(block | parcels)
+
+    relay = F.pmod(F.xxhash64("block"), F.lit(exchange.stride))
+    gathered = asked.withColumn("relay", relay).groupBy("shard", "relay")
+    onward = copy.copy(exchange)
+    onward.step = ask_on
+    relays = _run(new_blocks(gathered.applyInArrow(gather, PACKED)), onward, waves, exchange.stride)
+    answers = Staged(relays.unpacked(reply, _parcel_schema(["label", "count"])))
+    relays.discard()
+    return [answers]
+
+
+def _union(tables: Sequence[Staged]) -> DataFrame:
+    return reduce(DataFrame.union, (table.rows for table in tables))
+
+
 def _shard_count(blocks: BlockTable, density: float) -> int:
     partitions = int(blocks.rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return max(partitions, math.ceil(blocks.size * density / _KEYS_PER_SHARD))
@@ -294,6 +355,8 @@ def _new_in_text(keys: Keys, groups: Groups) -> np.ndarray:
 
 
 def _counts(keys: Keys, groups: Groups) -> np.ndarray:
+    if keys.weights is not None:
+        return groups.reduce(np.add, keys.weights)
     if keys.texts is None:
         return np.diff(groups.offsets)
     return np.diff(offsets_of(_new_in_text(keys, groups))[groups.offsets])

@@ -10,7 +10,7 @@ from pyspark import TaskContext
 from erario.llm.arrays import range_mask, sort_order
 from erario.llm.blocks import pack, text_blocks, unpack
 from erario.llm.documents import keyed
-from erario.llm.tally import Keys, count_keys, first_owners, name_keys, rank_keys
+from erario.llm.tally import FAN_OUT_SETTING, Keys, count_keys, first_owners, name_keys, rank_keys
 from tests.llm.corpus import frame, repetitive_rows
 from tests.support import tuples
 
@@ -40,7 +40,10 @@ def test_a_block_comes_back_as_it_was_packed():
 
 
 @pytest.mark.parametrize("exchange", [count_keys, name_keys, rank_keys, first_owners])
-def test_every_block_learns_the_truth_although_first_attempts_fail(spark, small_blocks, exchange):
+@pytest.mark.parametrize("fan_out", [2, 100])
+def test_blocks_learn_the_truth_despite_failures(spark, small_blocks, configure, exchange, fan_out):
+    configure(FAN_OUT_SETTING, fan_out)
+
     def step(block):
         if TaskContext.get().attemptNumber() == 0:
             raise OSError("A failure made up for the test")
