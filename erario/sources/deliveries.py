@@ -45,8 +45,8 @@ class Delivery:
 
         self.manifest: list[Version] = []
         if store:
-            entries = union_all([self._entries(), *([known] if known else [])])
-            self.manifest.append(store.stage(name, entries.distinct()))
+            entries = self._entries().unionByName(known).distinct() if known else self._entries()
+            self.manifest.append(store.stage(name, entries))
 
     def files(self) -> DataFrame:
         """``file_no`` and ``file_name`` of every file."""

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from erario.sources.records import Piece
+from erario.sources.records import Piece, Quoting
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -97,7 +97,7 @@ def split_at_records(batches: Batches, separator: str) -> Batches:
     of a record that ``never_ends`` only that beginning is passed on.
     """
     for row in _rows(batches):
-        content, piece = row["content"], Piece(row["content"], separator, row["starts_open"])
+        content, piece = row["content"], Quoting(row["content"], separator, row["starts_open"])
         first = piece.line_ends.min(initial=len(content)) if row["starts_open"] else 0
         last = piece.line_ends.max(initial=first)
         parts = list(enumerate([content[first:last], content[last:]], 2 * row["piece_no"]))
@@ -165,7 +165,7 @@ def _facts(content: bytes, separator: str) -> dict:
         content.decode()
     except UnicodeDecodeError:
         return {"content": None, "problem": "not_utf8"}
-    fresh, continued = Piece(content, separator), Piece(content, separator, starts_open=True)
+    fresh, continued = Piece(content, separator), Quoting(content, separator, starts_open=True)
     return {
         "records": len(fresh.widths),
         "common_width": fresh.widths[0] if len(np.unique(fresh.widths)) == 1 else None,

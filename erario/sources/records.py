@@ -18,21 +18,48 @@ def column_names(header: Sequence[str]) -> list[str]:
     return ["ano" if name == "año" else name for name in map(str.lower, header)]
 
 
-class Piece:
-    """The records that end in a piece, which ``starts_open`` if it begins inside a quoted field."""
+class Quoting:
+    """Where a piece is inside quoted fields. It ``starts_open`` if it begins inside one.
+
+    A run of quotes of even length changes nothing. An odd one after a separator or line end opens
+    or closes a field, and any other odd one leaves none open, so no loop over the text is needed.
+    """
 
     def __init__(self, content: bytes, separator: str, starts_open: bool = False):
         self._data = data = np.frombuffer(content, np.uint8)
-        is_stop = (data == ord(separator)) | (data == _LF)
-        runs, is_open, self._markup = _quoting(data, is_stop, starts_open)
-        self.ends_open = bool(is_open[-1])
-
-        stops = np.flatnonzero(is_stop)
-        stops = stops[~is_open[np.searchsorted(runs, stops)]]
-        last = np.flatnonzero(data[stops] == _LF)
-        self.line_ends = stops[last] + 1
+        quotes = np.flatnonzero(data == _QUOTE)
+        firsts = np.flatnonzero(np.diff(quotes, prepend=-2) > 1)
+        self._runs, lengths = quotes[firsts], np.diff(firsts, append=len(quotes))
+        before = data[self._runs - 1]
+        is_odd, may_open = lengths % 2 == 1, (before == ord(separator)) | (before == _LF)
+        toggles = np.cumsum(is_odd & may_open) + starts_open
+        undone = np.maximum.accumulate(np.where(is_odd & ~may_open, toggles, 0))
+        self._is_open = np.append(starts_open, (toggles - undone) % 2 == 1)
+
+        inside = self._is_open[:-1]
+        kept = np.select([inside, may_open], [lengths // 2, (lengths - 1) // 2], lengths)
+        self._markup = quotes[quotes >= np.repeat(self._runs + kept, lengths)]
+        self.ends_open = bool(self._is_open[-1])
+        self.line_ends = self._unquoted(data == _LF) + 1
+
+    def rest(self) -> bytes:
+        """What follows the last record: the beginning of one whose quoted field is still open."""
+        return self._data[self.line_ends.max(initial=0) :].tobytes()
+
+    def _unquoted(self, marked: np.ndarray) -> np.ndarray:
+        positions = np.flatnonzero(marked)
+        return positions[np.repeat(~self._is_open, _between(positions, self._runs))]
+
+
+class Piece(Quoting):
+    """The records that end in a piece which starts at a record."""
+
+    def __init__(self, content: bytes, separator: str):
+        super().__init__(content, separator)
+        stops = self._unquoted((self._data == ord(separator)) | (self._data == _LF))
+        last = np.searchsorted(stops, self.line_ends - 1)
         self._starts, self._ends = np.append(0, stops + 1)[:-1], stops
-        self._ends[last] -= data[stops[last] - 1] == _CR
+        self._ends[last] -= self._data[stops[last] - 1] == _CR
 
         widths = np.diff(last, prepend=-1)
         filled = (widths > 1) | (self._starts[last] < self._ends[last])
@@ -42,12 +69,12 @@ class Piece:
         """The first record as column names, if there is one."""
         if not len(self.widths):
             return None
-        fields = self._fields()[2 * self._firsts[0] :][: 2 * self.widths[0]]
-        return column_names(fields.to_pylist()[::2])
+        first = slice(self._firsts[0], self._firsts[0] + self.widths[0])
+        return column_names(self._fields(first).to_pylist()[::2])
 
     def columns(self, positions: Sequence[int], wanted: np.ndarray) -> list[pa.Array]:
         """Each record's field at each position; null if empty, at -1, or the record unwanted."""
-        fields = self._fields()
+        fields = self._fields(slice(None))
         is_empty = np.diff(np.frombuffer(fields.buffers()[1], np.int32)) == 0
         columns = []
         for position in positions:
@@ -62,35 +89,22 @@ class Piece:
         records = _strings(self._data, self._starts[self._firsts], ends)
         return records.take(pa.array(2 * np.arange(len(wanted)), mask=~wanted))
 
-    def rest(self) -> bytes:
-        """What follows the last record: the beginning of one whose quoted field is still open."""
-        return self._data[self.line_ends.max(initial=0) :].tobytes()
-
-    def _fields(self) -> pa.Array:
-        starts, ends = (at - np.searchsorted(self._markup, at) for at in (self._starts, self._ends))
-        return _strings(np.delete(self._data, self._markup), starts, ends)
-
+    def _fields(self, chosen: slice) -> pa.Array:
+        starts, ends = self._starts[chosen], self._ends[chosen]
+        data = self._data[: ends.max(initial=0)]
+        markup = self._markup[self._markup < len(data)]
+        shifts = np.arange(len(markup) + 1)
+        starts, ends = (at - np.repeat(shifts, _between(at, markup)) for at in (starts, ends))
+        return _strings(np.delete(data, markup), starts, ends)
 
-def _quoting(data: np.ndarray, is_stop: np.ndarray, starts_open: bool) -> tuple[np.ndarray, ...]:
-    """The runs of quotes; whether a field is open before each and after all; the quotes to drop.
-
-    A run of even length changes nothing. An odd one after a separator or line end opens or closes
-    a field, and any other odd one leaves none open, so no loop over the text is needed.
-    """
-    quotes = np.flatnonzero(data == _QUOTE)
-    firsts = np.flatnonzero(np.diff(quotes, prepend=-2) > 1)
-    runs, lengths = quotes[firsts], np.diff(firsts, append=len(quotes))
-    is_odd, may_open = lengths % 2 == 1, is_stop[runs - 1]
-    toggles = np.cumsum(is_odd & may_open) + starts_open
-    undone = np.maximum.accumulate(np.where(is_odd & ~may_open, toggles, 0))
-    is_open = np.append(starts_open, (toggles - undone) % 2 == 1)
 
-    literal = np.select([is_open[:-1], may_open], [lengths // 2, (lengths - 1) // 2], lengths)
-    is_markup = quotes >= np.repeat(runs + literal, lengths)
-    return runs, is_open, quotes[is_markup]
+def _between(positions: np.ndarray, marks: np.ndarray) -> np.ndarray:
+    """How many ascending positions lie up to each mark from the one before, and after the last."""
+    return np.diff(np.searchsorted(positions, marks, "right"), prepend=0, append=len(positions))
 
 
 def _strings(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
     """A view of ascending byte ranges as every second string, with the gaps between them."""
-    offsets = np.append(np.stack([starts, ends], axis=1), len(data)).astype(np.int32)
+    offsets = np.full(2 * len(starts) + 1, len(data), np.int32)
+    offsets[:-1:2], offsets[1::2] = starts, ends
     return pa.StringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(data))
