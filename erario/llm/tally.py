@@ -15,7 +15,7 @@ of a range form relay blocks that ask on their behalf, by the same exchange.
 import copy
 import math
 from collections.abc import Callable, Generator, Iterator, Sequence
-from functools import cached_property, reduce
+from functools import cached_property, partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -114,7 +114,7 @@ def count_keys(blocks: BlockTable, step: Step, columns: int, density: float = 1.
 def rank_keys(blocks: BlockTable, step: Step, columns: int, waves: int = 1) -> BlockTable:
     """Run a step whose labels are the dense ranks of their keys: a sort by sampled key ranges.
 
-    Sorting the ranges in several ``waves`` repeats the blocks' work, and shuffles less at a time.
+    Sorting the ranges in several ``waves`` reads the blocks as often, and shuffles less at a time.
     """
     return _run(blocks, _Ranking(step, columns, _splitters(blocks, step, columns)), waves)
 
@@ -137,10 +137,10 @@ class _Exchange:
         self.key_names = [f"key{number}" for number in range(columns)]
         self.asked = [*self.key_names, "count"]
 
-    def ask(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def ask(self, batches: Iterator[pa.RecordBatch], wave: range) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for number, arrays in zip(batch["block"].to_pylist(), batch["arrays"]):
-                keys = next(self.step(unpack(arrays)))
+                keys = self.narrowed(next(self.step(unpack(arrays))), wave)
                 groups = Groups(keys.columns)
                 distinct = keys.spelled(groups.keys)
                 order, shards, offsets = self.deal(distinct)
@@ -188,6 +188,10 @@ class _Exchange:
         offsets = run_offsets(changes(shard[order]))
         return order, shard[order[offsets[:-1]]], offsets
 
+    def narrowed(self, keys: Keys, wave: range) -> Keys:
+        """The keys, or fewer if it is quick to see that the others are for no shard of a wave."""
+        return keys
+
     def prepare(self, answers: DataFrame) -> None:
         """Learn what the blocks must know about all shards, once those have answered."""
 
@@ -221,6 +225,16 @@ class _Ranking(_Exchange):
         super().__init__(step, columns, len(splitters) + 1)
         self.splitters, self.below = splitters, None
 
+    def narrowed(self, keys: Keys, wave: range) -> Keys:
+        if len(wave) == self.shards or keys.weights is not None:
+            return keys
+        leading = self.splitters.view(">u8")[:: len(self.key_names)]
+        bounds = np.pad(leading, 1, constant_values=np.array([0, 2**64 - 1], np.uint64))
+        (first,) = keys.spelled(keys.columns[:1])
+        near = np.flatnonzero((first >= bounds[wave.start]) & (first <= bounds[wave.stop]))
+        texts = None if keys.texts is None else keys.texts[near]
+        return keys._replace(columns=[column[near] for column in keys.columns], texts=texts)
+
     def prepare(self, answers: DataFrame) -> None:
         found = answers.select("shard", "distinct").distinct().toArrow()
         sizes = np.zeros(self.shards, np.int64)
@@ -267,8 +281,7 @@ def _run(blocks: BlockTable, exchange: _Exchange, waves: int = 1, span: int = 0)
 
     fan_out = int(blocks.rows.sparkSession.conf.get(FAN_OUT_SETTING, str(_FAN_OUT)))
     exchange.stride = math.ceil((span or exchange.shards) / max(fan_out, 2))
-    asked = blocks.rows.mapInArrow(exchange.ask, _parcel_schema(exchange.asked))
-    answers = (_answered if exchange.stride == 1 else _relayed)(asked, exchange, waves)
+    answers = (_answered if exchange.stride == 1 else _relayed)(blocks, exchange, waves)
 
     answered, parts = _union(answers), []
     for number, part in enumerate(blocks.parts):
@@ -281,18 +294,26 @@ def _run(blocks: BlockTable, exchange: _Exchange, waves: int = 1, span: int = 0)
     return BlockTable(parts)
 
 
-def _answered(asked: DataFrame, exchange: _Exchange, waves: int) -> list[Staged]:
+def _asked(blocks: BlockTable, exchange: _Exchange, wave: range) -> DataFrame:
+    """The parcels for some of the shards."""
+    ask, schema = partial(exchange.ask, wave=wave), _parcel_schema(exchange.asked)
+    is_in_wave = F.col("shard").between(wave.start, wave.stop - 1)
+    return blocks.rows.mapInArrow(ask, schema).where(is_in_wave)
+
+
+def _answered(blocks: BlockTable, exchange: _Exchange, waves: int) -> list[Staged]:
     def answer(parcels: pa.Table) -> pa.Table:
         return exchange.answer(parcels)
 
     schema = f"{_parcel_schema(['label', 'count'])}, distinct long"
-    shards = (asked.where(F.col("shard") % waves == wave).groupBy("shard") for wave in range(waves))
-    answers = [Staged(own.applyInArrow(answer, schema)) for own in shards]
+    edges = [exchange.shards * wave // waves for wave in range(waves + 1)]
+    asked = (_asked(blocks, exchange, wave) for wave in map(range, edges, edges[1:]))
+    answers = [Staged(own.groupBy("shard").applyInArrow(answer, schema)) for own in asked]
     exchange.prepare(_union(answers))
     return answers
 
 
-def _relayed(asked: DataFrame, exchange: _Exchange, waves: int) -> list[Staged]:
+def _relayed(blocks: BlockTable, exchange: _Exchange, waves: int) -> list[Staged]:
     """Answer parcels by making blocks of them, as many per range as it has shards."""
     names, key_names = exchange.asked, exchange.key_names
 
@@ -311,6 +332,7 @@ def _relayed(asked: DataFrame, exchange: _Exchange, waves: int) -> list[Staged]:
         return pa.record_batch(block | parcels)
 
     relay = F.pmod(F.xxhash64("block"), F.lit(exchange.stride))
+    asked = _asked(blocks, exchange, range(exchange.shards))
     gathered = asked.withColumn("relay", relay).groupBy("shard", "relay")
     onward = copy.copy(exchange)
     onward.step = ask_on

@@ -54,7 +54,8 @@ def test_blocks_learn_the_truth_despite_failures(spark, small_blocks, configure,
         yield {"key": key, "owner": owners, "label": tally.label, "count": tally.count}
 
     blocks = text_blocks(keyed(frame(spark, repetitive_rows(seed=0)), "doc_id", "text")).split(2)
-    found = exchange(blocks, step, columns=2).unpacked(
+    options = {"waves": 3} if exchange is rank_keys else {}
+    found = exchange(blocks, step, columns=2, **options).unpacked(
         lambda block: pa.record_batch({name: own.astype(np.int64) for name, own in block.items()}),
         "key long, owner long, label long, count long",
     )
