@@ -6,6 +6,7 @@ leave other columns, repeated rows and empty tables as they are. A null or empty
 spans, and a text of any length is searched whole, in linear time.
 """
 
+import ipaddress
 import re
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
@@ -22,6 +23,7 @@ Span = tuple[str, int, int, float]
 
 _CONTEXT_CHARACTERS = 40
 _CONTEXT_WEIGHT = 0.35
+_GROUP = re.compile("[0-9A-Za-z]+")
 
 
 @dataclass(frozen=True)
@@ -32,7 +34,9 @@ class Recognizer:
     named ``value``, only that is the span. ``supporting`` and ``opposing`` are lower-case context
     words, separated by spaces. A ``core`` kind is reported whatever its score. If the pattern
     starts with an unbounded run of a character class, ``leading_run`` names that class, so that a
-    run which has failed is not tried again from each of its characters.
+    run which has failed is not tried again from each of its characters. A ``grouped`` kind is
+    written in groups that a neighbouring number or word can run into, so a match that fails is
+    tried again without its last groups, and then from its next one. Its pattern must be bounded.
     """
 
     kind: str
@@ -43,6 +47,7 @@ class Recognizer:
     opposing: str = ""
     core: bool = False
     leading_run: str = ""
+    grouped: bool = False
 
 
 def passes_luhn(number: str) -> bool:
@@ -68,6 +73,14 @@ def _is_address(address: str) -> bool:
     return all(len(part) <= 3 and int(part or "0") <= 255 for part in parts)
 
 
+def _is_long_address(address: str) -> bool:
+    try:
+        ipaddress.IPv6Address(address)
+    except ValueError:
+        return False
+    return bool(_digits(address))
+
+
 def _is_card(number: str) -> bool:
     return 16 <= len(_digits(number)) <= 19 and passes_luhn(number)
 
@@ -76,6 +89,10 @@ def _is_short_card(number: str) -> bool:
     return 13 <= len(_digits(number)) <= 15 and passes_luhn(number)
 
 
+def _is_embedded_card(number: str) -> bool:
+    return len(_digits(number)) >= 15 and passes_luhn(number)
+
+
 def _is_phone(number: str) -> bool:
     return 8 <= len(_digits(number)) <= 15
 
@@ -86,6 +103,7 @@ def _is_issuable(social_security_number: str) -> bool:
 
 
 # Context words that several kinds share.
+_HOST_WORDS = "ip address host server client login"
 _CARD_WORDS = "card credit debit visa mastercard amex payment carte karte tarjeta"
 _PHONE_WORDS = "phone telephone tel call mobile cell fax téléphone telefon teléfono"
 _SERIAL_WORDS = "isbn serial order invoice tracking sku part"
@@ -105,7 +123,7 @@ RECOGNIZERS = (
         r"[0-9]+(?:\.[0-9]+){3}",
         score=0.6,
         confirms=_is_address,
-        supporting="ip address host server client login",
+        supporting=_HOST_WORDS,
         opposing="version release section build",
         core=True,
         leading_run="[0-9]",
@@ -123,10 +141,40 @@ RECOGNIZERS = (
         confirms=passes_mod_97,
         supporting="iban account bank transfer compte konto cuenta",
         opposing=_SERIAL_WORDS,
+        grouped=True,
     ),
     Recognizer(
         "short_card", r"[0-9](?:[ -]?[0-9]){12,}", 0.3, _is_short_card, _CARD_WORDS, _SERIAL_WORDS
     ),
+    # The core patterns take in any digits beside a card or phone number, and then reject it.
+    Recognizer(
+        "embedded_card", r"\b[2-6][0-9]{15}\b", 0.5, passes_luhn, _CARD_WORDS, _SERIAL_WORDS
+    ),
+    Recognizer(
+        "grouped_card",
+        r"\b(?:[2-6][0-9]{3}(?:[ -][0-9]{4}){3}|3[47][0-9]{2}[ -]?[0-9]{6}[ -]?[0-9]{5})\b",
+        score=0.3,
+        confirms=_is_embedded_card,
+        supporting=_CARD_WORDS,
+        opposing=_SERIAL_WORDS,
+        grouped=True,
+    ),
+    Recognizer(
+        "embedded_phone",
+        r"\+[0-9][ ().0-9-]{6,22}[0-9]\b",
+        score=0.3,
+        confirms=_is_phone,
+        supporting=_PHONE_WORDS,
+        opposing=_SERIAL_WORDS,
+        grouped=True,
+    ),
+    Recognizer(
+        "ipv6",
+        r"\b[0-9A-Fa-f]{1,4}(?:::?[0-9A-Fa-f]{1,4}){2,}\b",
+        score=0.6,
+        confirms=_is_long_address,
+        supporting=_HOST_WORDS,
+    ),
     Recognizer(
         "ssn",
         r"\b[0-9]{3}-[0-9]{2}-[0-9]{4}\b",
@@ -145,7 +193,8 @@ RECOGNIZERS = (
     Recognizer("access_key", r"\bA[KS]IA[A-Z0-9]{16}\b", 0.8, supporting="key access secret"),
     Recognizer(
         "secret",
-        r"(?i:password|passwd|secret|token|api_?key) ?[=:] ?[\"']?(?P<value>[^\s\"']{8,})",
+        r"(?i:password|passwd|secret|token|(?:api|access|secret|private)[_-]?key)"
+        r"[\"']?[ \t]*[=:][ \t]*[\"']?(?P<value>[^\s\"']{8,})",
         score=0.7,
         confirms=lambda value: bool(_digits(value)),
         opposing="placeholder sample",
@@ -159,7 +208,7 @@ def find_pii(
     """A text's spans: ``kind``, ``start`` and exclusive ``end`` in code points, and ``score``.
 
     They come by recognizer and then by start. The matches of a kind are leftmost and disjoint, and
-    one that fails its check is not tried in a shorter form. Kinds that are not core need
+    a core match that fails its check is not tried in a shorter form. Kinds that are not core need
     ``min_score``, which a tie reaches, and must add to the spans of the kinds before them.
     """
 
@@ -206,9 +255,7 @@ def _screened(
 def _spans(text: str, recognizers: Sequence[Recognizer], min_score: float) -> list[Span]:
     spans, taken = [], bytearray(len(text))
     for recognizer in recognizers:
-        for start, end in _proposals(text, recognizer):
-            if not recognizer.confirms(text[start:end]):
-                continue
+        for start, end in _confirmed(text, recognizer):
             score = _score(text, start, end, recognizer)
             if recognizer.core or (score >= min_score and not all(taken[start:end])):
                 spans.append((recognizer.kind, start, end, score))
@@ -216,14 +263,21 @@ def _spans(text: str, recognizers: Sequence[Recognizer], min_score: float) -> li
     return spans
 
 
-def _proposals(text: str, recognizer: Recognizer) -> Iterator[tuple[int, int]]:
+def _confirmed(text: str, recognizer: Recognizer) -> Iterator[tuple[int, int]]:
     guard = f"(?<!{recognizer.leading_run})" if recognizer.leading_run else ""
     anywhere = re.compile(recognizer.pattern, re.ASCII)
     at_run_start = re.compile(f"{guard}(?:{recognizer.pattern})", re.ASCII)
     position = 0
     while match := anywhere.match(text, position) or at_run_start.search(text, position):
-        yield match.span(match.lastgroup or 0)
-        position = match.end()
+        start, last = match.span(match.lastgroup or 0)
+        ends, position = [last], match.end()
+        if recognizer.grouped:
+            ends, position = [own.end() for own in _GROUP.finditer(text, start, last)], start + 1
+        for end in reversed(ends):
+            if recognizer.confirms(text[start:end]):
+                yield start, end
+                position = max(position, end)
+                break
 
 
 def _score(text: str, start: int, end: int, recognizer: Recognizer) -> float:

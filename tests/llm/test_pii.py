@@ -56,6 +56,39 @@ def test_checksums_and_context_decide_the_further_kinds(spark):
     assert [[span.kind for span in own] for own in found] == list(expected.values())
 
 
+def test_neighbouring_numbers_and_words_hide_nothing(spark):
+    expected = {
+        "IBAN BE68 5390 0754 7034 BIC ABCDBEBB": "IBAN [IBAN] BIC ABCDBEBB",
+        "AB12 ES91 2100 0418 4502 0005 1332 EUR 100": "AB12 [IBAN] EUR 100",
+        "BE68 5390 0754 7034 BE68 5390 0754 7034": "[IBAN] [IBAN]",
+        "4111111111111111 5500005555555559": "[EMBEDDED_CARD] [EMBEDDED_CARD]",
+        "card 4111 1111 1111 1111 12 27": "card [GROUPED_CARD] 12 27",
+        "card 2025 4111 1111 1111 1111": "card 2025 [GROUPED_CARD]",
+        "Amex 3782 822463 10005 1234": "Amex [GROUPED_CARD] 1234",
+        "call +44 20 7946 0958 2024-01-15": "call [EMBEDDED_PHONE] 2024-01-15",
+        "from [2001:db8::8a2e:370:7334]:443": "from [[IPV6]]:443",
+        '{"password": "made-up-4-tests"}': '{"password": "[SECRET]"}',
+        "secret_access_key   = madeUp4Tests": "secret_access_key   = [SECRET]",
+    }
+    harmless = [
+        "IBAN BE69 5390 0754 7034 BIC ABCDBEBB",
+        "card 4111 1111 1111 1112 12 27",
+        "sums 4111 1111 1111 1111 1227",
+        "order 4111111111111111 2025",
+        "grew by +1 000 000 000 000 000 000",
+        "at 12:30:45, add::face::bed on 00:1a:2b:3c:4d:5e",
+    ]
+    docs = frame(spark, list(enumerate([*expected, *harmless])))
+    found = docs.select("doc_id", redact_pii("text")).collect()
+    assert [row[1] for row in sorted(found)] == [*expected.values(), *harmless]
+
+
+def test_a_long_table_of_groups_is_searched_to_the_end(spark):
+    text = f"{'2025 AB12 ' * 20_000}{'2026 ' * 20_000}4111 1111 1111 1111 card"
+    (found,) = spans_of(spark, [text])
+    assert text[found[-1].start :] == "4111 1111 1111 1111 card"
+
+
 def test_context_moves_scores_but_core_spans_stay(spark):
     contexts = ["server", "", "version", "server " + "x" * 60]
     found = spans_of(spark, [f"{context} 1.2.3.4" for context in contexts])
