@@ -1,26 +1,26 @@
 """Find the documents that contain a benchmark item, verbatim or lightly edited.
 
 The corpus is searched where it lies, against an index of the benchmark that travels with the
-tasks. To bound that index, a large benchmark is split into parts that are searched in turn.
+tasks, so it is read once and not shuffled. To bound that index, a large benchmark is split into
+parts. Each further part costs a scan, and their matches are joined back to the documents.
 """
 
 import math
-from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from erario.llm.arrays import list_numbers, offsets_of, ranges
+from erario.llm.arrays import changes, list_numbers, offsets_of, ranges
 from erario.llm.cgk import index_with_recall
-from erario.llm.documents import KEY, keyed, keyed_rows, text_of
+from erario.llm.documents import KEY, keyed, text_of
 from erario.llm.staging import staged
-from erario.llm.texts import folded_words, sliced, whole
+from erario.llm.texts import folded_words, slices, whole
+from erario.operators.reshape import union_all
 
 _PASSAGE_WORDS = 64
-_MATCHES = "owner long, digest binary, item_id long, edits long, item_words long, end_word long"
+_MATCHES = "array<struct<edit_rate: double, item_id: long, edits: long, end_word: long>>"
 
 
 class Decontamination:
@@ -51,13 +51,22 @@ class Decontamination:
     ):
         if not 0 <= max_edit_rate <= 0.5:
             raise ValueError("max_edit_rate must be from 0 to 0.5")
-        self._rows = keyed_rows(docs, id_col, text_col)
-        self._documents = keyed(docs, id_col, text_col)
-        found = [
-            staged(_search(self._documents, items, max_edit_rate, recall, seed))
-            for items in _parts(benchmark, index_bytes)
-        ]
-        self._matches = reduce(DataFrame.union, found)
+        items = benchmark.select(F.col("item_id").cast("long"), text_of("text").alias("text"))
+        *further, last = _parts(items.distinct(), index_bytes)
+        documents = keyed(docs, id_col, text_col, F.struct("*").alias("row"))
+
+        def search(part: DataFrame) -> Column:
+            return _matches(part, max_edit_rate, recall, seed)
+
+        self._rows = documents.withColumn("matches", search(last))
+        if further:
+            found = [
+                staged(documents.select(*KEY, F.explode(search(part)).alias("match")))
+                for part in further
+            ]
+            more = union_all(found).groupBy(*KEY).agg(F.collect_set("match").alias("more"))
+            together = F.concat("matches", F.coalesce("more", F.array()))
+            self._rows = self._rows.join(more, KEY, "left").withColumn("matches", together)
 
     def report(self) -> DataFrame:
         """Per input row: ``doc_id``, whether it is ``contaminated``, and by ``n_items``.
@@ -65,58 +74,54 @@ class Decontamination:
         ``closest`` is the match with the lowest edit rate, and in a tie the smallest item id: its
         ``edit_rate``, ``item_id``, ``edits``, and the ``end_word`` before which it ends.
         """
-        rate = (F.col("edits") / F.col("item_words")).alias("edit_rate")
-        leaks = self._matches.groupBy(*KEY).agg(
-            F.count_distinct(F.struct("item_id")).alias("n_items"),
-            F.min(F.struct(rate, "item_id", "edits", "end_word")).alias("closest"),
-        )
-        return self._documents.join(leaks, KEY, "left").select(
+        return self._rows.select(
             "doc_id",
-            F.col("n_items").isNotNull().alias("contaminated"),
-            F.coalesce("n_items", F.lit(0)).alias("n_items"),
-            "closest",
+            (F.size("matches") > 0).alias("contaminated"),
+            F.size(F.array_distinct("matches.item_id")).cast("long").alias("n_items"),
+            F.array_min("matches").alias("closest"),
         )
 
     def clean(self) -> DataFrame:
         """The input rows that contain no item, with all their columns."""
-        return self._rows.join(self._matches, KEY, "left_anti").select("row.*")
+        return self._rows.where(F.size("matches") == 0).select("row.*")
 
 
-def _parts(benchmark: DataFrame, index_bytes: int) -> Iterator[pa.Table]:
-    items = benchmark.select(F.col("item_id").cast("long"), text_of("text").alias("text"))
-    items = items.distinct()
+def _parts(items: DataFrame, index_bytes: int) -> list[DataFrame]:
     size = items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 1
     parts = math.ceil(size / index_bytes)
-    for part in range(parts):
-        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part)
-        yield own.toArrow().sort_by([("text", "ascending"), ("item_id", "ascending")])
+    number = F.pmod(F.xxhash64("item_id", "text"), F.lit(parts))
+    return [items.where(number == own) for own in range(parts)]
 
 
-def _search(
-    documents: DataFrame, items: pa.Table, max_edit_rate: float, recall: float, seed: int
-) -> DataFrame:
+def _matches(part: DataFrame, max_edit_rate: float, recall: float, seed: int) -> Column:
+    """The best match in ``text`` of each passage of some items."""
+    items = part.toArrow().sort_by([("text", "ascending"), ("item_id", "ascending")])
     words = folded_words(items["text"])
     offsets, item_of = _passages(words.offsets)
     if not len(item_of):
-        return documents.sparkSession.createDataFrame([], _MATCHES)
+        return F.array().cast(_MATCHES)
     edits = np.floor(np.round(np.diff(offsets) * max_edit_rate, 9)).astype(np.int64)
     index = index_with_recall(words.hashes(), offsets, edits, recall, seed)
     item_ids = whole(items["item_id"]).take(item_of)
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in sliced(batches):
-            own = folded_words(part["text"])
-            found = np.unique(index.search(own.hashes(), own.offsets), axis=0)
-            text, passage, distance, end = found.T
-            matches = {
-                "item_id": item_ids.take(passage),
-                "edits": distance,
-                "item_words": index.lengths[passage],
-                "end_word": end - own.offsets[text],
-            }
-            yield pa.record_batch({name: part[name].take(text) for name in KEY} | matches)
-
-    return documents.select(*KEY, "text").mapInArrow(search, _MATCHES)
+    def search_slice(texts: pa.Array) -> pa.Array:
+        own = folded_words(texts)
+        found = np.unique(index.search(own.hashes(), own.offsets), axis=0)
+        text, passage, distance, end = found[changes(found[:, 0], found[:, 1])].T
+        matches = {
+            "edit_rate": distance / index.lengths[passage],
+            "item_id": item_ids.take(passage),
+            "edits": distance,
+            "end_word": end - own.offsets[text],
+        }
+        per_text = np.searchsorted(text, np.arange(len(texts) + 1)).astype(np.int32)
+        return pa.ListArray.from_arrays(per_text, pa.record_batch(matches).to_struct_array())
+
+    @F.arrow_udf(_MATCHES)
+    def search(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([search_slice(texts[rows]) for rows in slices(texts)])
+
+    return search("text")
 
 
 def _passages(item_offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -1,6 +1,7 @@
 """Benchmark leaks, against the edit distance of every item to every document."""
 
 import random
+import re
 
 import numpy as np
 import pytest
@@ -8,9 +9,10 @@ import pytest
 from erario.llm.arrays import offsets_of
 from erario.llm.cgk import PassageIndex, index_with_recall
 from erario.llm.decontamination import Decontamination
+from erario.llm.queries import read_table
 from tests.llm.corpus import ODD_TEXTS, edited, frame, prose
 from tests.llm.expected import fewest_edits
-from tests.support import assert_rows, tuples
+from tests.support import assert_rows, physical_plan, tuples
 
 ITEMS = "item_id long, text string"
 
@@ -49,7 +51,8 @@ def test_walks_are_added_until_the_recall_is_reached():
     assert PassageIndex(*passages, walks=1, seed=0).recall(seed=1) < 0.97
 
 
-def test_odd_documents_and_items(spark):
+@pytest.mark.parametrize("index_bytes", [2 << 20, 400])
+def test_odd_documents_and_items(spark, index_bytes):
     rng = random.Random(1)
     question = "Größe: what is the capital of the Élan islands, and why?"
     essay = prose(rng, 300)
@@ -63,7 +66,7 @@ def test_odd_documents_and_items(spark):
     clean = [(3, question[:27]), (4, question[27:]), (1, "the same id")]
     clean += [(5, text) for text in ODD_TEXTS]
     docs = frame(spark, leaking + clean)
-    search = Decontamination(docs.coalesce(1), frame(spark, items, ITEMS))
+    search = Decontamination(docs.coalesce(1), frame(spark, items, ITEMS), index_bytes=index_bytes)
 
     report = search.report().collect()
     found = [(r.doc_id, r.n_items, r.closest.item_id) for r in report if r.contaminated]
@@ -72,6 +75,14 @@ def test_odd_documents_and_items(spark):
     assert_rows(tuples(search.clean(), "doc_id", "text"), clean)
 
 
+def test_the_corpus_is_searched_once_and_not_shuffled(spark, corpus_dir):
+    tables = (read_table(spark, corpus_dir, name) for name in ("documents", "benchmark"))
+    search = Decontamination(*tables)
+    for plan in map(physical_plan, (search.report(), search.clean())):
+        assert plan.count(") Scan parquet") == plan.count("search(") == 1
+        assert not re.search("Exchange|Join|sha2", plan)
+
+
 def test_empty_tables(spark):
     docs, benchmark = frame(spark, [(1, "a b")]), frame(spark, [(1, "a b")], ITEMS)
     assert Decontamination(docs.limit(0), benchmark).report().collect() == []
