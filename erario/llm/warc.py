@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from erario.llm import warc_format
+from erario.llm.byte_streams import read_pieces, streams
 from erario.llm.documents import keyed
 from erario.llm.texts import SLICE_BYTES, sliced
 from erario.llm.warc_format import FormatError, number
@@ -107,7 +108,9 @@ def write_warc(
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
-    """One row per whole record of the plain or gzipped archives, of up to 2 GB each, at ``path``.
+    """One row per whole record of the plain or gzipped archives at ``path``.
+
+    Archives are streamed, so a task holds one record at a time however large they are.
 
     The columns are ``archive``, ``record_id``, ``record_type``, ``page_id``, ``url``, the record id
     in ``refers_to``, ``payload``, and its base32 SHA-1 in ``payload_digest``. A revisit has only
@@ -117,7 +120,7 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     framing or a wrong digest give a row with a ``problem`` and no payload, and so does the
     unreadable rest of an archive. Repeated records all come back, and no records give no rows.
     """
-    archives = spark.read.format("binaryFile").load(path).select("path", "content")
+    archives = read_pieces(spark, path)
     whole = archives.mapInArrow(_whole_records, from_arrow_schema(_RECORD))
     joined = (
         archives.mapInArrow(_segments, from_arrow_schema(_SEGMENT))
@@ -186,13 +189,12 @@ def _name_archives(spark: SparkSession, folder: str) -> None:
 
 def _stored(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, dict | None, bytes]]:
     """Archive, fields and block of each stored record; no fields for an unreadable rest."""
-    for batch in batches:
-        for archive, content in zip(batch["path"].to_pylist(), batch["content"]):
-            try:
-                for fields, block in warc_format.decode_records(content.as_py()):
-                    yield archive, fields, block
-            except (FormatError, EOFError, gzip.BadGzipFile, zlib.error):
-                yield archive, None, b""
+    for archive, stream in streams(batches):
+        try:
+            for fields, block in warc_format.decode_records(stream):
+                yield archive, fields, block
+        except (FormatError, EOFError, gzip.BadGzipFile, zlib.error):
+            yield archive, None, b""
 
 
 def _whole_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

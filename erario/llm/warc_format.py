@@ -24,11 +24,10 @@ def encode_record(fields: Mapping[str, object], block: bytes) -> bytes:
     return b"%b\r\n\r\n%b\r\n\r\n" % (header.encode(), block)
 
 
-def decode_records(archive: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
+def decode_records(stream: io.BufferedReader) -> Iterator[tuple[dict[str, str], bytes]]:
     """The fields, by lower-case name, and block of each record. Gzip is inflated as it is read."""
-    stream = io.BytesIO(archive)
-    if archive.startswith(_GZIP_MAGIC):
-        stream = io.BufferedReader(gzip.GzipFile(fileobj=stream))
+    if stream.peek().startswith(_GZIP_MAGIC):
+        stream = gzip.GzipFile(fileobj=stream)
     for version in filter(bytes.strip, stream):
         if not version.startswith(b"WARC/"):
             raise FormatError("no record begins here")

@@ -100,6 +100,18 @@ def test_segments_are_gathered_from_any_files_and_verified(spark, tmp_path):
     }
 
 
+def test_damaged_compression_keeps_earlier_records_and_other_archives(spark, tmp_path):
+    def member(name):
+        return gzip.compress(encode_record({"WARC-Record-ID": name}, random.randbytes(200_000)))
+
+    (tmp_path / "cut.warc.gz").write_bytes(member("a") + member("lost")[:-500])
+    (tmp_path / "gap.warc.gz").write_bytes(member("b") + b"junk" + member("lost"))
+    (tmp_path / "sound.warc.gz").write_bytes(member("c"))
+    found = read_warc(spark, str(tmp_path)).collect()
+    outcomes = sorted(row.problem or row.record_id for row in found)
+    assert outcomes == ["a", "b", "c", "damaged archive", "damaged archive"]
+
+
 def test_chunk_extensions_and_trailers_are_dropped():
     body = b"2;a=b\r\nab\r\nA\r\n0123456789\r\n0\r\nX: y\r\n\r\n"
     assert http_payload(HEAD + body) == b"ab0123456789"
