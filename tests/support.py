@@ -4,8 +4,9 @@ import io
 import math
 import os
 import re
+import uuid
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from contextlib import redirect_stdout
 from decimal import ROUND_HALF_UP, Decimal
 from itertools import zip_longest
@@ -14,7 +15,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from erario import rules
@@ -91,6 +92,21 @@ def physical_plan(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+def writer_memory(spark: SparkSession, job: Callable[[], object], rows: int) -> int:
+    """The most bytes that a stage of the job which wrote so many rows took to sort or join."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        job()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, status = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = (status.lastStageAttempt(max(own.stageIds)) for own in jobs if own.stageIds)
+    return max(stage.peakExecutionMemory() for stage in stages if stage.outputRecords() == rows)
+
+
 def number(text: object) -> Decimal | None:
     """The exact value of a text that is a number."""
     readable = re.fullmatch(r" *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *", str(text), re.ASCII)

@@ -18,9 +18,19 @@ from erario.quality.answers import audit_archive_layouts
 from erario.sources import schemas
 from erario.sources.landed import PIECE_BYTES_SETTING, CsvTexts, cell_pieces
 from erario.sources.raw import IncompleteDelivery, RawFolder
+from erario.sources.records import Piece, Quoting
 from erario.sources.store import TableStore
 from tests.messy import csv_bytes, landed, messy_tables, zip_bytes
-from tests.support import RAW_SCHEMAS, assert_rows, assert_table, defined, put, tuples, write_raw
+from tests.support import (
+    RAW_SCHEMAS,
+    assert_rows,
+    assert_table,
+    defined,
+    physical_plan,
+    put,
+    tuples,
+    write_raw,
+)
 
 AWKWARD = ["plain", " pad ", "a,b", 'say "x"', '"', "ñ\\", "a\nb", "a\n\nb\nc", "end\n", "\n", None]
 LEDGER_HEADER = b"ANO_DOC,MES_DOC,MONTO_PIA,MONTO_PIM,MONTO_RECAUDADO\n"
@@ -105,6 +115,22 @@ def test_published_files_give_the_same_tables_as_parquet(spark, tmp_path):
     assert_table(tables.municipal_structure, defined("municipal_structure", parquet))
 
 
+def test_only_the_ledger_columns_that_a_table_needs_are_parsed(spark, tmp_path):
+    put(tmp_path / "revenue_lines" / "2022.csv", LEDGER_HEADER + b"2022,1,1,2,3\n")
+    tables = Tables(spark, str(tmp_path))
+    assert "especifica" not in physical_plan(tables.silver_revenue)
+    assert "rubro_nombre" not in physical_plan(tables.government_level_distribution)
+    assert tuples(tables.silver_revenue, "monto_recaudado") == [(3,)]
+
+
+def test_counting_fields_agrees_with_locating_them():
+    draw = random.Random(8)
+    for length in [*range(200)] * 10:
+        content = "".join([*draw.choices([*'",,\n\rañ', "\r\n"], k=length), "\n"]).encode()
+        counted = Quoting(content, ",").count_fields(",")
+        assert [n for n in counted if n] == list(Piece(content, ",").widths), content
+
+
 def test_a_source_may_be_a_single_file_but_not_missing(spark, tmp_path):
     put(tmp_path / "tax_forms.csv", b"FORMULARIO_ID,TITULO\n4,Arbitrios\n")
     raw = Tables(spark, str(tmp_path)).raw
