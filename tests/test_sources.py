@@ -7,6 +7,7 @@ import os
 import random
 from decimal import Decimal
 
+import pyarrow as pa
 import pytest
 
 from erario.jobs import silver
@@ -15,7 +16,7 @@ from erario.operators.constraints import ConstraintError
 from erario.operators.reshape import literal_table
 from erario.plans.tables import Tables
 from erario.quality.answers import audit_archive_layouts
-from erario.sources import schemas
+from erario.sources import pieces, schemas
 from erario.sources.landed import PIECE_BYTES_SETTING, CsvTexts, cell_pieces
 from erario.sources.raw import IncompleteDelivery, RawFolder
 from erario.sources.records import Piece, Quoting
@@ -184,6 +185,33 @@ def test_any_text_is_read_and_numbered_alike_at_any_size(spark, configure, membe
     assert_rows(tuples(found.drop("rejected_text")), expected)
 
 
+def test_small_files_of_differing_layouts_are_parsed_together():
+    work = pa.record_batch(
+        {
+            "file_no": [1, 2, 3, 4],
+            "content": [b"A,B\n1,2\n", b"3,x,4\n5\n", b'B\n6\n"7\n', b"A,B\n8,9\n"],
+            "opens": [False, False, True, False],
+            "has_header": [True, False, True, True],
+            "before": [0, 10, 0, 0],
+            "width": [2, 3, 1, 2],
+            "positions": [[0, 1], [2, 0], [-1, 0], [0, 1]],
+        }
+    )
+    numbers = dict.fromkeys(["file_no", "record_no"], pa.int64())
+    schema = pa.schema(numbers | dict.fromkeys(["reason", "text", "a", "b"], pa.string()))
+    batches = pieces.parse(iter([work]), ",", schema, size=1000)
+    assert [tuples(pa.table(batch)) for batch in batches] == [
+        [
+            (1, 1, None, None, "1", "2"),
+            (2, 11, None, None, "4", "3"),
+            (2, 12, "field_count", "5", None, None),
+            (3, 1, None, None, None, "6"),
+        ],
+        [(3, 2, "unclosed_quote", '"7', None, None)],
+        [(4, 1, None, None, "8", "9")],
+    ]
+
+
 def test_bad_records_in_a_landing_folder_are_quarantined_and_counted(spark, tmp_path):
     contents = {
         "z.csv": b"\xef\xbb\xbfSEC_EJEC,Ano_Doc\r\n007,\r\n\r\n1,2,3\r\nshort\r\nbare\rcr,\"\"",
