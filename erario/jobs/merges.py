@@ -16,7 +16,7 @@ from erario.functions.labels import or_none
 from erario.functions.numbers import money, whole_number
 from erario.operators.constraints import REJECTED_FOR
 from erario.operators.dedup import last_per_key
-from erario.operators.joins import skewed_lookup
+from erario.operators.joins import skewed_lookup, sparse_lookup
 from erario.operators.reshape import union_all
 from erario.operators.restatement import merge_claims
 from erario.plans.property_tax import annual_filings, settle, winning_claims
@@ -126,7 +126,7 @@ def replace_months(lines: DataFrame, reissued: DataFrame, latest: DataFrame) ->
 
     Original lines, which have no ``file_no``, stay on as rejected. Those of older files go.
     """
-    marked = skewed_lookup(lines, latest.withColumnRenamed("file_no", "newer"), ENTITY_MONTH)
+    marked = sparse_lookup(lines, latest.withColumnRenamed("file_no", "newer"), ENTITY_MONTH)
     reason = F.coalesce(REJECTED_FOR, F.when(F.col("newer").isNotNull(), "replaced"))
     staying = marked.where("newer IS NULL OR file_no IS NULL").withColumn(REJECTED_FOR, reason)
     winners = skewed_lookup(reissued, latest, [*ENTITY_MONTH, "file_no"], "left_semi")

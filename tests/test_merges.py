@@ -5,11 +5,13 @@ import io
 import zipfile
 from collections import defaultdict
 from decimal import Decimal
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
 
 from erario.jobs import merges
+from erario.operators.joins import BROADCAST_LIMIT_SETTING
 from erario.plans.tables import Tables
 from erario.sources.store import TableStore
 from tests.messy import csv_bytes, landed, zip_bytes
@@ -24,6 +26,7 @@ from tests.support import (
     tuples,
     whole,
     write_raw,
+    writer_memory,
 )
 
 
@@ -103,6 +106,37 @@ def test_a_later_extract_rewrites_its_month_alone_and_earlier_ones_survive(spark
     ]
 
 
+def test_a_first_merge_does_not_sort_the_ledger_by_month(spark, configure, tmp_path):
+    configure("spark.sql.maxConcurrentOutputFileWriters", 0)
+    store = TableStore(spark, str(tmp_path))
+    lines = spark.range(480, numPartitions=1).selectExpr(
+        "id",
+        "int(2022 + id % 48 DIV 12) AS ano_doc",
+        "int(1 + id % 12) AS mes_doc",
+        "IF(id % 5 = 0, 'replaced', NULL) AS rejected_for",
+    )
+    write = partial(store.stage_partitions, merges.MERGED_LEDGER, lines, merges.MONTH, None)
+    assert writer_memory(spark, lambda: store.publish(*write()), 480) == 0
+    stored = store.screened_rows(store.current(merges.MERGED_LEDGER))
+    assert_rows(tuples(stored), tuples(lines))
+
+
+def test_too_many_reissues_to_broadcast_are_merged_alike(spark, configure, tmp_path):
+    configure(BROADCAST_LIMIT_SETTING, 0)
+    extract = csv_bytes([line("10"), line("40", mes_doc=4)], RAW_SCHEMAS["revenue_lines"].names)
+    ledger = [line("1"), line("1"), line("2", mes_doc=2), line("3", sec_ejec=None)]
+    raw = write_raw(tmp_path, revenue_lines=ledger, revenue_files=landed(extract))
+    assert_rows(
+        tuples(merges.merge_revenue_reissues(spark, raw).drop("sec_ejec", "ano_doc")),
+        [
+            (1, "replaced", 1, 1, 10, 2),
+            (1, "kept", None, 1, 3, 3),
+            (2, "kept", None, 1, 2, 2),
+            (4, "added", 1, 1, 40, 0),
+        ],
+    )
+
+
 def test_the_last_correction_replaces_a_whole_return(spark, data_dir, tmp_path):
     originals = sorted(raw_rows(data_dir, "survey_returns"), key=lambda row: -row["line_no"])
     survey = {(row["ubigeo"], row["ano"]): ("kept", None, row) for row in originals}

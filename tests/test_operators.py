@@ -18,6 +18,7 @@ from erario.operators.joins import (
     asof_forward_join,
     broadcast_if_small,
     skewed_lookup,
+    sparse_lookup,
 )
 from erario.operators.quantiles import exact_quantiles
 from erario.operators.ranking import with_dense_ids
@@ -161,3 +162,20 @@ def test_a_gap_ends_a_span(spark):
         tuples(spans),
         [("e", 1, 2, "A", None, False), ("e", 4, 4, "A", "A", False), ("e", 5, 5, "B", "A", True)],
     )
+
+
+def test_a_sparse_lookup_leaves_rows_without_a_match_in_their_task(spark, configure):
+    configure(BROADCAST_LIMIT_SETTING, 0)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    rows = spark.range(2000, numPartitions=1).selectExpr("nullif(id % 1000, 0) AS k", "id")
+    entries = [(None, "none"), (7, "one"), (7, "two"), (8, None), (5000, "unused")]
+    joined = sparse_lookup(rows, literal_table(spark, entries, "k bigint, v string"), ["k"])
+    found = tuples(joined.withColumn("task", F.spark_partition_id()))
+    expected = [
+        (*row, value)
+        for row in tuples(rows)
+        for value in [v for k, v in entries if k == row[0]] or [None]
+    ]
+    assert_rows([row[:3] for row in found], expected)
+    assert len({task for k, *_, task in found if k not in (None, 7, 8)}) == 1
