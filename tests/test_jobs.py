@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from erario import rules
 from erario.jobs import dashboards, export, gold, silver, warehouse
 from erario.jobs.diagnosis import gold_quality_diagnosis
-from erario.jobs.publishing import Build
+from erario.jobs.publishing import Build, build_missing
 from erario.jobs.rebuild import rebuild_all_layers
 from erario.operators.constraints import ConstraintError
-from erario.plans.tables import GOLD, SILVER
+from erario.plans.tables import GOLD, SILVER, Tables
 from erario.quality.keys import check_constraints
 from erario.sources.database import SETTINGS_PREFIX, Database
 from erario.sources.store import TableStore
@@ -25,6 +25,7 @@ from tests.support import (
     line,
     tuples,
     write_raw,
+    writer_memory,
 )
 
 
@@ -299,6 +300,14 @@ def test_the_diagnosis_keeps_its_findings_and_changes_no_table(spark, sample, bu
     assert [tables.current(name) for name in (*SILVER, *GOLD)] == before
 
 
+def test_the_cleaned_ledger_is_stored_by_year_without_being_sorted(spark, configure, tmp_path):
+    configure("spark.sql.maxConcurrentOutputFileWriters", 0)
+    raw = write_raw(tmp_path, revenue_lines=[line("1", ano_doc=2022 + n % 4) for n in range(99)])
+    tables = Tables.building(spark, raw, None)
+    assert writer_memory(spark, lambda: build_missing(tables, "silver_revenue"), 99) == 0
+    assert_table(tables.store.read("silver_revenue"), defined("silver_revenue", raw))
+
+
 def test_every_dashboard_page_gets_its_extracts(spark, messy, tmp_path):
     figures = dashboards.dashboard_extracts(spark, messy, str(tmp_path))
     extracts = {(page, r.__name__) for page, reports in dashboards.PAGES.items() for r in reports}
